@@ -96,7 +96,8 @@ def _match_large_books(pieces: DataFrame, hot_positions: HotKeys) -> Iterator[Da
     while True:
         pieces = materialize(pieces, "books")
         hot = HotKeys.find(pieces, *_BOOK_KEYS, threshold=hot_positions.threshold)
-        yield _match_books(pieces.where(~hot.matches), _BOOK_KEYS)
+        small = pieces.where(~hot.matches).repartition(hot_positions.segments, *_BOOK_KEYS)
+        yield _match_books(small, _BOOK_KEYS)
         if not hot:
             return
         large = pieces.where(hot.matches)

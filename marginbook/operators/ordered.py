@@ -173,6 +173,7 @@ class OrderedGroups:
             ranges = split.drop(SEGMENT).repartitionByRange(self.segments, *keys, *order)
             # Range bounds are drawn at random, so they are pinned before anything relies on them.
             split = materialize(ranges.withColumn(SEGMENT, F.spark_partition_id()), "segments")
+            split = split.repartitionById(self.segments, SEGMENT)
         return OrderedGroups(tuple(keys), tuple(order), self.whole, split, self.segments)
 
     def within(self, *columns: str) -> OrderedGroups:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
+_STARTING = Lock()
 
 
 def read_feed(
@@ -63,7 +65,7 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the job, with the arguments of ``DataStreamWriter.trigger`` if any are given."""
         queries = []
-        with _session_settings(self.spark, _STATE_SETTINGS):
+        with _STARTING, _session_settings(self.spark, _STATE_SETTINGS):
             for name, writer in self.writers(*streams).items():
                 writer.option("checkpointLocation", f"{self.path}/checkpoints/{name}")
                 queries.append((writer.trigger(**trigger) if trigger else writer).start())
