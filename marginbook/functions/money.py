@@ -75,11 +75,8 @@ def subtract(left: Column | str, right: Column | str, kind: DecimalType = MONEY)
 def negate(amount: Column | str) -> Column:
     """Flip the sign of any money value; Spark's unary minus keeps only 34 digits."""
     amount = as_column(amount)
-    return (
-        F.when(amount < 0, F.abs(amount))
-        .when(amount < 10**16, -amount)
-        .otherwise(F.concat(F.lit("-"), amount.try_cast("string")).cast(MONEY))
-    )
+    flipped_text = F.replace(F.concat(F.lit("-"), amount.try_cast("string")), F.lit("--"))
+    return F.when(amount.between(-(10**16), 10**16), -amount).otherwise(flipped_text.cast(MONEY))
 
 
 def round_half_even(amount: Column | str, kind: DecimalType) -> Column:

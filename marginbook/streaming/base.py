@@ -8,11 +8,11 @@ from contextlib import contextmanager
 from threading import Lock
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marginbook.sources.tables import SCHEMAS
-from marginbook.storage.keyed_table import Load
+from marginbook.storage.keyed_table import KeyedTable, Load
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -34,7 +34,7 @@ def read_feed(
 
 
 def each_batch(stream: DataFrame, store: Callable[[Load, DataFrame], None]) -> DataStreamWriter:
-    """Hand each batch's new and changed rows to ``store`` as a numbered load.
+    """Hand each batch to ``store`` as a numbered load.
 
     A batch that Spark runs again after a stop keeps its number, so a keyed table takes it once.
     """
@@ -45,6 +45,26 @@ def each_batch(stream: DataFrame, store: Callable[[Load, DataFrame], None]) -> D
     return stream.writeStream.outputMode("update").foreachBatch(store_batch)
 
 
+def upserts(
+    stream: DataFrame, table: KeyedTable, delete_when: Column | None = None
+) -> DataStreamWriter:
+    """Merge the rows that each batch of a stateful stream changes into a table."""
+
+    def merge(load: Load, rows: DataFrame) -> None:
+        if table.has_applied(load):
+            # The rows are stored already, but Spark commits state only for a batch that is computed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            table.merge(load, rows, delete_when)
+
+    return each_batch(stream, merge)
+
+
+def appends(stream: DataFrame, path: str) -> DataStreamWriter:
+    """Append to a Parquet table, whose own log makes each batch count once."""
+    return stream.writeStream.outputMode("append").format("parquet").option("path", path)
+
+
 class StreamJob(ABC):
     """A job whose tables and checkpoints lie in one folder, from which it resumes after a stop."""
 

@@ -17,7 +17,7 @@ from marginbook.operators.positions import BLOCK_KEYS, POSITION_KEYS
 from marginbook.plans.stored_ledgers import StoredLoans
 from marginbook.session import side_by_side
 from marginbook.storage.keyed_table import KeyedTable, Load
-from marginbook.streaming.base import StreamJob, each_batch
+from marginbook.streaming.base import StreamJob, appends, each_batch, upserts
 
 _FILL_KEYS = ("account_id", "fill_id")
 
@@ -27,15 +27,11 @@ class TradesLedgerStream(StreamJob):
 
     feeds = ("fills",)
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self.ledger = KeyedTable(spark, f"{path}/trades_ledger", _FILL_KEYS)
-
     def writers(self, fills: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"trades_ledger": each_batch(ledgers.trades_ledger(fills), self.ledger.append)}
+        return {"trades_ledger": appends(ledgers.trades_ledger(fills), f"{self.path}/ledger")}
 
     def read(self) -> DataFrame:
-        return self.ledger.read()
+        return self.spark.read.parquet(f"{self.path}/ledger")
 
 
 class _UsableFillsStream(StreamJob):
@@ -74,7 +70,7 @@ class PositionsStream(_UsableFillsStream):
             )
         )
         return {
-            "positions": each_batch(positions, self.positions.merge),
+            "positions": upserts(positions, self.positions),
             "unusable_fills": each_batch(fills, self._set_aside),
         }
 
@@ -120,10 +116,6 @@ class DepositFillsStream(StreamJob):
 
     feeds = ("transfers", "fills")
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self.links = KeyedTable(spark, f"{path}/links", ["transfer_id", "fill_id"])
-
     def writers(self, transfers: DataFrame, fills: DataFrame) -> dict[str, DataStreamWriter]:
         # Joining by clock hour as well spreads a busy account, and keeps each lookup short.
         first_hour = slot_number("deposited_at", HOUR)
@@ -150,7 +142,7 @@ class DepositFillsStream(StreamJob):
                 "total",
             )
         )
-        return {"links": each_batch(links, self.links.append).outputMode("append")}
+        return {"links": appends(links, f"{self.path}/links")}
 
     def read(self) -> DataFrame:
-        return self.links.read()
+        return self.spark.read.parquet(f"{self.path}/links")

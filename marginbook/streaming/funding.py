@@ -15,7 +15,7 @@ from marginbook.sources import uploads
 from marginbook.sources.csv_files import CsvTable
 from marginbook.storage.keyed_table import KeyedTable, Load
 from marginbook.storage.scratch import materialize
-from marginbook.streaming.base import StreamJob, each_batch
+from marginbook.streaming.base import StreamJob, each_batch, upserts
 
 
 class FundingStream(StreamJob):
@@ -29,7 +29,7 @@ class FundingStream(StreamJob):
 
     def writers(self, funding: DataFrame) -> dict[str, DataStreamWriter]:
         days = ledgers.label_funding(ledgers.funding_totals(funding), keep=["payment_count"])
-        return {"funding_ledger": each_batch(days, self.ledger.merge)}
+        return {"funding_ledger": upserts(days, self.ledger)}
 
     def read(self) -> DataFrame:
         return self.ledger.read()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,7 +11,7 @@ from marginbook.functions.times import read_time, utc_day, utc_month
 from marginbook.operators import ledgers
 from marginbook.plans.stored_ledgers import latest_listings
 from marginbook.storage.keyed_table import KeyedTable, Load
-from marginbook.streaming.base import StreamJob, each_batch
+from marginbook.streaming.base import StreamJob, upserts
 
 # Statuses, as the exchange spells them, of transfers that have not settled.
 UNSETTLED = ("PENDING", "QUEUED")
@@ -28,27 +28,31 @@ class PendingTransfersStream(StreamJob):
         """The list starts from ``transfers``, the first listings, unless it exists already."""
         super().__init__(spark, path)
         self.pending = KeyedTable(spark, f"{path}/pending_transfers", ["transfer_id"])
-        self._store(Load("transfers"), transfers.withColumn("listings", F.lit(0).cast("long")))
+        unlisted = transfers.withColumn("listings", F.lit(0).cast("long"))
+        self.pending.merge(Load("transfers"), _list_entries(unlisted), _is_settled())
 
     def writers(self, updates: DataFrame) -> dict[str, DataStreamWriter]:
         latest = latest_listings(updates.dropDuplicates(["update_id"]))
-        return {"pending_transfers": each_batch(latest, self._store)}
+        return {"pending_transfers": upserts(_list_entries(latest), self.pending, _is_settled())}
 
     def read(self) -> DataFrame:
         return self.pending.read()
 
-    def _store(self, load: Load, transfers: DataFrame) -> None:
-        rows = ledgers.transfers_ledger(transfers, keep=["listings"]).select(
-            "transfer_id",
-            "account_id",
-            F.upper("status").alias("status"),
-            "ledger_date",
-            "currency",
-            "amount",
-            F.col("listings").alias("listing_count"),
-        )
-        is_settled = ~F.col("status").isin(*UNSETTLED).eqNullSafe(True)
-        self.pending.merge(load, rows, delete_when=is_settled)
+
+def _is_settled() -> Column:
+    return ~F.col("status").isin(*UNSETTLED).eqNullSafe(True)
+
+
+def _list_entries(transfers: DataFrame) -> DataFrame:
+    return ledgers.transfers_ledger(transfers, keep=["listings"]).select(
+        "transfer_id",
+        "account_id",
+        F.upper("status").alias("status"),
+        "ledger_date",
+        "currency",
+        "amount",
+        F.col("listings").alias("listing_count"),
+    )
 
 
 class RestatedMonthsStream(StreamJob):
@@ -81,7 +85,7 @@ class RestatedMonthsStream(StreamJob):
                 F.max("received_at").alias("last_received_at"),
             )
         )
-        return {"restated_months": each_batch(months, self.months.merge)}
+        return {"restated_months": upserts(months, self.months)}
 
     def read(self) -> DataFrame:
         return self.months.read()
