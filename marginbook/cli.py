@@ -16,7 +16,7 @@ from marginbook.plans.uploads import Uploads
 from marginbook.queries.catalog import ready_made_jobs
 from marginbook.queries.common import read_exports
 from marginbook.session import build_session
-from marginbook.sources.uploads import upload_folder
+from marginbook.sources.csv_files import account_folders
 from marginbook.storage.editions import Edition
 
 
@@ -35,7 +35,7 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> Edition:
 
 def _export_uploads(spark: SparkSession, options: argparse.Namespace) -> Edition:
     """Write all ledgers from a folder of Transfers.csv, Funding.csv and Trades.csv files."""
-    files = upload_folder(spark, options.source, options.account)
+    files = account_folders(spark, options.source, options.account)
     return Uploads(files, file_format=_file_format(options)).export(options.output)
 
 

@@ -2,10 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from functools import cache, wraps
+from typing import ParamSpec, TypeVar
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Arguments = ParamSpec("Arguments")
+Built = TypeVar("Built")
+
+
+def reusable(build: Callable[Arguments, Built]) -> Callable[Arguments, Built]:
+    """Remember the expressions that a function builds from plain arguments, such as names.
+
+    Every step of building an expression is a round trip to the JVM, and thousands of them add up
+    to seconds per job. Callers must not change what they get back.
+    """
+    remembered = cache(build)
+
+    @wraps(build)
+    def builder(*arguments: Arguments.args, **named: Arguments.kwargs) -> Built:
+        has_column = any(isinstance(value, Column) for value in (*arguments, *named.values()))
+        return (build if has_column else remembered)(*arguments, **named)
+
+    return builder
+
 
+@reusable
 def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
@@ -19,6 +43,6 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def names_where(conditions: dict[str, Column]) -> Column:
+def names_where(conditions: Mapping[str, Column]) -> Column:
     """An array of the names whose condition holds, in the order given."""
     return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))

@@ -6,11 +6,14 @@ files and repairs bad quoting silently, does not fit. Records are split into arr
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, StringType, TimestampType
+from pyspark.sql.types import DataType, DecimalType, DoubleType, TimestampType
 
-from marginbook.functions.money import number_text
+from marginbook.functions.columns import as_column, reusable
+from marginbook.functions.money import MONEY, number_text
 from marginbook.functions.times import time_text
 
 # Possessive quantifiers keep matching linear and free of recursion on very long fields.
@@ -24,8 +27,10 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def split_fields(line: Column) -> Column:
+@reusable
+def split_fields(line: Column | str) -> Column:
     """The fields of a record without their quotes, or null if its quoting is broken."""
+    line = as_column(line)
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
     return F.when(~line.contains('"'), F.split(line, ",")).when(
         line.rlike(_WELL_QUOTED), F.transform(quoted, _unquote)
@@ -52,10 +57,19 @@ def join_fields(fields: Column) -> Column:
     )
 
 
-def typed_field(value: Column, kind: DataType) -> Column:
-    """A typed value as a CSV field: times in UTC, numbers without exponent, null as nothing."""
+def quote_name(name: str) -> str:
+    """``quote`` for a header name that is known in advance."""
+    return '"' + name.replace('"', '""') + '"' if re.search(_NEEDS_QUOTES, name) else name
+
+
+@reusable
+def typed_field(column: str, kind: DataType) -> Column:
+    """A column as a CSV field: times in UTC, numbers without exponent, null as nothing."""
+    value = F.col(f"`{column}`")
     if isinstance(kind, TimestampType):
         return F.coalesce(time_text(value), F.lit(""))
     if isinstance(kind, DecimalType) and kind.scale > 0:
         return F.coalesce(number_text(value), F.lit(""))
-    return quote(value if isinstance(kind, StringType) else value.cast("string"))
+    if isinstance(kind, DoubleType):
+        return F.coalesce(number_text(value.try_cast(MONEY)), value.cast("string"), F.lit(""))
+    return quote(value.cast("string"))

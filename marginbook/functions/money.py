@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from marginbook.functions.columns import as_column
+from marginbook.functions.columns import as_column, reusable
 
 SIZE = DecimalType(20, 10)
 PRICE = DecimalType(17, 8)
@@ -30,6 +30,7 @@ _VANISHING_NUMBER = (
 )
 
 
+@reusable
 def read_number(text: Column | str, kind: DecimalType = MONEY) -> Column:
     """Read ``-12.5`` or ``5e-05``, rounding half up; other text and overflow give null."""
     text = as_column(text)
@@ -46,10 +47,12 @@ def number_text(number: Column | str) -> Column:
     return F.rtrim(F.rtrim(as_column(number).try_cast("string"), F.lit("0")), F.lit("."))
 
 
+@reusable
 def zero(kind: DecimalType = MONEY) -> Column:
     return F.lit(0).cast(kind)
 
 
+@reusable
 def sum_or_zero(amount: Column | str, kind: DecimalType = MONEY) -> Column:
     """Aggregate: the sum of the amounts that are present, 0 if none is."""
     return F.coalesce(F.sum(amount).cast(kind), zero(kind))
@@ -64,14 +67,17 @@ def _keeping_places(
     return F.coalesce(exact.cast(kind), operation(left, right).cast(kind))
 
 
+@reusable
 def add(left: Column | str, right: Column | str, kind: DecimalType = MONEY) -> Column:
     return _keeping_places(operator.add, as_column(left), as_column(right), kind)
 
 
+@reusable
 def subtract(left: Column | str, right: Column | str, kind: DecimalType = MONEY) -> Column:
     return _keeping_places(operator.sub, as_column(left), as_column(right), kind)
 
 
+@reusable
 def negate(amount: Column | str) -> Column:
     """Flip the sign of any money value; Spark's unary minus keeps only 34 digits."""
     amount = as_column(amount)
@@ -79,6 +85,7 @@ def negate(amount: Column | str) -> Column:
     return F.when(amount.between(-(10**16), 10**16), -amount).otherwise(flipped_text.cast(MONEY))
 
 
+@reusable
 def round_half_even(amount: Column | str, kind: DecimalType) -> Column:
     return F.bround(amount, kind.scale).cast(kind)
 

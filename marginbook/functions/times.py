@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marginbook.functions.columns import as_column
+from marginbook.functions.columns import as_column, reusable
 
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
@@ -19,6 +19,7 @@ _WITH_ZONE = rf"\A *+{_LOCAL_TIME}(?:Z|[+-][0-9]{{2}}:[0-9]{{2}}) *+\z"
 _WITHOUT_ZONE = rf"\A *+{_LOCAL_TIME} *+\z"
 
 
+@reusable
 def read_time(text: Column | str) -> Column:
     """Read ``2023-05-17T08:30:12.345Z``; fraction and zone are optional, and no zone means UTC.
 
@@ -44,6 +45,7 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
 
+@reusable
 def shift(time: Column | str, span: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + micros(span))
 
@@ -53,10 +55,12 @@ def slot_number(time: Column | str, slot: timedelta) -> Column:
     return F.floor(F.unix_seconds(time) / slot.total_seconds())
 
 
+@reusable
 def floor_time(time: Column | str, slot: timedelta) -> Column:
     return F.timestamp_seconds(slot_number(time, slot) * int(slot.total_seconds()))
 
 
+@reusable
 def utc_day(time: Column | str) -> Column:
     return F.date_from_unix_date(slot_number(time, DAY).cast("int"))
 
@@ -70,6 +74,7 @@ def utc_year(time: Column | str) -> Column:
     return F.year(utc_day(time))
 
 
+@reusable
 def is_before(time: Column | str, day: date) -> Column:
     """Whether the time lies before the midnight that starts the day."""
     return as_column(time) < _midnight(day)

@@ -2,31 +2,43 @@
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from marginbook.functions.columns import once
+from marginbook.functions.columns import once, reusable
 from marginbook.functions.money import PRICE, SIZE, negate
 from marginbook.functions.times import MINUTE, floor_time, read_time
 
 QUOTE_CURRENCY = "USDC"
 BUY, SELL = "Buy", "Sell"
 
-FILL_COLUMNS = ("account_id", "fill_id", "created_at", "market", "side", "fill_size", "price", "fee")
+FILL_KEYS = ("account_id", "fill_id")
+FILL_COLUMNS = (*FILL_KEYS, "created_at", "market", "side", "fill_size", "price", "fee")
 
 
+@reusable
 def pair_of(market: Column | str) -> Column:
     """Markets are quoted in USD but settle in USDC: ``ABC-USD`` becomes ``ABC-USDC``."""
     return F.concat(market, F.lit("C"))
 
 
+@reusable
 def base_asset(pair: Column | str) -> Column:
     """``ABC-USDC`` becomes ``ABC``. The ending is cut by length, without a check."""
     return F.left(pair, F.length(pair) - len(f"-{QUOTE_CURRENCY}"))
 
 
-def fill_problems() -> dict[str, Column]:
+def side_name(is_buy: Column) -> Column:
+    return F.when(is_buy, BUY).otherwise(SELL)
+
+
+@reusable
+def fill_problems() -> Mapping[str, Column]:
     """What keeps a raw fill out of positions and loans, in the order it is reported."""
     return {
         "bad_time": read_time("created_at").isNull(),
@@ -37,6 +49,7 @@ def fill_problems() -> dict[str, Column]:
     }
 
 
+@reusable
 def unusable_reason() -> Column:
     """The first problem of a raw fill, or null if it is usable."""
     return F.coalesce(*(F.when(found, name) for name, found in fill_problems().items()))
@@ -48,23 +61,13 @@ def unusable_fills(fills: DataFrame) -> DataFrame:
 
 
 def signed_trades(fills: DataFrame) -> DataFrame:
-    """Add the exact time ``filled_at``, the ``pair``, a tidy ``side`` and the signed ``amount``."""
-    side = F.concat(F.upper(F.left("side", F.lit(1))), F.lower(F.substr("side", F.lit(2))))
-    size = F.col("fill_size").cast(SIZE)
-    return (
-        fills.withColumn("filled_at", once(read_time("created_at")))
-        .withColumns({"pair": pair_of("market"), "side": side, "price": F.col("price").cast(PRICE)})
-        .withColumn("amount", F.when(F.col("side") == SELL, -size).otherwise(size))
-    )
+    """Add the exact time ``filled_at``, the ``pair``, a tidy ``side`` and a signed ``amount``."""
+    return _timed(fills).withColumns(_signed_values(is_usable=False))
 
 
 def usable_trades(fills: DataFrame) -> DataFrame:
     """``signed_trades`` of the usable fills. Copies of a fill are still there."""
-    problems = {**fill_problems(), "bad_time": F.col("filled_at").isNull()}
-    trades = signed_trades(fills.where(~problems.pop("bad_side")))
-    for found in problems.values():
-        trades = trades.where(~found)
-    return trades
+    return _timed(fills).where(_is_usable()).withColumns(_signed_values(is_usable=True))
 
 
 def with_ledger_values(trades: DataFrame) -> DataFrame:
@@ -72,21 +75,49 @@ def with_ledger_values(trades: DataFrame) -> DataFrame:
 
     Every fee is booked as a charge, so a rebate looks like a cost.
     """
-    return trades.withColumns(
-        {
-            "ledger_date": floor_time("filled_at", MINUTE),
-            "total": F.col("amount") * F.col("price"),
-            "fee_amount": F.when(F.col("fee") > 0, negate("fee")).otherwise(F.col("fee")),
-            "fee_currency": F.lit(QUOTE_CURRENCY),
-        }
-    )
+    return trades.withColumns(_ledger_values())
 
 
 def each_once(trades: DataFrame, *extra: str) -> DataFrame:
     """One row per fill, with its ledger values and any ``extra`` columns."""
-    columns = ["account_id", "fill_id", "pair", "side", "filled_at", "amount", "price", "fee"]
-    narrow = trades.select(*columns, *extra)
+    values = ("pair", "side", "filled_at", "amount", "price", "fee", *extra)
+    narrow = trades.select(*FILL_KEYS, *values)
     # Copies agree in every column. Grouping by the texts too keeps this a hash aggregate, and
     # leaves the other columns free to be pruned.
     texts = [field.name for field in narrow.schema if isinstance(field.dataType, StringType)]
-    return with_ledger_values(narrow.dropDuplicates(["account_id", "fill_id", *texts]))
+    return with_ledger_values(narrow.dropDuplicates([*FILL_KEYS, *texts]))
+
+
+def _timed(fills: DataFrame) -> DataFrame:
+    return fills.withColumn("filled_at", once(read_time("created_at")))
+
+
+@reusable
+def _is_usable() -> Column:
+    problems = {**fill_problems(), "bad_time": F.col("filled_at").isNull()}
+    return ~reduce(operator.or_, problems.values())
+
+
+@reusable
+def _signed_values(is_usable: bool) -> Mapping[str, Column]:
+    if is_usable:
+        side = side_name(F.lower("side") == "buy")
+    else:
+        side = F.concat(F.upper(F.left("side", F.lit(1))), F.lower(F.substr("side", F.lit(2))))
+    size = F.col("fill_size").cast(SIZE)
+    return {
+        "pair": pair_of("market"),
+        "side": side,
+        "amount": F.when(side == SELL, -size).otherwise(size),
+        "price": F.col("price").cast(PRICE),
+    }
+
+
+@reusable
+def _ledger_values() -> Mapping[str, Column]:
+    return {
+        "ledger_date": floor_time("filled_at", MINUTE),
+        "total": F.col("amount") * F.col("price"),
+        "fee_amount": F.when(F.col("fee") > 0, negate("fee")).otherwise(F.col("fee")),
+        "fee_currency": F.lit(QUOTE_CURRENCY),
+    }

@@ -6,15 +6,15 @@ Positions need the whole history, so filter by date only afterwards.
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marginbook.functions.columns import reusable
 from marginbook.functions.money import (
     MONEY,
     POSITION,
     QUANTITY,
+    add,
     round_half_even,
     subtract,
     sum_or_zero,
@@ -22,13 +22,14 @@ from marginbook.functions.money import (
 from marginbook.operators.fills import (
     BUY,
     QUOTE_CURRENCY,
-    SELL,
     base_asset,
+    side_name,
     usable_trades,
     with_ledger_values,
 )
 from marginbook.operators.hot_keys import HotKeys, hot_accounts
 from marginbook.operators.ordered import Count, First, Lowest, OrderedGroups, Total
+from marginbook.session import shared_property
 
 POSITION_KEYS = ("account_id", "pair")
 BLOCK_KEYS = (*POSITION_KEYS, "block_no")
@@ -47,6 +48,7 @@ _AUDIT_VALUES = (
 )
 
 
+@reusable
 def is_flat() -> Column:
     return F.col("running_sum") == 0
 
@@ -56,10 +58,6 @@ def position_before() -> Column:
     return round_half_even(F.col("net_position") - F.col("amount"), POSITION)
 
 
-def side_name(is_buy: Column) -> Column:
-    return F.when(is_buy, BUY).otherwise(SELL)
-
-
 def with_trade_values(trades: DataFrame) -> DataFrame:
     """Derive the rest of a usable trade from ``TRADE_COLUMNS``, which are all that is shuffled."""
     return with_ledger_values(trades).withColumn("side", side_name(F.col("amount") > 0))
@@ -86,7 +84,12 @@ def summarize_blocks(walked: DataFrame, *extra: Column) -> DataFrame:
     by a sell borrows the asset, down to its deepest short. Both peaks are read off the sums over
     the whole history, less their level before the block, which saves a window per block.
     """
+    blocks = walked.groupBy(*BLOCK_KEYS).agg(*_block_aggregates(), *extra)
+    return blocks.select(*(name for name in blocks.columns if name[0] != "_"), *_block_results())
+
 
+@reusable
+def _block_aggregates() -> tuple[Column, ...]:
     def first(value: Column | str) -> Column:
         return F.min_by(value, "fill_id")
 
@@ -94,7 +97,7 @@ def summarize_blocks(walked: DataFrame, *extra: Column) -> DataFrame:
         return F.max_by(value, "fill_id")
 
     is_buy = F.col("side") == BUY
-    blocks = walked.groupBy(*BLOCK_KEYS).agg(
+    return (
         F.min("fill_id").alias("first_fill_id"),
         F.max("fill_id").alias("last_fill_id"),
         F.count("*").alias("fill_count"),
@@ -105,18 +108,21 @@ def summarize_blocks(walked: DataFrame, *extra: Column) -> DataFrame:
         F.abs(sum_or_zero(F.when(~is_buy, F.col("total")))).alias("proceeds"),
         sum_or_zero("fee").alias("fees"),
         first(is_buy).alias("_is_long"),
-        first(subtract("net_total", "total")).alias("_cash_before"),
+        first("total").alias("_first_total"),
+        first("net_total").alias("_first_cash"),
         F.max("net_total").alias("_peak_cash"),
         first(F.col("net_position") - F.col("amount")).alias("_position_before"),
         F.min("net_position").alias("_lowest_position"),
-        *extra,
     )
+
+
+@reusable
+def _block_results() -> tuple[Column, ...]:
     is_long = F.col("_is_long")
     end_position = round_half_even("net_position", POSITION)
-    cash_borrowed = subtract("_peak_cash", "_cash_before")
+    cash_borrowed = add("_first_total", subtract("_peak_cash", "_first_cash"))
     units_borrowed = (F.col("_position_before") - F.col("_lowest_position")).cast(MONEY)
-    return blocks.select(
-        *(name for name in blocks.columns if not name.startswith("_")),
+    return (
         side_name(is_long).alias("open_side"),
         end_position.alias("end_position"),
         (end_position != 0).alias("is_open"),
@@ -132,19 +138,19 @@ class Positions:
         self.fills = fills
         self.hot = hot_accounts(fills) if hot is None else hot
 
-    @cached_property
+    @shared_property
     def trades(self) -> OrderedGroups:
         """Each position's trades in order, with their ledger values."""
         trades = usable_trades(self.fills).select(*TRADE_COLUMNS)
         groups = OrderedGroups.of_distinct(trades, POSITION_KEYS, "fill_id", self.hot)
         return groups.map(with_trade_values)
 
-    @cached_property
+    @shared_property
     def walk(self) -> OrderedGroups:
         """The trades with the columns of ``walk_positions``."""
         return walk_positions(self.trades)
 
-    @cached_property
+    @shared_property
     def blocks(self) -> DataFrame:
         """The blocks with the columns of ``summarize_blocks``."""
         return self.walk.map(summarize_blocks).rows

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import cached_property, partial
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ from marginbook.operators.ordered import OrderedGroups
 from marginbook.operators.positions import POSITION_KEYS, TRADE_COLUMNS, Positions, audit_rows
 from marginbook.plans import layouts
 from marginbook.plans.layouts import DATASETS, FileFormat, Layout
-from marginbook.session import side_by_side
+from marginbook.session import shared_property, side_by_side
 from marginbook.sources.csv_files import CsvFiles
 from marginbook.sources.tables import require_columns
 from marginbook.storage.csv_output import CsvTables
@@ -77,19 +78,24 @@ class LedgerExport:
     def spark(self) -> SparkSession:
         return self._inputs[0].sparkSession
 
-    @cached_property
-    def hot(self) -> HotKeys:
-        return hot_accounts(*self._inputs)
-
-    @cached_property
+    @shared_property
     def positions(self) -> Positions:
-        return Positions(self._input("fills"), self.hot)
+        return Positions(self._input("fills"))
 
-    @cached_property
+    @shared_property
     def loans(self) -> DataFrame:
         """One row per loan, stored because up to four datasets are made from it."""
         return materialize(self.positions.blocks.select(*LOAN_COLUMNS, "open_side"), "loans")
 
+    @shared_property
+    def hot_borrowers(self) -> HotKeys:
+        """The accounts with very many loans; only one with very many fills can be among them."""
+        return hot_accounts(self.loans) if self.positions.hot else self.positions.hot
+
+    @shared_property
+    def _hot_in_transfers(self) -> HotKeys:
+        return hot_accounts(self._input("transfers"))
+
     def run(
         self, output: str, datasets: Sequence[Layout] = DATASETS, *, resume: bool = False
     ) -> Edition:
@@ -105,15 +111,11 @@ class LedgerExport:
     def write(self, edition: Edition, datasets: Sequence[Layout] = DATASETS) -> None:
         """Write those datasets that the edition lacks, and set aside the fills they leave out."""
         finished = edition.finished()
-        wanted = [layout for layout in datasets if layout.name not in finished]
-        direct = [layout for layout in wanted if layout in layouts.DIRECT_LEDGERS]
-        derived = [layout for layout in wanted if layout not in direct]
 
-        def write_together(group: Sequence[Layout]) -> None:
-            tables = {layout.name: self.csv_tables(layout) for layout in group}
-            side_by_side(self.spark, [partial(edition.write_csv, *item) for item in tables.items()])
+        def write_dataset(layout: Layout) -> None:
+            edition.write_csv(layout.name, self.csv_tables(layout))
 
-        jobs = [partial(write_together, group) for group in (derived, direct) if group]
+        jobs = [partial(write_dataset, each) for each in datasets if each.name not in finished]
         uses_positions = any(layout in layouts.POSITION_DATASETS for layout in datasets)
         if uses_positions and UNUSABLE_FILLS not in finished:
             jobs.append(partial(self.set_aside, edition))
@@ -149,12 +151,12 @@ class LedgerExport:
         rows = ledgers.transfers_ledger(transfers, self.outflow_types, keep=extras)
         rows = rows.withColumn("is_undated", F.col("ledger_date").isNull())
         order = ["is_undated", "ledger_date", "transfer_id"]
-        return OrderedGroups.of(rows, _ACCOUNT, order, self.hot)
+        return OrderedGroups.of(rows, _ACCOUNT, order, self._hot_in_transfers)
 
     def _swaps(self) -> OrderedGroups:
         rows = ledgers.deposit_swaps(self._input("transfers"))
         rows = rows.withColumn("newest_first", F.bitwise_not("transfer_id"))
-        return OrderedGroups.of(rows, _ACCOUNT, ["newest_first"], self.hot)
+        return OrderedGroups.of(rows, _ACCOUNT, ["newest_first"], self._hot_in_transfers)
 
     def _funding(self) -> OrderedGroups:
         rows = ledgers.funding_ledger(self._input("funding"))
@@ -164,7 +166,7 @@ class LedgerExport:
     def _trades(self) -> OrderedGroups:
         rows = signed_trades(self._input("fills")).select(*TRADE_COLUMNS, "side")
         rows = rows.withColumn("newest_first", F.bitwise_not("fill_id"))
-        groups = OrderedGroups.of_distinct(rows, _ACCOUNT, "newest_first", self.hot)
+        groups = OrderedGroups.of_distinct(rows, _ACCOUNT, "newest_first", self.positions.hot)
         return groups.map(with_ledger_values)
 
     def _audit(self) -> OrderedGroups:
@@ -175,7 +177,7 @@ class LedgerExport:
         legs = loan_ledger(self.loans, _LOAN_SIDES[layout.name])
         keys = POSITION_KEYS if layout.is_per_pair else _ACCOUNT
         order = [name for name in ("ledger_date", "pair", "block_no", "label") if name not in keys]
-        return OrderedGroups.of(legs, keys, order, self.hot)
+        return OrderedGroups.of(legs, keys, order, self.hot_borrowers)
 
 
 def exported_files(edition: Edition, datasets: Sequence[Layout] = DATASETS) -> CsvFiles:
@@ -210,19 +212,9 @@ def summarize_files(files: CsvFiles) -> DataFrame:
 
 def summarize_datasets(edition: Edition) -> DataFrame:
     """Read an export back: per dataset, the run that wrote it and its totals over all accounts."""
-    runs = edition.spark.range(1).select(
-        F.inline(
-            F.array(
-                *(
-                    F.struct(
-                        F.lit(layout.name).alias("dataset"),
-                        F.lit(edition.written_in_run(layout.name)).alias("written_in_run"),
-                    )
-                    for layout in DATASETS
-                )
-            )
-        )
-    )
+    names = [layout.name for layout in DATASETS]
+    numbers = pa.array(map(edition.written_in_run, names), pa.int32())
+    runs = edition.spark.createDataFrame(pa.table({"dataset": names, "written_in_run": numbers}))
     stored = summarize_files(exported_files(edition))
     return (
         runs.unionByName(stored, allowMissingColumns=True)

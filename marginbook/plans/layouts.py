@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marginbook.functions.csv_text import quote, typed_field
+from marginbook.functions.csv_text import quote, quote_name, typed_field
 from marginbook.operators.ordered import OrderedGroups
 from marginbook.operators.slicing import LEDGER_DATE
 from marginbook.storage.csv_output import ROWS_PER_FILE, CsvTables, safe_name
@@ -45,11 +45,9 @@ class Layout:
         """The groups as ``account_id=<id>/Output/<name>.csv`` or ``.../<name>/<pair>.csv``."""
         schema = groups.whole.schema
         names = [file_format.date_header if name == LEDGER_DATE else name for name in self.columns]
-        header = [quote(F.lit(name)) for name in names]
-        fields = [
-            typed_field(F.col(f"`{column}`"), schema[column].dataType)
-            for column in self.columns.values()
-        ]
+        *leading, last = map(quote_name, names)
+        header = [F.lit(",".join(leading) if leading else None), F.lit(last)]
+        fields = [typed_field(column, schema[column].dataType) for column in self.columns.values()]
         if self.has_extras and "extra_names" in schema.names:
             header.insert(-1, F.transform("extra_names", quote))
             fields.insert(-1, F.transform("extra_values", quote))

@@ -36,7 +36,7 @@ class UploadedTrades:
         New files are first assigned to a numbered load, and their rows are stored after that. A
         load that stopped in between is finished with the very files it was assigned.
         """
-        files = uploads.accepted(files.where(uploads.TRADES_FILE.matches))
+        files = uploads.accepted(files.named(uploads.TRADES_FILE.file_name))
         load, stopped = self._files.next_load(_SOURCE), self.table.next_load(_SOURCE)
         if stopped != load:
             self._take(stopped, files)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marginbook.functions.times import Period
 from marginbook.operators.positions import Positions
-from marginbook.sources.csv_files import CsvTable
+from marginbook.sources.csv_files import CsvFiles, read_files
 from marginbook.sources.tables import read_table
 from marginbook.storage.scratch import scratch_folder
 
@@ -30,5 +30,5 @@ def read_positions(spark: SparkSession, data_dir: str) -> Positions:
     return Positions(read_table(spark, data_dir, "fills"))
 
 
-def read_uploads(spark: SparkSession, data_dir: str) -> CsvTable:
-    return CsvTable.of(read_table(spark, data_dir, "upload_files"))
+def read_uploads(spark: SparkSession, data_dir: str) -> CsvFiles:
+    return read_files(spark, data_dir, "upload_files")

@@ -1,4 +1,4 @@
-"""Jobs on the raw CSV files in the ``upload_files`` table."""
+"""Jobs on the raw CSV files in ``upload_files``, which is a folder of files or a table of them."""
 
 from __future__ import annotations
 

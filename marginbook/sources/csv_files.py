@@ -18,13 +18,15 @@ from marginbook.functions.columns import once
 from marginbook.functions.csv_text import field_at, split_fields
 from marginbook.operators.hot_keys import HotKeys
 from marginbook.operators.ordered import Count, OrderedGroups
+from marginbook.sources.tables import read_table
 from marginbook.storage.folder import Folder
 from marginbook.storage.scratch import materialize
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 _LINE = r"(?:[^\r\n]++|\r(?!\n))++"
 _LINES_PER_CHUNK = 2_000
 _BYTES_PER_LINE = 80
+_SCAN_ORDER = ("split_start", "place_in_split")
 
 
 def place_of(name: Column | str) -> Column:
@@ -41,8 +43,8 @@ def field(name: str) -> Column:
 class CsvFiles(ABC):
     """CSV files, listed in a ``catalog``.
 
-    The catalog has ``file_id``, ``size`` in bytes, ``header`` (an array of names, null for a file
-    without one) and any columns that describe the file, such as its owner.
+    The catalog has ``file_id``, ``file_name``, ``size`` in bytes, ``header`` (an array of names,
+    null for a file without one) and any columns that describe the file, such as its owner.
     """
 
     catalog: DataFrame
@@ -58,6 +60,9 @@ class CsvFiles(ABC):
     def where(self, condition: Column) -> Self:
         return replace(self, catalog=self.catalog.where(condition))
 
+    def named(self, file_name: str) -> Self:
+        return self.where(F.col("file_name") == file_name)
+
     def only(self, files: DataFrame) -> Self:
         """The files whose ``file_id`` is in the given table."""
         return replace(self, catalog=self.catalog.join(files, "file_id", "left_semi"))
@@ -72,7 +77,7 @@ class CsvFiles(ABC):
         return (
             self.where(F.col("header").isNotNull())
             ._lines()
-            .withColumn("fields", split_fields(F.col("line")))
+            .withColumn("fields", split_fields("line"))
             .withColumn("fields", once(F.when(F.size(fields) <= F.size("header"), fields)))
             .withColumn("is_broken", fields.isNull())
         )
@@ -91,7 +96,7 @@ class CsvTable(CsvFiles):
             table.withColumn("size", F.coalesce(F.octet_length(content), F.lit(0)))
             .withColumn("content", text.otherwise(content))
             .withColumn("header", F.regexp_substr(content, F.lit(_LINE)))
-            .withColumn("header", once(split_fields(F.col("header"))))
+            .withColumn("header", once(split_fields("header")))
         )
 
     def files(self) -> DataFrame:
@@ -133,35 +138,63 @@ class CsvFolder(CsvFiles):
         text = spark.read.text(_without_wildcards(root), lineSep="\n", recursiveFileLookup=True)
         text = text.select(
             F.substr(uri, F.lit(len(root) + 2)).alias("file_id"),
+            F.substring_index(uri, "/", -1).alias("file_name"),
             F.col("_metadata.file_size").alias("size"),
             F.col("_metadata.file_modification_time").alias("modified_at"),
             F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("scan_order"),
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
+            "value",
         )
         if not subfolders:
             text = text.where(~F.col("file_id").contains("/"))
-        place = F.when(F.col("line") != "", F.struct("split_start", "scan_order"))
+        place = F.when(F.col("line") != "", F.struct(*_SCAN_ORDER))
         catalog = (
-            text.groupBy("file_id", "size", "modified_at")
+            _in_scan_order(text)
+            .groupBy("file_id", "file_name", "size", "modified_at")
             .agg(F.min_by("line", place).alias("header"))
-            .withColumn("header", split_fields(F.col("header")))
-            .withColumn("file_name", F.substring_index("file_id", "/", -1))
+            .withColumn("header", split_fields("header"))
+        )
+        return cls(materialize(catalog, "catalog"), text)
+
+    def named(self, file_name: str) -> Self:
+        return replace(
+            super().named(file_name), text=self.text.where(F.col("file_name") == file_name)
         )
-        lines = text.where(F.col("line") != "").drop("size", "modified_at")
-        return cls(materialize(catalog, "catalog"), lines)
 
     def _lines(self) -> DataFrame:
         hot = hot_files(self.catalog)
-        lines = hot.attach(self.text, self.catalog, ["file_id"])
+        lines = _in_scan_order(self.text).select("file_id", *_SCAN_ORDER, "line")
+        lines = hot.attach(lines.where(F.col("line") != ""), self.catalog, ["file_id"])
         return (
-            OrderedGroups.of(lines, ["file_id"], ["split_start", "scan_order"], hot)
+            OrderedGroups.of(lines, ["file_id"], _SCAN_ORDER, hot)
             .preceding(line_no=Count())
             .rows.where(F.col("line_no") > 0)
             .select(*self.catalog.columns, (F.col("line_no") - 1).alias("source_row"), "line")
         )
 
 
+def account_folders(spark: SparkSession, path: str, account_id: int = 0) -> CsvFiles:
+    """The files in a tree of ``account_id=<number>/<folder>/<file_name>``, described by its steps.
+
+    Files outside such a folder belong to ``account_id``, and a file's modification time stands
+    for its ``uploaded_at``.
+    """
+    owner_step = r"\Aaccount_id=(-?[0-9]+)/"
+    owner = F.regexp_extract("file_id", owner_step, 1).try_cast("long")
+    return CsvFolder.at(spark, path, subfolders=True).with_columns(
+        account_id=F.coalesce(owner, F.lit(account_id)),
+        folder=F.regexp_replace("file_id", rf"{owner_step}|/?[^/]*\z", ""),
+        uploaded_at=F.col("modified_at"),
+    )
+
+
+def read_files(spark: SparkSession, data_dir: str, name: str) -> CsvFiles:
+    """The CSV files in the folder ``<data_dir>/<name>``, or else in the table of that name."""
+    folder = Folder.at(spark, data_dir) / name
+    if folder.exists():
+        return account_folders(spark, folder.path)
+    return CsvTable.of(read_table(spark, data_dir, name))
+
+
 def hot_files(catalog: DataFrame) -> HotKeys:
     """The files with too many records for one task, going by their size."""
     return HotKeys.weigh(catalog, F.col("size") / _BYTES_PER_LINE, "file_id")
@@ -172,5 +205,11 @@ def broken_records(records: DataFrame) -> DataFrame:
     return records.where("is_broken").select("file_id", "source_row", "line")
 
 
+def _in_scan_order(text: DataFrame) -> DataFrame:
+    """Lines without their ends. Within a split, ids rise in the order of the file."""
+    line = F.regexp_replace("value", r"\r\z", "")
+    return text.withColumns({"place_in_split": F.monotonically_increasing_id(), "line": line})
+
+
 def _without_wildcards(path: str) -> str:
     return "".join(f"\\{letter}" if letter in "\\*?[]{}" else letter for letter in path)

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from marginbook.functions.columns import reusable
 from marginbook.functions.money import read_number
-from marginbook.sources.csv_files import CsvFiles, CsvFolder, field, place_of
+from marginbook.sources.csv_files import CsvFiles, field, place_of
 from marginbook.sources.tables import SCHEMAS
 
 ACCEPTED = "accepted"
@@ -30,10 +31,6 @@ class ExportKind:
     def columns(self) -> dict[str, str]:
         return {**self.required, **self.optional}
 
-    @property
-    def matches(self) -> Column:
-        return F.col("file_name") == self.file_name
-
 
 # File names and header names as the exchange writes them.
 TRANSFERS_FILE = ExportKind(
@@ -85,25 +82,15 @@ def export_kind(file_name: str) -> ExportKind:
     return EXPORT_KINDS[file_name]
 
 
-def upload_folder(spark: SparkSession, path: str, account_id: int = 0) -> CsvFiles:
-    """The uploads below a folder, with a file's modification time as its ``uploaded_at``.
-
-    A file belongs to the account whose ``account_id=<number>`` folder it lies in, at any depth.
-    Files outside such folders belong to ``account_id``.
-    """
-    owner = F.regexp_extract("file_id", r"(?:^|/)account_id=(-?[0-9]+)/", 1).try_cast("long")
-    return CsvFolder.at(spark, path, subfolders=True).with_columns(
-        account_id=F.coalesce(owner, F.lit(account_id)), uploaded_at=F.col("modified_at")
-    )
-
-
+@reusable
 def _missing_columns() -> Column:
     def required(kind: ExportKind) -> Column:
-        return F.when(kind.matches, F.lit(list(kind.required)))
+        return F.when(F.col("file_name") == kind.file_name, F.lit(list(kind.required)))
 
     return F.array_except(F.coalesce(*map(required, EXPORT_KINDS.values())), "header")
 
 
+@reusable
 def _verdict() -> Column:
     return (
         F.when(~F.col("file_name").isin(*EXPORT_KINDS), "unknown_name")
@@ -181,7 +168,7 @@ def typed_records(uploads: CsvFiles, kind: ExportKind) -> DataFrame:
     extra_places = F.array_except(F.sequence(F.lit(1), F.size("header")), known_places)
     ids = [(-F.col("source_row")).alias(kind.id_column)] if kind.id_column else []
     return (
-        uploads.where(kind.matches)
+        uploads.named(kind.file_name)
         .with_columns(extra_places=extra_places)
         .records()
         .select(

@@ -108,7 +108,7 @@ class WrittenFiles(CsvFiles):
 
     @classmethod
     def of(cls, manifest: DataFrame, root: str) -> WrittenFiles:
-        return cls(manifest.withColumn("header", split_fields(F.col("header"))), root)
+        return cls(manifest.withColumn("header", split_fields("header")), root)
 
     def files(self) -> DataFrame:
         return self.catalog.where(F.col("first_row") == 0).drop("path", "first_row", "row_count")

@@ -34,6 +34,10 @@ class Folder:
         """A child under a name that no earlier or concurrent run has used."""
         return self / f"{prefix}-{uuid.uuid4().hex[:16]}"
 
+    def exists(self) -> bool:
+        file_system, location = self._locate()
+        return file_system.exists(location)
+
     def names(self) -> list[str]:
         """The sorted names of the visible children; none if the folder does not exist."""
         file_system, location = self._locate()

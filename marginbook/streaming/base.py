@@ -82,30 +82,30 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
-    def start(self, *streams: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
-        """Start the job, with the arguments of ``DataStreamWriter.trigger`` if any are given."""
-        queries = []
-        with _STARTING, _session_settings(self.spark, _STATE_SETTINGS):
-            for name, writer in self.writers(*streams).items():
+    def start(
+        self, *streams: DataFrame, partitions: int | None = None, **trigger: str | bool
+    ) -> list[StreamingQuery]:
+        """Start the job, with the arguments of ``DataStreamWriter.trigger`` if any are given.
+
+        The first start fixes the number of state ``partitions``, by default the session's.
+        """
+        sizing = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+        writers, queries = self.writers(*streams), []
+        with _STARTING, _session_settings(self.spark, {**_STATE_SETTINGS, **sizing}):
+            for name, writer in writers.items():
                 writer.option("checkpointLocation", f"{self.path}/checkpoints/{name}")
                 queries.append((writer.trigger(**trigger) if trigger else writer).start())
         return queries
 
-    def catch_up(self, *streams: DataFrame) -> None:
+    def catch_up(self, *streams: DataFrame, partitions: int | None = None) -> None:
         """Process everything that has arrived, then stop."""
-        with running(self.start(*streams, availableNow=True)) as queries:
+        queries = self.start(*streams, partitions=partitions, availableNow=True)
+        try:
             for query in queries:
                 query.awaitTermination()
-
-
-@contextmanager
-def running(queries: list[StreamingQuery]) -> Iterator[list[StreamingQuery]]:
-    """Stop all the queries on the way out, also when one of them has failed."""
-    try:
-        yield queries
-    finally:
-        for query in queries:
-            query.stop()
+        finally:
+            for query in queries:
+                query.stop()
 
 
 @contextmanager

@@ -61,7 +61,7 @@ class UploadedFundingStream(StreamJob):
         )
 
     def _replace(self, load: Load, files: CsvTable) -> None:
-        files = files.where(uploads.FUNDING_FILE.matches)
+        files = files.named(uploads.FUNDING_FILE.file_name)
         offered = uploads.current_files(uploads.verdicts(files))
         in_use = self._current.read_or_empty(offered).select(
             "account_id", uploads.upload_order().alias("in_use")

@@ -8,9 +8,12 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.session import side_by_side
+from marginbook.session import side_by_side, task_slots
 from marginbook.streaming.base import StreamJob, read_feed
 
+# Streams do not merge small partitions by themselves, and each one costs files in every batch.
+_FEWEST_ROWS_PER_PARTITION = 30_000
+
 
 def replay(job: StreamJob, *tables: DataFrame, deliveries: int = 3) -> DataFrame:
     """Feed whole tables to a new job in deliveries of about equal size, and return its result.
@@ -18,28 +21,27 @@ def replay(job: StreamJob, *tables: DataFrame, deliveries: int = 3) -> DataFrame
     There is one table for each of the job's feeds. After every delivery the job catches up and
     stops, so each later one is taken up from its checkpoint, as in a scheduled run.
     """
+    arrivals = reduce(DataFrame.union, (table.select(_arrival(table)) for table in tables))
+    shares = [number / deliveries for number in range(1, deliveries + 1)]
+    row_count, ends = arrivals.agg(F.count("*"), F.percentile_approx("at", shares, 100)).first()
+    partitions = min(2 + row_count // _FEWEST_ROWS_PER_PARTITION, task_slots(job.spark))
     folders = [f"{job.path}/feeds/{feed}" for feed in job.feeds]
-    for after, until in pairwise([None, *_delivery_ends(tables, deliveries), None]):
-        writers = (_arrived(table, after, until).write.mode("append") for table in tables)
-        side_by_side(
-            job.spark,
-            [partial(writer.parquet, folder) for writer, folder in zip(writers, folders, strict=True)],
-        )
-        job.catch_up(*map(partial(read_feed, job.spark), folders, job.feeds))
+    for after, until in pairwise([None, *sorted(set(ends or ()))[:-1], None]):
+        feeds = zip(tables, folders, strict=True)
+        side_by_side(job.spark, [partial(_deliver, *feed, after, until) for feed in feeds])
+        streams = map(partial(read_feed, job.spark), folders, job.feeds)
+        job.catch_up(*streams, partitions=partitions)
     return job.read()
 
 
 def _arrival(table: DataFrame) -> Column:
-    return F.unix_seconds("uploaded_at" if "uploaded_at" in table.columns else "received_at")
-
-
-def _delivery_ends(tables: tuple[DataFrame, ...], deliveries: int) -> list[float]:
-    arrivals = reduce(DataFrame.union, (table.select(_arrival(table).alias("at")) for table in tables))
-    shares = [number / deliveries for number in range(1, deliveries)]
-    return sorted(set(arrivals.approxQuantile("at", shares, 0.01)))
+    column = "uploaded_at" if "uploaded_at" in table.columns else "received_at"
+    return F.unix_seconds(column).alias("at")
 
 
-def _arrived(table: DataFrame, after: float | None, until: float | None) -> DataFrame:
+def _deliver(table: DataFrame, folder: str, after: int | None, until: int | None) -> None:
     if after is not None:
         table = table.where(_arrival(table) > after)
-    return table if until is None else table.where(_arrival(table) <= until)
+    if until is not None:
+        table = table.where(_arrival(table) <= until)
+    table.write.mode("append").parquet(folder)

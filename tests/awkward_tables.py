@@ -127,8 +127,8 @@ class Maker(random.Random):
 
         lines = [damaged(",".join(map(field, row))) for row in [header, *rows]]
         end = self.choice(["\n", "\r\n"])
-        text = self.choice(["", "", "﻿"]) + end.join(lines) + self.choice(["", end])
-        return self.choice([text] * 20 + [None, "", "﻿\r\n"])
+        text = self.choice(["", "", "\ufeff"]) + end.join(lines) + self.choice(["", end])
+        return self.choice([text] * 20 + [None, "", "\ufeff\r\n"])
 
     def uploads(self, count: int) -> list[dict]:
         sources = [

@@ -7,8 +7,8 @@ from marginbook.plans import layouts
 from marginbook.plans.export import UNUSABLE_FILLS
 from marginbook.plans.trade_history import MergedTrades, UploadedTrades
 from marginbook.plans.uploads import BROKEN_RECORDS, MISSING_FILES, REJECTED_FILES, Uploads
-from marginbook.sources.csv_files import CsvFolder, CsvTable
-from marginbook.sources.uploads import FUNDING_FILE, TRANSFERS_FILE, export_kind, upload_folder
+from marginbook.sources.csv_files import CsvFolder, CsvTable, read_files
+from marginbook.sources.uploads import FUNDING_FILE, TRANSFERS_FILE, export_kind
 from marginbook.storage.editions import Edition
 from tests import examples
 from tests.awkward_tables import awkward_tables
@@ -56,13 +56,14 @@ def test_record_numbers_hold_across_splits_and_chunks(either_way, tmp_path):
 
 
 def test_an_upload_folder_is_divided_by_account(spark, tmp_path):
-    for path in ("account_id=4/Trades.csv", "account_id=5/a + b%/Funding.csv", "Trades.csv"):
+    for path in ("account_id=4/Trades.csv", "account_id=5/a + b%/old/Funding.csv", "Trades.csv"):
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / path).write_text("x\n")
-    assert text_rows(upload_folder(spark, tmp_path, 9).files(), "account_id", "file_id") == [
-        "4,account_id=4/Trades.csv",
-        "5,account_id=5/a + b%/Funding.csv",
-        "9,Trades.csv",
+    files = read_files(spark, tmp_path.parent, tmp_path.name).files()
+    assert text_rows(files, "account_id", "folder", "file_name") == [
+        "0,,Trades.csv",
+        "4,,Trades.csv",
+        "5,a + b%/old,Funding.csv",
     ]
 
 
