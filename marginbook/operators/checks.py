@@ -140,18 +140,15 @@ def zero_crossings(positions: Positions) -> DataFrame:
 
 def transfer_warnings(transfers: DataFrame) -> DataFrame:
     """One row for each way in which the ledgers would misstate a transfer."""
-    keys = ["account_id", "hash_key"]
-    hashed = transfers.withColumn("hash_key", F.lower("transaction_hash"))
-    by_hash = OrderedGroups.of(hashed, keys, ["transfer_id"], HotKeys.find(hashed, *keys))
     is_signed = F.col("transfer_type") == ledgers.FAST_WITHDRAWAL
     is_real_swap = (F.upper("debit_asset") != QUOTE_CURRENCY) & ledgers.has_type(ledgers.DEPOSIT)
     warnings = {
         "unsigned_outflow": ledgers.has_type(*ledgers.OUTFLOWS) & ~is_signed,
-        "not_confirmed": ~F.upper("status").eqNullSafe("CONFIRMED"),
-        "repeated_hash": (F.col("hash_key") != "") & (F.col("earlier_listings") > 0),
+        "not_confirmed": ~_is_confirmed(),
+        "repeated_hash": F.col("is_repeat"),
         "false_swap": ledgers.is_swap() & ~is_real_swap.eqNullSafe(True),
     }
-    return by_hash.preceding(earlier_listings=Count()).rows.select(
+    return _mark_repeats(transfers).select(
         "account_id",
         "transfer_id",
         F.explode(names_where(warnings)).alias("warning"),
@@ -161,6 +158,29 @@ def transfer_warnings(transfers: DataFrame) -> DataFrame:
     )
 
 
+def corrected_transfers(transfers: DataFrame) -> DataFrame:
+    """The transfers ledger with only confirmed transfers, each once, and every outflow negative."""
+    confirmed = transfers.where(_is_confirmed())
+    first_listings = _mark_repeats(confirmed).where(~F.col("is_repeat"))
+    tidy = first_listings.withColumn("transfer_type", F.upper("transfer_type"))
+    return ledgers.transfers_ledger(tidy, ledgers.OUTFLOWS)
+
+
+def _is_confirmed() -> Column:
+    return F.upper("status").eqNullSafe("CONFIRMED")
+
+
+def _mark_repeats(transfers: DataFrame) -> DataFrame:
+    """Add ``is_repeat``: whether an earlier transfer of the account has the same hash."""
+    keys = ["account_id", "hash_key"]
+    hashed = transfers.withColumn("hash_key", F.nullif(F.lower("transaction_hash"), F.lit("")))
+    return (
+        OrderedGroups.of(hashed, keys, ["transfer_id"], HotKeys.find(hashed, *keys))
+        .preceding(earlier=Count(F.col("hash_key").isNotNull()))
+        .rows.withColumn("is_repeat", F.col("earlier") > 0)
+    )
+
+
 def fee_rebates(fills: DataFrame) -> DataFrame:
     """Per account and year with a rebate: the fees in the trades ledger against the true ones."""
     fee = F.col("fee")

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.functions.money import QUANTITY, SIZE, subtract
-from marginbook.operators.ordered import Last, Total
+from marginbook.functions.times import utc_day, utc_year
+from marginbook.operators.ordered import Last, OrderedGroups, Total
 from marginbook.operators.positions import POSITION_KEYS, Positions
 
 
@@ -40,17 +41,65 @@ def fifo_gains(positions: Positions) -> DataFrame:
     where one of these intervals begins, so a single sorted pass over the starts finds them all,
     with no join of buys to sells.
     """
-    is_buy, size = F.col("amount") > 0, F.abs("amount")
-    fill = lot_fill("units_end")
+    is_buy, fill = _is_buy(), lot_fill("units_end")
     matches = (
-        positions.trades.running(
-            bought=Total(F.when(is_buy, size)), sold=Total(F.when(~is_buy, size))
-        )
-        .with_columns(units_end=F.when(is_buy, F.col("bought")).otherwise(F.col("sold")))
-        .with_columns(units_start=F.col("units_end") - size)
+        _lined_up(positions)
+        .with_columns(units_start=F.col("units_end") - F.abs("amount"))
         .regroup(POSITION_KEYS, ["units_start", "fill_id"])
         .running(buy=Last(F.when(is_buy, fill)), sell=Last(F.when(~is_buy, fill)))
         .rows.dropna(subset=["buy", "sell"])
         .withColumn("quantity", F.least("buy.units_end", "sell.units_end") - F.col("units_start"))
     )
     return lot_gains(matches.where(F.col("quantity") > 0))
+
+
+def open_lots(positions: Positions) -> DataFrame:
+    """What ``fifo_gains`` leaves unmatched: the units still held or owed, with their cost basis."""
+    matched = F.when(_is_buy(), F.col("sold")).otherwise(F.col("bought"))
+    unmatched = F.least(F.abs("amount"), F.col("units_end") - F.zeroifnull(matched))
+    quantity = F.col("quantity").cast(SIZE)
+    return (
+        _lined_up(positions)
+        .overall(**_units_by_side())
+        .rows.withColumn("quantity", F.greatest(unmatched, F.lit(0)))
+        .where(F.col("quantity") > 0)
+        .select(
+            *POSITION_KEYS,
+            "fill_id",
+            (~_is_buy()).alias("is_short"),
+            F.col("ledger_date").alias("opened_at"),
+            quantity.cast(QUANTITY).alias("quantity"),
+            "price",
+            (quantity * F.col("price")).alias("basis"),
+        )
+    )
+
+
+def gains_by_term(lots: DataFrame, months: int = 12) -> DataFrame:
+    """Matched lots summed per account and year of closing, apart for short and long term.
+
+    A lot is long-term if it was bought and then held for more than the given calendar months.
+    A short sale never is, since nothing was held.
+    """
+    is_held_long = utc_day("closed_at") > F.add_months(utc_day("opened_at"), months)
+    term = F.when(is_held_long & ~F.col("is_short"), "long").otherwise("short")
+    year = utc_year("closed_at")
+    return lots.groupBy("account_id", year.alias("tax_year"), term.alias("term")).agg(
+        F.count("*").alias("lot_count"),
+        *(F.sum(name).alias(name) for name in ("cost", "proceeds", "gain")),
+    )
+
+
+def _is_buy() -> Column:
+    return F.col("amount") > 0
+
+
+def _units_by_side() -> dict[str, Total]:
+    size = F.abs("amount")
+    return {"bought": Total(F.when(_is_buy(), size)), "sold": Total(F.when(~_is_buy(), size))}
+
+
+def _lined_up(positions: Positions) -> OrderedGroups:
+    """Each trade with ``units_end``, where it ends on the line of its side's units."""
+    units_end = F.when(_is_buy(), F.col("bought")).otherwise(F.col("sold"))
+    return positions.trades.running(**_units_by_side()).with_columns(units_end=units_end)

@@ -226,3 +226,35 @@ def summarize_datasets(edition: Edition) -> DataFrame:
             sum_or_zero("amount_sum").alias("amount_sum"),
         )
     )
+
+
+def changed_ledgers(
+    earlier: Edition, later: Edition, datasets: Sequence[Layout] = DATASETS
+) -> DataFrame:
+    """The ledgers that differ between two exports, which their owners have to import again.
+
+    Only the digests in the manifests are compared; no CSV file is read.
+    """
+    names, keys = [layout.name for layout in datasets], ["account_id", "dataset", "pair"]
+    old, new = (
+        edition.read_table(*names).select(
+            *keys, "path", F.struct("row_count", "digest").alias(age)
+        )
+        for edition, age in ((earlier, "old"), (later, "new"))
+    )
+    change_kind = (
+        F.when(F.col("old_row_count") == 0, "inserted")
+        .when(F.col("new_row_count") == 0, "deleted")
+        .otherwise("updated")
+    )
+    return (
+        old.join(new, [*keys, "path"], "full")
+        .groupBy(*keys)
+        .agg(
+            F.bool_and(F.col("old").eqNullSafe(F.col("new"))).alias("is_same"),
+            F.zeroifnull(F.sum("old.row_count")).alias("old_row_count"),
+            F.zeroifnull(F.sum("new.row_count")).alias("new_row_count"),
+        )
+        .where(~F.col("is_same"))
+        .select(*keys, change_kind.alias("change_kind"), "old_row_count", "new_row_count")
+    )

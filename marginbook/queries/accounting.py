@@ -66,6 +66,16 @@ def fifo_realized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     return lots.fifo_gains(read_positions(spark, data_dir))
 
 
+def fifo_open_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lots that first in, first out leaves open, with the cost basis still to be used."""
+    return lots.open_lots(read_positions(spark, data_dir))
+
+
+def holding_period_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's yearly first-in, first-out gains, split into short and long term."""
+    return lots.gains_by_term(fifo_realized_gains(spark, data_dir))
+
+
 def hifo_realized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tax lots matched highest in, first out, which gives the least gain."""
     return hifo.hifo_gains(read_positions(spark, data_dir))

@@ -34,6 +34,11 @@ def transfer_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.transfer_warnings(read_table(spark, data_dir, "transfers"))
 
 
+def corrected_transfers_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transfers ledger without unconfirmed rows or doubles, and with all outflows signed."""
+    return checks.corrected_transfers(read_table(spark, data_dir, "transfers"))
+
+
 def fee_rebate_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how much the trades ledger overstates fees, since it books rebates as charges."""
     return checks.fee_rebates(read_table(spark, data_dir, "fills"))

@@ -55,6 +55,12 @@ def loan_summary_short(spark: SparkSession, data_dir: str) -> DataFrame:
     return loans.loan_summary(read_positions(spark, data_dir).blocks, SELL)
 
 
+def loan_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every implied loan and its repayment as ledger rows, for both sides and without files."""
+    legs = loans.loan_legs(read_positions(spark, data_dir).blocks)
+    return legs.select("open_side", *loans.LEG_COLUMNS)
+
+
 def reversal_aware_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """One loan per stretch on one side, which also covers positions that jump across zero."""
     return loans.reversal_aware_loans(read_positions(spark, data_dir))
@@ -65,12 +71,13 @@ def pair_lookup(
 ) -> DataFrame:
     """Several lookups of a data type and a pair together, with each row's signed amount."""
     fills = read_table(spark, data_dir, "fills")
+    # If no account is hot overall, none is within a pair, and the lookups need not check again.
     hot = hot_accounts(fills)
 
     def fetch(data_type: str, pair: str | None) -> DataFrame:
         leg_amount = F.coalesce("received_amount", negate("sent_amount"))
         amount = F.col("amount").cast(MONEY) if data_type == "trade" else leg_amount
-        return lookup.lookup(fills, data_type, pair, hot).select(
+        return lookup.lookup(fills, data_type, pair, None if hot and pair else hot).select(
             F.lit(data_type).alias("data_type"),
             *positions.POSITION_KEYS,
             "row_no",

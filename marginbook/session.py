@@ -34,7 +34,8 @@ def build_session(
 
 def task_slots(spark: SparkSession) -> int:
     """How many ways a shuffle is meant to be split in this session."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    shuffle_partitions = int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 

@@ -8,6 +8,7 @@ files, and the list of files is itself a table: the manifest.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import re
 import uuid
@@ -22,7 +23,7 @@ import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from marginbook.functions.csv_text import split_fields
 from marginbook.operators.ordered import Count, OrderedGroups
@@ -80,8 +81,8 @@ class CsvTables:
         if numbered.split is not None:
             parts = numbered.split.repartition(*keys, "_part_no")
             lines = lines.union(self._lines(parts.sortWithinPartitions(*keys, "_row_no")))
-        sizes = [StructField("row_count", LongType()), StructField("size", LongType())]
-        schema = StructType([*lines.schema["file"].dataType.fields, *sizes])
+        schema = StructType(list(lines.schema["file"].dataType.fields))
+        schema.add("row_count", "long").add("size", "long").add("digest", "string")
         return lines.mapInArrow(partial(_write_files, root), schema)
 
     def _lines(self, rows: DataFrame) -> DataFrame:
@@ -111,7 +112,8 @@ class WrittenFiles(CsvFiles):
         return cls(manifest.withColumn("header", split_fields("header")), root)
 
     def files(self) -> DataFrame:
-        return self.catalog.where(F.col("first_row") == 0).drop("path", "first_row", "row_count")
+        first_parts = self.catalog.where(F.col("first_row") == 0)
+        return first_parts.drop("path", "first_row", "row_count", "digest")
 
     def _lines(self) -> DataFrame:
         described = self.files().columns
@@ -166,12 +168,14 @@ def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 
     def write(file: pa.StructArray, row_count: int, content: bytes) -> tuple:
         folder.write(file.field("path")[0].as_py(), content)
-        return file, row_count, len(content)
+        return file, row_count, len(content), hashlib.sha256(content).hexdigest()
 
     for written in batched((write(*file) for file in _whole_files(batches)), _FILES_PER_BATCH):
-        files, row_counts, sizes = zip(*written, strict=True)
+        files, *measures = zip(*written, strict=True)
         manifest = pa.RecordBatch.from_struct_array(pa.concat_arrays(files))
-        yield manifest.append_column("row_count", row_counts).append_column("size", sizes)
+        for name, values in zip(("row_count", "size", "digest"), measures, strict=True):
+            manifest = manifest.append_column(name, values)
+        yield manifest
 
 
 def _whole_files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.StructArray, int, bytes]]:
