@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -84,9 +84,11 @@ def _parser() -> argparse.ArgumentParser:
     period.add_argument("--end", type=date.fromisoformat, required=True, help="last day")
 
     parser = argparse.ArgumentParser(prog="marginbook", description=__doc__)
-    commands = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(
+        name: str, run: Callable[..., Edition], *parents: argparse.ArgumentParser
+    ) -> argparse.ArgumentParser:
         added = commands.add_parser(name, parents=[paths, *parents], help=run.__doc__)
         added.set_defaults(run=run)
         return added
@@ -100,6 +102,6 @@ def _parser() -> argparse.ArgumentParser:
     command("slice-folder", _slice_folder, period, files)
     command("slice-export", _slice_export, period, files)
     command("report", _report).add_argument(
-        "--job", required=True, choices=sorted(ready_made_jobs()), metavar="NAME", help="%(choices)s"
+        "--job", required=True, choices=ready_made_jobs(), metavar="NAME", help="%(choices)s"
     )
     return parser

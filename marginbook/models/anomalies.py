@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -59,9 +60,7 @@ def account_profiles(positions: Positions, funding: DataFrame, transfers: DataFr
             F.when(ledgers.has_type(*ledgers.OUTFLOWS), F.col("debit_amount")).alias("withdrawn"),
         ),
     ]
-    activity = parts.pop()
-    for part in parts:
-        activity = activity.unionByName(part, allowMissingColumns=True)
+    activity = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     return activity.groupBy("account_id").agg(
         *(F.log1p(F.zeroifnull(F.sum(F.abs(name)))).alias(name) for name in MEASURES)
     )
@@ -100,7 +99,8 @@ def unusual_accounts(positions: Positions, funding: DataFrame, transfers: DataFr
 
 def _correlations(profiles: DataFrame, measures: list[Column]) -> np.ndarray:
     cells = list(combinations_with_replacement(range(len(measures)), 2))
-    means = profiles.agg(*(F.avg(measures[row] * measures[column]) for row, column in cells)).first()
+    products = (measures[row] * measures[column] for row, column in cells)
+    means = profiles.agg(*map(F.avg, products)).first()
     matrix = np.zeros((len(measures), len(measures)))
     for (row, column), mean in zip(cells, means, strict=True):
         matrix[row, column] = matrix[column, row] = steady(mean or 0)

@@ -42,8 +42,8 @@ def trader_segments(blocks: DataFrame, segments: int = 4) -> DataFrame:
     if count < 2:
         return habits.withColumn("segment", F.lit(0))
     points = training_set(habits, count, ["account_id"], features)
-    starts = [partial(KMeans(k=segments, seed=seed, maxIter=60, tol=5e-3).fit, points) for seed in _SEEDS]
-    models = side_by_side(blocks.sparkSession, starts)
+    starts = (KMeans(k=segments, seed=seed, maxIter=60, tol=5e-3) for seed in _SEEDS)
+    models = side_by_side(blocks.sparkSession, (partial(start.fit, points) for start in starts))
     best = min(models, key=lambda model: steady(model.summary.trainingCost / count))
     distances = F.array(
         *(

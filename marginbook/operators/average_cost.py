@@ -71,7 +71,11 @@ def _solve_segments(steps: DataFrame) -> DataFrame:
 
 
 def _solve(steps: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Add the value ahead of each step, as ``previous + inherited * (value ahead of its group)``."""
+    """Add the value ahead of each step, in two parts.
+
+    ``previous`` is that value if the group starts from 0, and ``inherited`` is the share of any
+    other starting value that would be left.
+    """
     is_first = F.row_number().over(Window.partitionBy(*keys).orderBy(order)) == 1
     in_order = steps.withColumn("is_first", is_first).sortWithinPartitions(*keys, order)
     schema = in_order.withColumns({"previous": F.lit(0.0), "inherited": F.lit(0.0)}).schema

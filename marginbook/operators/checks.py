@@ -72,7 +72,7 @@ def _problem_rows(name: str, counts: DataFrame) -> DataFrame:
 
 
 def fills_out_of_order(fills: DataFrame) -> DataFrame:
-    """Fills dated before an earlier fill of their account, which puts the export's order in doubt."""
+    """Fills dated before an earlier fill of their account, against the export's order."""
     timed = signed_trades(fills).select("account_id", "fill_id", "filled_at").dropna()
     return (
         OrderedGroups.of_distinct(timed, ["account_id"], "fill_id", hot_accounts(fills))

@@ -38,12 +38,15 @@ def active_accounts(fills: DataFrame) -> DataFrame:
 def loan_quantiles(blocks: DataFrame, percentiles: Sequence[int] = (50, 90, 95, 99)) -> DataFrame:
     """Typical and extreme principals per currency, as a yardstick for spotting wrong loans."""
     fractions = [percentile / 100 for percentile in percentiles]
-    estimates = F.percentile_approx(F.col("principal").cast("double"), fractions, _QUANTILE_ACCURACY)
+    principal = F.col("principal").cast("double")
     return (
         blocks.groupBy("currency")
-        .agg(F.count("*").alias("loan_count"), estimates.alias("principal_estimate"))
-        .withColumn("percentile_no", F.lit(list(percentiles)))
-        .select("currency", "loan_count", F.inline(F.arrays_zip("percentile_no", "principal_estimate")))
+        .agg(
+            F.count("*").alias("loan_count"),
+            F.percentile_approx(principal, fractions, _QUANTILE_ACCURACY).alias("estimates"),
+        )
+        .select("*", F.posexplode("estimates").alias("place", "principal_estimate"))
+        .withColumn("percentile_no", F.lit(list(percentiles))[F.col("place")])
         .select("currency", "percentile_no", "loan_count", "principal_estimate")
     )
 

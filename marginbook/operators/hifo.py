@@ -81,8 +81,8 @@ def _take_best_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 if taken == held:
                     heapq.heappop(open_lots)
             if rest:
-                holds_buys = is_buy
-                heapq.heappush(open_lots, [-price if is_buy else price, (fill_id, time, price), rest])
+                holds_buys, worth = is_buy, -price if is_buy else price
+                heapq.heappush(open_lots, [worth, (fill_id, time, price), rest])
         lot_type = pa.struct(batch.select(["fill_id", "ledger_date", "price"]).schema)
         yield (
             batch.take(pa.array(rows, pa.int64()))

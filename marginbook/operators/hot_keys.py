@@ -86,8 +86,8 @@ class HotKeys:
         if not self:
             return rows.join(summary, list(on), how)
         salts = F.when(self.matches, self.segments).otherwise(1)
-        salted = rows.withColumn("_salt", F.pmod(F.xxhash64("*"), salts))
-        copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
+        salted = rows.withColumn("_salt", F.pmod(F.hash("*"), salts))
+        copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 

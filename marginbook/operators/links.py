@@ -83,7 +83,7 @@ def _nearest_elsewhere(timeline: OrderedGroups, is_candidate: Column, name: str)
 
 
 def wallet_groups(transfers: DataFrame) -> DataFrame:
-    """Accounts grouped by the wallets they pay out to, directly or through any chain of accounts."""
+    """Accounts grouped by the wallets they pay out to, directly or through chains."""
     payouts = transfers.select(F.lower(F.trim("to_address")).alias("wallet"), "account_id")
     payouts = payouts.where(F.col("wallet") != "")
     hot_wallets = HotKeys.find(payouts, "wallet")

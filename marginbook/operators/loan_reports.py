@@ -62,18 +62,18 @@ def outstanding_daily(blocks: DataFrame, period: Period) -> DataFrame:
     per_currency = Window.partitionBy("currency").orderBy("report_day")
     held = F.sum("loans").over(per_account)
     borrowers = (held > 0).cast("long") - (held - F.col("loans") > 0).cast("long")
-    day = F.col("report_day")
+    day, measures = F.col("report_day"), ("loans", "borrowers", "owed")
     stretches = (
         _changes(loans, "report_day")
         .withColumn("borrowers", borrowers)
         .groupBy("currency", "report_day")
-        .agg(*(F.sum(name).alias(name) for name in ("loans", "borrowers", "owed")))
+        .agg(*(F.sum(name).alias(name) for name in measures))
         .select(
             "currency",
             day.alias("changed_on"),
             F.when(F.row_number().over(per_currency) == 1, first_day).otherwise(day).alias("since"),
             F.coalesce(F.date_sub(F.lead(day).over(per_currency), 1), past_end).alias("until"),
-            *(F.sum(name).over(per_currency).alias(name) for name in ("loans", "borrowers", "owed")),
+            *(F.sum(name).over(per_currency).alias(name) for name in measures),
         )
     )
     has_begun = day >= F.col("changed_on")
@@ -114,12 +114,11 @@ def cut_by_period(blocks: DataFrame, period: Period) -> DataFrame:
 
 def largest_loans(blocks: DataFrame, count: int = 10) -> DataFrame:
     """The largest loans per currency and year. Each task passes on only its own largest."""
-    by_size = Window.partitionBy("currency", "tax_year").orderBy(
-        F.desc("principal"), "first_fill_id", "account_id"
-    )
+    group = ("currency", "tax_year")
+    by_size = Window.partitionBy(*group).orderBy(F.desc("principal"), "first_fill_id", "account_id")
     return (
         blocks.withColumn("tax_year", utc_year("start_ts"))
         .withColumn("loan_rank", F.row_number().over(by_size))
         .where(F.col("loan_rank") <= count)
-        .select("currency", "tax_year", "loan_rank", *BLOCK_KEYS, "start_ts", "principal", "is_open")
+        .select(*group, "loan_rank", *BLOCK_KEYS, "start_ts", "principal", "is_open")
     )

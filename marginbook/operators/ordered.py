@@ -8,6 +8,7 @@ two-level prefix sum of Blelloch, "Prefix Sums and Their Applications" (1990).
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
@@ -19,29 +20,28 @@ from pyspark.sql.types import DataType, DecimalType
 from marginbook.functions import money
 from marginbook.functions.columns import as_column
 from marginbook.operators.hot_keys import HotKeys
-from marginbook.session import task_slots
 from marginbook.storage.scratch import materialize
 
 SEGMENT = "_segment"
 
 
-class Fold:
+class Fold(ABC):
     """An aggregate that can be computed piece by piece. Every fold skips nulls."""
 
     def __init__(self, value: Column | str):
         self.value = as_column(value)
 
+    @abstractmethod
     def along(self, value: Column) -> Column:
         """The aggregate for a window, which sees its rows in order."""
-        raise NotImplementedError
 
     def of_segment(self, place: Column, backwards: bool) -> Column:
         """The aggregate for a grouping, which sees its rows in any order."""
         return self.along(self.value)
 
+    @abstractmethod
     def merge(self, earlier: Column, later: Column, kind: DataType) -> Column:
         """Combine the aggregates of two consecutive runs of rows."""
-        raise NotImplementedError
 
 
 class Total(Fold):
@@ -261,8 +261,8 @@ def as_of(
 ) -> DataFrame:
     """Give each event the ``mark`` of its key that was set last, at or before its time.
 
-    Both inputs have the keys, the time and a ``tie`` column. Among marks of one time the highest
-    ``tie`` wins; for events it only helps to spread those that share a time.
+    Both inputs have the keys and the time. Among marks of one time, the highest ``tie`` wins.
+    Events need a ``tie`` only if very many may share a time, so that they can be spread.
     """
     timeline = marks.withColumn("_is_event", F.lit(False)).unionByName(
         events.withColumn("_is_event", F.lit(True)), allowMissingColumns=True
@@ -277,10 +277,11 @@ def as_of(
 
 def numbered(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Number all rows from 1 in the given order, without sending them through one task."""
-    ranges = rows.repartitionByRange(task_slots(rows.sparkSession), *order)
-    ranges = materialize(ranges.withColumn(SEGMENT, F.spark_partition_id()), "ranges")
-    sizes = dict(ranges.groupBy(SEGMENT).count().collect())
-    offsets = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    ranges = rows.repartitionByRange(*order).withColumn(SEGMENT, F.spark_partition_id())
+    ranges = materialize(ranges, "ranges")
+    # One count per partition.
+    counts = dict(ranges.groupBy(SEGMENT).count().collect())
+    sizes = (counts.get(number, 0) for number in range(max(counts, default=0)))
+    offsets = F.lit(list(accumulate(sizes, initial=0))).cast("array<long>")
     place = F.row_number().over(Window.partitionBy(SEGMENT).orderBy(*order))
-    offset = F.lit(list(offsets)).cast("array<long>")[F.col(SEGMENT)]
-    return ranges.withColumn(name, offset + place).drop(SEGMENT)
+    return ranges.withColumn(name, offsets[F.col(SEGMENT)] + place).drop(SEGMENT)

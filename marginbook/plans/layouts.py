@@ -45,8 +45,7 @@ class Layout:
         """The groups as ``account_id=<id>/Output/<name>.csv`` or ``.../<name>/<pair>.csv``."""
         schema = groups.whole.schema
         names = [file_format.date_header if name == LEDGER_DATE else name for name in self.columns]
-        *leading, last = map(quote_name, names)
-        header = [F.lit(",".join(leading) if leading else None), F.lit(last)]
+        header = [F.lit(quote_name(name)) for name in names]
         fields = [typed_field(column, schema[column].dataType) for column in self.columns.values()]
         if self.has_extras and "extra_names" in schema.names:
             header.insert(-1, F.transform("extra_names", quote))

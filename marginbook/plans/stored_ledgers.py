@@ -21,6 +21,9 @@ from marginbook.storage.scratch import materialize
 FUNDING_KEYS = ("account_id", "ledger_date")
 LOAN_KEYS = (*POSITION_KEYS, "first_fill_id")
 
+_LOAN_VALUES = [name for name in CONTINUED_COLUMNS if name not in LOAN_KEYS]
+_AGES = ("old", "new")
+
 
 def latest_listings(updates: DataFrame) -> DataFrame:
     """Each transfer as its highest ``update_id`` lists it, and its number of ``listings``."""
@@ -116,22 +119,14 @@ class StoredLoans:
         if not self.table.exists():
             self.table.append(load, Positions(history, hot).blocks.select(*CONTINUED_COLUMNS))
             return
-        touched = (
-            usable_trades(arrived)
-            .groupBy(*POSITION_KEYS)
-            .agg(F.min("fill_id").alias("first_new_id"))
-        )
-        # The row without a loan makes a position start flat if none of its blocks stands.
-        affected = hot.attach(self.table.read(), touched, POSITION_KEYS)
-        affected = materialize(affected.unionByName(touched, allowMissingColumns=True), "affected")
+        first_new_id = F.min("fill_id").alias("first_new_id")
+        touched = usable_trades(arrived).groupBy(*POSITION_KEYS).agg(first_new_id)
+        touched = materialize(touched, "touched")
+        affected = materialize(hot.attach(self.table.read(), touched, POSITION_KEYS), "affected")
         stands = ~F.col("is_open") & (F.col("last_fill_id") < F.col("first_new_id"))
-        states = state_after(affected.where(stands | stands.isNull()), zero())
-        values = [name for name in states.columns if name not in POSITION_KEYS]
-        latest = states.groupBy(*POSITION_KEYS).agg(
-            *(F.max_by(name, "last_fill_id").alias(name) for name in values)
-        )
-        new = continue_loans(latest, history, hot, new_positions=False)
-        changes = _compare(affected.where(~stands), new, _loan_values())
+        restart_points = _restart_points(affected.where(stands), touched)
+        new = continue_loans(restart_points, history, hot, new_positions=False)
+        changes = _compare(affected.where(~stands), new, _LOAN_VALUES)
         self.table.merge(
             load, changes.select(*LOAN_KEYS, "new.*"), delete_when=F.col("block_no").isNull()
         )
@@ -151,12 +146,19 @@ class StoredLoans:
             F.coalesce("new.currency", "old.currency").alias("currency"),
             F.coalesce("new.start_ts", "old.start_ts").alias("start_ts"),
             change_kind.alias("change_kind"),
-            *(F.col(age)[name].alias(f"{age}_{name}") for name in tracked for age in ("old", "new")),
+            *(F.col(age)[name].alias(f"{age}_{name}") for name in tracked for age in _AGES),
         )
 
 
-def _loan_values() -> list[str]:
-    return [name for name in CONTINUED_COLUMNS if name not in LOAN_KEYS]
+def _restart_points(standing: DataFrame, touched: DataFrame) -> DataFrame:
+    """Per touched position, the state after its last standing block; empty if none stands."""
+    states = state_after(standing, zero())
+    values = [name for name in states.columns if name not in POSITION_KEYS]
+    return (
+        states.unionByName(touched.select(*POSITION_KEYS), allowMissingColumns=True)
+        .groupBy(*POSITION_KEYS)
+        .agg(*(F.max_by(name, "last_fill_id").alias(name) for name in values))
+    )
 
 
 def _compare(old: DataFrame, new: DataFrame, values: list[str]) -> DataFrame:

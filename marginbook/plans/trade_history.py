@@ -41,7 +41,8 @@ class UploadedTrades:
         if stopped != load:
             self._take(stopped, files)
         offered = files.files().select("file_id", F.lit(load.number).alias("load_no"))
-        self._files.append(load, offered.join(self._files.read_or_empty(offered), "file_id", "anti"))
+        known = self._files.read_or_empty(offered)
+        self._files.append(load, offered.join(known, "file_id", "anti"))
         self._take(load, files)
 
     def _take(self, load: Load, files: CsvFiles) -> None:

@@ -68,7 +68,7 @@ class Uploads:
         )
 
     def validate(self, output: str) -> DataFrame:
-        """Store the rejected files, and return every file's verdict, counts and whether it counts."""
+        """Store the rejected files, and return each file's verdict, size and standing."""
         edition = Edition.begin(self.spark, output)
         edition.write_table(REJECTED_FILES, source.rejected_files(self.verdicts))
         edition.complete()

@@ -42,7 +42,8 @@ def block_realized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
 def funding_by_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """Funding charged to the position that was open at its time, and funding that fits none."""
     funding = read_table(spark, data_dir, "funding_payments")
-    return gains.funding_by_block(read_positions(spark, data_dir), funding)
+    fills = read_table(spark, data_dir, "fills")
+    return gains.funding_by_block(Positions(fills, hot_accounts(fills, funding)), funding)
 
 
 def annual_tax_summary(spark: SparkSession, data_dir: str) -> DataFrame:

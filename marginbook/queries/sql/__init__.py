@@ -16,10 +16,9 @@ _FIELD = r'(?:"(?:[^"]|"")*"|[^",]*)'
 
 _MACROS = {
     "read_time": rf"""CASE WHEN regexp_full_match($1, ' *{_LOCAL_TIME}(?:Z|[+-]\d\d:[0-5]\d)? *')
-        THEN TRY_CAST(regexp_extract($1, '{_LOCAL_TIME}') AS TIMESTAMP)
-            - to_minutes(CASE WHEN regexp_matches($1, '-\d\d:\d\d *$') THEN -1 ELSE 1 END * coalesce(
-                60 * TRY_CAST(regexp_extract($1, '[+-](\d\d):\d\d *$', 1) AS INTEGER)
-                + TRY_CAST(regexp_extract($1, '[+-]\d\d:(\d\d) *$', 1) AS INTEGER), 0)) END""",
+        THEN TRY_CAST(regexp_extract($1, '{_LOCAL_TIME}') AS TIMESTAMP) - to_minutes(coalesce(
+            60 * TRY_CAST(regexp_extract($1, '([+-]\d\d):\d\d *$', 1) AS INTEGER)
+            + TRY_CAST(regexp_replace($1, '.*([+-])\d\d:(\d\d) *$', '\1\2') AS INTEGER), 0)) END""",
     "read_number": rf"""CASE WHEN regexp_full_match($1, ' *{_NUMBER} *')
         THEN TRY_CAST(trim($1) AS DECIMAL($2, $3)) END""",
     "half_even": """CAST(CASE
@@ -28,11 +27,13 @@ _MACROS = {
     "base_asset": "left($1, greatest(length($1) - 5, 0))",
     "in_utc": "make_timestamp(epoch_us($1))",
     "named": "fields[list_position(header, $1)]",
-    "csv_lines": r"""list_filter(regexp_split_to_array(regexp_replace($1, '^\x{FEFF}', ''), '\r?\n'),
+    "csv_lines": r"""list_filter(
+        regexp_split_to_array(regexp_replace($1, '^\x{FEFF}', ''), '\r?\n'),
         lambda line: line <> '')""",
     "csv_fields": rf"""CASE WHEN regexp_full_match($1, '{_FIELD}(?:,{_FIELD})*')
         THEN list_transform(regexp_extract_all($1 || ',', '({_FIELD}),', 1), lambda field: nullif(
-            CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END, '')) END""",
+            CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END, ''))
+        END""",
 }
 _MACRO_CALL = re.compile(rf"\b({'|'.join(_MACROS)})\(([^()]*)\)")
 _TABLE_READ = re.compile(r"\b((?:FROM|JOIN)\s+)(\w+)")

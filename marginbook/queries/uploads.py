@@ -29,7 +29,9 @@ def csv_full_export(spark: SparkSession, data_dir: str, output: str | None = Non
     return summarize_files(exported_files(edition))
 
 
-def csv_transfers_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def csv_transfers_ledger(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write and return the transfers ledger of the current files, with their unknown columns."""
     uploads = Uploads(read_uploads(spark, data_dir), [TRANSFERS_FILE])
     uploads.export(output_folder(spark, output), [layouts.TRANSFERS])
@@ -44,7 +46,7 @@ def csv_transfers_ledger(spark: SparkSession, data_dir: str, output: str | None
 
 
 def csv_loan_ledgers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write and return both loan ledgers of the current trades files, taking lines as newest first."""
+    """Write and return both loan ledgers of the current trades files, read as newest first."""
     in_usdc, in_assets = layouts.USDC_LOANS, layouts.CRYPTO_LOANS
     uploads = Uploads(read_uploads(spark, data_dir), [TRADES_FILE])
     uploads.export(output_folder(spark, output), [in_usdc, in_assets])

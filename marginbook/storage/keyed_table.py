@@ -38,6 +38,7 @@ class KeyedTable:
         self.keys = tuple(keys)
         self._folder = Folder.at(spark, path)
         self._versions = self._folder / "_versions"
+        self._seen_version = 0
 
     def exists(self) -> bool:
         return self._newest() is not None
@@ -88,11 +89,15 @@ class KeyedTable:
             version.update(settled=[self._store(self._rows(version))], changes=[])
         version["loads"][load.source] = load.number
         version["number"] += 1
-        self._versions.publish(f"{version['number']:012d}", version)
+        self._versions.publish(_version_name(version["number"]), version)
 
     def _newest(self) -> dict[str, Any] | None:
-        names = self._versions.names()
-        return self._versions.record(names[-1]) if names else None
+        # A stream adds a version with every batch, so they are listed only the first time.
+        number = self._seen_version or len(self._versions.names())
+        while (self._versions / _version_name(number + 1)).exists():
+            number += 1
+        self._seen_version = number
+        return self._versions.record(_version_name(number)) if number else None
 
     def _store(self, rows: DataFrame) -> str:
         folder = self._folder.fresh("rows")
@@ -122,5 +127,9 @@ class KeyedTable:
         return untouched.union(surviving.select(*settled.columns))
 
 
+def _version_name(number: int) -> str:
+    return f"{number:012d}"
+
+
 def _includes(version: dict[str, Any] | None, load: Load) -> bool:
     return version is not None and version["loads"].get(load.source, -1) >= load.number

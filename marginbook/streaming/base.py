@@ -52,7 +52,7 @@ def upserts(
 
     def merge(load: Load, rows: DataFrame) -> None:
         if table.has_applied(load):
-            # The rows are stored already, but Spark commits state only for a batch that is computed.
+            # Stored already, but Spark commits state only for a batch that has been computed.
             rows.write.format("noop").mode("append").save()
         else:
             table.merge(load, rows, delete_when)

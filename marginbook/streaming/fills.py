@@ -12,15 +12,19 @@ from marginbook.functions.columns import once
 from marginbook.functions.money import POSITION, round_half_even
 from marginbook.functions.times import HOUR, read_time, shift, slot_number
 from marginbook.operators import ledgers
-from marginbook.operators.fills import FILL_COLUMNS, each_once, unusable_fills, usable_trades
+from marginbook.operators.fills import (
+    FILL_COLUMNS,
+    FILL_KEYS,
+    each_once,
+    unusable_fills,
+    usable_trades,
+)
 from marginbook.operators.positions import BLOCK_KEYS, POSITION_KEYS
 from marginbook.plans.stored_ledgers import StoredLoans
 from marginbook.session import side_by_side
 from marginbook.storage.keyed_table import KeyedTable, Load
 from marginbook.streaming.base import StreamJob, appends, each_batch, upserts
 
-_FILL_KEYS = ("account_id", "fill_id")
-
 
 class TradesLedgerStream(StreamJob):
     """Appends each fill to the stored trades ledger once, however late a copy of it comes."""
@@ -41,7 +45,7 @@ class _UsableFillsStream(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.unusable = KeyedTable(spark, f"{path}/unusable_fills", _FILL_KEYS)
+        self.unusable = KeyedTable(spark, f"{path}/unusable_fills", FILL_KEYS)
 
     def _set_aside(self, load: Load, fills: DataFrame) -> None:
         self.unusable.merge(load, unusable_fills(fills))
