@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from functools import partial, reduce
-from itertools import combinations_with_replacement
+from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.functions.money import add, read_number, subtract
-from marginbook.models.training import dot, standardized, steady
+from marginbook.models.training import standardized, steady
 from marginbook.operators import ledgers
 from marginbook.operators.fills import unusable_fills
 from marginbook.operators.ordered import numbered
@@ -75,33 +76,40 @@ def unusual_accounts(positions: Positions, funding: DataFrame, transfers: DataFr
     """
     profiles = materialize(account_profiles(positions, funding, transfers), "profiles")
     _, scaled = standardized(profiles, MEASURES)
-    profiles = profiles.withColumns(dict(zip(MEASURES, scaled, strict=True)))
-    measures = [F.col(name) for name in MEASURES]
-    precision = np.linalg.inv(_correlations(profiles, measures) + _RIDGE * np.eye(len(MEASURES)))
-    pulls = F.array(*(dot(measures, weights) for weights in precision))
-    pull = [F.col("pulls")[number] for number in range(len(MEASURES))]
-    distance = sum(measure * force for measure, force in zip(measures, pull, strict=True))
-    reasons = (
-        F.struct(
-            (F.abs(force) / steady(np.sqrt(weight))).alias("surprise"),
-            F.when(force > 0, f"high {name}").otherwise(f"low {name}").alias("reason"),
+    profiles = profiles.select("account_id", F.array(*scaled).alias("profile"))
+    precision = np.linalg.inv(_correlations(profiles) + _RIDGE * np.eye(len(MEASURES)))
+    pulls = F.transform(_constant(precision), lambda weights: _dot(weights, "profile"))
+    spreads = _constant(np.sqrt(precision.diagonal()))
+    surprises = F.zip_with("pulls", spreads, lambda pull, spread: pull / spread)
+    is_high = F.array_max("surprises") > -F.array_min("surprises")
+    largest = F.when(is_high, F.array_max("surprises")).otherwise(F.array_min("surprises"))
+    measure = F.lit(list(MEASURES))[F.array_position("surprises", largest) - 1]
+    scored = (
+        profiles.withColumn("pulls", pulls)
+        .withColumn("surprises", surprises)
+        .select(
+            "account_id",
+            F.round(F.sqrt(F.abs(_dot("pulls", "profile"))), 6).alias("score"),
+            F.concat(F.when(is_high, "high ").otherwise("low "), measure).alias("main_reason"),
         )
-        for name, force, weight in zip(MEASURES, pull, precision.diagonal(), strict=True)
-    )
-    scored = profiles.withColumn("pulls", pulls).select(
-        "account_id",
-        F.round(F.sqrt(F.greatest(distance, F.lit(0.0))), 6).alias("score"),
-        F.greatest(*reasons)["reason"].alias("main_reason"),
     )
     ranked = numbered(scored, [F.desc("score"), F.asc("account_id")], "review_rank")
     return ranked.select("account_id", "score", "review_rank", "main_reason")
 
 
-def _correlations(profiles: DataFrame, measures: list[Column]) -> np.ndarray:
-    cells = list(combinations_with_replacement(range(len(measures)), 2))
-    products = (measures[row] * measures[column] for row, column in cells)
-    means = profiles.agg(*map(F.avg, products)).first()
-    matrix = np.zeros((len(measures), len(measures)))
-    for (row, column), mean in zip(cells, means, strict=True):
-        matrix[row, column] = matrix[column, row] = steady(mean or 0)
-    return matrix
+def _correlations(profiles: DataFrame) -> np.ndarray:
+    """The mean products of the standardized measures."""
+    size = len(MEASURES)
+    cells = product(range(size), repeat=2)
+    means = profiles.selectExpr(*(f"avg(profile[{i}] * profile[{j}])" for i, j in cells)).first()
+    return np.reshape([steady(mean or 0) for mean in means], (size, size))
+
+
+def _constant(values: np.ndarray) -> Column:
+    kind = "array<" * values.ndim + "double" + ">" * values.ndim
+    return F.from_json(F.lit(json.dumps(values.tolist())), kind)
+
+
+def _dot(left: Column | str, right: Column | str) -> Column:
+    products = F.zip_with(left, right, lambda one, other: one * other)
+    return F.aggregate(products, F.lit(0.0), lambda total, term: total + term)

@@ -28,12 +28,12 @@ def fee_predictions(fills: DataFrame, cut_day: date) -> DataFrame:
     is_maker = F.coalesce(
         F.upper("liquidity") == "MAKER", F.upper("order_type") == "LIMIT", F.lit(False)
     )
-    trades = usable_trades(fills).withColumn("is_maker", is_maker)
+    trades, hot = usable_trades(fills).withColumn("is_maker", is_maker), hot_accounts(fills)
     is_known = F.col("fee").isNotNull() & is_before("filled_at", cut_day)
     notional = F.abs("total")
     rate = _three_digits(F.col("fee").cast("double") / notional.cast("double"))
     observed = (
-        each_once(trades.where(is_known), "is_maker")
+        each_once(trades.where(is_known), "is_maker", hot=hot)
         .groupBy(*_TARIFF_KEYS, rate.alias("rate"))
         .agg(F.sum(notional).alias("weight"))
     )
@@ -43,13 +43,11 @@ def fee_predictions(fills: DataFrame, cut_day: date) -> DataFrame:
     usual_rate = F.when(F.col("is_maker"), usual.get(True, fallback)).otherwise(
         usual.get(False, fallback)
     )
-    unknown = each_once(trades.where(~is_known), "is_maker")
+    unknown = each_once(trades.where(~is_known), "is_maker", hot=hot)
     own_rates = _median_rates(observed, _TARIFF_KEYS)
     predicted_fee = F.coalesce("rate", usual_rate) * notional.cast("double")
-    return (
-        hot_accounts(fills)
-        .attach(unknown, own_rates, _TARIFF_KEYS, "left")
-        .select("account_id", "fill_id", "fee", predicted_fee.alias("predicted_fee"))
+    return hot.attach(unknown, own_rates, _TARIFF_KEYS, "left").select(
+        "account_id", "fill_id", "fee", predicted_fee.alias("predicted_fee")
     )
 
 

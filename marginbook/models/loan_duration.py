@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.functions.times import DAY, is_before, shift
-from marginbook.models.training import dot, minutes_held, steady, training_set
+from marginbook.models.training import minutes_held, steady, training_set
 from marginbook.operators.ordered import Count, OrderedGroups, Total
 from marginbook.operators.positions import BLOCK_KEYS, Positions, summarize_blocks
 from marginbook.storage.scratch import materialize
@@ -26,9 +26,11 @@ def long_loan_predictions(positions: Positions, cut_day: date) -> DataFrame:
     count, long_ones = learning.agg(F.count("*"), F.count_if("lasted_a_day")).first()
     if 0 < long_ones < count:
         label = F.col("lasted_a_day").cast("double").alias("label")
-        examples = training_set(learning, count, BLOCK_KEYS, _features(), label)
+        features = _features()
+        examples = training_set(learning, count, BLOCK_KEYS, features, label)
         model = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-5).fit(examples)
-        log_odds = dot(_features(), model.coefficients) + steady(model.intercept)
+        terms = zip(features, map(steady, model.coefficients), strict=True)
+        log_odds = steady(model.intercept) + sum(feature * weight for feature, weight in terms)
         probability = 1 / (1 + F.exp(-log_odds))
     else:
         probability = F.lit((long_ones + 1) / (count + 2))

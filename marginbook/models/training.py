@@ -45,7 +45,3 @@ def training_set(
     partitions = max(1, math.ceil(count / _ROWS_PER_PARTITION))
     vector = array_to_vector(F.array(*features)).alias("features")
     return rows.repartition(partitions, *keys).sortWithinPartitions(*keys).select(vector, *extra)
-
-
-def dot(columns: Sequence[Column], weights: Sequence[float]) -> Column:
-    return sum(column * steady(weight) for column, weight in zip(columns, weights, strict=True))

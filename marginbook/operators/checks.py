@@ -184,8 +184,9 @@ def _mark_repeats(transfers: DataFrame) -> DataFrame:
 def fee_rebates(fills: DataFrame) -> DataFrame:
     """Per account and year with a rebate: the fees in the trades ledger against the true ones."""
     fee = F.col("fee")
+    with_fee = signed_trades(fills).where(F.col("filled_at").isNotNull() & (fee != 0))
     return (
-        each_once(signed_trades(fills).where(F.col("filled_at").isNotNull() & (fee != 0)))
+        each_once(with_fee, hot=hot_accounts(fills))
         .groupBy("account_id", utc_year("filled_at").alias("tax_year"))
         .agg(
             sum_or_zero(F.when(fee > 0, fee)).alias("charges"),

@@ -13,6 +13,7 @@ from pyspark.sql.types import StringType
 from marginbook.functions.columns import once, reusable
 from marginbook.functions.money import PRICE, SIZE, negate
 from marginbook.functions.times import MINUTE, floor_time, read_time
+from marginbook.operators.hot_keys import HotKeys
 
 QUOTE_CURRENCY = "USDC"
 BUY, SELL = "Buy", "Sell"
@@ -78,14 +79,22 @@ def with_ledger_values(trades: DataFrame) -> DataFrame:
     return trades.withColumns(_ledger_values())
 
 
-def each_once(trades: DataFrame, *extra: str) -> DataFrame:
-    """One row per fill, with its ledger values and any ``extra`` columns."""
+def each_once(trades: DataFrame, *extra: str, hot: HotKeys | None = None) -> DataFrame:
+    """One row per fill, with its ledger values and any ``extra`` columns.
+
+    Given the hot accounts, every other account comes out in one partition, so that totals per
+    account need no second shuffle of the fills.
+    """
     values = ("pair", "side", "filled_at", "amount", "price", "fee", *extra)
     narrow = trades.select(*FILL_KEYS, *values)
     # Copies agree in every column. Grouping by the texts too keeps this a hash aggregate, and
     # leaves the other columns free to be pruned.
     texts = [field.name for field in narrow.schema if isinstance(field.dataType, StringType)]
-    return with_ledger_values(narrow.dropDuplicates([*FILL_KEYS, *texts]))
+    parts = [narrow if hot is None else narrow.where(~hot.matches).repartition(*hot.columns)]
+    if hot:
+        parts.append(narrow.where(hot.matches))
+    distinct = (part.dropDuplicates([*FILL_KEYS, *texts]) for part in parts)
+    return with_ledger_values(reduce(DataFrame.union, distinct))
 
 
 def _timed(fills: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ HOT_KEY_ROWS = "spark.marginbook.hotKeyRows"
 
 _FEWEST_HOT_ROWS = 50_000
 _PROBE_HITS = 200
-_SEGMENTS_PER_TASK = 4
+# With segments a third the size of an even share, a third of all rows keep every core busy.
+_SEGMENTS_PER_SHARE = 3
 # These two bound everything that is collected or broadcast about hot keys. A key that misses
 # the list holds under 1/10,000 of the rows and is processed whole, like any ordinary key.
 _MOST_HOT_KEYS = 10_000
@@ -64,7 +65,7 @@ class HotKeys:
         even_share = sizes.pop(None, 0) / task_slots(spark)
         threshold = threshold or max(_FEWEST_HOT_ROWS, even_share)
         hot = {key: size for key, size in sizes.items() if size >= threshold}
-        segments = math.ceil(_SEGMENTS_PER_TASK * sum(hot.values()) / max(threshold, even_share))
+        segments = math.ceil(_SEGMENTS_PER_SHARE * sum(hot.values()) / max(threshold, even_share))
         return cls(columns, tuple(sorted(hot)), max(1, min(segments, _MOST_SEGMENTS)), threshold)
 
     def __bool__(self) -> bool:

@@ -114,6 +114,7 @@ class OrderedGroups:
     split: DataFrame | None = None
     segments: int = 1
     is_backwards: bool = False
+    has_task_per_segment: bool = False
 
     @classmethod
     def of(
@@ -173,7 +174,6 @@ class OrderedGroups:
             ranges = split.drop(SEGMENT).repartitionByRange(self.segments, *keys, *order)
             # Range bounds are drawn at random, so they are pinned before anything relies on them.
             split = materialize(ranges.withColumn(SEGMENT, F.spark_partition_id()), "segments")
-            split = split.repartitionById(self.segments, SEGMENT)
         return OrderedGroups(tuple(keys), tuple(order), self.whole, split, self.segments)
 
     def within(self, *columns: str) -> OrderedGroups:
@@ -209,9 +209,12 @@ class OrderedGroups:
 
         folded = replace(self, whole=windowed(self.whole, self.keys))
         if self.split is not None:
-            local = windowed(self.split, [*self.keys, SEGMENT])
-            is_overall = frame_end == Window.unboundedFollowing
-            folded = replace(folded, split=self._across_segments(local, folds, is_overall))
+            split = self.split
+            if not self.has_task_per_segment:
+                split = split.repartitionById(self.segments, SEGMENT)
+            local = windowed(split, [*self.keys, SEGMENT])
+            split = self._across_segments(local, folds, frame_end == Window.unboundedFollowing)
+            folded = replace(folded, split=split, has_task_per_segment=True)
         counts = [name for name, fold in folds.items() if isinstance(fold, Count)]
         if not counts:
             return folded

@@ -11,7 +11,7 @@ from marginbook.functions.money import POSITION, QUANTITY, round_half_even, sum_
 from marginbook.functions.times import Period, is_before, read_time, utc_day
 from marginbook.operators import ledgers
 from marginbook.operators.fills import QUOTE_CURRENCY, each_once, usable_trades
-from marginbook.operators.hot_keys import HotKeys
+from marginbook.operators.hot_keys import HotKeys, hot_accounts
 from marginbook.operators.ordered import as_of
 from marginbook.operators.positions import POSITION_KEYS
 from marginbook.session import task_slots
@@ -29,7 +29,7 @@ def _by_time() -> Column:
 def compact_trades(fills: DataFrame) -> DataFrame:
     """The trades ledger with one line per day, pair and side, for tools that limit its length."""
     return (
-        each_once(usable_trades(fills))
+        each_once(usable_trades(fills), hot=hot_accounts(fills))
         .groupBy(*POSITION_KEYS, "side", utc_day("filled_at").alias("trade_day"))
         .agg(
             F.min("ledger_date").alias("ledger_date"),
@@ -65,7 +65,7 @@ def valued_positions(fills: DataFrame, cut_day: date) -> DataFrame:
     salt = F.pmod(F.xxhash64("account_id"), F.lit(task_slots(fills.sparkSession))).alias("salt")
     trades = usable_trades(fills).where(is_before("filled_at", cut_day))
     positions = (
-        each_once(trades)
+        each_once(trades, hot=hot_accounts(fills))
         .groupBy(*POSITION_KEYS, salt)
         .agg(
             round_half_even(F.sum("amount"), POSITION).alias("net_position"),
@@ -94,7 +94,7 @@ def daily_positions(fills: DataFrame, period: Period) -> DataFrame:
     # Earlier fills are folded into the first day, so the window sees one row per day at most.
     by_day = Window.partitionBy(*POSITION_KEYS).orderBy("changed_on")
     stretches = (
-        each_once(usable_trades(fills).where(day <= last_day))
+        each_once(usable_trades(fills).where(day <= last_day), hot=hot_accounts(fills))
         .groupBy(*POSITION_KEYS, F.greatest(day, first_day).alias("changed_on"))
         .agg(F.sum("amount").alias("change"), F.count_if(day >= first_day).alias("fills"))
         .withColumns(

@@ -31,7 +31,8 @@ def negative_balance_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def period_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opening balance, inflow, outflow and closing balance for each requested period."""
     requests = read_table(spark, data_dir, "slice_requests")
-    return journal.period_statements(requests, ledger_movements(spark, data_dir))
+    movements, _ = _read_journal(spark, data_dir, accounts=requests)
+    return journal.period_statements(requests, movements)
 
 
 def block_realized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +108,14 @@ def daily_positions(spark: SparkSession, data_dir: str, period: Period = TAX_YEA
     return valuation.daily_positions(read_table(spark, data_dir, "fills"), period)
 
 
-def _read_journal(spark: SparkSession, data_dir: str) -> tuple[DataFrame, HotKeys]:
-    transfers, funding, fills = read_exports(spark, data_dir)
-    hot = hot_accounts(transfers, fills)
+def _read_journal(
+    spark: SparkSession, data_dir: str, accounts: DataFrame | None = None
+) -> tuple[DataFrame, HotKeys]:
+    """The movements of all accounts or of those in a table, and the hot accounts."""
+    exports = read_exports(spark, data_dir)
+    hot = hot_accounts(*exports)
+    if accounts is not None:
+        wanted = accounts.select("account_id").distinct()
+        exports = [export.join(wanted, "account_id", "left_semi") for export in exports]
+    transfers, funding, fills = exports
     return journal.movements(transfers, funding, Positions(fills, hot)), hot

@@ -7,12 +7,20 @@ from pyspark.sql import SparkSession
 from marginbook.session import build_session
 from tests.support import splitting_session
 
+# The tests run thousands of tiny jobs, for which the JVM's defaults only add latency.
+QUICK_JVM = (
+    "-Xms3g",
+    "-XX:+UseParallelGC",
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+)
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A session far from UTC, so that any reliance on the session's time zone shows."""
+    """A session far from UTC, so that any reliance on its time zone shows. Tasks get a retry."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
@@ -21,8 +29,8 @@ def spark() -> SparkSession:
             # Small batches make files, books and positions span several of them.
             "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
             "spark.sql.codegen.cache.maxEntries": "5000",
-            # The optimizing compiler does not pay for itself on this little data.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.driver.extraJavaOptions": " ".join(QUICK_JVM),
         },
     )
     session.sparkContext.setLogLevel("OFF")

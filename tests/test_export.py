@@ -1,4 +1,7 @@
+from dataclasses import replace
+
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -71,6 +74,22 @@ def test_all_outflows_can_be_signed(spark, tmp_path):
     assert text.endswith(",-5\n")
 
 
+def test_a_task_that_dies_halfway_leaves_no_trace(spark, tmp_path):
+    def dying_once(line, fill_id):
+        if fill_id == 900 and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+        return line
+
+    rows = [fill(number, 1, account_id=number // 30) for number in range(1000)]
+    export = LedgerExport(fills=table(spark, "fills", rows))
+    tables = export.csv_tables(layouts.TRADES)
+    edition = Edition.begin(spark, tmp_path / "retried")
+    edition.write_csv("Trades", replace(tables, line=F.udf(dying_once)(tables.line, "fill_id")))
+    clean = export.run(tmp_path / "clean", [layouts.TRADES])
+    assert written_files(edition) == written_files(clean)
+    assert text_rows(edition.read_table("Trades")) == text_rows(clean.read_table("Trades"))
+
+
 def test_a_failed_export_is_finished_without_redoing_what_is_done(spark, tmp_path):
     tables = awkward_tables()
     transfers, funding, fills = (
