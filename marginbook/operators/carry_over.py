@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from marginbook.functions.money import MONEY, subtract, zero
+from marginbook.functions.money import zero
 from marginbook.functions.times import is_before
 from marginbook.operators.fills import BUY, SELL, usable_trades
 from marginbook.operators.hot_keys import HotKeys
@@ -23,7 +23,15 @@ from marginbook.operators.positions import (
     with_trade_values,
 )
 
-CONTINUED_COLUMNS = (*LOAN_COLUMNS, "first_fill_id", "last_fill_id", "open_side", "net_position")
+# A loan, and what it takes to go on from its last fill.
+CONTINUED_COLUMNS = (
+    *LOAN_COLUMNS,
+    "first_fill_id",
+    "last_fill_id",
+    "open_side",
+    "net_position",
+    "exposure",
+)
 
 # The widest type whose running sums, and differences of those, keep all ten places.
 _CARRIED_AMOUNT = DecimalType(26, 10)
@@ -35,28 +43,27 @@ def position_state(positions: Positions, cut_day: date) -> DataFrame:
     covered = positions.walk.overall(cut_fill_id=cut_fill).where(
         F.col("fill_id") <= F.col("cut_fill_id")
     )
-    extra = (F.max("cut_fill_id").alias("cut_fill_id"), F.sum("amount").cast(MONEY).alias("units"))
-    blocks = covered.map(lambda rows: summarize_blocks(rows, *extra)).rows
-    exposure = F.when(opened_by(BUY), subtract("cost", "proceeds")).otherwise(F.col("units"))
-    return state_after(blocks.where(F.col("last_fill_id") == F.col("cut_fill_id")), exposure)
+    is_last = F.bool_or(F.col("fill_id") == F.col("cut_fill_id")).alias("is_last")
+    blocks = covered.map(lambda rows: summarize_blocks(rows, is_last)).rows
+    return state_after(blocks.where("is_last"))
 
 
-def state_after(blocks: DataFrame, exposure: Column) -> DataFrame:
-    """The state at the last fill of each block. ``exposure`` is used only for open blocks."""
+def state_after(blocks: DataFrame) -> DataFrame:
+    """The state of a position at the last fill of each block. Only an open block is described."""
     is_open = F.col("is_open")
     open_block = {
-        "open_side": F.col("open_side"),
-        "start_ts": F.col("start_ts"),
-        "exposure": exposure,
-        "principal_so_far": F.col("principal"),
-        "first_fill_id": F.col("first_fill_id"),
+        "open_side": "open_side",
+        "start_ts": "start_ts",
+        "exposure": "exposure",
+        "principal_so_far": "principal",
+        "first_fill_id": "first_fill_id",
     }
     return blocks.select(
         *POSITION_KEYS,
         "last_fill_id",
         "net_position",
         (F.col("block_no") + (~is_open).cast("long")).alias("closed_blocks"),
-        *(F.when(is_open, value).alias(name) for name, value in open_block.items()),
+        *(F.when(is_open, F.col(column)).alias(name) for name, column in open_block.items()),
         F.col("end_ts").alias("last_fill_at"),
     )
 

@@ -105,7 +105,8 @@ class OrderedGroups:
     """Rows grouped by ``keys`` and ordered, ascending, by columns that are unique in a group.
 
     ``whole`` holds the groups that one task walks. ``split`` holds the rows of hot keys with
-    their segment, and is None when there are none.
+    their segment, and is None when there are none. The first fold shuffles each segment to a task
+    of its own, where it stays for later folds.
     """
 
     keys: tuple[str, ...]

@@ -83,6 +83,7 @@ def summarize_blocks(walked: DataFrame, *extra: Column) -> DataFrame:
     A block opened by a buy borrows USDC, up to its peak net cash spent without fees. One opened
     by a sell borrows the asset, down to its deepest short. Both peaks are read off the sums over
     the whole history, less their level before the block, which saves a window per block.
+    ``exposure`` is what the block has spent or sold, net, as of its last fill.
     """
     blocks = walked.groupBy(*BLOCK_KEYS).agg(*_block_aggregates(), *extra)
     return blocks.select(*(name for name in blocks.columns if name[0] != "_"), *_block_results())
@@ -113,6 +114,7 @@ def _block_aggregates() -> tuple[Column, ...]:
         F.max("net_total").alias("_peak_cash"),
         first(F.col("net_position") - F.col("amount")).alias("_position_before"),
         F.min("net_position").alias("_lowest_position"),
+        F.sum("amount").cast(MONEY).alias("_units"),
     )
 
 
@@ -128,6 +130,7 @@ def _block_results() -> tuple[Column, ...]:
         (end_position != 0).alias("is_open"),
         F.when(is_long, QUOTE_CURRENCY).otherwise(base_asset("pair")).alias("currency"),
         F.when(is_long, cash_borrowed).otherwise(units_borrowed).alias("principal"),
+        F.when(is_long, subtract("cost", "proceeds")).otherwise(F.col("_units")).alias("exposure"),
     )
 
 

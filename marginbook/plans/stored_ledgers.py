@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginbook.functions.money import zero
 from marginbook.operators import ledgers
 from marginbook.operators.carry_over import CONTINUED_COLUMNS, continue_loans, state_after
 from marginbook.operators.fills import usable_trades
@@ -109,9 +108,9 @@ class StoredLoans:
     def refresh(self, load: Load, arrived: DataFrame, history: DataFrame) -> None:
         """Bring the loans in line with ``history``, of which ``arrived`` are the new fills.
 
-        A late fill takes its place by id and may split, join or reopen blocks, but none that
-        closed before it. So only positions with new fills are walked again, and only from the
-        last block that closed ahead of those fills.
+        A late fill takes its place by id and may split, join or reopen blocks, but a block that
+        lies wholly before it stands. So only positions with new fills are walked again, and only
+        from their last standing block, which is continued if it is open.
         """
         if self.table.has_applied(load):
             return
@@ -123,10 +122,10 @@ class StoredLoans:
         touched = usable_trades(arrived).groupBy(*POSITION_KEYS).agg(first_new_id)
         touched = materialize(touched, "touched")
         affected = materialize(hot.attach(self.table.read(), touched, POSITION_KEYS), "affected")
-        stands = ~F.col("is_open") & (F.col("last_fill_id") < F.col("first_new_id"))
+        stands = F.col("last_fill_id") < F.col("first_new_id")
         restart_points = _restart_points(affected.where(stands), touched)
         new = continue_loans(restart_points, history, hot, new_positions=False)
-        changes = _compare(affected.where(~stands), new, _LOAN_VALUES)
+        changes = _compare(affected.where(~stands | F.col("is_open")), new, _LOAN_VALUES)
         self.table.merge(
             load, changes.select(*LOAN_KEYS, "new.*"), delete_when=F.col("block_no").isNull()
         )
@@ -152,7 +151,7 @@ class StoredLoans:
 
 def _restart_points(standing: DataFrame, touched: DataFrame) -> DataFrame:
     """Per touched position, the state after its last standing block; empty if none stands."""
-    states = state_after(standing, zero())
+    states = state_after(standing)
     values = [name for name in states.columns if name not in POSITION_KEYS]
     return (
         states.unionByName(touched.select(*POSITION_KEYS), allowMissingColumns=True)

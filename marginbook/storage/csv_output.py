@@ -12,7 +12,7 @@ import hashlib
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
@@ -30,7 +30,7 @@ from marginbook.operators.ordered import Count, OrderedGroups
 from marginbook.session import task_slots
 from marginbook.sources.csv_files import CsvFiles
 
-ROWS_PER_FILE = 250_000
+ROWS_PER_FILE = 100_000
 
 _FILES_PER_BATCH = 2_000
 _BYTES_PER_BATCH = 16 * 2**20
@@ -79,7 +79,7 @@ class CsvTables:
         keys, order = numbered.keys, numbered.order
         lines = self._lines(numbered.whole.sortWithinPartitions(*keys, *order))
         if numbered.split is not None:
-            parts = numbered.split.repartition(*keys, "_part_no")
+            parts = _deal_out(numbered.split, numbered.segments, keys, "_part_no")
             lines = lines.union(self._lines(parts.sortWithinPartitions(*keys, "_row_no")))
         schema = StructType(list(lines.schema["file"].dataType.fields))
         schema.add("row_count", "long").add("size", "long").add("digest", "string")
@@ -95,6 +95,7 @@ class CsvTables:
             F.concat(self.stem, F.lit(".csv")).alias("file_id"),
             F.concat(self.stem, part, F.lit(".csv")).alias("path"),
             self.header.alias("header"),
+            part_no.alias("part_no"),
             F.col("_row_no").alias("first_row"),
         )
         text = F.concat_ws("\n", F.when(starts_file, self.header), self.line, F.lit(""))
@@ -112,12 +113,13 @@ class WrittenFiles(CsvFiles):
         return cls(manifest.withColumn("header", split_fields("header")), root)
 
     def files(self) -> DataFrame:
-        first_parts = self.catalog.where(F.col("first_row") == 0)
-        return first_parts.drop("path", "first_row", "row_count", "digest")
+        first_parts = self.catalog.where(F.col("part_no") == 0)
+        return first_parts.drop("path", "part_no", "first_row", "row_count", "digest")
 
     def _lines(self) -> DataFrame:
         described = self.files().columns
-        parts = self.catalog.repartition(task_slots(self.catalog.sparkSession), "path")
+        tasks = task_slots(self.catalog.sparkSession)
+        parts = _deal_out(self.catalog, tasks, ["file_id"], "part_no")
         schema = parts.withColumn("content", F.lit("")).schema
         lines = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0))
         source_row = F.col("first_row") + F.col("line_no") - 1
@@ -129,6 +131,12 @@ class WrittenFiles(CsvFiles):
         )
 
 
+def _deal_out(rows: DataFrame, tasks: int, table_keys: Sequence[str], part_no: str) -> DataFrame:
+    """Send the parts of a table to consecutive tasks, where hashing might pile them up."""
+    task = F.pmod(F.hash(*table_keys) + F.col(part_no), F.lit(tasks))
+    return rows.repartitionById(tasks, task.cast("int"))
+
+
 class _TaskFolder:
     """The output folder as one attempt of a task sees it."""
 
