@@ -38,6 +38,7 @@ def fee_predictions(fills: DataFrame, cut_day: date) -> DataFrame:
         .agg(F.sum(notional).alias("weight"))
     )
     observed = materialize(observed, "rates")
+    # Two rows at most: one rate for makers and one for takers.
     usual = dict(_median_rates(observed, ["is_maker"]).collect())
     fallback = next(iter(usual.values()), 0.0)
     usual_rate = F.when(F.col("is_maker"), usual.get(True, fallback)).otherwise(

@@ -26,7 +26,7 @@ def average_cost_basis(positions: Positions) -> DataFrame:
     starts_afresh = F.signum(before) != F.signum("running_sum")
     reduces = F.signum(before) * F.signum("amount") < 0
     held, bought = F.abs(before).cast("double"), size.cast("double")
-    steps = positions.walk.with_columns(before=position_before()).with_columns(
+    steps = positions.sums.with_columns(before=position_before()).with_columns(
         kept=F.when(starts_afresh, 0.0).when(reduces, 1.0).otherwise(held / (held + bought)),
         added=F.when(starts_afresh, price)
         .when(reduces, 0.0)

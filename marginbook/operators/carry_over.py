@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -18,8 +18,9 @@ from marginbook.operators.positions import (
     POSITION_KEYS,
     TRADE_COLUMNS,
     Positions,
+    number_blocks,
+    sum_positions,
     summarize_blocks,
-    walk_positions,
     with_trade_values,
 )
 
@@ -85,14 +86,11 @@ def continue_loans(
     )
     steps = with_trade_values(later).unionByName(_opening_steps(state), allowMissingColumns=True)
     carried_units = F.when(F.col("side") == SELL, F.col("carried.exposure").cast(_CARRIED_AMOUNT))
-    walked = (
-        walk_positions(OrderedGroups.of_distinct(steps, POSITION_KEYS, "fill_id", hot))
-        .running(blocks_before=Total("carried.block_no"))
-        .with_columns(
-            block_no=F.col("block_no") + F.coalesce("blocks_before", F.lit(0)),
-            # The position has been summed; from here on the step is only its block's share.
-            amount=F.coalesce(carried_units, "amount"),
-        )
+    summed = sum_positions(OrderedGroups.of_distinct(steps, POSITION_KEYS, "fill_id", hot))
+    walked = number_blocks(summed, blocks_before=Total("carried.block_no")).with_columns(
+        block_no=F.col("block_no") + F.coalesce("carried.block_no", "blocks_before", F.lit(0)),
+        # The position has been summed; from here on the step is only its block's share.
+        amount=F.coalesce(carried_units, "amount"),
     )
     carried = [
         F.max(f"carried.{name}").alias(f"carried_{name}")

@@ -13,12 +13,13 @@ from marginbook.functions.times import micros_between, read_time, utc_year
 from marginbook.operators import ledgers
 from marginbook.operators.fills import QUOTE_CURRENCY, each_once, fill_problems, signed_trades
 from marginbook.operators.hot_keys import HotKeys, hot_accounts
-from marginbook.operators.ordered import Count, First, Highest, OrderedGroups
+from marginbook.operators.ordered import Count, Highest, Last, OrderedGroups
 from marginbook.operators.positions import (
     BLOCK_KEYS,
     POSITION_KEYS,
     Positions,
     is_flat,
+    number_blocks,
     position_before,
 )
 
@@ -93,7 +94,7 @@ def missing_history(positions: Positions, fewest_rests: int = 3) -> DataFrame:
 
     The account seems to be flat at that level, so fills of the opposite amount seem to be missing.
     """
-    levels = positions.walk.map(
+    levels = positions.sums.map(
         lambda rows: rows.groupBy(*POSITION_KEYS, "running_sum").agg(
             F.count("*").alias("visits"), F.min("fill_id").alias("first_fill_id")
         )
@@ -122,10 +123,11 @@ def zero_crossings(positions: Positions) -> DataFrame:
     A block has a loan only for the side it opened on, so the other side ``is_uncovered``.
     """
     before, after = F.col("position_before"), F.col("position_after")
+    moves = positions.sums.with_columns(
+        position_before=position_before(), position_after=F.col("running_sum")
+    )
     return (
-        positions.walk.within("block_no")
-        .running(opened_long=First(F.col("amount") > 0))
-        .with_columns(position_before=position_before(), position_after=F.col("running_sum"))
+        number_blocks(moves, opened_long=Last(F.when(before == 0, F.col("amount") > 0)))
         .rows.where(F.signum(before) * F.signum(after) < 0)
         .select(
             *BLOCK_KEYS,

@@ -70,7 +70,7 @@ def annual_summary(positions: Positions, funding: DataFrame) -> DataFrame:
     """
     spent_when_flat = Last(F.when(is_flat(), F.col("net_total")))
     block_gain = subtract(F.coalesce("spent_before", zero()), "net_total")
-    from_trades = positions.walk.preceding(spent_before=spent_when_flat).rows.select(
+    from_trades = positions.sums.preceding(spent_before=spent_when_flat).rows.select(
         "account_id", "ledger_date", "fee", F.when(is_flat(), block_gain).alias("gain")
     )
     from_funding = ledgers.funding_ledger(funding).select("account_id", "ledger_date", "amount")

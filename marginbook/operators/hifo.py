@@ -37,7 +37,7 @@ def hifo_gains(positions: Positions) -> DataFrame:
     """Sells close the dearest bought lots first and buys the cheapest sold lots; ties by age."""
     matches = [_match_books(positions.trades.whole, POSITION_KEYS)]
     if positions.hot:
-        matches.extend(_match_large_books(_divide_by_time(positions.trades), positions.hot))
+        matches.extend(_match_large_books(_divide_by_time(positions.sums), positions.hot))
     closes_by_buying = F.col("amount") > 0
     sides = {
         "buy": F.when(closes_by_buying, lot_fill()).otherwise(F.col("lot")),
@@ -120,16 +120,16 @@ def _piece(book: Column, amount: Column, opens: Column) -> Column:
     )
 
 
-def _divide_by_time(trades: OrderedGroups) -> DataFrame:
+def _divide_by_time(summed: OrderedGroups) -> DataFrame:
     """Start a new book whenever the exact position leaves zero or crosses it."""
-    after, book = F.col("held"), F.col("book_no")
+    after, book = F.col("net_position"), F.col("book_no")
     before = after - F.col("amount")
     starts_book = (after != 0) & (F.signum(before) != F.signum(after))
     pieces = F.when(
         starts_book & (before != 0),
         F.array(_piece(book - 1, -before, F.lit(False)), _piece(book, after, F.lit(True))),
     ).otherwise(F.array(_piece(book, F.col("amount"), F.abs(after) > F.abs(before))))
-    numbered = trades.running(held=Total("amount")).running(book_no=Count(starts_book))
+    numbered = summed.running(book_no=Count(starts_book))
     return numbered.split.select(*_FILL_COLUMNS, F.inline(pieces))
 
 

@@ -91,7 +91,7 @@ def reversal_aware_loans(positions: Positions) -> DataFrame:
     """
     position = F.col("running_sum")
     turns = F.signum(position) != F.signum(position_before())
-    stretches = positions.walk.with_columns(turns=turns).running(stretch_no=Count(F.col("turns")))
+    stretches = positions.sums.with_columns(turns=turns).running(stretch_no=Count(F.col("turns")))
     return stretches.map(_summarize_stretches).rows
 
 

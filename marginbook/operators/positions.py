@@ -15,6 +15,7 @@ from marginbook.functions.money import (
     POSITION,
     QUANTITY,
     add,
+    negate,
     round_half_even,
     subtract,
     sum_or_zero,
@@ -28,7 +29,7 @@ from marginbook.operators.fills import (
     with_ledger_values,
 )
 from marginbook.operators.hot_keys import HotKeys, hot_accounts
-from marginbook.operators.ordered import Count, First, Lowest, OrderedGroups, Total
+from marginbook.operators.ordered import Count, First, Fold, Lowest, OrderedGroups, Total
 from marginbook.session import shared_property
 
 POSITION_KEYS = ("account_id", "pair")
@@ -54,7 +55,7 @@ def is_flat() -> Column:
 
 
 def position_before() -> Column:
-    """The ``running_sum`` of a walked trade's predecessor, 0 for the first trade."""
+    """The ``running_sum`` of a summed trade's predecessor, 0 for the first trade."""
     return round_half_even(F.col("net_position") - F.col("amount"), POSITION)
 
 
@@ -63,18 +64,24 @@ def with_trade_values(trades: DataFrame) -> DataFrame:
     return with_ledger_values(trades).withColumn("side", side_name(F.col("amount") > 0))
 
 
-def walk_positions(trades: OrderedGroups) -> OrderedGroups:
-    """Add to each trade where it leaves its position.
+def sum_positions(trades: OrderedGroups) -> OrderedGroups:
+    """Add to each trade its ``fill_no`` from 1, and where it leaves its position.
 
     ``net_position`` and ``net_total`` are exact sums from the first fill on. ``running_sum`` is
-    the position rounded to 8 places, which hides dust. ``block_no`` counts the earlier fills that
-    left it at zero, so a position that jumps across zero stays in its block.
+    the position rounded to 8 places, which hides dust.
     """
-    return (
-        trades.running(net_position=Total("amount"), net_total=Total("total"))
-        .with_columns(running_sum=round_half_even("net_position", POSITION))
-        .preceding(block_no=Count(is_flat()))
-    )
+    sums = {"fill_no": Count(), "net_position": Total("amount"), "net_total": Total("total")}
+    running_sum = round_half_even("net_position", POSITION)
+    return trades.running(**sums).with_columns(running_sum=running_sum)
+
+
+def number_blocks(summed: OrderedGroups, **earlier: Fold) -> OrderedGroups:
+    """Add ``block_no``, and in the same pass any other folds over the ``earlier`` trades.
+
+    It counts the earlier fills that left the position at zero, so a position that jumps across
+    zero stays in its block.
+    """
+    return summed.preceding(block_no=Count(is_flat()), **earlier)
 
 
 def summarize_blocks(walked: DataFrame, *extra: Column) -> DataFrame:
@@ -148,10 +155,15 @@ class Positions:
         groups = OrderedGroups.of_distinct(trades, POSITION_KEYS, "fill_id", self.hot)
         return groups.map(with_trade_values)
 
+    @shared_property
+    def sums(self) -> OrderedGroups:
+        """The trades with the columns of ``sum_positions``."""
+        return sum_positions(self.trades)
+
     @shared_property
     def walk(self) -> OrderedGroups:
-        """The trades with the columns of ``walk_positions``."""
-        return walk_positions(self.trades)
+        """The summed trades with their ``block_no``."""
+        return number_blocks(self.sums)
 
     @shared_property
     def blocks(self) -> DataFrame:
@@ -186,10 +198,9 @@ def audit_rows(positions: Positions) -> OrderedGroups:
     separators = F.col("_separators")
     rows_per_fill = F.when(is_flat(), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
     return (
-        positions.walk.preceding(_earlier_fills=Count())
-        .with_columns(_separators=F.explode(rows_per_fill))
+        positions.walk.with_columns(_separators=F.explode(rows_per_fill))
         .with_columns(
-            row_no=F.col("_earlier_fills") + F.col("block_no") + separators,
+            row_no=F.col("fill_no") - 1 + F.col("block_no") + separators,
             block_no=F.col("block_no") + separators,
             **{name: F.when(separators == 0, F.col(name)) for name in _AUDIT_VALUES},
         )
@@ -211,18 +222,24 @@ def position_audit(positions: Positions) -> DataFrame:
 
 def block_exposure(positions: Positions) -> DataFrame:
     """How borrowing builds up inside each block, and the fill that sets the loan's size."""
-    is_long, exposure = F.col("is_long"), F.col("exposure")
-    depth = F.struct(F.when(is_long, -exposure).otherwise(exposure).alias("depth"), "fill_id")
+    is_long = F.col("is_long")
+    cash = subtract("net_total", "cash_before")
+    units = (F.col("net_position") - F.col("units_before")).cast(MONEY)
+    peak = F.when(is_long, F.col("most_spent.fill_id")).otherwise(F.col("most_sold.fill_id"))
     return (
         positions.walk.within("block_no")
-        .running(is_long=First(F.col("amount") > 0), cash=Total("total"), units=Total("amount"))
-        .with_columns(exposure=F.when(is_long, F.col("cash")).otherwise(F.col("units").cast(MONEY)))
-        .overall(deepest=Lowest(depth))
+        .overall(
+            is_long=First(F.col("amount") > 0),
+            cash_before=First(subtract("net_total", "total")),
+            units_before=First(F.col("net_position") - F.col("amount")),
+            most_spent=Lowest(F.struct(negate("net_total").alias("cash_left"), "fill_id")),
+            most_sold=Lowest(F.struct("net_position", "fill_id")),
+        )
         .rows.select(
             *BLOCK_KEYS,
             "fill_id",
             side_name(is_long).alias("open_side"),
-            "exposure",
-            (F.col("deepest.fill_id") == F.col("fill_id")).alias("sets_principal"),
+            F.when(is_long, cash).otherwise(units).alias("exposure"),
+            (peak == F.col("fill_id")).alias("sets_principal"),
         )
     )

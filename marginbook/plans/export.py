@@ -186,7 +186,7 @@ def exported_files(edition: Edition, datasets: Sequence[Layout] = DATASETS) -> C
 
 def summarize_files(files: CsvFiles) -> DataFrame:
     """Read exported files back: rows, date range and amount per account, dataset and pair."""
-    date_place = F.when(F.get("header", 0) == "", 2).otherwise(1)
+    date_place = F.when(F.get("header", 0) == layouts.ROW_NUMBER, 2).otherwise(1)
     is_two_sided = F.col("dataset").isin(layouts.DEPOSIT_SWAPS.name, *_LOAN_SIDES)
     amount_header = F.when(is_two_sided, "Received Amount").otherwise("Amount")
     # Searched from the end, because a column passed through from an upload may share the name.

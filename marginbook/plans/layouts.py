@@ -15,6 +15,8 @@ from marginbook.storage.csv_output import ROWS_PER_FILE, CsvTables, safe_name
 
 LEDGER_FOLDER = "Output"
 ALL_PAIRS = "ALL"
+# The header over the audit table's row number.
+ROW_NUMBER = ""
 
 # Only these pair names are used as they are, so that no two differ by letter case alone.
 _PLAIN_PAIR = r"\A[A-Z0-9][A-Z0-9-]*\z"
@@ -65,6 +67,7 @@ class Layout:
                 "file_name": F.concat(stem, F.lit(".csv")),
             },
             rows_per_file=file_format.rows_per_file,
+            row_no=self.columns.get(ROW_NUMBER),
         )
 
     def _place(self) -> tuple[Column, Column, Column]:
@@ -141,7 +144,7 @@ CRYPTO_LOANS = Layout("Crypto_Loans", _LOAN_HEADERS)
 TRADE_DATA = Layout(
     "Trade_Data",
     {
-        "": "row_no",
+        ROW_NUMBER: "row_no",
         **_TRADE_HEADERS,
         "Pair": "traded_pair",
         "Running Sum": "running_sum",

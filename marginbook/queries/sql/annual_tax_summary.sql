@@ -8,5 +8,6 @@ FROM (SELECT account_id, CAST(year(ledger_date) AS INTEGER) AS tax_year,
             UNION ALL BY NAME
             SELECT account_id, end_ts AS ledger_date, gross_gain FROM block_realized_gains
             UNION ALL BY NAME
-            SELECT account_id, ledger_date, CAST(amount AS DECIMAL(38, 18)) AS funded FROM funding_daily)
+            SELECT account_id, ledger_date, CAST(amount AS DECIMAL(38, 18)) AS funded
+            FROM funding_daily)
       GROUP BY ALL)

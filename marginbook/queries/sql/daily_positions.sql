@@ -1,5 +1,6 @@
 WITH changes AS (
-    SELECT account_id, pair, CAST(filled_at AS DATE) AS trade_day, sum(amount) AS change, count(*) AS traded
+    SELECT account_id, pair, CAST(filled_at AS DATE) AS trade_day, sum(amount) AS change,
+           count(*) AS traded
     FROM usable_fills GROUP BY ALL
 ), calendar AS (
     SELECT *, DATE '2023-01-01' + CAST(unnest(range(365)) AS INTEGER) AS report_day

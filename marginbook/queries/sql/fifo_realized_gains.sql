@@ -1,5 +1,6 @@
 WITH lined_up AS (
-    SELECT *, sum(fill_size) OVER (PARTITION BY account_id, pair, side ORDER BY fill_id) AS units_end,
+    SELECT *,
+           sum(fill_size) OVER (PARTITION BY account_id, pair, side ORDER BY fill_id) AS units_end,
            units_end - fill_size AS units_start
     FROM usable_fills
 ), matched AS (
@@ -13,6 +14,7 @@ WITH lined_up AS (
 SELECT account_id, pair, buy.fill_id AS buy_fill_id, sell.fill_id AS sell_fill_id, is_short,
        CASE WHEN is_short THEN sell.ledger_date ELSE buy.ledger_date END AS opened_at,
        CASE WHEN is_short THEN buy.ledger_date ELSE sell.ledger_date END AS closed_at,
-       CAST(shared AS DECIMAL(38, 10)) AS quantity, CAST(shared * buy.price AS DECIMAL(38, 18)) AS cost,
+       CAST(shared AS DECIMAL(38, 10)) AS quantity,
+       CAST(shared * buy.price AS DECIMAL(38, 18)) AS cost,
        CAST(shared * sell.price AS DECIMAL(38, 18)) AS proceeds, proceeds - cost AS gain
 FROM matched

@@ -10,4 +10,5 @@ SELECT request_id, file_id, account_id, file_name,
             WHEN has_rows_in_range THEN 'nothing_left' ELSE 'no_data_in_range' END AS outcome,
        coalesce(whole, 0) AS rows_read, coalesce(broken, 0) AS rows_broken,
        coalesce(written, 0) AS rows_written
-FROM file_cuts LEFT JOIN seen USING (request_id, file_id) LEFT JOIN saved USING (request_id, file_id)
+FROM file_cuts LEFT JOIN seen USING (request_id, file_id)
+LEFT JOIN saved USING (request_id, file_id)

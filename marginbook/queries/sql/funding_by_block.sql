@@ -1,5 +1,6 @@
 WITH payments AS (
-    SELECT account_id, market || 'C' AS pair, paid_at, paid FROM dated_payments WHERE market IS NOT NULL
+    SELECT account_id, market || 'C' AS pair, paid_at, paid FROM dated_payments
+    WHERE market IS NOT NULL
 ), marks AS (
     SELECT account_id, pair, filled_at,
            arg_max(CASE WHEN running_sum = 0 THEN -1 ELSE block_no END, fill_id) AS open_block

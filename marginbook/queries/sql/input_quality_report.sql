@@ -11,7 +11,8 @@ WITH of_fills AS (
     FROM fills
 ), of_funding AS (
     SELECT 'funding_payments' AS source_table, count(*) AS total_rows,
-           count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM funding_payments)) AS repeated_row,
+           count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM funding_payments))
+               AS repeated_row,
            count(*) FILTER (read_time(effective_at) IS NULL) AS bad_time,
            count(*) FILTER (read_number(payment, 38, 18) IS NULL) AS bad_payment
     FROM funding_payments

@@ -5,7 +5,8 @@ WITH swaps AS (
     UNION ALL
     SELECT account_id, 'swap_out', transfer_id, ledger_date, sent_currency, -sent_amount FROM swaps
     UNION ALL
-    SELECT account_id, 'swap_in', transfer_id, ledger_date, received_currency, received_amount FROM swaps
+    SELECT account_id, 'swap_in', transfer_id, ledger_date, received_currency, received_amount
+    FROM swaps
     UNION ALL
     SELECT account_id, 'funding', 0, ledger_date, 'USDC', CAST(amount AS DECIMAL(38, 18))
     FROM funding_daily

@@ -6,7 +6,8 @@ WITH marked AS (
 ), spent AS (
     SELECT *, sum(CASE WHEN is_first
                        THEN CAST(CAST(running_sum AS DECIMAL(20, 8)) * price AS DECIMAL(38, 18))
-                       ELSE total END) OVER (PARTITION BY account_id, pair, stretch ORDER BY fill_id) AS cash,
+                       ELSE total END)
+               OVER (PARTITION BY account_id, pair, stretch ORDER BY fill_id) AS cash,
            running_sum > 0 AS is_long
     FROM marked WHERE running_sum <> 0
 )

@@ -1,2 +1,3 @@
-SELECT transfer_id, account_id, upper(status) AS status, ledger_date, currency, amount, listing_count
+SELECT transfer_id, account_id, upper(status) AS status, ledger_date, currency, amount,
+       listing_count
 FROM current_listings WHERE upper(status) IN ('PENDING', 'QUEUED')

@@ -3,7 +3,8 @@ WITH warned AS (
     WHERE upper(transfer_type) IN ('WITHDRAWAL', 'TRANSFER_OUT', 'FAST_WITHDRAWAL')
       AND transfer_type <> 'FAST_WITHDRAWAL'
     UNION ALL
-    SELECT transfer_id, 'not_confirmed' FROM transfers WHERE status IS NULL OR upper(status) <> 'CONFIRMED'
+    SELECT transfer_id, 'not_confirmed' FROM transfers
+    WHERE status IS NULL OR upper(status) <> 'CONFIRMED'
     UNION ALL
     SELECT transfer_id, 'repeated_hash' FROM transfers WHERE transaction_hash <> ''
     QUALIFY transfer_id > min(transfer_id) OVER (PARTITION BY account_id, lower(transaction_hash))

@@ -1,5 +1,6 @@
 WITH RECURSIVE payouts AS (
-    SELECT DISTINCT account_id, lower(trim(to_address, ' ')) AS wallet FROM transfers WHERE wallet <> ''
+    SELECT DISTINCT account_id, lower(trim(to_address, ' ')) AS wallet FROM transfers
+    WHERE wallet <> ''
 ), links AS (
     SELECT DISTINCT one.account_id AS reached, other.account_id AS neighbour
     FROM payouts AS one JOIN payouts AS other USING (wallet)

@@ -1,7 +1,8 @@
 WITH taken AS (
     SELECT * FROM usable_fills WHERE filled_at < '2024-01-01'
 ), held AS (
-    SELECT account_id, pair, sum(amount) AS exact, max(ledger_date) AS last_fill_at FROM taken GROUP BY ALL
+    SELECT account_id, pair, sum(amount) AS exact, max(ledger_date) AS last_fill_at
+    FROM taken GROUP BY ALL
 ), marks AS (
     SELECT pair, last(price ORDER BY filled_at, fill_id) AS mark_price FROM taken GROUP BY ALL
 )

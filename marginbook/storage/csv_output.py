@@ -27,13 +27,14 @@ from pyspark.sql.types import StructType
 
 from marginbook.functions.csv_text import split_fields
 from marginbook.operators.ordered import Count, OrderedGroups
-from marginbook.session import task_slots
 from marginbook.sources.csv_files import CsvFiles
 
 ROWS_PER_FILE = 100_000
 
 _FILES_PER_BATCH = 2_000
 _BYTES_PER_BATCH = 16 * 2**20
+_BYTES_PER_TASK = 128 * 2**20
+_BYTES_PER_OPENING = 4 * 2**10
 _OBJECT_STORES = ("s3", "gcs", "abfs")
 # Unlike an upload, a written record may hold a line break inside quotes.
 _RECORD = r'(?:[^"\n]++|"[^"]*+")++'
@@ -59,6 +60,7 @@ class CsvTables:
 
     ``stem`` is a table's relative path without ``.csv``. It, the ``header`` line and the
     ``described`` columns, which go to the manifest, must be the same throughout a group.
+    ``row_no`` may name a column that already numbers each group's rows from 0.
     """
 
     groups: OrderedGroups
@@ -67,6 +69,7 @@ class CsvTables:
     line: Column
     described: Mapping[str, Column]
     rows_per_file: int = ROWS_PER_FILE
+    row_no: str | None = None
 
     def manifest(self, root: str) -> DataFrame:
         """A table with one row per file. Computing it writes the files below ``root``.
@@ -75,7 +78,11 @@ class CsvTables:
         and contents depend on the data alone, so a retried task only repeats itself.
         """
         part_no = F.expr(f"_row_no DIV {self.rows_per_file}")
-        numbered = self.groups.preceding(_row_no=Count()).with_columns(_part_no=part_no)
+        if self.row_no:
+            numbered = self.groups.with_columns(_row_no=F.col(self.row_no))
+        else:
+            numbered = self.groups.preceding(_row_no=Count())
+        numbered = numbered.with_columns(_part_no=part_no)
         keys, order = numbered.keys, numbered.order
         lines = self._lines(numbered.whole.sortWithinPartitions(*keys, *order))
         if numbered.split is not None:
@@ -118,8 +125,7 @@ class WrittenFiles(CsvFiles):
 
     def _lines(self) -> DataFrame:
         described = self.files().columns
-        tasks = task_slots(self.catalog.sparkSession)
-        parts = _deal_out(self.catalog, tasks, ["file_id"], "part_no")
+        parts = _deal_out(self.catalog, self._reading_tasks(), ["file_id"], "part_no")
         schema = parts.withColumn("content", F.lit("")).schema
         lines = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0))
         source_row = F.col("first_row") + F.col("line_no") - 1
@@ -130,6 +136,12 @@ class WrittenFiles(CsvFiles):
             .select(*described, source_row.alias("source_row"), "line")
         )
 
+    def _reading_tasks(self) -> int:
+        """Spark sees only the small manifest, so the work is sized here, by the files' bytes."""
+        (work,) = self.catalog.agg(F.sum(F.col("size") + _BYTES_PER_OPENING)).first()
+        cores = self.catalog.sparkSession.sparkContext.defaultParallelism
+        return max(cores, (work or 0) // _BYTES_PER_TASK)
+
 
 def _deal_out(rows: DataFrame, tasks: int, table_keys: Sequence[str], part_no: str) -> DataFrame:
     """Send the parts of a table to consecutive tasks, where hashing might pile them up."""

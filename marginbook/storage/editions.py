@@ -17,6 +17,7 @@ from marginbook.storage.csv_output import CsvTables, WrittenFiles
 from marginbook.storage.folder import Folder
 
 _EDITION_NAME = re.compile(r"edition-([0-9]{6})")
+_TABLE_NAME = re.compile(r"[^\W_][\w -]*")
 
 
 @dataclass(frozen=True)
@@ -93,7 +94,9 @@ class Edition:
 
     def write_table(self, name: str, rows: DataFrame) -> None:
         """Store rows as Parquet."""
-        table = self._tables.fresh("table")
+        if not _TABLE_NAME.fullmatch(name):
+            raise ValueError(f"use letters, digits, spaces, '_' and '-' in a name, not {name!r}")
+        table = self._tables.fresh(name)
         rows.write.parquet(table.path)
         record = {"table": table.name, "schema": rows.schema.jsonValue(), "run_no": self.run_no}
         self._finished.publish(name, record)

@@ -18,6 +18,7 @@ FEES = ["0.1", "0.25", "-0.05", "0", "0.000000000000000001", None]
 PAYMENTS = ["1.5", "-2", "-0.00000000005", "0.00000000015", "5e-05", " +2.5E+01 ", ".5", "7."]
 PAYMENTS += ["NaN", "1,204.50", "−1", "1e25", "", None]
 BAD_TIMES = [None, "", "n/a", "2023-02-30T10:00:00Z", "2023-05-01", "2023-05-01T24:00:00Z"]
+STATUSES = ["CONFIRMED", "confirmed", "PENDING", "queued", 'x,"\r\ny', None]
 TEXTS = ["note", "with, comma", 'with "quotes"', "naïve ✓", "a|b", " ", None]
 EDGES = [datetime(2022, 12, 31, 23, 58), datetime(2023, 3, 12, 5), datetime(2023, 12, 31, 23, 57)]
 
@@ -98,7 +99,7 @@ class Maker(random.Random):
             "debit_amount": self.number(amounts),
             "credit_amount": self.number(amounts),
             "transaction_hash": self.choice([f"0x{number}", "0xaa", "0xAA", "0xaa", "", None]),
-            "status": self.choice(["CONFIRMED", "confirmed", "PENDING", "queued", 'x,"\r\ny', None]),
+            "status": self.choice(STATUSES),
             "confirmed_at": self.time_text(progress),
             "from_address": self.choice(TEXTS),
             "to_address": wallet if self.random() < 0.3 else None,
@@ -141,8 +142,9 @@ class Maker(random.Random):
             kind, rows = self.choice(sources)
             header = [*kind.columns, *self.choice([[], [], ["note"], ["Amount", ""], ["status"]])]
             header = self.sample(header, len(header) - (self.random() < 0.2))
+            columns = [kind.columns.get(name) for name in header]
             values = [
-                [row[kind.columns[name]] if name in kind.columns else self.choice(TEXTS) for name in header]
+                [row[column] if column else self.choice(TEXTS) for column in columns]
                 for row in rows[self.randrange(10) : self.choice([0, 15, 70, 70, 100])]
             ]
             files.append(
@@ -171,7 +173,7 @@ class Maker(random.Random):
                 return None
             return self.time_text(number / count) if "Date" in name else self.choice(TEXTS)
 
-        rows = [[value(name, number, number % 3 == 0) for name in header] for number in range(count)]
+        rows = [[value(name, at, at % 3 == 0) for name in header] for at in range(count)]
         return self.csv_text(header, rows)
 
     def request(self, number: int, progress: float) -> dict:

@@ -62,7 +62,8 @@ def fill(fill_id: int, amount: object, price: object = 10, **changes: object) ->
 
 def records(rows: DataFrame) -> list[dict]:
     """The rows as dictionaries, with times as zone-less UTC."""
-    return [{name: _naive(value) for name, value in row.items()} for row in rows.toArrow().to_pylist()]
+    collected = rows.toArrow().to_pylist()
+    return [{name: _naive(value) for name, value in row.items()} for row in collected]
 
 
 def text_rows(rows: DataFrame, *columns: str) -> list[str]:
@@ -73,10 +74,11 @@ def text_rows(rows: DataFrame, *columns: str) -> list[str]:
 
 def bag(rows: Iterable[Mapping]) -> Counter:
     """Rows regardless of order, with floats cut to nine digits."""
-    return Counter(
-        tuple((name, f"{value:.8e}" if isinstance(value, float) else value) for name, value in row.items())
-        for row in rows
-    )
+
+    def comparable(value: object) -> object:
+        return f"{value:.8e}" if isinstance(value, float) else value
+
+    return Counter(tuple((name, comparable(value)) for name, value in row.items()) for row in rows)
 
 
 def assert_same_rows(actual: Iterable[Mapping], expected: Iterable[Mapping]) -> None:

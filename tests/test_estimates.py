@@ -47,12 +47,12 @@ def test_quantiles_are_real_principals_near_their_rank(spark, data_dir):
 
 
 def test_heavy_positions_are_all_found(spark, data_dir):
-    counts = Counter(
-        {(row["account_id"], row["pair"]): row["fill_count"] for row in sql_rows("distinct_pairs", data_dir)}
-    )
+    pairs = sql_rows("distinct_pairs", data_dir)
+    counts = Counter({(row["account_id"], row["pair"]): row["fill_count"] for row in pairs})
     total = counts.total()
     rows = checks.approx_heavy_accounts(spark, data_dir).collect()
-    assert {row[:2] for row in rows} >= {key for key, count in counts.items() if count >= 0.002 * total}
+    heavy = {key for key, count in counts.items() if count >= 0.002 * total}
+    assert {row[:2] for row in rows} >= heavy
     for account_id, pair, estimate, total_fills in rows:
         assert total_fills == total and counts[account_id, pair] >= 0.001 * total
         assert estimate == pytest.approx(counts[account_id, pair], abs=0.001 * total)

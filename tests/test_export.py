@@ -38,11 +38,13 @@ def test_a_rerun_replaces_the_earlier_output(spark, tmp_path):
     for account_id in (1, 2):
         fills = table(spark, "fills", [fill(1, 1, account_id=account_id)])
         LedgerExport(fills=fills).run(tmp_path, [layouts.TRADES])
-    assert list(written_files(Edition.current(spark, tmp_path))) == ["account_id=2/Output/Trades.csv"]
+    current = Edition.current(spark, tmp_path)
+    assert list(written_files(current)) == ["account_id=2/Output/Trades.csv"]
 
 
 def test_odd_pair_names_stay_distinct_and_inside_the_folder(spark, tmp_path):
-    markets = ["A-USD", "a-usd", "A-USD ", "A/USD", "A‑USD", "../../../x", "", "_", "A\nB", "L" * 999]
+    markets = ["A-USD", "a-usd", "A-USD ", "A/USD", "A‑USD"]
+    markets += ["../../../x", "", "_", "A\nB", "L" * 999]
     fills = table(spark, "fills", [fill(at, 1, market=name) for at, name in enumerate(markets)])
     edition = LedgerExport(fills=fills).run(tmp_path / "out", [layouts.TRADE_DATA])
     paths = list(tmp_path.rglob("*.csv"))

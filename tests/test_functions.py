@@ -26,7 +26,8 @@ def test_readable_times_are_utc(spark):
 
 
 def test_other_text_is_no_time(spark):
-    texts = [None, "", "now", "2023-05-17", "2023-05-17T08:30", "2023-5-17T08:30:12", "٢٠٢٣-05-17 08:30:12"]
+    texts = [None, "", "now", "2023-05-17", "2023-05-17T08:30", "2023-5-17T08:30:12"]
+    texts += ["٢٠٢٣-05-17 08:30:12", "0000-01-01T00:00:00Z"]
     texts += ["2023-02-29T08:30:12Z", "2023-05-17T24:00:00Z", "2023-05-17T08:30:60Z"]
     texts += ["2023-05-17T08:30:12.1234567Z", "2023-05-17T08:30:12Z\n", "2023-05-17T08:30:12+0200"]
     assert applied(spark, times.read_time, texts) == [None] * len(texts)
@@ -68,7 +69,8 @@ def test_readable_numbers_round_half_up(spark):
 
 
 def test_other_text_is_no_number(spark):
-    texts = [None, "", ".", "NaN", "1,204.50", "−1", "1e", "0x10", "1d", "\t1", "٣", "1e20", "1e999999999"]
+    texts = [None, "", ".", "NaN", "1,204.50", "−1", "1e", "0x10", "1d", "\t1", "٣"]
+    texts += ["1e20", "1e999999999"]
     assert applied(spark, money.read_number, texts) == [None] * len(texts)
 
 
@@ -81,7 +83,10 @@ def test_arithmetic_keeps_every_place(spark):
     tiny = F.lit(Decimal("0.000000000000000001")).cast(money.MONEY)
 
     def result(function, text):
-        return applied(spark, lambda value: money.number_text(function(money.read_number(value))), [text])[0]
+        def as_text(value):
+            return money.number_text(function(money.read_number(value)))
+
+        return applied(spark, as_text, [text])[0]
 
     assert result(lambda value: money.add(value, tiny), "1") == "1.000000000000000001"
     assert result(lambda value: money.subtract(value, tiny), "1") == "0.999999999999999999"

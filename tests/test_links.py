@@ -9,7 +9,8 @@ from tests.support import table, text_rows
 
 def test_long_chains_and_a_very_common_wallet_form_groups(either_way):
     accounts = random.Random(5).sample(range(1000), 190)
-    chain, crowd, other_chain, alone = accounts[:100], accounts[99:170], accounts[170:187], accounts[187:]
+    chain, crowd = accounts[:100], accounts[99:170]
+    other_chain, alone = accounts[170:187], accounts[187:]
     payouts = [(account, " 0XCOMMON" if account % 2 else "0xcommon") for account in crowd]
     for one, other in (*pairwise(chain), *pairwise(other_chain)):
         payouts += [(one, f"0x{one}"), (other, f"0x{one}")]

@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 from decimal import Decimal
+from itertools import chain
 
 import pytest
 
@@ -22,10 +23,9 @@ def data_dir(tmp_path_factory):
     rows = awkward_tables(seed=2)["fills"]
     for account_id, sign in ((50, 1), (51, -1)):
         amounts = [20, *(draw.choice([3, 2, 1, "0.5", -1, -2, "-1.5"]) for _ in range(150))]
-        rows += [
-            fill(account_id * 1000 + at, sign * Decimal(amount), draw.randint(1, 30), account_id=account_id)
-            for at, amount in enumerate(amounts)
-        ]
+        for fill_id, amount in enumerate(amounts, start=account_id * 1000):
+            price = draw.randint(1, 30)
+            rows.append(fill(fill_id, sign * Decimal(amount), price, account_id=account_id))
     rows += [fill(60_000 + at, -1 if at else 100, at + 1, account_id=60) for at in range(60)]
     return write_tables(tmp_path_factory.mktemp("lots"), {"fills": rows})
 
@@ -88,7 +88,7 @@ def test_hifo_matches_a_plain_loop(either_way, data_dir):
 
 def test_average_cost_matches_a_plain_loop(either_way, data_dir):
     rows = records(average_cost_basis(Positions(read_table(either_way, data_dir, "fills"))))
-    expected = dict(row for trades in positions_in_order(data_dir) for row in average_cost_by_hand(trades))
+    expected = dict(chain.from_iterable(map(average_cost_by_hand, positions_in_order(data_dir))))
     assert sorted(row["fill_id"] for row in rows) == sorted(expected)
     for row in rows:
         average, closed, basis = expected[row["fill_id"]]

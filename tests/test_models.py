@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marginbook.models import anomalies, fees, loan_duration, segments
 from marginbook.operators.positions import Positions
 from marginbook.queries import predictions
+from marginbook.queries.common import read_exports
 from marginbook.sources.tables import read_table
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_same_rows, fill, records, sql_rows, table, text_rows, write_tables
@@ -82,11 +83,14 @@ def test_a_loan_prediction_cannot_see_later_fills(spark):
         rows = [at(1, 1, "2023-01-01"), at(2, -1, "2023-01-01")]
         rows += [at(3, 9, "2023-02-01"), at(4, -9, "2023-03-01")]
         rows += [at(5, 1, "2024-01-01", "BBB-USD"), at(6, 2, "2024-01-01"), *future]
-        found = loan_duration.long_loan_predictions(Positions(table(spark, "fills", rows)), NEW_YEAR)
+        positions = Positions(table(spark, "fills", rows))
+        found = loan_duration.long_loan_predictions(positions, NEW_YEAR)
         return found.where("pair = 'AAA-USDC'").first().probability
 
     quick = probability(at(7, -1, "2024-01-01", "BBB-USD"), at(8, -2, "2024-01-01"))
-    slow = probability(at(7, -1, "2024-05-01", "BBB-USD"), at(8, 5, "2024-05-01"), at(9, -7, "2024-06-01"))
+    slow = probability(
+        at(7, -1, "2024-05-01", "BBB-USD"), at(8, 5, "2024-05-01"), at(9, -7, "2024-06-01")
+    )
     assert quick == slow
 
 
@@ -117,9 +121,7 @@ def test_fees_are_learned_per_account_and_only_from_the_past(either_way):
 
 
 def test_a_planted_oddity_is_ranked_for_review(spark, data_root):
-    transfers, funding, fills = (
-        read_table(spark, data_root / "sf0.01", name) for name in ("transfers", "funding_payments", "fills")
-    )
+    transfers, funding, fills = read_exports(spark, data_root / "sf0.01")
     by_activity = fills.groupBy("account_id").count().orderBy("count", "account_id").collect()
     typical = by_activity[len(by_activity) // 2].account_id
     fee = F.when(F.col("account_id") == typical, F.lit(5000)).otherwise(F.col("fee"))

@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from marginbook.storage import scratch
+from marginbook.storage.editions import Edition
 from marginbook.storage.folder import Folder
 from marginbook.storage.keyed_table import KeyedTable, Load
 from tests.support import text_rows
@@ -52,6 +53,11 @@ def test_a_published_record_is_never_replaced(spark, tmp_path):
     assert (folder.names(), folder.record("record")) == (["record"], {"by": "first"})
 
 
+def test_a_table_name_cannot_lead_out_of_its_edition(spark, tmp_path):
+    with pytest.raises(ValueError, match="in a name"):
+        Edition.begin(spark, tmp_path).write_table("../away", spark.range(1))
+
+
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")

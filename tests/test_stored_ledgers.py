@@ -14,14 +14,15 @@ from tests.support import assert_same_rows, fill, records, table, text_rows
 
 def test_an_older_listing_never_overwrites_a_newer_one(spark, tmp_path):
     def listing(transfer_id, update_id=None):
-        status = f"v{update_id or 0}"
-        return {"transfer_id": transfer_id, "update_id": update_id, "account_id": 1, "status": status}
+        ids = {"transfer_id": transfer_id, "update_id": update_id, "account_id": 1}
+        return {**ids, "status": f"v{update_id or 0}"}
 
     ledger = StoredTransfers(spark, tmp_path)
     ledger.add_updates(Load("newer"), table(spark, "transfer_updates", [listing(1, 9)]))
     ledger.add_transfers(Load("first"), table(spark, "transfers", map(listing, (1, 2, 3))))
+    older = table(spark, "transfer_updates", [listing(1, 4), listing(2, 5)])
     for name in ("older", "older, sent again"):
-        ledger.add_updates(Load(name), table(spark, "transfer_updates", [listing(1, 4), listing(2, 5)]))
+        ledger.add_updates(Load(name), older)
         assert text_rows(ledger.table.read(), "transfer_id", "status") == ["1,v9", "2,v5", "3,v0"]
 
 
@@ -59,8 +60,8 @@ def test_loans_refreshed_in_random_order_equal_those_of_the_whole_history(spark,
     rows.sort(key=lambda row: row["fill_id"] + draw.choice([0] * 30 + [900]))
     loans = StoredLoans(spark, tmp_path)
     for number, start in enumerate(range(0, len(rows), 210)):
-        arrived, history = rows[start : start + 210], rows[: start + 210]
-        loans.refresh(Load("feed", number), table(spark, "fills", arrived), table(spark, "fills", history))
+        arrived = table(spark, "fills", rows[start : start + 210])
+        loans.refresh(Load("feed", number), arrived, table(spark, "fills", rows[: start + 210]))
     whole = Positions(table(spark, "fills", rows)).blocks.select(*CONTINUED_COLUMNS)
     assert_same_rows(records(loans.table.read()), records(whole))
 
@@ -76,7 +77,9 @@ def test_saved_state_and_later_fills_give_the_loans_of_the_whole_history(either_
     def is_later(account_id, pair, fill_id):
         return (account_id, pair) not in cuts or fill_id > cuts[account_id, pair]
 
-    later = [row for row in rows if is_later(row["account_id"], f"{row['market']}C", row["fill_id"])]
+    later = [
+        row for row in rows if is_later(row["account_id"], f"{row['market']}C", row["fill_id"])
+    ]
     continued = continue_loans(state, table(either_way, "fills", later), positions.hot)
     expected = [
         loan

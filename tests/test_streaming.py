@@ -75,7 +75,8 @@ def test_a_late_payment_restates_its_day(session, tmp_path):
 
     job = FundingStream(session, str(tmp_path))
     columns = ("amount", "label", "payment_count")
-    assert text_rows(deliver(job, funding_payments=payment("2")), *columns) == ["2,Lending Interest,1"]
+    ledger = deliver(job, funding_payments=payment("2"))
+    assert text_rows(ledger, *columns) == ["2,Lending Interest,1"]
     deliver_and_fail(job, job.ledger, funding_payments=payment("-3"))
     assert text_rows(deliver(job, funding_payments=payment("-3")), *columns) == ["-4,Margin Fee,3"]
 

@@ -1,3 +1,5 @@
+"""All files here, and the damage in them, are made up for the tests."""
+
 from datetime import UTC, datetime
 
 import pytest
@@ -12,7 +14,7 @@ from marginbook.sources.uploads import FUNDING_FILE, TRANSFERS_FILE, export_kind
 from marginbook.storage.editions import Edition
 from tests import examples
 from tests.awkward_tables import awkward_tables
-from tests.support import parse_csv, table, text_rows, written_files
+from tests.support import parse_csv, splitting_session, table, text_rows, written_files
 
 TRADES_HEADER = "createdAt,market,side,size,price,fee\n"
 BUY_LINE = "2023-01-02T10:00:00Z,A-USD,BUY,1,10,\n"
@@ -42,15 +44,15 @@ def test_files_on_disk_read_like_files_in_a_table(spark, tmp_path):
     assert text_rows(on_disk, *columns) == text_rows(uploaded(spark, *files).records(), *columns)
 
 
-def test_record_numbers_hold_across_splits_and_chunks(either_way, tmp_path):
-    session = either_way.newSession()
-    for key, value in either_way.conf.getAll.items():
-        if key.startswith("spark.marginbook."):
-            session.conf.set(key, value)
+@pytest.mark.parametrize("hot_rows", [25, 1_000_000])
+def test_record_numbers_hold_across_splits_and_chunks(spark, tmp_path, hot_rows):
+    session = splitting_session(spark, hot_rows)
     session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
-    text = "\r\nnumber\r\n" + "".join(f"{number}\r\n" + "\n" * (number % 3) for number in range(6001))
+    lines = (f"{number}\r\n" + "\n" * (number % 3) for number in range(6001))
+    text = "\r\nnumber\r\n" + "".join(lines)
     (tmp_path / "long.csv").write_bytes(text.encode())
-    for files in (CsvFolder.at(session, tmp_path, subfolders=False), uploaded(session, upload(1, text))):
+    on_disk = CsvFolder.at(session, tmp_path, subfolders=False)
+    for files in (on_disk, uploaded(session, upload(1, text))):
         places = sorted((row.source_row, int(row.fields[0])) for row in files.records().collect())
         assert places == [(number, number) for number in range(6001)]
 
@@ -68,7 +70,6 @@ def test_an_upload_folder_is_divided_by_account(spark, tmp_path):
 
 
 def test_an_export_reports_what_it_left_out(spark, tmp_path):
-    # The stray quote and the unknown side are made up for the test.
     current = TRADES_HEADER + SELL_LINE + 'oops"\n' + BUY_LINE.replace("BUY", "B") + BUY_LINE
     files = uploaded(
         spark,
@@ -110,7 +111,8 @@ def test_a_callers_function_becomes_a_named_ledger(spark, tmp_path):
     def payments_per_market(funding):
         return funding.groupBy("account_id", "market").agg(F.count("*").alias("No. of payments"))
 
-    uploads = Uploads(uploaded(spark, upload(1, examples.FUNDING_CSV, "Funding.csv")), [FUNDING_FILE])
+    files = uploaded(spark, upload(1, examples.FUNDING_CSV, "Funding.csv"))
+    uploads = Uploads(files, [FUNDING_FILE])
     uploads.export_custom(FUNDING_FILE, payments_per_market, "Markets", tmp_path)
     assert written_files(Edition.current(spark, tmp_path)) == {
         "account_id=1/Output/Markets.csv": "market,No. of payments\nBTC-USD,5\nETH-USD,1\n"
@@ -122,7 +124,8 @@ def test_a_callers_function_becomes_a_named_ledger(spark, tmp_path):
 
 
 def test_loading_a_file_again_adds_no_rows_even_after_a_stop(spark, tmp_path, monkeypatch):
-    first, second = upload(1, TRADES_HEADER + BUY_LINE + '"\n'), upload(2, TRADES_HEADER + SELL_LINE)
+    first = upload(1, TRADES_HEADER + BUY_LINE + '"\n')
+    second = upload(2, TRADES_HEADER + SELL_LINE)
     stopping = UploadedTrades(spark, tmp_path)
     monkeypatch.setattr(stopping.table, "append", None)
     with pytest.raises(TypeError):
@@ -143,4 +146,5 @@ def test_overlapping_uploads_merge_without_doubling_or_losing_fills(spark, tmp_p
     for files in ([newer], [older], [older, newer]):
         history.load(uploaded(spark, *files))
     columns = ("side", "copy_no", "file_count", "file_id", "source_row")
-    assert text_rows(history.table.read(), *columns) == ["BUY,1,2,1,1", "BUY,2,1,2,0", "SELL,1,1,1,0"]
+    merged = text_rows(history.table.read(), *columns)
+    assert merged == ["BUY,1,2,1,1", "BUY,2,1,2,0", "SELL,1,1,1,0"]
