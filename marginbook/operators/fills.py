@@ -5,6 +5,7 @@ from __future__ import annotations
 import operator
 from collections.abc import Mapping
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ def fill_problems() -> Mapping[str, Column]:
     return {
         "bad_time": read_time("created_at").isNull(),
         "no_market": F.col("market").isNull(),
-        "bad_side": F.col("side").isNull() | ~F.lower("side").isin("buy", "sell"),
+        "bad_side": F.col("side").isNull() | ~_has_side(BUY, SELL),
         "bad_size": F.col("fill_size").isNull() | (F.col("fill_size") <= 0),
         "bad_price": F.col("price").isNull() | (F.col("price") <= 0),
     }
@@ -63,12 +64,12 @@ def unusable_fills(fills: DataFrame) -> DataFrame:
 
 def signed_trades(fills: DataFrame) -> DataFrame:
     """Add the exact time ``filled_at``, the ``pair``, a tidy ``side`` and a signed ``amount``."""
-    return _timed(fills).withColumns(_signed_values(is_usable=False))
+    return _timed(fills).withColumns(_signed_values())
 
 
 def usable_trades(fills: DataFrame) -> DataFrame:
     """``signed_trades`` of the usable fills. Copies of a fill are still there."""
-    return _timed(fills).where(_is_usable()).withColumns(_signed_values(is_usable=True))
+    return _timed(fills).where(_is_usable()).withColumns(_signed_values())
 
 
 def with_ledger_values(trades: DataFrame) -> DataFrame:
@@ -108,11 +109,19 @@ def _is_usable() -> Column:
 
 
 @reusable
-def _signed_values(is_usable: bool) -> Mapping[str, Column]:
-    if is_usable:
-        side = side_name(F.lower("side") == "buy")
-    else:
-        side = F.concat(F.upper(F.left("side", F.lit(1))), F.lower(F.substr("side", F.lit(2))))
+def _has_side(*sides: str) -> Column:
+    """Whether the side is one of these, in any letter case.
+
+    A list of all spellings is cheaper than folding each row's case, and reaches the Parquet scan.
+    """
+    cases = (product(*zip(side.lower(), side.upper(), strict=True)) for side in sides)
+    return F.col("side").isin(["".join(letters) for spellings in cases for letters in spellings])
+
+
+@reusable
+def _signed_values() -> Mapping[str, Column]:
+    capitalized = F.concat(F.upper(F.left("side", F.lit(1))), F.lower(F.substr("side", F.lit(2))))
+    side = F.when(_has_side(BUY), BUY).when(_has_side(SELL), SELL).otherwise(capitalized)
     size = F.col("fill_size").cast(SIZE)
     return {
         "pair": pair_of("market"),
