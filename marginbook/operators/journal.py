@@ -16,7 +16,7 @@ from marginbook.operators.fills import QUOTE_CURRENCY, base_asset
 from marginbook.operators.hot_keys import HotKeys
 from marginbook.operators.loans import lent_at, repaid_at
 from marginbook.operators.ordered import Count, OrderedGroups, Total
-from marginbook.operators.positions import Positions
+from marginbook.operators.positions import Positions, trades_in_blocks
 from marginbook.storage.scratch import materialize
 
 BALANCE_KEYS = ("account_id", "currency")
@@ -29,40 +29,32 @@ def movements(transfers: DataFrame, funding: DataFrame, positions: Positions) ->
     swapped_at = F.when(ledgers.is_swap(), F.col(at))
     from_transfers = _entries(
         transfers.withColumn(at, ledgers.transfer_date()),
-        "transfer_id",
         {
-            "transfer": (at, "debit_asset", ledgers.transfer_amount()),
-            "swap_out": (swapped_at, "debit_asset", negate("debit_amount")),
-            "swap_in": (swapped_at, "credit_asset", "credit_amount"),
+            "transfer": ("transfer_id", at, "debit_asset", ledgers.transfer_amount()),
+            "swap_out": ("transfer_id", swapped_at, "debit_asset", negate("debit_amount")),
+            "swap_in": ("transfer_id", swapped_at, "credit_asset", "credit_amount"),
         },
     )
     from_funding = _entries(
-        ledgers.funding_ledger(funding), F.lit(0).cast("long"), {"funding": (at, usdc, "amount")}
+        ledgers.funding_ledger(funding), {"funding": (F.lit(0).cast("long"), at, usdc, "amount")}
     )
+    # A block's loan rides on the fill that sizes it, so the fills are read and shuffled once.
+    principal = F.when(F.col("sets_principal"), F.abs("exposure"))
     from_trades = _entries(
-        positions.trades.rows,
-        "fill_id",
+        trades_in_blocks(positions).withColumn("principal", principal),
         {
-            "trade_base": (at, base_asset("pair"), "amount"),
-            "trade_quote": (at, usdc, negate("total")),
-            "trade_fee": (at, usdc, "fee_amount"),
+            "trade_base": ("fill_id", at, base_asset("pair"), "amount"),
+            "trade_quote": ("fill_id", at, usdc, negate("total")),
+            "trade_fee": ("fill_id", at, usdc, "fee_amount"),
+            "loan": ("first_fill_id", lent_at(), "currency", "principal"),
+            "repayment": ("first_fill_id", repaid_at(), "currency", negate("principal")),
         },
     )
-    from_loans = _entries(
-        positions.blocks,
-        "first_fill_id",
-        {
-            "loan": (lent_at(), "currency", "principal"),
-            "repayment": (repaid_at(), "currency", negate("principal")),
-        },
-    )
-    return from_transfers.union(from_funding).union(from_trades).union(from_loans).dropna()
+    return from_transfers.union(from_funding).union(from_trades).dropna()
 
 
-def _entries(
-    rows: DataFrame, source_id: Column | str, kinds: Mapping[str, tuple[Column | str, ...]]
-) -> DataFrame:
-    """One movement per row and kind, each kind given by its time, currency and amount."""
+def _entries(rows: DataFrame, kinds: Mapping[str, tuple[Column | str, ...]]) -> DataFrame:
+    """One movement per row and kind, each kind given by its source, time, currency and amount."""
     entries = (
         F.struct(
             F.lit(kind).alias("kind"),
@@ -71,7 +63,7 @@ def _entries(
             as_column(currency).alias("currency"),
             as_column(amount).cast(MONEY).alias("amount"),
         )
-        for kind, (moved_at, currency, amount) in kinds.items()
+        for kind, (source_id, moved_at, currency, amount) in kinds.items()
     )
     return rows.select("account_id", F.inline(F.array(*entries)))
 

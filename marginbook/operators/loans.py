@@ -11,10 +11,16 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.money import MONEY, add, subtract, value_at
 from marginbook.functions.times import MINUTE, shift
-from marginbook.operators.fills import BUY, QUOTE_CURRENCY, SELL, base_asset
+from marginbook.operators.fills import BUY, SELL
 from marginbook.operators.hot_keys import HotKeys
 from marginbook.operators.ordered import Count, OrderedGroups
-from marginbook.operators.positions import BLOCK_KEYS, POSITION_KEYS, Positions, position_before
+from marginbook.operators.positions import (
+    BLOCK_KEYS,
+    POSITION_KEYS,
+    Positions,
+    borrowed_currency,
+    position_before,
+)
 
 # Labels as the tax tool expects them.
 LOAN_LABEL = "Margin Loan"
@@ -133,7 +139,7 @@ def _summarize_stretches(walked: DataFrame) -> DataFrame:
         F.when(is_long, "long").otherwise("short").alias("direction"),
         "start_ts",
         "end_ts",
-        F.when(is_long, QUOTE_CURRENCY).otherwise(base_asset("pair")).alias("currency"),
+        borrowed_currency(is_long).alias("currency"),
         F.when(is_long, cash_borrowed).otherwise(units_borrowed).alias("principal"),
         "is_open",
     )

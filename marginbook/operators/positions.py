@@ -29,7 +29,7 @@ from marginbook.operators.fills import (
     with_ledger_values,
 )
 from marginbook.operators.hot_keys import HotKeys, hot_accounts
-from marginbook.operators.ordered import Count, First, Fold, Lowest, OrderedGroups, Total
+from marginbook.operators.ordered import Count, First, Fold, Last, Lowest, OrderedGroups, Total
 from marginbook.session import shared_property
 
 POSITION_KEYS = ("account_id", "pair")
@@ -59,6 +59,10 @@ def position_before() -> Column:
     return round_half_even(F.col("net_position") - F.col("amount"), POSITION)
 
 
+def borrowed_currency(is_long: Column) -> Column:
+    return F.when(is_long, QUOTE_CURRENCY).otherwise(base_asset("pair"))
+
+
 def with_trade_values(trades: DataFrame) -> DataFrame:
     """Derive the rest of a usable trade from ``TRADE_COLUMNS``, which are all that is shuffled."""
     return with_ledger_values(trades).withColumn("side", side_name(F.col("amount") > 0))
@@ -135,7 +139,7 @@ def _block_results() -> tuple[Column, ...]:
         side_name(is_long).alias("open_side"),
         end_position.alias("end_position"),
         (end_position != 0).alias("is_open"),
-        F.when(is_long, QUOTE_CURRENCY).otherwise(base_asset("pair")).alias("currency"),
+        borrowed_currency(is_long).alias("currency"),
         F.when(is_long, cash_borrowed).otherwise(units_borrowed).alias("principal"),
         F.when(is_long, subtract("cost", "proceeds")).otherwise(F.col("_units")).alias("exposure"),
     )
@@ -220,26 +224,34 @@ def position_audit(positions: Positions) -> DataFrame:
     return audit_table(audit_rows(positions))
 
 
-def block_exposure(positions: Positions) -> DataFrame:
-    """How borrowing builds up inside each block, and the fill that sets the loan's size."""
+def trades_in_blocks(positions: Positions) -> DataFrame:
+    """Every walked trade with its block's ends and side, and the ``exposure`` it brings it to.
+
+    In each block, the first trade to reach the peak ``sets_principal``.
+    """
     is_long = F.col("is_long")
     cash = subtract("net_total", "cash_before")
     units = (F.col("net_position") - F.col("units_before")).cast(MONEY)
     peak = F.when(is_long, F.col("most_spent.fill_id")).otherwise(F.col("most_sold.fill_id"))
-    return (
-        positions.walk.within("block_no")
-        .overall(
-            is_long=First(F.col("amount") > 0),
-            cash_before=First(subtract("net_total", "total")),
-            units_before=First(F.col("net_position") - F.col("amount")),
-            most_spent=Lowest(F.struct(negate("net_total").alias("cash_left"), "fill_id")),
-            most_sold=Lowest(F.struct("net_position", "fill_id")),
-        )
-        .rows.select(
-            *BLOCK_KEYS,
-            "fill_id",
-            side_name(is_long).alias("open_side"),
-            F.when(is_long, cash).otherwise(units).alias("exposure"),
-            (peak == F.col("fill_id")).alias("sets_principal"),
-        )
+    blocks = positions.walk.within("block_no").overall(
+        first_fill_id=First("fill_id"),
+        start_ts=First("ledger_date"),
+        end_ts=Last("ledger_date"),
+        is_long=First(F.col("amount") > 0),
+        cash_before=First(subtract("net_total", "total")),
+        units_before=First(F.col("net_position") - F.col("amount")),
+        most_spent=Lowest(F.struct(negate("net_total").alias("cash_left"), "fill_id")),
+        most_sold=Lowest(F.struct("net_position", "fill_id")),
     )
+    return blocks.with_columns(
+        open_side=side_name(is_long),
+        currency=borrowed_currency(is_long),
+        exposure=F.when(is_long, cash).otherwise(units),
+        sets_principal=peak == F.col("fill_id"),
+    ).rows
+
+
+def block_exposure(positions: Positions) -> DataFrame:
+    """How borrowing builds up inside each block, and the fill that sets the loan's size."""
+    columns = ("fill_id", "open_side", "exposure", "sets_principal")
+    return trades_in_blocks(positions).select(*BLOCK_KEYS, *columns)

@@ -15,6 +15,7 @@ from marginbook.operators.hot_keys import HotKeys, hot_accounts
 from marginbook.operators.ordered import as_of
 from marginbook.operators.positions import POSITION_KEYS
 from marginbook.session import task_slots
+from marginbook.storage.scratch import materialize
 
 
 def _ratio(numerator: str, denominator: str) -> Column:
@@ -70,16 +71,18 @@ def valued_positions(fills: DataFrame, cut_day: date) -> DataFrame:
         .agg(
             round_half_even(F.sum("amount"), POSITION).alias("net_position"),
             F.max("ledger_date").alias("last_fill_at"),
+            F.max(_by_time()).alias("latest"),
         )
-        .where(F.col("net_position") != 0)
     )
+    positions = materialize(positions, "positions")
     # A few pairs hold most positions, so each pair's price is kept once per salt.
     marks = (
-        trades.groupBy("pair", salt)
-        .agg(F.max(_by_time()).alias("latest"))
+        positions.groupBy("pair", "salt")
+        .agg(F.max("latest").alias("latest"))
         .withColumn("mark_price", F.max("latest").over(Window.partitionBy("pair"))["price"])
     )
-    return positions.join(marks, ["pair", "salt"]).select(
+    still_open = positions.where(F.col("net_position") != 0)
+    return still_open.join(marks, ["pair", "salt"]).select(
         *POSITION_KEYS,
         "net_position",
         "last_fill_at",

@@ -125,8 +125,8 @@ class CsvFolder(CsvFiles):
     """Files on a file system. A large file is read by many tasks.
 
     A file's id is its path below the folder, and it is described by ``file_name`` and
-    ``modified_at``. Spark lists neither files of zero bytes nor names that start with ``.``
-    or ``_``.
+    ``modified_at``. Files that do not end in ``.csv`` are listed but never opened. Spark lists
+    neither files of zero bytes nor names that start with ``.`` or ``_``.
     """
 
     text: DataFrame
@@ -135,21 +135,26 @@ class CsvFolder(CsvFiles):
     def at(cls, spark: SparkSession, path: str, *, subfolders: bool) -> CsvFolder:
         root = Folder.at(spark, path).path
         uri = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-        text = spark.read.text(_without_wildcards(root), lineSep="\n", recursiveFileLookup=True)
-        text = text.select(
-            F.substr(uri, F.lit(len(root) + 2)).alias("file_id"),
-            F.substring_index(uri, "/", -1).alias("file_name"),
-            F.col("_metadata.file_size").alias("size"),
-            F.col("_metadata.file_modification_time").alias("modified_at"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            "value",
-        )
-        if not subfolders:
-            text = text.where(~F.col("file_id").contains("/"))
+        description = {
+            "file_id": F.substr(uri, F.lit(len(root) + 2)),
+            "file_name": F.substring_index(uri, "/", -1),
+            "size": F.col("_metadata.file_size"),
+            "modified_at": F.col("_metadata.file_modification_time"),
+        }
+
+        def scan(file_format: str, *columns: Column | str, **options: str) -> DataFrame:
+            reader = spark.read.format(file_format).options(recursiveFileLookup=True, **options)
+            described = (value.alias(name) for name, value in description.items())
+            rows = reader.load(_without_wildcards(root)).select(*described, *columns)
+            return rows if subfolders else rows.where(~F.col("file_id").contains("/"))
+
+        split_start = F.col("_metadata.file_block_start").alias("split_start")
+        text = scan("text", "value", split_start, lineSep="\n", pathGlobFilter="*.csv")
         place = F.when(F.col("line") != "", F.struct(*_SCAN_ORDER))
         catalog = (
             _in_scan_order(text)
-            .groupBy("file_id", "file_name", "size", "modified_at")
+            .unionByName(scan("binaryFile"), allowMissingColumns=True)
+            .groupBy(*description)
             .agg(F.min_by("line", place).alias("header"))
             .withColumn("header", split_fields("header"))
         )

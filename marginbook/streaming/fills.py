@@ -92,6 +92,7 @@ class ClosedLoansStream(_UsableFillsStream):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.loans = StoredLoans(spark, f"{path}/loans")
+        # Only ever appended to, copies included, so it needs no keys.
         self._history = KeyedTable(spark, f"{path}/fills", keys=())
 
     def writers(self, fills: DataFrame) -> dict[str, DataStreamWriter]:

@@ -38,9 +38,10 @@ def uploaded(spark, *files):
 def test_files_on_disk_read_like_files_in_a_table(spark, tmp_path):
     files = awkward_tables()["upload_files"]
     for file in files:
-        (tmp_path / str(file["file_id"])).write_bytes((file["content"] or "").encode())
+        (tmp_path / f"{file['file_id']}.csv").write_bytes((file["content"] or "").encode())
     columns = ("file_id", "source_row", "header", "fields", "is_broken")
     on_disk = CsvFolder.at(spark, tmp_path, subfolders=False).records()
+    on_disk = on_disk.withColumn("file_id", F.substring_index("file_id", ".", 1))
     assert text_rows(on_disk, *columns) == text_rows(uploaded(spark, *files).records(), *columns)
 
 
@@ -69,6 +70,18 @@ def test_an_upload_folder_is_divided_by_account(spark, tmp_path):
     ]
 
 
+def test_a_corrupt_archive_in_the_folder_is_only_rejected(spark, tmp_path):
+    folder = tmp_path / "uploads"
+    folder.mkdir()
+    (folder / "Trades.csv.gz").write_bytes(b"not an archive")
+    (folder / "Funding.csv").write_bytes(examples.FUNDING_CSV.encode() + b"\xff\xfe,,1\n")
+    checked = Uploads(read_files(spark, tmp_path, "uploads")).validate(tmp_path / "out")
+    assert text_rows(checked, "file_name", "verdict", "record_count") == [
+        "Funding.csv,accepted,7",
+        "Trades.csv.gz,unknown_name,",
+    ]
+
+
 def test_an_export_reports_what_it_left_out(spark, tmp_path):
     current = TRADES_HEADER + SELL_LINE + 'oops"\n' + BUY_LINE.replace("BUY", "B") + BUY_LINE
     files = uploaded(
