@@ -23,7 +23,7 @@ def date_slice(ledger: DataFrame, period: Period, date_header: str = LEDGER_DATE
     """The rows of any ledger that fall in the period, and those without a readable date.
 
     The date is taken from ``Date`` if there is such a column, else from the ledger date. Each
-    row is judged alone, so a slice can hold a loan without its repayment.
+    row is taken alone, so a slice can hold a loan without its repayment.
     """
     candidates = ("Date", "swap_date", date_header, "ledger_date")
     column = next((name for name in candidates if name in ledger.columns), None)

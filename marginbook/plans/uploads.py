@@ -26,7 +26,7 @@ BROKEN_RECORDS = "broken_records"
 
 
 class Uploads:
-    """Uploaded files, judged once, of which the current ones of some ``kinds`` are parsed once.
+    """Uploaded files, checked once, of which the current ones of some ``kinds`` are parsed once.
 
     A bad file or record is reported in the output and never stops the others.
     """

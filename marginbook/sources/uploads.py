@@ -101,7 +101,7 @@ def _verdict() -> Column:
 
 
 def verdicts(uploads: CsvFiles) -> DataFrame:
-    """Judge every file by its name and header alone."""
+    """Check every file by its name and header alone."""
     missing = F.nullif(F.array_join(_missing_columns(), ","), F.lit(""))
     return uploads.files().select(
         "file_id",
@@ -117,8 +117,8 @@ def accepted(uploads: CsvFiles) -> CsvFiles:
     return uploads.where(_verdict() == ACCEPTED)
 
 
-def rejected_files(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("verdict") != ACCEPTED)
+def rejected_files(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("verdict") != ACCEPTED)
 
 
 def upload_order() -> Column:
@@ -126,22 +126,22 @@ def upload_order() -> Column:
     return F.struct("uploaded_at", "file_id")
 
 
-def current_files(judged: DataFrame) -> DataFrame:
+def current_files(checked: DataFrame) -> DataFrame:
     """The newest accepted file of each account and name, out of a table of ``verdicts``."""
     return (
-        judged.where(F.col("verdict") == ACCEPTED)
+        checked.where(F.col("verdict") == ACCEPTED)
         .groupBy("account_id", "file_name")
         .agg(F.max(upload_order()).alias("newest"))
         .select("account_id", "file_name", "newest.*")
     )
 
 
-def missing_files(judged: DataFrame) -> DataFrame:
+def missing_files(checked: DataFrame) -> DataFrame:
     """The exports for which an account that uploaded anything has no accepted file."""
     held = F.collect_set(F.when(F.col("verdict") == ACCEPTED, F.col("file_name")))
     lacking = F.array_except(F.lit(list(EXPORT_KINDS)), held)
     return (
-        judged.groupBy("account_id")
+        checked.groupBy("account_id")
         .agg(lacking.alias("lacking"))
         .select("account_id", F.explode("lacking").alias("file_name"))
     )

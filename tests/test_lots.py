@@ -86,6 +86,10 @@ def test_hifo_matches_a_plain_loop(either_way, data_dir):
     assert_same_rows(records(gains), expected)
 
 
+def test_hifo_matches_a_plain_loop_on_the_sample_tables(spark, data_root):
+    test_hifo_matches_a_plain_loop(spark, data_root / "sf0.01")
+
+
 def test_average_cost_matches_a_plain_loop(either_way, data_dir):
     rows = records(average_cost_basis(Positions(read_table(either_way, data_dir, "fills"))))
     expected = dict(chain.from_iterable(map(average_cost_by_hand, positions_in_order(data_dir))))
@@ -97,6 +101,10 @@ def test_average_cost_matches_a_plain_loop(either_way, data_dir):
         assert row["closed_basis"] == pytest.approx(basis, rel=1e-12)
 
 
+def test_average_cost_matches_a_plain_loop_on_the_sample_tables(spark, data_root):
+    test_average_cost_matches_a_plain_loop(spark, data_root / "sf0.01")
+
+
 def test_fifo_takes_the_oldest_lot_and_hifo_the_dearest(spark):
     rows = [fill(1, 1, 10), fill(2, 1, 30), fill(3, "-1.5", 20), fill(4, -1, 25), fill(5, 2, 5)]
     positions = Positions(table(spark, "fills", rows))
