@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from marginbook.functions.columns import once
 from marginbook.functions.times import HOUR, read_time, shift
 from marginbook.operators import ledgers
+from marginbook.operators.components import lowest_reachable
 from marginbook.operators.hot_keys import HotKeys
-from marginbook.operators.ordered import Count, Last, Lowest, OrderedGroups
-from marginbook.storage.scratch import materialize
+from marginbook.operators.ordered import Last, OrderedGroups
+from marginbook.operators.totals import with_totals
 
 _SUM_KEYS = ("currency", "amount")
 
@@ -85,58 +86,14 @@ def _nearest_elsewhere(timeline: OrderedGroups, is_candidate: Column, name: str)
 def wallet_groups(transfers: DataFrame) -> DataFrame:
     """Accounts grouped by the wallets they pay out to, directly or through chains."""
     payouts = transfers.select(F.lower(F.trim("to_address")).alias("wallet"), "account_id")
-    payouts = payouts.where(F.col("wallet") != "")
-    hot_wallets = HotKeys.find(payouts, "wallet")
+    payouts = payouts.where(F.col("wallet") != "").distinct()
     # Linking each account to its wallet's lowest account connects as much as all pairs would.
-    links = _with_lowest(payouts.distinct(), "wallet", "account_id", hot_wallets).select(
-        F.col("account_id").alias("node"), F.col("lowest").alias("parent")
-    )
-    roots = _lowest_reachable(links.where(F.col("node") != F.col("parent")).distinct())
+    links = with_totals(payouts, ["wallet"], ["account_id"], lowest=(F.min, "account_id"))
     members = (
-        transfers.select(F.col("account_id").alias("node"), F.col("account_id").alias("parent"))
-        .union(roots)
+        transfers.select(F.col("account_id").alias("node"), F.col("account_id").alias("root"))
+        .union(lowest_reachable(links.select("account_id", "lowest")))
         .groupBy(F.col("node").alias("account_id"))
-        .agg(F.min("parent").alias("parent"))
-    )
-    return (
-        OrderedGroups.of(members, ["parent"], ["account_id"], HotKeys.find(roots, "parent"))
-        .overall(group_size=Count())
-        .rows.select("account_id", F.col("parent").alias("group_id"), "group_size")
+        .agg(F.min("root").alias("group_id"))
     )
-
-
-def _lowest_reachable(links: DataFrame) -> DataFrame:
-    """Turn links from a ``node`` to a lower ``parent`` into links to its component's lowest node.
-
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). Links never grow in number, and a chain halves in each pass.
-    """
-    node, parent, lowest = F.col("node"), F.col("parent"), F.col("lowest")
-    links = materialize(links.withColumn("has_moved", F.lit(True)), "links")
-    while not links.where("has_moved").isEmpty():
-        both_ways = links.select(node, parent).union(links.select(parent, node))
-        hot = HotKeys.find(both_ways, "node")
-        larger_moved = (
-            _with_lowest(both_ways, "node", "parent", hot)
-            .where(parent > node)
-            .select(
-                parent.alias("node"),
-                F.least(node, lowest).alias("parent"),
-                (lowest < node).alias("has_moved"),
-            )
-        )
-        smaller_moved = _with_lowest(_distinct_links(larger_moved), "node", "parent", hot).select(
-            F.when(parent == lowest, node).otherwise(parent).alias("node"),
-            lowest.alias("parent"),
-            (F.col("has_moved") | (parent != lowest)).alias("has_moved"),
-        )
-        links = materialize(_distinct_links(smaller_moved), "links")
-    return links.select(node, parent)
-
-
-def _distinct_links(links: DataFrame) -> DataFrame:
-    return links.groupBy("node", "parent").agg(F.bool_or("has_moved").alias("has_moved"))
-
-
-def _with_lowest(rows: DataFrame, key: str, value: str, hot: HotKeys) -> DataFrame:
-    return OrderedGroups.of(rows, [key], [value], hot).overall(lowest=Lowest(value)).rows
+    sized = with_totals(members, ["group_id"], ["account_id"], group_size=(F.sum, F.lit(1)))
+    return sized.select("account_id", "group_id", "group_size")
