@@ -78,6 +78,26 @@ class Folder:
         finally:
             stream.close()
 
+    def unmounted(self) -> str:
+        """The folder's URI on the storage that really holds it, if a mount table is in between."""
+        if not self.path.startswith("viewfs:"):
+            return self.path
+        file_system, location = self._locate()
+        if file_system.exists(location):
+            return file_system.resolvePath(location).toString()
+        return f"{Folder(self.spark, location.getParent().toString()).unmounted()}/{self.name}"
+
+    def settings(self, *prefixes: str) -> dict[str, str]:
+        """The cluster's Hadoop settings with the given prefixes; a local folder needs none."""
+        if self.path.startswith("file:"):
+            return {}
+        configuration = self.spark._jsc.hadoopConfiguration()
+        return {
+            prefix + name: value
+            for prefix in prefixes
+            for name, value in configuration.getPropsWithPrefix(prefix).items()
+        }
+
     def _locate(self) -> tuple[Any, Any]:
         location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
