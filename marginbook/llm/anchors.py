@@ -9,7 +9,7 @@ are shuffled here, and a piece whose anchor no other document has goes no furthe
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,6 +24,9 @@ from marginbook.llm.frames import Batches, map_batches, text_portions, text_slic
 from marginbook.llm.words import utf8
 from marginbook.session import task_slots
 
+# Records as columns, with a number for each that chooses its bucket.
+Routed = tuple[np.ndarray, list[np.ndarray]]
+
 _LONGEST_PIECE = 64
 _SAMPLE_HITS = 50
 # This bounds the broadcast. An anchor that misses the list is under a millionth of all anchors.
@@ -35,11 +38,10 @@ _RARE = 32
 _PIECES_PER_GROUP = 256
 
 _SAMPLED = pa.schema({"anchor": pa.int64()})
-_OCCURRENCE = {"tag": pa.int32(), "doc_id": pa.int64(), "version": pa.int32(), "piece": pa.int32()}
-_DEALT = pa.schema(
-    {"bucket": pa.int32()} | {name: pa.list_(kind) for name, kind in _OCCURRENCE.items()}
-)
-_MARKS = pa.schema({"doc_id": pa.int64(), "version": pa.int32(), "marks": pa.list_(pa.int64())})
+_OWNER = {"doc_id": pa.int64(), "version": pa.int32()}
+_OCCURRENCE = {**_OWNER, "piece": pa.int32(), "tag": pa.int32()}
+_MARK = {**_OWNER, "mark": pa.int64()}
+_MARKED_DOCUMENTS = pa.schema({**_OWNER, "marks": pa.list_(pa.int64())})
 
 
 def block_offsets(length: int) -> list[int]:
@@ -113,10 +115,10 @@ def route_pieces(texts: DataFrame, window: int, hot_count: int) -> tuple[DataFra
     hot_anchors, total = _survey(texts, window, hot_count)
     hot = spark.sparkContext.broadcast(hot_anchors)
     buckets = max(task_slots(spark), math.ceil(total / _ANCHORS_PER_BUCKET))
-    dealt = map_batches(texts.dropna(subset="doc_id"), partial(_deal, window, hot, buckets), _DEALT)
-    marks = map_batches(dealt.repartitionById(buckets, "bucket"), _mark_shared, _MARKS)
-    gathered = F.flatten(F.collect_list("marks")).alias("marks")
-    return marks.repartition("doc_id", "version").groupBy("doc_id", "version").agg(gathered), hot
+    owned = texts.dropna(subset="doc_id")
+    by_anchor = _deal(owned, partial(_occurrences, window, hot), _OCCURRENCE, buckets)
+    by_document = _deal(by_anchor, _mark_shared, _MARK, buckets)
+    return map_batches(by_document, _gather_marks, _MARKED_DOCUMENTS), hot
 
 
 def unpack_marks(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -146,40 +148,63 @@ def _survey(texts: DataFrame, window: int, hot_count: int) -> tuple[np.ndarray,
     return np.sort(counts["anchor"].drop_null().to_numpy()), total
 
 
-def _deal(window: int, hot: Broadcast, buckets: int, batches: Batches) -> Iterator[dict]:
-    """The occurrences of anchors as one row of lists per bucket, which shuffles compactly."""
+def _deal(
+    rows: DataFrame,
+    work: Callable[[Batches], Iterator[Routed]],
+    columns: Mapping[str, pa.DataType],
+    buckets: int,
+) -> DataFrame:
+    """Send the records that ``work`` yields to one task per bucket of their routes.
+
+    They travel as one row of lists per bucket, which is far more compact than a row each.
+    """
+    lists = {name: pa.list_(kind) for name, kind in columns.items()}
+    schema = pa.schema({"bucket": pa.int32(), **lists})
+
+    def pack(batches: Batches) -> Iterator[dict]:
+        for routes, values in work(batches):
+            bucket = (routes % buckets).astype(np.min_scalar_type(buckets))
+            order = np.argsort(bucket, kind="stable")
+            bounds = run_bounds(bucket[order])
+            packed = (pa.ListArray.from_arrays(bounds, column[order]) for column in values)
+            yield dict(zip(schema.names, [bucket[order[bounds[:-1]]], *packed], strict=True))
+
+    return map_batches(rows, pack, schema).repartitionById(buckets, "bucket")
+
+
+def _unpack(batches: Batches, columns: Mapping[str, pa.DataType]) -> list[np.ndarray]:
+    """The columns of all the records that were dealt to a task."""
+    batches = list(batches)
+    return [
+        pa.chunked_array([batch[name].flatten() for batch in batches], kind).to_numpy()
+        for name, kind in columns.items()
+    ]
+
+
+def _occurrences(window: int, hot: Broadcast, batches: Batches) -> Iterator[Routed]:
+    """Every piece that is not hot, routed by one half of its anchor and tagged with the other."""
 
-    def occurrences(texts: pa.RecordBatch) -> list[np.ndarray]:
+    def found_in(texts: pa.RecordBatch) -> list[np.ndarray]:
         pieces = Pieces.of(utf8(texts["text"]), window)
         kept = np.flatnonzero(~pieces.are_in(hot.value))
-        rows = pieces.rows[kept]
-        owners = (texts[name].to_numpy()[rows] for name in ("doc_id", "version"))
-        return [pieces.anchors[kept], *owners, kept - pieces.first_of(np.arange(len(texts)))[rows]]
+        rows, firsts = pieces.rows[kept], pieces.first_of(np.arange(len(texts)))
+        owners = (texts[name].to_numpy()[rows] for name in _OWNER)
+        return [*owners, (kept - firsts[rows]).astype(np.int32), pieces.anchors[kept]]
 
     for batch in batches:
         for part in (batch[some] for some in text_slices(batch["text"], _DEALT_BYTES)):
-            found = [occurrences(part[some]) for some in text_slices(part["text"])]
-            anchors, ids, versions, numbers = map(np.concatenate, zip(*found, strict=True))
-            bucket = ((anchors >> 32) % buckets).astype(np.min_scalar_type(buckets))
-            order = np.argsort(bucket, kind="stable")
-            bounds = run_bounds(bucket[order])
-            columns = anchors.astype(np.int32), ids, versions, numbers.astype(np.int32)
-            lists = (pa.ListArray.from_arrays(bounds, column[order]) for column in columns)
-            yield dict(zip(_DEALT.names, [bucket[order[bounds[:-1]]], *lists], strict=True))
+            found = [found_in(part[some]) for some in text_slices(part["text"])]
+            *places, anchors = map(np.concatenate, zip(*found, strict=True))
+            yield anchors >> 32, [*places, anchors.astype(np.int32)]
 
 
-def _mark_shared(batches: Batches) -> Iterator[dict]:
+def _mark_shared(batches: Batches) -> Iterator[Routed]:
     """Give a group to the anchors of one bucket that occur in several documents.
 
     A rare anchor takes its group from its place in one of those documents, the same one for the
     same documents. The pieces of a long repeat thus stay together and travel as one passage.
     """
-    batches = list(batches)
-    if not batches:
-        return
-    tags, ids, versions, numbers = (
-        np.concatenate([batch[name].flatten() for batch in batches]) for name in _OCCURRENCE
-    )
+    ids, versions, numbers, tags = _unpack(batches, _OCCURRENCE)
     order = np.sort(tags.astype(np.int64) << 32 | np.arange(len(tags))) & 0xFFFFFFFF
     bounds = run_bounds(tags[order])
     firsts, counts, owners = bounds[:-1], np.diff(bounds), ids[order]
@@ -187,13 +212,23 @@ def _mark_shared(batches: Batches) -> Iterator[dict]:
 
     shared, counts = order[np.repeat(is_shared, counts)], counts[is_shared]
     firsts = bounds_of(counts)[:-1]
-    homes = (scramble(ids[shared].view(np.uint64)) >> np.uint64(33)).view(np.int64)
-    places = np.minimum.reduceat(homes + numbers[shared] // _PIECES_PER_GROUP, firsts)
-    groups = np.where(counts <= _RARE, places, tags[shared[firsts]])
+    places = _small_hash(ids[shared]) + numbers[shared] // _PIECES_PER_GROUP
+    groups = np.where(counts <= _RARE, np.minimum.reduceat(places, firsts), tags[shared[firsts]])
     marks = np.repeat(groups, counts) << 32 | numbers[shared]
 
     as_dealt = np.argsort(shared)
     ids, versions = ids[shared[as_dealt]], versions[shared[as_dealt]]
+    yield _small_hash(ids), [ids, versions, marks[as_dealt]]
+
+
+def _gather_marks(batches: Batches) -> Iterator[dict]:
+    ids, versions, marks = _unpack(batches, _MARK)
+    order = np.lexsort([marks, versions, ids])
+    ids, versions = ids[order], versions[order]
     bounds = run_bounds(ids, versions)
-    by_document = pa.ListArray.from_arrays(bounds, marks[as_dealt])
+    by_document = pa.ListArray.from_arrays(bounds, marks[order])
     yield {"doc_id": ids[bounds[:-1]], "version": versions[bounds[:-1]], "marks": by_document}
+
+
+def _small_hash(values: np.ndarray) -> np.ndarray:
+    return (scramble(values.view(np.uint64)) >> np.uint64(32)).view(np.int64)
