@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import cached_property
 from threading import Lock
 from typing import Any, TypeVar
@@ -46,7 +47,7 @@ def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
     """
     jobs = [inheritable_thread_target(spark)(job) for job in jobs]
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        futures = [pool.submit(job) for job in jobs]
+        futures = [pool.submit(copy_context().run, job) for job in jobs]
     return [future.result() for future in futures]
 
 

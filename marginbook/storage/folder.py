@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -30,6 +32,10 @@ class Folder:
     def name(self) -> str:
         return self.path.rsplit("/", 1)[-1]
 
+    @property
+    def parent(self) -> Folder:
+        return Folder(self.spark, self.path.rsplit("/", 1)[0])
+
     def fresh(self, prefix: str) -> Folder:
         """A child under a name that no earlier or concurrent run has used."""
         return self / f"{prefix}-{uuid.uuid4().hex[:16]}"
@@ -46,6 +52,10 @@ class Folder:
         names = (status.getPath().getName() for status in file_system.listStatus(location))
         return sorted(name for name in names if not name.startswith("."))
 
+    def size(self) -> int:
+        file_system, location = self._locate()
+        return file_system.getContentSummary(location).getLength()
+
     def create(self) -> Folder:
         file_system, location = self._locate()
         file_system.mkdirs(location)
@@ -58,17 +68,37 @@ class Folder:
         file_system.deleteOnExit(location)
         return child
 
+    @contextmanager
+    def borrow(self, prefix: str) -> Iterator[Folder]:
+        """A fresh child that is removed when the block ends."""
+        child = self.fresh(prefix)
+        try:
+            yield child
+        finally:
+            file_system, location = child._locate()
+            file_system.delete(location, True)
+
+    @contextmanager
+    def drafting(self, name: str) -> Iterator[Folder]:
+        """A hidden path to fill, which takes the given new name only if the block succeeds."""
+        with self.borrow(".draft") as draft:
+            yield draft
+            file_system, target = (self / name)._locate()
+            if file_system.exists(target) or not file_system.rename(draft._locate()[1], target):
+                raise FileExistsError(f"another run has already published {self.path}/{name}")
+
     def publish(self, name: str, record: dict[str, Any]) -> None:
         """Store a record whole or not at all. A published record is never replaced."""
-        file_system, target = (self / name)._locate()
-        _, draft = self.fresh(".draft")._locate()
-        stream = file_system.create(draft, False)
+        with self.drafting(name) as draft:
+            self.write_text(draft.name, json.dumps(record))
+
+    def write_text(self, name: str, text: str) -> None:
+        file_system, location = (self / name)._locate()
+        stream = file_system.create(location, True)
         try:
-            stream.write(bytearray(json.dumps(record), "utf-8"))
+            stream.write(bytearray(text, "utf-8"))
         finally:
             stream.close()
-        if file_system.exists(target) or not file_system.rename(draft, target):
-            raise FileExistsError(f"another run has already published {self.path}/{name}")
 
     def record(self, name: str) -> dict[str, Any]:
         file_system, location = (self / name)._locate()
@@ -85,7 +115,7 @@ class Folder:
         file_system, location = self._locate()
         if file_system.exists(location):
             return file_system.resolvePath(location).toString()
-        return f"{Folder(self.spark, location.getParent().toString()).unmounted()}/{self.name}"
+        return f"{self.parent.unmounted()}/{self.name}"
 
     def settings(self, *prefixes: str) -> dict[str, str]:
         """The cluster's Hadoop settings with the given prefixes; a local folder needs none."""

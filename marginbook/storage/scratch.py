@@ -3,26 +3,61 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marginbook.storage.folder import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release the intermediate results made inside this block when it ends.
+
+    Outside such a block they last as long as the application, since a lazy result may need them.
+    """
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """An unused folder that all executors reach and that lasts as long as the application."""
-    return _application_folder(spark, _shared_path(spark)).fresh(purpose)
+    """An unused folder that all executors reach."""
+    parent, scope = _application_folder(spark, _shared_path(spark)), _SCOPE.get()
+    return scope.enter_context(parent.borrow(purpose)) if scope else parent.fresh(purpose)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once into a scratch table and continue from there, without lineage."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark, purpose).path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return materialize_in(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+def materialize_in(rows: DataFrame, folder: Folder) -> DataFrame:
+    """``materialize`` into a folder that was taken earlier, such as outside the current scope."""
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+def hold(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and keep them on the executors, partitioned and sorted as they are.
+
+    The lineage stays, so the share of a lost executor is computed again.
+    """
+    # Spark would serve any equal plan from this cache, even after its files have been replaced.
+    held = rows.where(F.lit(uuid.uuid4().hex).isNotNull()).persist()
+    if scope := _SCOPE.get():
+        scope.callback(held.unpersist)
+    held.select().write.format("noop").mode("append").save()
+    return held
 
 
 def _shared_path(spark: SparkSession) -> str:

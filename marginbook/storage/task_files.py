@@ -75,16 +75,15 @@ class TaskFolder:
         """The files and folders directly in a subfolder, or in this folder if the path is empty."""
         return self.files.get_file_info(fs.FileSelector(f"{self.root}/{path}".rstrip("/")))
 
-    def write(self, path: str, content: bytes | Iterable[bytes]) -> None:
-        """Store a file whole or not at all, even next to another attempt of the same task."""
-        target, is_whole = f"{self.root}/{path}", isinstance(content, bytes)
+    def write(self, path: str, chunks: Iterable[bytes]) -> None:
+        """Stream a file whole or not at all, even next to another attempt of the same task."""
+        target = f"{self.root}/{path}"
+        parent = posixpath.dirname(target)
         if self.kind not in _OBJECT_STORES:
-            self.files.create_dir(posixpath.dirname(target))
-        elif is_whole:
-            self._put(target, [content])
-            return
-        draft = f"{posixpath.dirname(target)}/.draft-{uuid.uuid4().hex}"
-        size = self._put(draft, [content] if is_whole else content)
+            self.files.create_dir(parent)
+        draft = f"{parent}/.draft-{uuid.uuid4().hex}"
+        with self.files.open_output_stream(draft, compression=None) as stream:
+            size = sum(map(stream.write, chunks))
         try:
             self.files.move(draft, target)
         except OSError:
@@ -93,10 +92,6 @@ class TaskFolder:
                 raise
             self.files.delete_file(draft)
 
-    def _put(self, path: str, chunks: Iterable[bytes]) -> int:
-        with self.files.open_output_stream(path, compression=None) as stream:
-            return sum(map(stream.write, chunks))
-
 
 def _s3_options(bucket: str, settings: Mapping[str, str]) -> dict[str, str]:
     """A bucket's own settings come before the general ones, as in Hadoop."""
