@@ -63,8 +63,13 @@ def _keeping_places(
 ) -> Column:
     roomy = DecimalType(min(kind.precision, 37), kind.scale)
     exact = operation(left.try_cast(roomy), right.try_cast(roomy))
-    # Only an operand that fills all 38 digits falls back to Spark's own rounding.
-    return F.coalesce(exact.cast(kind), operation(left, right).cast(kind))
+    # An operand that fills all 38 digits is counted in units of its last place instead.
+    units = operation(_in_last_places(left, kind), _in_last_places(right, kind))
+    return F.coalesce(exact.cast(kind), F.concat(units, F.lit(f"E-{kind.scale}")).cast(kind))
+
+
+def _in_last_places(amount: Column, kind: DecimalType) -> Column:
+    return F.replace(amount.cast(kind).try_cast("string"), F.lit(".")).cast(DecimalType(38, 0))
 
 
 @reusable
@@ -85,6 +90,11 @@ def negate(amount: Column | str) -> Column:
     return F.when(amount.between(-(10**16), 10**16), -amount).otherwise(flipped_text.cast(MONEY))
 
 
+def absolute(amount: Column | str) -> Column:
+    """Any money value without its sign; Spark's ``abs`` keeps only 34 digits."""
+    return F.when(as_column(amount) < 0, negate(amount)).otherwise(as_column(amount))
+
+
 @reusable
 def round_half_even(amount: Column | str, kind: DecimalType) -> Column:
     return F.bround(amount, kind.scale).cast(kind)

@@ -59,7 +59,7 @@ def _openings(positions: Positions, cut_day: date) -> DataFrame:
     first_notional = F.abs(F.min_by("total", "fill_id")).cast("double").alias("notional")
     is_close, is_learned_from = F.col("is_close"), F.col("is_learned_from")
     events = (
-        positions.walk.map(lambda rows: summarize_blocks(rows, first_notional))
+        positions.by_block.map(lambda rows: summarize_blocks(rows, first_notional))
         .rows.where(~F.col("is_open"))
         .withColumn("is_close", F.explode(F.array(F.lit(False), F.lit(True))))
         .select(

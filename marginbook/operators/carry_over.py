@@ -19,6 +19,7 @@ from marginbook.operators.positions import (
     TRADE_COLUMNS,
     Positions,
     number_blocks,
+    sum_cash,
     sum_positions,
     summarize_blocks,
     with_trade_values,
@@ -45,7 +46,7 @@ def position_state(positions: Positions, cut_day: date) -> DataFrame:
         F.col("fill_id") <= F.col("cut_fill_id")
     )
     is_last = F.bool_or(F.col("fill_id") == F.col("cut_fill_id")).alias("is_last")
-    blocks = covered.map(lambda rows: summarize_blocks(rows, is_last)).rows
+    blocks = sum_cash(covered).map(lambda rows: summarize_blocks(rows, is_last)).rows
     return state_after(blocks.where("is_last"))
 
 
@@ -62,10 +63,10 @@ def state_after(blocks: DataFrame) -> DataFrame:
     return blocks.select(
         *POSITION_KEYS,
         "last_fill_id",
+        F.col("end_ts").alias("last_fill_at"),
         "net_position",
         (F.col("block_no") + (~is_open).cast("long")).alias("closed_blocks"),
         *(F.when(is_open, F.col(column)).alias(name) for name, column in open_block.items()),
-        F.col("end_ts").alias("last_fill_at"),
     )
 
 
@@ -97,7 +98,8 @@ def continue_loans(
         for name in ("is_closed", "first_fill_id", "start_ts", "principal_so_far")
     ]
     return (
-        walked.map(lambda rows: summarize_blocks(rows, *carried))
+        sum_cash(walked)
+        .map(lambda rows: summarize_blocks(rows, *carried))
         .rows.where(~F.col("carried_is_closed").eqNullSafe(True))
         .withColumns(
             {

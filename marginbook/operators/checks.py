@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.functions.columns import names_where
-from marginbook.functions.money import read_number, subtract, sum_or_zero
+from marginbook.functions.money import negate, read_number, subtract, sum_or_zero
 from marginbook.functions.times import micros_between, read_time, utc_year
 from marginbook.operators import ledgers
 from marginbook.operators.fills import QUOTE_CURRENCY, each_once, fill_problems, signed_trades
@@ -192,7 +192,7 @@ def fee_rebates(fills: DataFrame) -> DataFrame:
         .groupBy("account_id", utc_year("filled_at").alias("tax_year"))
         .agg(
             sum_or_zero(F.when(fee > 0, fee)).alias("charges"),
-            sum_or_zero(F.when(fee < 0, F.abs(fee))).alias("rebates"),
+            sum_or_zero(F.when(fee < 0, negate(fee))).alias("rebates"),
             F.count_if(fee < 0).alias("rebate_fills"),
             sum_or_zero("fee_amount").alias("ledger_fees"),
         )

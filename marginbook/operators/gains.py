@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginbook.functions.money import add, subtract, sum_or_zero, zero
+from marginbook.functions.money import add, negate, subtract, sum_or_zero, zero
 from marginbook.functions.times import shift, utc_year
 from marginbook.operators import ledgers
 from marginbook.operators.fills import pair_of
@@ -68,11 +68,8 @@ def annual_summary(positions: Positions, funding: DataFrame) -> DataFrame:
 
     A gain counts in the year its block closes, and a fee in the year of its own fill.
     """
-    spent_when_flat = Last(F.when(is_flat(), F.col("net_total")))
-    block_gain = subtract(F.coalesce("spent_before", zero()), "net_total")
-    from_trades = positions.sums.preceding(spent_before=spent_when_flat).rows.select(
-        "account_id", "ledger_date", "fee", F.when(is_flat(), block_gain).alias("gain")
-    )
+    gain = F.when(is_flat(), negate("cash")).alias("gain")
+    from_trades = positions.by_block.rows.select("account_id", "ledger_date", "fee", gain)
     from_funding = ledgers.funding_ledger(funding).select("account_id", "ledger_date", "amount")
     amount = F.col("amount")
     earned, paid = add("realized_gain", "lending_interest"), add("trading_fees", "margin_fees")
@@ -83,7 +80,7 @@ def annual_summary(positions: Positions, funding: DataFrame) -> DataFrame:
             F.count("gain").alias("closed_blocks"),
             sum_or_zero("gain").alias("realized_gain"),
             sum_or_zero("fee").alias("trading_fees"),
-            sum_or_zero(F.when(amount < 0, F.abs(amount))).alias("margin_fees"),
+            sum_or_zero(F.when(amount < 0, negate(amount))).alias("margin_fees"),
             sum_or_zero(F.when(amount >= 0, amount)).alias("lending_interest"),
         )
         .withColumn("net_result", subtract(earned, paid))
@@ -117,7 +114,7 @@ def carry_losses_forward(years: DataFrame) -> DataFrame:
 def loss_reentries(positions: Positions, window: timedelta = WASH_SALE_WINDOW) -> DataFrame:
     """Losses soon followed by a block in the same direction, which wash-sale rules may disallow."""
     return (
-        positions.walk.map(summarize_blocks)
+        positions.by_block.map(summarize_blocks)
         .regroup([*POSITION_KEYS, "open_side"], ["block_no"])
         .backwards()
         .preceding(next_block_no=Last("block_no"), next_start_ts=Last("start_ts"))

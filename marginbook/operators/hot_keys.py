@@ -37,6 +37,7 @@ class HotKeys:
     hashes: tuple[int, ...] = ()
     segments: int = 1
     threshold: float = 0
+    row_count: float = 0
 
     @classmethod
     def find(cls, rows: DataFrame, *columns: str, threshold: float | None = None) -> HotKeys:
@@ -65,8 +66,10 @@ class HotKeys:
         even_share = sizes.pop(None, 0) / task_slots(spark)
         threshold = threshold or max(_FEWEST_HOT_ROWS, even_share)
         hot = {key: size for key, size in sizes.items() if size >= threshold}
-        segments = math.ceil(_SEGMENTS_PER_SHARE * sum(hot.values()) / max(threshold, even_share))
-        return cls(columns, tuple(sorted(hot)), max(1, min(segments, _MOST_SEGMENTS)), threshold)
+        total = sum(hot.values())
+        wanted = math.ceil(_SEGMENTS_PER_SHARE * total / max(threshold, even_share))
+        segments = max(1, min(wanted, _MOST_SEGMENTS))
+        return cls(columns, tuple(sorted(hot)), segments, threshold, total)
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -83,7 +86,7 @@ class HotKeys:
     def attach(
         self, rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner"
     ) -> DataFrame:
-        """Join rows to a summary with one row per key, salting the rows of hot keys."""
+        """Join rows to a summary with few rows per key, salting the rows of hot keys."""
         if not self:
             return rows.join(summary, list(on), how)
         salts = F.when(self.matches, self.segments).otherwise(1)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marginbook.functions.columns import as_column
-from marginbook.functions.money import MONEY, negate, subtract, sum_or_zero, zero
+from marginbook.functions.money import MONEY, absolute, negate, subtract, sum_or_zero, zero
 from marginbook.functions.times import utc_day
 from marginbook.operators import ledgers
 from marginbook.operators.fills import QUOTE_CURRENCY, base_asset
@@ -39,7 +39,7 @@ def movements(transfers: DataFrame, funding: DataFrame, positions: Positions) ->
         ledgers.funding_ledger(funding), {"funding": (F.lit(0).cast("long"), at, usdc, "amount")}
     )
     # A block's loan rides on the fill that sizes it, so the fills are read and shuffled once.
-    principal = F.when(F.col("sets_principal"), F.abs("exposure"))
+    principal = F.when(F.col("sets_principal"), absolute("exposure"))
     from_trades = _entries(
         trades_in_blocks(positions).withColumn("principal", principal),
         {
@@ -118,7 +118,7 @@ def period_statements(requests: DataFrame, journal: DataFrame) -> DataFrame:
     amount = F.col("amount")
     daily = journal.groupBy(*BALANCE_KEYS, utc_day("moved_at").alias("day")).agg(
         sum_or_zero(F.when(amount > 0, amount)).alias("inflow"),
-        sum_or_zero(F.when(amount < 0, F.abs(amount))).alias("outflow"),
+        sum_or_zero(F.when(amount < 0, negate(amount))).alias("outflow"),
         F.count("*").alias("moves"),
     )
     daily = materialize(daily, "daily")

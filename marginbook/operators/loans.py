@@ -9,16 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.functions.money import MONEY, add, subtract, value_at
+from marginbook.functions.money import MONEY, value_at
 from marginbook.functions.times import MINUTE, shift
 from marginbook.operators.fills import BUY, SELL
 from marginbook.operators.hot_keys import HotKeys
-from marginbook.operators.ordered import Count, OrderedGroups
+from marginbook.operators.ordered import Count, MoneyTotal, OrderedGroups
 from marginbook.operators.positions import (
     BLOCK_KEYS,
     POSITION_KEYS,
     Positions,
     borrowed_currency,
+    peak_cash,
     position_before,
 )
 
@@ -98,7 +99,10 @@ def reversal_aware_loans(positions: Positions) -> DataFrame:
     position = F.col("running_sum")
     turns = F.signum(position) != F.signum(position_before())
     stretches = positions.sums.with_columns(turns=turns).running(stretch_no=Count(F.col("turns")))
-    return stretches.map(_summarize_stretches).rows
+    beyond_zero = value_at("running_sum", "price")
+    spent = F.when(F.col("turns"), beyond_zero).otherwise(F.col("total"))
+    summed = stretches.within("stretch_no").running(cash=MoneyTotal(spent))
+    return summed.map(_summarize_stretches).rows
 
 
 def _summarize_stretches(walked: DataFrame) -> DataFrame:
@@ -107,9 +111,6 @@ def _summarize_stretches(walked: DataFrame) -> DataFrame:
     is_member = F.col("stretches_back") == 0
     is_first = is_member & F.col("turns")
 
-    def member(name: str) -> Column:
-        return F.when(is_member, F.col(name))
-
     def first(value: Column) -> Column:
         return F.max(F.when(is_first, value))
 
@@ -120,18 +121,13 @@ def _summarize_stretches(walked: DataFrame) -> DataFrame:
             first(F.col("fill_id")).alias("first_fill_id"),
             first(F.col("ledger_date")).alias("start_ts"),
             first(F.col("running_sum")).alias("opening_position"),
-            first(F.col("price")).alias("opening_price"),
-            first(F.col("net_total")).alias("opening_cash"),
-            F.max(member("net_total")).alias("peak_cash"),
-            F.min(member("running_sum")).alias("lowest_position"),
+            peak_cash(is_member).alias("peak_cash"),
+            F.min(F.when(is_member, F.col("running_sum"))).alias("lowest_position"),
             F.max_by("ledger_date", "fill_id").alias("end_ts"),
             F.bool_and(is_member).alias("is_open"),
         )
     )
     is_long = F.col("opening_position") > 0
-    cash_borrowed = add(
-        value_at("opening_position", "opening_price"), subtract("peak_cash", "opening_cash")
-    )
     units_borrowed = F.abs("lowest_position").cast(MONEY)
     return stretches.where(F.col("opening_position") != 0).select(
         *POSITION_KEYS,
@@ -140,6 +136,6 @@ def _summarize_stretches(walked: DataFrame) -> DataFrame:
         "start_ts",
         "end_ts",
         borrowed_currency(is_long).alias("currency"),
-        F.when(is_long, cash_borrowed).otherwise(units_borrowed).alias("principal"),
+        F.when(is_long, F.col("peak_cash")).otherwise(units_borrowed).alias("principal"),
         "is_open",
     )

@@ -15,15 +15,17 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType
+from pyspark.sql.types import ArrayType, DataType, DecimalType
 
 from marginbook.functions import money
 from marginbook.functions.columns import as_column
 from marginbook.operators.hot_keys import HotKeys
-from marginbook.storage.scratch import materialize
+from marginbook.storage.scratch import hold, materialize
 
 SEGMENT = "_segment"
 
+_SAMPLES_PER_SEGMENT = 30
+
 
 class Fold(ABC):
     """An aggregate that can be computed piece by piece. Every fold skips nulls."""
@@ -39,6 +41,10 @@ class Fold(ABC):
         """The aggregate for a grouping, which sees its rows in any order."""
         return self.along(self.value)
 
+    def across(self, sums: Column, segments: WindowSpec) -> Column:
+        """The aggregate of several segments, from their own."""
+        return self.along(sums).over(segments)
+
     @abstractmethod
     def merge(self, earlier: Column, later: Column, kind: DataType) -> Column:
         """Combine the aggregates of two consecutive runs of rows."""
@@ -54,6 +60,26 @@ class Total(Fold):
         return F.coalesce(both, earlier, later)
 
 
+class MoneyTotal(Fold):
+    """A running sum of amounts, none missing, that is null wherever it outgrows its type."""
+
+    def along(self, value: Column) -> Column:
+        return F.try_sum(value)
+
+    def of_segment(self, place: Column, backwards: bool) -> Column:
+        return F.struct(F.try_sum(self.value).alias("sum"))
+
+    def across(self, sums: Column, segments: WindowSpec) -> Column:
+        total = F.try_sum(sums["sum"]).over(segments)
+        all_fit = F.every(sums["sum"].isNotNull()).over(segments)
+        return F.when(all_fit.isNotNull(), F.struct(F.when(all_fit, total).alias("sum")))
+
+    def merge(self, earlier: Column, later: Column, kind: DataType) -> Column:
+        both = earlier["sum"] + later
+        exact = F.when(both.try_cast(kind).isNotNull(), money.add(earlier["sum"], later, kind))
+        return F.when(earlier.isNull(), later).otherwise(exact)
+
+
 class Count(Total):
     """The number of rows that meet a condition, or of all rows; 0 if there are none."""
 
@@ -104,18 +130,17 @@ class Last(Fold):
 class OrderedGroups:
     """Rows grouped by ``keys`` and ordered, ascending, by columns that are unique in a group.
 
-    ``whole`` holds the groups that one task walks. ``split`` holds the rows of hot keys with
-    their segment, and is None when there are none. The first fold shuffles each segment to a task
-    of its own, where it stays for later folds.
+    ``whole`` holds the groups that one task walks. ``split`` holds the rows of ``hot`` keys with
+    their segment, and is None when there are none. They are shuffled once, each segment to a task
+    of its own, and held there for all folds.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    hot: HotKeys
     whole: DataFrame
     split: DataFrame | None = None
-    segments: int = 1
     is_backwards: bool = False
-    has_task_per_segment: bool = False
 
     @classmethod
     def of(
@@ -125,8 +150,8 @@ class OrderedGroups:
         if not set(hot.columns) <= set(keys):
             raise ValueError(f"hot keys on {hot.columns} would tear groups of {tuple(keys)} apart")
         if not hot:
-            return cls(tuple(keys), tuple(order), rows)
-        parted = cls((), (), rows.where(~hot.matches), rows.where(hot.matches), hot.segments)
+            return cls(tuple(keys), tuple(order), hot, rows)
+        parted = cls((), (), hot, rows.where(~hot.matches), rows.where(hot.matches))
         return parted.regroup(keys, order)
 
     @classmethod
@@ -135,18 +160,24 @@ class OrderedGroups:
     ) -> OrderedGroups:
         """Group the rows in the order of an id, keeping one of the copies that share it.
 
-        Ordinary groups drop copies in the sort that their windows need anyway. Hot keys drop
-        them ahead of the shuffle, because a single row may be what makes them hot.
+        Copies are dropped in the sort that the windows need anyway. Only if the copies of one row
+        would fill a segment by themselves are they dropped ahead of the shuffle.
         """
-        previous_id = F.lag(row_id).over(Window.partitionBy(*keys).orderBy(row_id))
-        whole = (
-            rows.where(~hot.matches)
-            .withColumn("_is_copy", previous_id.eqNullSafe(F.col(row_id)))
-            .where(~F.col("_is_copy"))
-            .drop("_is_copy")
-        )
-        split = rows.where(hot.matches).distinct() if hot else None
-        return cls((), (), whole, split, hot.segments).regroup(keys, [row_id])
+
+        def without_copies(part: DataFrame, *within: str) -> DataFrame:
+            previous_id = F.lag(row_id).over(Window.partitionBy(*keys, *within).orderBy(row_id))
+            marked = part.withColumn("_is_copy", previous_id.eqNullSafe(F.col(row_id)))
+            return marked.where(~F.col("_is_copy")).drop("_is_copy")
+
+        groups = cls(tuple(keys), (row_id,), hot, without_copies(rows.where(~hot.matches)))
+        if not hot:
+            return groups
+        split, place = rows.where(hot.matches), F.struct(*keys, row_id)
+        bounds = _draw_bounds(split, place, hot)
+        if len(set(bounds)) < len(bounds):
+            split = split.distinct()
+        split = without_copies(_cut_segments(split, place, bounds), SEGMENT)
+        return replace(groups, split=hold(split))
 
     @property
     def rows(self) -> DataFrame:
@@ -170,12 +201,16 @@ class OrderedGroups:
 
     def regroup(self, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """The same rows under other keys or in another order; hot rows stay hot."""
-        split = self.split
-        if split is not None:
-            ranges = split.drop(SEGMENT).repartitionByRange(self.segments, *keys, *order)
-            # Range bounds are drawn at random, so they are pinned before anything relies on them.
-            split = materialize(ranges.withColumn(SEGMENT, F.spark_partition_id()), "segments")
-        return OrderedGroups(tuple(keys), tuple(order), self.whole, split, self.segments)
+        groups = OrderedGroups(tuple(keys), tuple(order), self.hot, self.whole)
+        if self.split is None:
+            return groups
+        split, place = self.split.drop(SEGMENT), F.struct(*keys, *order)
+        split = _cut_segments(split, place, _draw_bounds(split, place, self.hot))
+        return replace(groups, split=hold(split.sortWithinPartitions(*keys, SEGMENT, *order)))
+
+    def held(self) -> OrderedGroups:
+        """The same groups, computed once for several uses. Hot rows are held already."""
+        return replace(self, whole=hold(self.whole))
 
     def within(self, *columns: str) -> OrderedGroups:
         """Finer groups in the same order, at no further shuffle."""
@@ -210,12 +245,9 @@ class OrderedGroups:
 
         folded = replace(self, whole=windowed(self.whole, self.keys))
         if self.split is not None:
-            split = self.split
-            if not self.has_task_per_segment:
-                split = split.repartitionById(self.segments, SEGMENT)
-            local = windowed(split, [*self.keys, SEGMENT])
+            local = windowed(self.split, [*self.keys, SEGMENT])
             split = self._across_segments(local, folds, frame_end == Window.unboundedFollowing)
-            folded = replace(folded, split=split, has_task_per_segment=True)
+            folded = replace(folded, split=split)
         counts = [name for name, fold in folds.items() if isinstance(fold, Count)]
         if not counts:
             return folded
@@ -231,7 +263,7 @@ class OrderedGroups:
         )
         everything = self._window(self.keys, [SEGMENT], Window.unboundedFollowing)
         reach = everything if is_overall else self._window(self.keys, [SEGMENT], -1)
-        carried = (fold.along(F.col(name)).over(reach).alias(name) for name, fold in folds.items())
+        carried = (fold.across(F.col(name), reach).alias(name) for name, fold in folds.items())
         # A struct makes null keys compare equal.
         address = F.struct(*self.keys, SEGMENT)
         carries = per_segment.select(
@@ -260,6 +292,33 @@ class OrderedGroups:
         return window.rowsBetween(Window.unboundedPreceding, frame_end)
 
 
+def _draw_bounds(rows: DataFrame, place: Column, hot: HotKeys) -> list[str]:
+    """The places, as JSON and in order, at which all segments but the first start."""
+    fraction = min(1.0, _SAMPLES_PER_SEGMENT * hot.segments / hot.row_count)
+    sample = rows.select(place.alias("place")).sample(fraction, seed=0)
+    tiles = sample.withColumn("tile", F.ntile(hot.segments).over(Window.orderBy("place")))
+    # One row per segment.
+    starts = tiles.groupBy("tile").agg(F.to_json(F.min("place"))).collect()
+    return [start for _, start in sorted(starts)[1:]]
+
+
+def _cut_segments(rows: DataFrame, place: Column, bounds: list[str]) -> DataFrame:
+    """Send each row to the task of its segment, found by bisection among the bounds.
+
+    Whatever the bounds are, a later place never gets an earlier segment.
+    """
+    kind = ArrayType(rows.select(place).schema.toNullable()[0].dataType)
+    starts = F.from_json(F.lit(f"[{','.join(bounds)}]"), kind)
+
+    def advance(segment: Column, step: Column) -> Column:
+        has_reached = F.try_element_at(starts, segment + step) <= place
+        return F.when(has_reached, segment + step).otherwise(segment)
+
+    steps = [1 << power for power in range(len(bounds).bit_length(), -1, -1)]
+    segment = F.aggregate(F.lit(steps), F.lit(0), advance)
+    return rows.withColumn(SEGMENT, segment).repartitionById(len(bounds) + 1, SEGMENT)
+
+
 def as_of(
     events: DataFrame, marks: DataFrame, keys: Sequence[str], time: str, hot: HotKeys
 ) -> DataFrame:

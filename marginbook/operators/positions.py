@@ -14,10 +14,8 @@ from marginbook.functions.money import (
     MONEY,
     POSITION,
     QUANTITY,
-    add,
     negate,
     round_half_even,
-    subtract,
     sum_or_zero,
 )
 from marginbook.operators.fills import (
@@ -29,7 +27,17 @@ from marginbook.operators.fills import (
     with_ledger_values,
 )
 from marginbook.operators.hot_keys import HotKeys, hot_accounts
-from marginbook.operators.ordered import Count, First, Fold, Last, Lowest, OrderedGroups, Total
+from marginbook.operators.ordered import (
+    Count,
+    First,
+    Fold,
+    Highest,
+    Last,
+    Lowest,
+    MoneyTotal,
+    OrderedGroups,
+    Total,
+)
 from marginbook.session import shared_property
 
 POSITION_KEYS = ("account_id", "pair")
@@ -47,6 +55,7 @@ _AUDIT_VALUES = (
     "fee_currency",
     "running_sum",
 )
+AUDIT_COLUMNS = (*POSITION_KEYS, "row_no", *_AUDIT_VALUES, "block_no")
 
 
 @reusable
@@ -71,12 +80,11 @@ def with_trade_values(trades: DataFrame) -> DataFrame:
 def sum_positions(trades: OrderedGroups) -> OrderedGroups:
     """Add to each trade its ``fill_no`` from 1, and where it leaves its position.
 
-    ``net_position`` and ``net_total`` are exact sums from the first fill on. ``running_sum`` is
-    the position rounded to 8 places, which hides dust.
+    ``net_position`` is the exact sum from the first fill on. ``running_sum`` is that rounded to 8
+    places, which hides dust.
     """
-    sums = {"fill_no": Count(), "net_position": Total("amount"), "net_total": Total("total")}
-    running_sum = round_half_even("net_position", POSITION)
-    return trades.running(**sums).with_columns(running_sum=running_sum)
+    summed = trades.running(fill_no=Count(), net_position=Total("amount"))
+    return summed.with_columns(running_sum=round_half_even("net_position", POSITION))
 
 
 def number_blocks(summed: OrderedGroups, **earlier: Fold) -> OrderedGroups:
@@ -88,13 +96,27 @@ def number_blocks(summed: OrderedGroups, **earlier: Fold) -> OrderedGroups:
     return summed.preceding(block_no=Count(is_flat()), **earlier)
 
 
+def sum_cash(walked: OrderedGroups) -> OrderedGroups:
+    """Regroup by block and add ``cash``, the block's net spending so far without fees.
+
+    A sum too large for a money value is null, so that one account cannot stop the job for all.
+    """
+    return walked.within("block_no").running(cash=MoneyTotal("total"))
+
+
+def peak_cash(among: Column | None = None) -> Column:
+    """Aggregate: the highest ``cash``, or null if a buy met a sum that was too large to hold."""
+    among = F.lit(True) if among is None else among
+    is_known = ~F.bool_or(among & F.col("cash").isNull() & (F.col("total") > 0))
+    return F.when(is_known, F.max(F.when(among, F.col("cash"))))
+
+
 def summarize_blocks(walked: DataFrame, *extra: Column) -> DataFrame:
-    """One row per block of walked trades, with the loan it implies and any ``extra`` aggregates.
+    """One row per block of ``sum_cash``, with the loan it implies and any ``extra`` aggregates.
 
     A block opened by a buy borrows USDC, up to its peak net cash spent without fees. One opened
-    by a sell borrows the asset, down to its deepest short. Both peaks are read off the sums over
-    the whole history, less their level before the block, which saves a window per block.
-    ``exposure`` is what the block has spent or sold, net, as of its last fill.
+    by a sell borrows the asset, down to its deepest short. ``exposure`` is what the block has spent
+    or sold, net, as of its last fill.
     """
     blocks = walked.groupBy(*BLOCK_KEYS).agg(*_block_aggregates(), *extra)
     return blocks.select(*(name for name in blocks.columns if name[0] != "_"), *_block_results())
@@ -117,12 +139,11 @@ def _block_aggregates() -> tuple[Column, ...]:
         last("ledger_date").alias("end_ts"),
         last("net_position").cast(QUANTITY).alias("net_position"),
         sum_or_zero(F.when(is_buy, F.col("total"))).alias("cost"),
-        F.abs(sum_or_zero(F.when(~is_buy, F.col("total")))).alias("proceeds"),
+        sum_or_zero(F.when(~is_buy, negate("total"))).alias("proceeds"),
         sum_or_zero("fee").alias("fees"),
         first(is_buy).alias("_is_long"),
-        first("total").alias("_first_total"),
-        first("net_total").alias("_first_cash"),
-        F.max("net_total").alias("_peak_cash"),
+        peak_cash().alias("_peak_cash"),
+        last("cash").alias("_last_cash"),
         first(F.col("net_position") - F.col("amount")).alias("_position_before"),
         F.min("net_position").alias("_lowest_position"),
         F.sum("amount").cast(MONEY).alias("_units"),
@@ -133,23 +154,26 @@ def _block_aggregates() -> tuple[Column, ...]:
 def _block_results() -> tuple[Column, ...]:
     is_long = F.col("_is_long")
     end_position = round_half_even("net_position", POSITION)
-    cash_borrowed = add("_first_total", subtract("_peak_cash", "_first_cash"))
     units_borrowed = (F.col("_position_before") - F.col("_lowest_position")).cast(MONEY)
     return (
         side_name(is_long).alias("open_side"),
         end_position.alias("end_position"),
         (end_position != 0).alias("is_open"),
         borrowed_currency(is_long).alias("currency"),
-        F.when(is_long, cash_borrowed).otherwise(units_borrowed).alias("principal"),
-        F.when(is_long, subtract("cost", "proceeds")).otherwise(F.col("_units")).alias("exposure"),
+        F.when(is_long, F.col("_peak_cash")).otherwise(units_borrowed).alias("principal"),
+        F.when(is_long, F.col("_last_cash")).otherwise(F.col("_units")).alias("exposure"),
     )
 
 
 class Positions:
-    """The positions in a table of raw fills. Unusable fills are left out and copies count once."""
+    """The positions in a table of raw fills. Unusable fills are left out and copies count once.
 
-    def __init__(self, fills: DataFrame, hot: HotKeys | None = None):
+    With ``walk_once``, the walk is computed on first use and held for all results built on it.
+    """
+
+    def __init__(self, fills: DataFrame, hot: HotKeys | None = None, *, walk_once: bool = False):
         self.fills = fills
+        self.walk_once = walk_once
         self.hot = hot_accounts(fills) if hot is None else hot
 
     @shared_property
@@ -167,12 +191,21 @@ class Positions:
     @shared_property
     def walk(self) -> OrderedGroups:
         """The summed trades with their ``block_no``."""
-        return number_blocks(self.sums)
+        walk = number_blocks(self.sums)
+        if not self.walk_once:
+            return walk
+        derived = ("ledger_date", "total", "fee_amount", "fee_currency", "side")
+        return walk.map(lambda rows: rows.drop(*derived)).held().map(with_trade_values)
+
+    @shared_property
+    def by_block(self) -> OrderedGroups:
+        """The walked trades, grouped by block and with their ``cash``."""
+        return sum_cash(self.walk)
 
     @shared_property
     def blocks(self) -> DataFrame:
         """The blocks with the columns of ``summarize_blocks``."""
-        return self.walk.map(summarize_blocks).rows
+        return self.by_block.map(summarize_blocks).rows
 
 
 def running_position(positions: Positions) -> DataFrame:
@@ -212,16 +245,12 @@ def audit_rows(positions: Positions) -> OrderedGroups:
     )
 
 
-def audit_table(rows: OrderedGroups) -> DataFrame:
-    return rows.rows.select(*POSITION_KEYS, "row_no", *_AUDIT_VALUES, "block_no")
-
-
 def position_audit(positions: Positions) -> DataFrame:
     """Each position's numbered fills, with a blank separator after every closed block.
 
     The table is meant for checking by eye. A separator carries the number of the next block.
     """
-    return audit_table(audit_rows(positions))
+    return audit_rows(positions).rows.select(*AUDIT_COLUMNS)
 
 
 def trades_in_blocks(positions: Positions) -> DataFrame:
@@ -230,23 +259,21 @@ def trades_in_blocks(positions: Positions) -> DataFrame:
     In each block, the first trade to reach the peak ``sets_principal``.
     """
     is_long = F.col("is_long")
-    cash = subtract("net_total", "cash_before")
     units = (F.col("net_position") - F.col("units_before")).cast(MONEY)
     peak = F.when(is_long, F.col("most_spent.fill_id")).otherwise(F.col("most_sold.fill_id"))
-    blocks = positions.walk.within("block_no").overall(
+    blocks = positions.by_block.overall(
         first_fill_id=First("fill_id"),
         start_ts=First("ledger_date"),
         end_ts=Last("ledger_date"),
         is_long=First(F.col("amount") > 0),
-        cash_before=First(subtract("net_total", "total")),
         units_before=First(F.col("net_position") - F.col("amount")),
-        most_spent=Lowest(F.struct(negate("net_total").alias("cash_left"), "fill_id")),
+        most_spent=Highest(F.struct("cash", F.bitwise_not("fill_id").alias("early"), "fill_id")),
         most_sold=Lowest(F.struct("net_position", "fill_id")),
     )
     return blocks.with_columns(
         open_side=side_name(is_long),
         currency=borrowed_currency(is_long),
-        exposure=F.when(is_long, cash).otherwise(units),
+        exposure=F.when(is_long, F.col("cash")).otherwise(units),
         sets_principal=peak == F.col("fill_id"),
     ).rows
 

@@ -8,8 +8,10 @@ from pyspark.sql.types import StringType, TimestampType
 
 from marginbook.functions.columns import once
 from marginbook.functions.times import Period, read_time
+from marginbook.operators.fills import each_once, signed_trades
+from marginbook.operators.ledgers import TRADES_LEDGER_COLUMNS
 from marginbook.operators.ordered import Highest, Last, Lowest, OrderedGroups
-from marginbook.operators.positions import Positions, audit_rows, audit_table
+from marginbook.operators.positions import AUDIT_COLUMNS, Positions, audit_rows
 
 # Stands in for the tax tool's own date header, which ledgers without a "Date" column use.
 LEDGER_DATE = "Ledger Date"
@@ -39,26 +41,38 @@ def date_slice(ledger: DataFrame, period: Period, date_header: str = LEDGER_DATE
     return ledger.where(day.isNull() | day.between(F.lit(period.start), F.lit(period.end)))
 
 
-def trim_blocks(tables: OrderedGroups, block: str, row: str, is_blank: Column) -> OrderedGroups:
+def trim_blocks(
+    tables: OrderedGroups, block: str, row: str, is_blank: Column, *, blocks_ascend: bool = False
+) -> OrderedGroups:
     """Mark with ``is_kept`` the rows of date-sliced audit tables that are more than leftovers.
 
     Separators have no date, so all of them pass a date slice. A block with two or more rows has
     real content: the span from the lowest to the highest such block is kept, less a blank first
     row. Block 0 has no separator, so a lone fill of it is lost. The groups must be in block order.
+    If the ``blocks_ascend`` with the rows, the span starts with its lowest block, which saves a
+    pass.
     """
-    number = F.col(block)
-    repeated = F.when(number == F.col("_previous_block"), number)
-    in_span = number.between(F.col("_lowest_block"), F.col("_highest_block")).eqNullSafe(True)
-    return (
-        tables.preceding(_previous_block=Last(block))
-        .overall(_lowest_block=Lowest(repeated), _highest_block=Highest(repeated))
-        .overall(_first_row=Lowest(F.when(in_span, F.col(row))))
-        .with_columns(is_kept=in_span & ~(is_blank & (F.col(row) == F.col("_first_row"))))
-    )
+    number, previous = F.col(block), F.col("_previous")
+    repeated = F.when(number == previous[block], previous)
+    in_span = number.between(F.col("_lowest")[block], F.col("_highest")[block]).eqNullSafe(True)
+    spanned = tables.preceding(_previous=Last(F.struct(block, row)))
+    spanned = spanned.overall(_lowest=Lowest(repeated), _highest=Highest(repeated))
+    if blocks_ascend:
+        spanned = spanned.with_columns(_first_row=F.col("_lowest")[row])
+    else:
+        spanned = spanned.overall(_first_row=Lowest(F.when(in_span, F.col(row))))
+    return spanned.with_columns(is_kept=in_span & ~(is_blank & (F.col(row) == F.col("_first_row"))))
+
+
+def trades_slice(fills: DataFrame, period: Period) -> DataFrame:
+    """``date_slice`` of the trades ledger, cut ahead of the shuffle that drops copies."""
+    in_period = signed_trades(fills).where(in_period_or_undated("filled_at", period))
+    return each_once(in_period).select(*TRADES_LEDGER_COLUMNS)
 
 
 def block_slice(positions: Positions, period: Period) -> DataFrame:
     """The audit table cut to a period. Blocks that straddle its edges are cut, not completed."""
     in_period = audit_rows(positions).where(in_period_or_undated("ledger_date", period))
-    trimmed = trim_blocks(in_period, "block_no", "row_no", F.col("fill_id").isNull())
-    return audit_table(trimmed.where(F.col("is_kept")))
+    is_separator = F.col("fill_id").isNull()
+    trimmed = trim_blocks(in_period, "block_no", "row_no", is_separator, blocks_ascend=True)
+    return trimmed.rows.where("is_kept").select(*AUDIT_COLUMNS)

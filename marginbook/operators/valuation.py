@@ -54,7 +54,7 @@ def daily_prices(fills: DataFrame) -> DataFrame:
             F.min("price").alias("low_price"),
             F.max("price").alias("high_price"),
             sum_or_zero(F.abs("amount"), QUANTITY).alias("volume"),
-            sum_or_zero(F.abs("total")).alias("notional"),
+            sum_or_zero(F.abs("amount") * F.col("price")).alias("notional"),
             _ratio("notional", "volume").alias("average_price"),
             F.count("*").alias("fill_count"),
         )

@@ -10,7 +10,7 @@ WITH cuts AS (
     WHERE fill.fill_id <= cuts.fill_id AND cuts.running_sum <> 0
     GROUP BY account_id, pair, cuts.open_side, cuts.exposure
 )
-SELECT account_id, pair, fill_id AS last_fill_id, net_position,
+SELECT account_id, pair, fill_id AS last_fill_id, ledger_date AS last_fill_at, net_position,
        block_no + CAST(running_sum = 0 AS BIGINT) AS closed_blocks,
        so_far.open_side, start_ts, so_far.exposure, principal_so_far
 FROM cuts LEFT JOIN so_far USING (account_id, pair)

@@ -89,6 +89,10 @@ def test_arithmetic_keeps_every_place(spark):
         return applied(spark, as_text, [text])[0]
 
     assert result(lambda value: money.add(value, tiny), "1") == "1.000000000000000001"
+    huge = "98765432109876543210.00000000000000000"
+    assert result(lambda value: money.add(value, tiny), f"{huge}1") == f"{huge}2"
+    assert result(lambda value: money.subtract(value, tiny), f"-{huge}1") == f"-{huge}2"
+    assert result(money.absolute, f"-{huge}1") == f"{huge}1"
     assert result(lambda value: money.subtract(value, tiny), "1") == "0.999999999999999999"
     assert result(lambda value: money.subtract(value, F.lit(1)), "9e19") == "89999999999999999999"
     assert result(money.negate, LARGEST) == f"-{LARGEST}"
