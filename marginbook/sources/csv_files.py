@@ -7,26 +7,36 @@ its quoting is or if it has more fields than the header. It keeps its number all
 
 from __future__ import annotations
 
+import io
+import re
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
+from itertools import chain
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marginbook.functions.columns import once
 from marginbook.functions.csv_text import field_at, split_fields
 from marginbook.operators.hot_keys import HotKeys
-from marginbook.operators.ordered import Count, OrderedGroups
+from marginbook.session import task_slots
+from marginbook.sources.byte_ranges import read_ranges
+from marginbook.sources.listing import list_files
 from marginbook.sources.tables import read_table
 from marginbook.storage.folder import Folder
 from marginbook.storage.scratch import materialize
+from marginbook.storage.task_files import TaskFolder
 
 _BYTE_ORDER_MARK = "\ufeff"
 _LINE = r"(?:[^\r\n]++|\r(?!\n))++"
 _LINES_PER_CHUNK = 2_000
 _BYTES_PER_LINE = 80
-_SCAN_ORDER = ("split_start", "place_in_split")
+_RANGE_BYTES = 8 * 2**20
+_RANGE_KEYS = ["file_id", "start"]
 
 
 def place_of(name: Column | str) -> Column:
@@ -91,10 +101,9 @@ class CsvTable(CsvFiles):
     def of(cls, table: DataFrame) -> CsvTable:
         """The table has a unique ``file_id`` and each file's text in ``content``."""
         content = F.col("content")
-        text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2)))
         return cls(
             table.withColumn("size", F.coalesce(F.octet_length(content), F.lit(0)))
-            .withColumn("content", text.otherwise(content))
+            .withColumn("content", _without_byte_order_mark(content))
             .withColumn("header", F.regexp_substr(content, F.lit(_LINE)))
             .withColumn("header", once(split_fields("header")))
         )
@@ -122,58 +131,52 @@ class CsvTable(CsvFiles):
 
 @dataclass(frozen=True)
 class CsvFolder(CsvFiles):
-    """Files on a file system. A large file is read by many tasks.
+    """Files on a file system, described by their ``path`` below it and by ``modified_at``.
 
-    A file's id is its path below the folder, and it is described by ``file_name`` and
-    ``modified_at``. Files that do not end in ``.csv`` are listed but never opened. Spark lists
-    neither files of zero bytes nor names that start with ``.`` or ``_``.
+    Every file is listed, however empty or hidden. Its id derives from path, time and size, so a
+    file that is replaced counts as a new one. Of a ``.csv`` file only the start is read until its
+    records are asked for, and other files are never opened. A large file is read by many tasks.
     """
 
-    text: DataFrame
+    root: TaskFolder
+    range_bytes: int
 
     @classmethod
-    def at(cls, spark: SparkSession, path: str, *, subfolders: bool) -> CsvFolder:
-        root = Folder.at(spark, path).path
-        uri = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    def at(
+        cls, spark: SparkSession, path: str, *, subfolders: bool, range_bytes: int = _RANGE_BYTES
+    ) -> CsvFolder:
+        folder = Folder.at(spark, path)
+        root, listed = TaskFolder.of(folder), list_files(folder, subfolders)
+        with_header = listed.repartition(task_slots(spark)).mapInArrow(
+            partial(_with_first_lines, root), listed.withColumn("header", F.col("path")).schema
+        )
         description = {
-            "file_id": F.substr(uri, F.lit(len(root) + 2)),
-            "file_name": F.substring_index(uri, "/", -1),
-            "size": F.col("_metadata.file_size"),
-            "modified_at": F.col("_metadata.file_modification_time"),
+            "file_id": F.xxhash64("path", "modified_at", "size"),
+            "file_name": F.substring_index("path", "/", -1),
+            "header": split_fields("header"),
         }
-
-        def scan(file_format: str, *columns: Column | str, **options: str) -> DataFrame:
-            reader = spark.read.format(file_format).options(recursiveFileLookup=True, **options)
-            described = (value.alias(name) for name, value in description.items())
-            rows = reader.load(_without_wildcards(root)).select(*described, *columns)
-            return rows if subfolders else rows.where(~F.col("file_id").contains("/"))
-
-        split_start = F.col("_metadata.file_block_start").alias("split_start")
-        text = scan("text", "value", split_start, lineSep="\n", pathGlobFilter="*.csv")
-        place = F.when(F.col("line") != "", F.struct(*_SCAN_ORDER))
-        catalog = (
-            _in_scan_order(text)
-            .unionByName(scan("binaryFile"), allowMissingColumns=True)
-            .groupBy(*description)
-            .agg(F.min_by("line", place).alias("header"))
-            .withColumn("header", split_fields("header"))
-        )
-        return cls(materialize(catalog, "catalog"), text)
-
-    def named(self, file_name: str) -> Self:
-        return replace(
-            super().named(file_name), text=self.text.where(F.col("file_name") == file_name)
-        )
+        return cls(materialize(with_header.withColumns(description), "catalog"), root, range_bytes)
 
     def _lines(self) -> DataFrame:
-        hot = hot_files(self.catalog)
-        lines = _in_scan_order(self.text).select("file_id", *_SCAN_ORDER, "line")
-        lines = hot.attach(lines.where(F.col("line") != ""), self.catalog, ["file_id"])
+        start, content, described = F.col("start"), F.col("content"), self.catalog.columns
+        starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(self.range_bytes))
+        ranges = self.catalog.withColumn("start", F.explode(starts))
+        ranges = ranges.withColumn("end", F.least(start + self.range_bytes, "size"))
+        text = F.when(start == 0, _without_byte_order_mark(content)).otherwise(content)
+        lines = F.regexp_extract_all(text, F.lit(_LINE), 0)
+        in_file = Window.partitionBy("file_id").orderBy(start)
+        # Counting the lines of a long file first numbers its records without shuffling them.
+        counted = (
+            read_ranges(ranges.where(F.col("end") < F.col("size")), self.root)
+            .select("file_id", F.col("end").alias("start"), F.size(lines).alias("lines"))
+            .withColumn("earlier", F.sum("lines").over(in_file))
+        )
+        source_row = F.zeroifnull("earlier") + F.col("line_no") - 1
         return (
-            OrderedGroups.of(lines, ["file_id"], _SCAN_ORDER, hot)
-            .preceding(line_no=Count())
-            .rows.where(F.col("line_no") > 0)
-            .select(*self.catalog.columns, (F.col("line_no") - 1).alias("source_row"), "line")
+            read_ranges(ranges.join(materialize(counted, "lines"), _RANGE_KEYS, "left"), self.root)
+            .select(*described, "earlier", F.posexplode(lines).alias("line_no", "line"))
+            .select(*described, source_row.alias("source_row"), "line")
+            .where(F.col("source_row") >= 0)
         )
 
 
@@ -184,10 +187,10 @@ def account_folders(spark: SparkSession, path: str, account_id: int = 0) -> CsvF
     for its ``uploaded_at``.
     """
     owner_step = r"\Aaccount_id=(-?[0-9]+)/"
-    owner = F.regexp_extract("file_id", owner_step, 1).try_cast("long")
+    owner = F.regexp_extract("path", owner_step, 1).try_cast("long")
     return CsvFolder.at(spark, path, subfolders=True).with_columns(
         account_id=F.coalesce(owner, F.lit(account_id)),
-        folder=F.regexp_replace("file_id", rf"{owner_step}|/?[^/]*\z", ""),
+        folder=F.regexp_replace("path", rf"{owner_step}|/?[^/]*\z", ""),
         uploaded_at=F.col("modified_at"),
     )
 
@@ -205,16 +208,29 @@ def hot_files(catalog: DataFrame) -> HotKeys:
     return HotKeys.weigh(catalog, F.col("size") / _BYTES_PER_LINE, "file_id")
 
 
+def origin_columns(rows: DataFrame) -> list[str]:
+    """What names the file that a row is from: its id, and its path if it lies in a folder."""
+    return [name for name in ("file_id", "path") if name in rows.columns]
+
+
 def broken_records(records: DataFrame) -> DataFrame:
     """The broken records with their file, number and text, for their owners to repair."""
-    return records.where("is_broken").select("file_id", "source_row", "line")
+    return records.where("is_broken").select(*origin_columns(records), "source_row", "line")
+
 
+def _without_byte_order_mark(text: Column) -> Column:
+    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
-def _in_scan_order(text: DataFrame) -> DataFrame:
-    """Lines without their ends. Within a split, ids rise in the order of the file."""
-    line = F.regexp_replace("value", r"\r\z", "")
-    return text.withColumns({"place_in_split": F.monotonically_increasing_id(), "line": line})
 
+def _with_first_lines(
+    folder: TaskFolder, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def first_line(path: str) -> bytes | None:
+        with io.BufferedReader(folder.open(path)) as stream:
+            lines = chain([stream.readline().removeprefix(_BYTE_ORDER_MARK.encode())], stream)
+            return next(filter(None, (re.sub(rb"\r?\n", b"", line) for line in lines)), None)
 
-def _without_wildcards(path: str) -> str:
-    return "".join(f"\\{letter}" if letter in "\\*?[]{}" else letter for letter in path)
+    for batch in batches:
+        paths = batch["path"].to_pylist()
+        headers = [first_line(path) if path.endswith(".csv") else None for path in paths]
+        yield batch.append_column("header", pa.array(headers, pa.binary()).view(pa.string()))

@@ -24,11 +24,10 @@ _ENTRIES = pa.schema(
 )
 
 
-def list_files(folder: Folder, descend: str | None = "") -> DataFrame:
+def list_files(folder: Folder, subfolders: bool = True) -> DataFrame:
     """Every file's relative ``path``, ``size`` and ``modified_at``, empty and hidden ones too.
 
-    A subfolder is entered if its relative path matches the pattern ``descend``: by default every
-    one, and with None none. The folders of one depth are listed side by side.
+    The subfolders of one depth are listed side by side.
     """
     spark = folder.spark
     list_children = partial(_list_children, TaskFolder.of(folder))
@@ -38,9 +37,9 @@ def list_files(folder: Folder, descend: str | None = "") -> DataFrame:
         tasks = min(waiting, spark.sparkContext.defaultParallelism)
         entries = parents.repartition(tasks).mapInArrow(list_children, from_arrow_schema(_ENTRIES))
         levels.append(materialize(entries, "listing"))
-        if descend is None:
+        if not subfolders:
             break
-        parents = levels[-1].where(~F.col("is_file") & F.col("path").rlike(descend)).select("path")
+        parents = levels[-1].where(~F.col("is_file")).select("path")
         waiting = parents.count()
     return reduce(DataFrame.union, levels).where("is_file").drop("is_file")
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import DecimalType
 
 from marginbook.functions.columns import reusable
 from marginbook.functions.money import read_number
-from marginbook.sources.csv_files import CsvFiles, field, place_of
+from marginbook.sources.csv_files import CsvFiles, field, origin_columns, place_of
 from marginbook.sources.tables import SCHEMAS
 
 ACCEPTED = "accepted"
@@ -104,7 +104,7 @@ def verdicts(uploads: CsvFiles) -> DataFrame:
     """Check every file by its name and header alone."""
     missing = F.nullif(F.array_join(_missing_columns(), ","), F.lit(""))
     return uploads.files().select(
-        "file_id",
+        *origin_columns(uploads.catalog),
         "account_id",
         "file_name",
         "uploaded_at",
@@ -172,7 +172,7 @@ def typed_records(uploads: CsvFiles, kind: ExportKind) -> DataFrame:
         .with_columns(extra_places=extra_places)
         .records()
         .select(
-            "file_id",
+            *origin_columns(uploads.catalog),
             "source_row",
             "account_id",
             "uploaded_at",

@@ -14,7 +14,7 @@ from marginbook.sources.uploads import FUNDING_FILE, TRANSFERS_FILE, export_kind
 from marginbook.storage.editions import Edition
 from tests import examples
 from tests.awkward_tables import awkward_tables
-from tests.support import parse_csv, splitting_session, table, text_rows, written_files
+from tests.support import parse_csv, table, text_rows, written_files
 
 TRADES_HEADER = "createdAt,market,side,size,price,fee\n"
 BUY_LINE = "2023-01-02T10:00:00Z,A-USD,BUY,1,10,\n"
@@ -41,19 +41,17 @@ def test_files_on_disk_read_like_files_in_a_table(spark, tmp_path):
         (tmp_path / f"{file['file_id']}.csv").write_bytes((file["content"] or "").encode())
     columns = ("file_id", "source_row", "header", "fields", "is_broken")
     on_disk = CsvFolder.at(spark, tmp_path, subfolders=False).records()
-    on_disk = on_disk.withColumn("file_id", F.substring_index("file_id", ".", 1))
+    on_disk = on_disk.withColumn("file_id", F.substring_index("path", ".", 1))
     assert text_rows(on_disk, *columns) == text_rows(uploaded(spark, *files).records(), *columns)
 
 
-@pytest.mark.parametrize("hot_rows", [25, 1_000_000])
-def test_record_numbers_hold_across_splits_and_chunks(spark, tmp_path, hot_rows):
-    session = splitting_session(spark, hot_rows)
-    session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+@pytest.mark.parametrize("range_bytes", [97, 3000])
+def test_record_numbers_hold_across_ranges_and_chunks(spark, tmp_path, range_bytes):
     lines = (f"{number}\r\n" + "\n" * (number % 3) for number in range(6001))
-    text = "\r\nnumber\r\n" + "".join(lines)
+    text = "\ufeff\r\n" + "long name " * 30 + "\r\n" + "".join(lines)
     (tmp_path / "long.csv").write_bytes(text.encode())
-    on_disk = CsvFolder.at(session, tmp_path, subfolders=False)
-    for files in (on_disk, uploaded(session, upload(1, text))):
+    on_disk = CsvFolder.at(spark, tmp_path, subfolders=False, range_bytes=range_bytes)
+    for files in (on_disk, uploaded(spark, upload(1, text))):
         places = sorted((row.source_row, int(row.fields[0])) for row in files.records().collect())
         assert places == [(number, number) for number in range(6001)]
 
@@ -82,6 +80,34 @@ def test_a_corrupt_archive_in_the_folder_is_only_rejected(spark, tmp_path):
     ]
 
 
+def test_a_folder_and_a_table_give_the_same_verdicts(spark, tmp_path):
+    files = {"Trades.csv": "", "_Funding.csv": examples.FUNDING_CSV, "Transfers.csv": "type\n"}
+    (tmp_path / "uploads/account_id=1").mkdir(parents=True)
+    for name, text in files.items():
+        (tmp_path / "uploads/account_id=1" / name).write_text(text)
+    rows = (upload(number, files[name], name) for number, name in enumerate(files))
+    on_disk, in_table = (
+        Uploads(source).validate(tmp_path / "out")
+        for source in (read_files(spark, tmp_path, "uploads"), uploaded(spark, *rows))
+    )
+    assert on_disk.dtypes == in_table.dtypes
+    assert text_rows(on_disk.drop("file_id")) == text_rows(in_table.drop("file_id"))
+    assert text_rows(on_disk, "verdict") == ["empty", "missing_columns", "unknown_name"]
+
+
+def test_a_file_replaced_in_its_folder_is_loaded_and_known_files_are_not_opened(spark, tmp_path):
+    path = tmp_path / "uploads/account_id=1/Trades.csv"
+    path.parent.mkdir(parents=True)
+    history = MergedTrades(spark, tmp_path / "out")
+    for lines in (BUY_LINE, SELL_LINE + BUY_LINE):
+        path.write_text(TRADES_HEADER + lines)
+        files = read_files(spark, tmp_path, "uploads")
+        history.load(files)
+    path.unlink()
+    history.load(files)
+    assert text_rows(history.table.read(), "side", "file_count") == ["BUY,2", "SELL,1"]
+
+
 def test_an_export_reports_what_it_left_out(spark, tmp_path):
     current = TRADES_HEADER + SELL_LINE + 'oops"\n' + BUY_LINE.replace("BUY", "B") + BUY_LINE
     files = uploaded(
