@@ -10,7 +10,7 @@ import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, DoubleType, TimestampType
+from pyspark.sql.types import DataType, DecimalType, DoubleType, NumericType, TimestampType
 
 from marginbook.functions.columns import as_column, reusable
 from marginbook.functions.money import MONEY, number_text
@@ -63,13 +63,20 @@ def quote_name(name: str) -> str:
 
 
 @reusable
-def typed_field(column: str, kind: DataType) -> Column:
-    """A column as a CSV field: times in UTC, numbers without exponent, null as nothing."""
-    value = F.col(f"`{column}`")
+def typed_text(column: str, kind: DataType) -> Column:
+    """A column as text: times in UTC, numbers without exponent, null as nothing."""
+    value = F.col(f"`{column.replace('`', '``')}`")
     if isinstance(kind, TimestampType):
         return F.coalesce(time_text(value), F.lit(""))
     if isinstance(kind, DecimalType) and kind.scale > 0:
         return F.coalesce(number_text(value), F.lit(""))
     if isinstance(kind, DoubleType):
         return F.coalesce(number_text(value.try_cast(MONEY)), value.cast("string"), F.lit(""))
-    return quote(value.cast("string"))
+    return F.coalesce(value.cast("string"), F.lit(""))
+
+
+@reusable
+def typed_field(column: str, kind: DataType) -> Column:
+    """``typed_text`` as a CSV field. Times and numbers never need quotes."""
+    text = typed_text(column, kind)
+    return text if isinstance(kind, TimestampType | NumericType) else quote(text)

@@ -32,9 +32,11 @@ def read_time(text: Column | str) -> Column:
 
 
 def time_text(time: Column | str) -> Column:
-    """Write a time as ``yyyy-MM-dd HH:mm:ss``, with a fraction only if it has one."""
+    """Write a time as ``yyyy-MM-dd HH:mm:ss``, with six more digits only if it has a fraction."""
     since_epoch = F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(time)
-    return (F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch).cast("string")
+    text = (F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch).cast("string")
+    padded = F.regexp_substr(F.concat(text, F.lit("00000")), F.lit(r".*\.[0-9]{6}"))
+    return F.when(F.unix_micros(time) % 1_000_000 == 0, text).otherwise(padded)
 
 
 def micros(span: timedelta) -> int:

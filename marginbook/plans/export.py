@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
-from functools import partial
+from dataclasses import asdict, dataclass, field
+from functools import partial, reduce
+from itertools import starmap
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginbook.functions.csv_text import field_at
+from marginbook.functions.csv_text import field_at, typed_text
 from marginbook.functions.money import read_number, sum_or_zero
 from marginbook.functions.times import read_time
 from marginbook.operators import ledgers
@@ -38,6 +39,12 @@ from marginbook.storage.scratch import materialize
 UNUSABLE_FILLS = "unusable_fills"
 
 _ACCOUNT = ("account_id",)
+_EXTRAS = ("extra_names", "extra_values")
+_REQUIRED_COLUMNS = {
+    "transfers": ledgers.TRANSFER_COLUMNS,
+    "funding": ledgers.PAYMENT_COLUMNS,
+    "fills": FILL_COLUMNS,
+}
 _LOAN_SIDES = {
     layouts.USDC_LOANS.name: BUY,
     layouts.CRYPTO_LOANS.name: SELL,
@@ -62,25 +69,38 @@ class LedgerExport:
     def __post_init__(self) -> None:
         if not self._inputs:
             raise ValueError("an export needs transfers, funding or fills")
-        for name, table, columns in (
-            ("transfers", self.transfers, ledgers.TRANSFER_COLUMNS),
-            ("funding", self.funding, ledgers.PAYMENT_COLUMNS),
-            ("fills", self.fills, FILL_COLUMNS),
-        ):
-            if table is not None:
-                require_columns(table, name, columns)
+        for name, table in self._inputs.items():
+            require_columns(table, name, _REQUIRED_COLUMNS[name])
+        self._held: dict[str, OrderedGroups] = {}
+        self._walks_once = False
 
     @property
-    def _inputs(self) -> list[DataFrame]:
-        return [table for table in (self.transfers, self.funding, self.fills) if table is not None]
+    def _inputs(self) -> dict[str, DataFrame]:
+        tables = {name: getattr(self, name) for name in _REQUIRED_COLUMNS}
+        return {name: table for name, table in tables.items() if table is not None}
 
     @property
     def spark(self) -> SparkSession:
-        return self._inputs[0].sparkSession
+        return next(iter(self._inputs.values())).sparkSession
+
+    @shared_property
+    def origin(self) -> dict[str, object]:
+        """The options, and for each input checksums that ignore the order of its rows."""
+
+        def checksums(name: str, table: DataFrame) -> DataFrame:
+            used = _REQUIRED_COLUMNS[name]
+            if name == "transfers":
+                table, used = _with_extras(table), (*used, *_EXTRAS)
+            sums = F.count("*"), F.sum(F.hash(*used)), F.bit_xor(F.xxhash64(*used))
+            return table.agg(F.lit(name), F.array(*sums))
+
+        sums = reduce(DataFrame.union, starmap(checksums, self._inputs.items()))
+        options = {"outflow types": list(self.outflow_types), "format": asdict(self.file_format)}
+        return dict(sums.collect()) | options
 
     @shared_property
     def positions(self) -> Positions:
-        return Positions(self._input("fills"))
+        return Positions(self._input("fills"), walk_once=self._walks_once)
 
     @shared_property
     def loans(self) -> DataFrame:
@@ -101,24 +121,38 @@ class LedgerExport:
     ) -> Edition:
         """Write the datasets as a new edition of ``output``, which replaces the earlier one.
 
-        With ``resume``, finish the newest edition instead. The inputs must then be the same as
-        in the run that began it.
+        With ``resume``, finish the newest edition instead. That is refused unless the inputs and
+        options are the same as in the run that began it.
         """
-        edition = (Edition.resume if resume else Edition.begin)(self.spark, output)
+        if resume:
+            edition = Edition.resume(self.spark, output, self.origin)
+        else:
+            edition = Edition.begin(self.spark, output)
         self.write(edition, datasets)
         return edition.complete()
 
+    def deliver(self, output: str, layout: Layout) -> DataFrame:
+        """``run`` for one dataset, whose rows are computed once for its files and the caller."""
+        self._held[layout.name] = self._groups(layout).held()
+        self.run(output, [layout])
+        return self._held[layout.name].rows
+
     def write(self, edition: Edition, datasets: Sequence[Layout] = DATASETS) -> None:
         """Write those datasets that the edition lacks, and set aside the fills they leave out."""
         finished = edition.finished()
+        lacking = [layout for layout in datasets if layout.name not in finished]
+        needs_loans = any(layout.name in _LOAN_SIDES for layout in lacking)
+        self._walks_once = needs_loans and layouts.TRADE_DATA in lacking
 
         def write_dataset(layout: Layout) -> None:
             edition.write_csv(layout.name, self.csv_tables(layout))
 
-        jobs = [partial(write_dataset, each) for each in datasets if each.name not in finished]
+        jobs = [partial(write_dataset, layout) for layout in lacking]
         uses_positions = any(layout in layouts.POSITION_DATASETS for layout in datasets)
         if uses_positions and UNUSABLE_FILLS not in finished:
             jobs.append(partial(self.set_aside, edition))
+        if edition.origin() is None:
+            jobs.append(lambda: edition.record_origin(self.origin))
         side_by_side(self.spark, jobs)
 
     def set_aside(self, edition: Edition) -> None:
@@ -127,18 +161,20 @@ class LedgerExport:
 
     def csv_tables(self, layout: Layout) -> CsvTables:
         """A dataset's files, not yet written."""
-        if layout.name in _LOAN_SIDES:
-            groups = self._loan_legs(layout)
-        else:
-            groups = {
-                layouts.TRANSFERS.name: self._transfers,
-                layouts.DEPOSIT_SWAPS.name: self._swaps,
-                layouts.FUNDING.name: self._funding,
-                layouts.TRADES.name: self._trades,
-                layouts.TRADE_DATA.name: self._audit,
-            }[layout.name]()
+        groups = self._held.get(layout.name) or self._groups(layout)
         return layout.csv_tables(groups, self.file_format)
 
+    def _groups(self, layout: Layout) -> OrderedGroups:
+        if layout.name in _LOAN_SIDES:
+            return self._loan_legs(layout)
+        return {
+            layouts.TRANSFERS.name: self._transfers,
+            layouts.DEPOSIT_SWAPS.name: self._swaps,
+            layouts.FUNDING.name: self._funding,
+            layouts.TRADES.name: self._trades,
+            layouts.TRADE_DATA.name: self._audit,
+        }[layout.name]()
+
     def _input(self, name: str) -> DataFrame:
         table = getattr(self, name)
         if table is None:
@@ -146,9 +182,8 @@ class LedgerExport:
         return table
 
     def _transfers(self) -> OrderedGroups:
-        transfers = self._input("transfers")
-        extras = [name for name in ("extra_names", "extra_values") if name in transfers.columns]
-        rows = ledgers.transfers_ledger(transfers, self.outflow_types, keep=extras)
+        transfers = _with_extras(self._input("transfers"))
+        rows = ledgers.transfers_ledger(transfers, self.outflow_types, keep=_EXTRAS)
         rows = rows.withColumn("is_undated", F.col("ledger_date").isNull())
         order = ["is_undated", "ledger_date", "transfer_id"]
         return OrderedGroups.of(rows, _ACCOUNT, order, self._hot_in_transfers)
@@ -180,28 +215,42 @@ class LedgerExport:
         return OrderedGroups.of(legs, keys, order, self.hot_borrowers)
 
 
+def _with_extras(transfers: DataFrame) -> DataFrame:
+    """Gather the further columns of a table as uploads have them: in arrays of names and texts."""
+    if set(_EXTRAS) <= set(transfers.columns):
+        return transfers
+    further = [each for each in transfers.schema if each.name not in ledgers.TRANSFER_COLUMNS]
+    names = F.array(*(F.lit(each.name) for each in further))
+    values = F.array(*(typed_text(each.name, each.dataType) for each in further))
+    texts = (array.cast("array<string>") for array in (names, values))
+    return transfers.withColumns(dict(zip(_EXTRAS, texts, strict=True)))
+
+
 def exported_files(edition: Edition, datasets: Sequence[Layout] = DATASETS) -> CsvFiles:
     return edition.read_csv(*(layout.name for layout in datasets))
 
 
-def summarize_files(files: CsvFiles) -> DataFrame:
-    """Read exported files back: rows, date range and amount per account, dataset and pair."""
-    date_place = F.when(F.get("header", 0) == layouts.ROW_NUMBER, 2).otherwise(1)
-    is_two_sided = F.col("dataset").isin(layouts.DEPOSIT_SWAPS.name, *_LOAN_SIDES)
-    amount_header = F.when(is_two_sided, "Received Amount").otherwise("Amount")
-    # Searched from the end, because a column passed through from an upload may share the name.
+def dated_amounts(files: CsvFiles) -> DataFrame:
+    """The records of exported files with their ``date_text``, and ``amount`` or amount received."""
+    amount_header = F.when(layouts.is_two_sided(), "Received Amount").otherwise("Amount")
+    # Searched from the end, because a column passed through from the input may share the name.
     amount_place = F.size("header") + 1 - F.array_position(F.reverse("header"), amount_header)
-    rows = (
-        files.with_columns(date_place=date_place, amount_place=amount_place)
+    return (
+        files.with_columns(date_place=layouts.date_place(), amount_place=amount_place)
         .records()
         .withColumns(
             {
-                "date": field_at("fields", F.col("date_place")),
+                "date_text": field_at("fields", F.col("date_place")),
                 "amount": field_at("fields", F.col("amount_place")),
             }
         )
-        .withColumns({"date": read_time("date"), "amount": read_number("amount")})
+        .withColumn("amount", read_number("amount"))
     )
+
+
+def summarize_files(files: CsvFiles) -> DataFrame:
+    """Read exported files back: rows, date range and amount per account, dataset and pair."""
+    rows = dated_amounts(files).withColumn("date", read_time("date_text"))
     return rows.groupBy("account_id", "dataset", "pair").agg(
         F.count("*").alias("row_count"),
         F.min("date").alias("first_date"),
@@ -237,24 +286,14 @@ def changed_ledgers(
     """
     names, keys = [layout.name for layout in datasets], ["account_id", "dataset", "pair"]
     old, new = (
-        edition.read_table(*names).select(
-            *keys, "path", F.struct("row_count", "digest").alias(age)
-        )
+        edition.read_table(*names).select(*keys, F.struct("row_count", "digest").alias(age))
         for edition, age in ((earlier, "old"), (later, "new"))
     )
     change_kind = (
-        F.when(F.col("old_row_count") == 0, "inserted")
-        .when(F.col("new_row_count") == 0, "deleted")
+        F.when(F.col("old").isNull(), "inserted")
+        .when(F.col("new").isNull(), "deleted")
         .otherwise("updated")
     )
-    return (
-        old.join(new, [*keys, "path"], "full")
-        .groupBy(*keys)
-        .agg(
-            F.bool_and(F.col("old").eqNullSafe(F.col("new"))).alias("is_same"),
-            F.zeroifnull(F.sum("old.row_count")).alias("old_row_count"),
-            F.zeroifnull(F.sum("new.row_count")).alias("new_row_count"),
-        )
-        .where(~F.col("is_same"))
-        .select(*keys, change_kind.alias("change_kind"), "old_row_count", "new_row_count")
-    )
+    counts = (F.zeroifnull(f"{age}.row_count").alias(f"{age}_row_count") for age in ("old", "new"))
+    changed = old.join(new, keys, "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    return changed.select(*keys, change_kind.alias("change_kind"), *counts)

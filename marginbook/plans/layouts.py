@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marginbook.functions.csv_text import quote, quote_name, typed_field
 from marginbook.operators.ordered import OrderedGroups
 from marginbook.operators.slicing import LEDGER_DATE
-from marginbook.storage.csv_output import ROWS_PER_FILE, CsvTables, safe_name
+from marginbook.storage.csv_output import CsvTables, safe_name
 
 LEDGER_FOLDER = "Output"
 ALL_PAIRS = "ALL"
@@ -19,15 +19,14 @@ ALL_PAIRS = "ALL"
 ROW_NUMBER = ""
 
 # Only these pair names are used as they are, so that no two differ by letter case alone.
-_PLAIN_PAIR = r"\A[A-Z0-9][A-Z0-9-]*\z"
+_PLAIN_PAIR = r"\A[A-Z0-9][A-Z0-9-]*\.csv\z"
 
 
 @dataclass(frozen=True)
 class FileFormat:
-    """What the tax tool needs: its own header for the date, and files it can swallow."""
+    """What the tax tool needs: its own header for the date."""
 
     date_header: str = LEDGER_DATE
-    rows_per_file: int = ROWS_PER_FILE
 
 
 @dataclass(frozen=True)
@@ -35,7 +34,7 @@ class Layout:
     """A dataset with one file per account, or per account and pair.
 
     ``columns`` maps each header, in file order, to the column that fills it. With ``has_extras``,
-    the unknown columns of an uploaded file are written ahead of the last column.
+    the further columns of the input are written ahead of the last column.
     """
 
     name: str
@@ -49,14 +48,13 @@ class Layout:
         names = [file_format.date_header if name == LEDGER_DATE else name for name in self.columns]
         header = [F.lit(quote_name(name)) for name in names]
         fields = [typed_field(column, schema[column].dataType) for column in self.columns.values()]
-        if self.has_extras and "extra_names" in schema.names:
+        if self.has_extras:
             header.insert(-1, F.transform("extra_names", quote))
             fields.insert(-1, F.transform("extra_values", quote))
-        folder, stem, pair = self._place()
-        owner = F.concat(F.lit("account_id="), F.col("account_id").cast("string"))
+        folder, file_name, pair = self._place()
         return CsvTables(
             groups,
-            stem=F.concat_ws("/", owner, folder, stem),
+            path=F.concat_ws("/", folder_of("account_id"), folder, file_name),
             header=F.concat_ws(",", *header),
             line=F.concat_ws(",", *fields),
             described={
@@ -64,17 +62,30 @@ class Layout:
                 "dataset": F.lit(self.name),
                 "pair": pair,
                 "folder": folder,
-                "file_name": F.concat(stem, F.lit(".csv")),
+                "file_name": file_name,
             },
-            rows_per_file=file_format.rows_per_file,
-            row_no=self.columns.get(ROW_NUMBER),
         )
 
     def _place(self) -> tuple[Column, Column, Column]:
-        name = safe_name(F.lit(self.name))
+        name, pair = F.lit(self.name), F.col("pair")
         if self.is_per_pair:
-            return name, safe_name(F.col("pair"), _PLAIN_PAIR), F.col("pair")
-        return F.lit(LEDGER_FOLDER), name, F.lit(ALL_PAIRS)
+            return safe_name(name), safe_name(pair, ".csv", _PLAIN_PAIR), pair
+        return F.lit(LEDGER_FOLDER), safe_name(name, ".csv"), F.lit(ALL_PAIRS)
+
+
+def folder_of(id_column: str) -> Column:
+    """A path step such as ``account_id=7``."""
+    return F.concat(F.lit(f"{id_column}="), F.col(id_column).cast("string"))
+
+
+def date_place() -> Column:
+    """Where the ``header`` of a written file has the date: first, or behind the row number."""
+    return F.when(F.get("header", 0) == ROW_NUMBER, 2).otherwise(1)
+
+
+def is_two_sided() -> Column:
+    """Whether the ``dataset`` has a received and a sent amount rather than one signed amount."""
+    return F.col("dataset").isin([each.name for each in DATASETS if "Sent Amount" in each.columns])
 
 
 # Dataset names and headers as the tax tool imports them.

@@ -2,226 +2,211 @@
 
 Every account imports its own files, so there are many, each with a fixed name and at times its
 own header. ``DataFrameWriter.partitionBy`` offers neither, and it commits and lists the files one
-by one on a single machine. Here Spark sorts and formats the lines, each task stores its own
-files, and the list of files is itself a table: the manifest.
+by one on a single machine. Here Spark sorts and formats the lines, tasks stream them into files,
+and the list of files is itself a table: the manifest.
 """
 
 from __future__ import annotations
 
 import hashlib
-import posixpath
-import re
-import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
+from itertools import batched, groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from marginbook.functions.csv_text import split_fields
-from marginbook.operators.ordered import Count, OrderedGroups
+from marginbook.operators.ordered import SEGMENT, OrderedGroups
+from marginbook.sources.byte_ranges import read_ranges
 from marginbook.sources.csv_files import CsvFiles
-
-ROWS_PER_FILE = 100_000
+from marginbook.storage.folder import Folder
+from marginbook.storage.scratch import scratch_folder
+from marginbook.storage.task_files import TaskFolder
 
 _FILES_PER_BATCH = 2_000
-_BYTES_PER_BATCH = 16 * 2**20
-_BYTES_PER_TASK = 128 * 2**20
-_BYTES_PER_OPENING = 4 * 2**10
-_OBJECT_STORES = ("s3", "gcs", "abfs")
+_BYTES_PER_RANGE = 4 * 2**20
 # Unlike an upload, a written record may hold a line break inside quotes.
 _RECORD = r'(?:[^"\n]++|"[^"]*+")++'
-# One visible path step. "~" is kept free for the suffixes that this module adds.
-_PLAIN_NAME = r"\A[^._/\\:~\p{Cntrl}][^/\\:~\p{Cntrl}]*\z"
-_LONGEST_PLAIN_NAME = 200
+# Any name that stays a single step below its folder.
+_ONE_STEP = r"\A(?!\.{1,2}\z)[^/\\\p{Cntrl}]+\z"
+_LONGEST_NAME = 255
+
+_RANGE = pa.struct({"start": pa.int64(), "end": pa.int64(), "first_row": pa.int64()})
+_MEASURES = pa.schema(
+    {"row_count": pa.int64(), "size": pa.int64(), "digest": pa.string(), "ranges": pa.list_(_RANGE)}
+)
 
 
-def safe_name(name: Column, plain: str = _PLAIN_NAME) -> Column:
-    """Text from the data as a single path step, different for different texts.
+def safe_name(name: Column, ending: Column | str = "", plain: str = _ONE_STEP) -> Column:
+    """Text from the data and a trusted ending as one path step, different for different texts.
 
-    A name that does not match the ``plain`` pattern is reduced to harmless letters and a digest.
+    Only if that is too long or does not match ``plain`` is the text cut to letters and a digest.
     """
-    is_plain = name.rlike(plain) & (F.octet_length(name) <= _LONGEST_PLAIN_NAME)
+    whole = F.concat(name, F.lit(ending))
     letters = F.left(F.regexp_replace(name, "[^A-Za-z0-9]", "-"), F.lit(60))
-    digest = F.left(F.sha2(name, 256), F.lit(24))
-    return F.when(is_plain, name).otherwise(F.concat(letters, F.lit("~"), digest))
+    escaped = F.concat(letters, F.lit("~"), F.left(F.sha2(name, 256), F.lit(24)), F.lit(ending))
+    is_plain = whole.rlike(plain) & (F.octet_length(whole) <= _LONGEST_NAME)
+    return F.when(is_plain, whole).otherwise(escaped)
 
 
 @dataclass(frozen=True)
 class CsvTables:
-    """Ordered groups to be written as one CSV table each.
+    """Ordered groups to be written as one CSV file each, however long.
 
-    ``stem`` is a table's relative path without ``.csv``. It, the ``header`` line and the
-    ``described`` columns, which go to the manifest, must be the same throughout a group.
-    ``row_no`` may name a column that already numbers each group's rows from 0.
+    The relative ``path``, the ``header`` line and the ``described`` columns, which go to the
+    manifest, must be the same throughout a group.
     """
 
     groups: OrderedGroups
-    stem: Column
+    path: Column
     header: Column
     line: Column
     described: Mapping[str, Column]
-    rows_per_file: int = ROWS_PER_FILE
-    row_no: str | None = None
 
-    def manifest(self, root: str) -> DataFrame:
+    def manifest(self, root: Folder) -> DataFrame:
         """A table with one row per file. Computing it writes the files below ``root``.
 
-        A table longer than ``rows_per_file`` continues in ``<stem>~00002.csv`` and so on. Names
-        and contents depend on the data alone, so a retried task only repeats itself.
+        The segments of a hot group are formatted by many tasks into parts, whose bytes are then
+        streamed into the one file. A retried task only repeats itself.
         """
-        part_no = F.expr(f"_row_no DIV {self.rows_per_file}")
-        if self.row_no:
-            numbered = self.groups.with_columns(_row_no=F.col(self.row_no))
-        else:
-            numbered = self.groups.preceding(_row_no=Count())
-        numbered = numbered.with_columns(_part_no=part_no)
-        keys, order = numbered.keys, numbered.order
-        lines = self._lines(numbered.whole.sortWithinPartitions(*keys, *order))
-        if numbered.split is not None:
-            parts = _deal_out(numbered.split, numbered.segments, keys, "_part_no")
-            lines = lines.union(self._lines(parts.sortWithinPartitions(*keys, "_row_no")))
-        schema = StructType(list(lines.schema["file"].dataType.fields))
-        schema.add("row_count", "long").add("size", "long").add("digest", "string")
-        return lines.mapInArrow(partial(_write_files, root), schema)
-
-    def _lines(self, rows: DataFrame) -> DataFrame:
-        """Each row's ``text``. A row that starts a file also describes it and has its header."""
-        part_no = F.col("_part_no")
-        part = F.when(part_no == 0, "").otherwise(F.format_string("~%05d", part_no + 1))
-        starts_file = F.col("_row_no") % self.rows_per_file == 0
-        file = F.struct(
-            *(value.alias(name) for name, value in self.described.items()),
-            F.concat(self.stem, F.lit(".csv")).alias("file_id"),
-            F.concat(self.stem, part, F.lit(".csv")).alias("path"),
-            self.header.alias("header"),
-            part_no.alias("part_no"),
-            F.col("_row_no").alias("first_row"),
+        target = TaskFolder.of(root)
+        whole = self._lines(self.groups.whole, self.groups.keys, self._file(self.path))
+        files = _with_measures(whole, partial(_write_files, target))
+        if self.groups.split is not None:
+            scratch = TaskFolder.of(scratch_folder(root.spark, "parts"))
+            joined = _with_measures(self._parts(scratch), partial(_join_parts, scratch, target))
+            files = files.union(joined)
+        return files.select("file.*", *_MEASURES.names)
+
+    def _file(self, path: Column, *more: Column) -> Column:
+        described = (value.alias(name) for name, value in self.described.items())
+        return F.struct(*described, path.alias("path"), self.header.alias("header"), *more)
+
+    def _lines(self, rows: DataFrame, keys: Iterable[str], file: Column) -> DataFrame:
+        """Each row's ``text`` in order. The row that starts a ``file`` also describes it."""
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*self.groups.order))
+        in_order = rows.withColumn("_place", place).sortWithinPartitions(*keys, *self.groups.order)
+        text = F.concat_ws("\n", self.line, F.lit(""))
+        return in_order.select(F.when(F.col("_place") == 1, file).alias("file"), text.alias("text"))
+
+    def _parts(self, scratch: TaskFolder) -> DataFrame:
+        """Each hot ``file`` with its ``parts`` in order. Computing this writes the parts."""
+        part_path = F.concat_ws("-", F.sha2(self.path, 256), SEGMENT)
+        part = self._file(part_path, F.col(SEGMENT), self._file(self.path).alias("whole"))
+        lines = self._lines(self.groups.split, [*self.groups.keys, SEGMENT], part)
+        listed = F.struct(f"file.{SEGMENT}", "file.path", "row_count", "ranges")
+        return (
+            _with_measures(lines, partial(_write_files, scratch))
+            .select(F.col("file.whole").alias("file"), listed.alias("part"))
+            .repartition(self.groups.hot.segments, "file")
+            .groupBy("file")
+            .agg(F.sort_array(F.collect_list("part")).alias("parts"))
         )
-        text = F.concat_ws("\n", F.when(starts_file, self.header), self.line, F.lit(""))
-        return rows.select(F.when(starts_file, file).alias("file"), text.alias("text"))
 
 
 @dataclass(frozen=True)
 class WrittenFiles(CsvFiles):
-    """The files that a manifest lists. The parts of a long table read as one file."""
+    """The files that a manifest lists. Its ranges let many tasks read a long file."""
 
-    root: str
+    root: TaskFolder
 
     @classmethod
-    def of(cls, manifest: DataFrame, root: str) -> WrittenFiles:
-        return cls(manifest.withColumn("header", split_fields("header")), root)
+    def of(cls, manifest: DataFrame, root: Folder) -> WrittenFiles:
+        catalog = manifest.withColumns({"file_id": F.col("path"), "header": split_fields("header")})
+        return cls(catalog.drop("path", "row_count", "digest"), TaskFolder.of(root))
 
     def files(self) -> DataFrame:
-        first_parts = self.catalog.where(F.col("part_no") == 0)
-        return first_parts.drop("path", "part_no", "first_row", "row_count", "digest")
+        return self.catalog.drop("ranges")
 
     def _lines(self) -> DataFrame:
         described = self.files().columns
-        parts = _deal_out(self.catalog, self._reading_tasks(), ["file_id"], "part_no")
-        schema = parts.withColumn("content", F.lit("")).schema
+        ranges = self.catalog.select(*described, F.col("file_id").alias("path"), F.inline("ranges"))
         lines = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0))
-        source_row = F.col("first_row") + F.col("line_no") - 1
         return (
-            parts.mapInArrow(partial(_read_files, self.root), schema)
+            read_ranges(ranges, self.root)
             .select(*described, "first_row", lines.alias("line_no", "line"))
-            .where(F.col("line_no") > 0)
-            .select(*described, source_row.alias("source_row"), "line")
+            .select(*described, (F.col("first_row") + F.col("line_no")).alias("source_row"), "line")
         )
 
-    def _reading_tasks(self) -> int:
-        """Spark sees only the small manifest, so the work is sized here, by the files' bytes."""
-        (work,) = self.catalog.agg(F.sum(F.col("size") + _BYTES_PER_OPENING)).first()
-        cores = self.catalog.sparkSession.sparkContext.defaultParallelism
-        return max(cores, (work or 0) // _BYTES_PER_TASK)
-
-
-def _deal_out(rows: DataFrame, tasks: int, table_keys: Sequence[str], part_no: str) -> DataFrame:
-    """Send the parts of a table to consecutive tasks, where hashing might pile them up."""
-    task = F.pmod(F.hash(*table_keys) + F.col(part_no), F.lit(tasks))
-    return rows.repartitionById(tasks, task.cast("int"))
-
-
-class _TaskFolder:
-    """The output folder as one attempt of a task sees it."""
-
-    def __init__(self, uri: str):
-        scheme, authority, path = re.fullmatch(r"(\w+):(//[^/]*)?(.*)", uri, re.DOTALL).groups()
-        scheme = "s3" if scheme in ("s3a", "s3n") else scheme
-        self.files, top = fs.FileSystem.from_uri(f"{scheme}:{authority or '//'}/")
-        self.root = top.rstrip("/") + path
-        self.draft = f"{self.root}/.draft-{uuid.uuid4().hex}"
-
-    def write(self, path: str, content: bytes) -> None:
-        """Store a file whole or not at all, even next to another attempt of the same task."""
-        target = f"{self.root}/{path}"
-        if self.files.type_name in _OBJECT_STORES:
-            self._put(target, content)
-            return
-        self.files.create_dir(posixpath.dirname(target))
-        self._put(self.draft, content)
-        try:
-            self.files.move(self.draft, target)
-        except OSError:
-            # HDFS does not rename onto a file, which an earlier attempt may have left.
-            if self.read(path) != content:
-                raise
-
-    def read(self, path: str) -> bytes:
-        with self.files.open_input_file(f"{self.root}/{path}") as stream:
-            return stream.read()
-
-    def _put(self, path: str, content: bytes) -> None:
-        with self.files.open_output_stream(path, compression=None) as stream:
-            stream.write(content)
-
-
-def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    folder = _TaskFolder(root)
-
-    def write(file: pa.StructArray, row_count: int, content: bytes) -> tuple:
-        folder.write(file.field("path")[0].as_py(), content)
-        return file, row_count, len(content), hashlib.sha256(content).hexdigest()
-
-    for written in batched((write(*file) for file in _whole_files(batches)), _FILES_PER_BATCH):
-        files, *measures = zip(*written, strict=True)
-        manifest = pa.RecordBatch.from_struct_array(pa.concat_arrays(files))
-        for name, values in zip(("row_count", "size", "digest"), measures, strict=True):
-            manifest = manifest.append_column(name, values)
-        yield manifest
-
-
-def _whole_files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.StructArray, int, bytes]]:
-    """Join sorted lines into files: each one's description, number of rows and content."""
-    file, row_count, pieces = None, 0, []
+
+class _Run(NamedTuple):
+    """Some consecutive records of a file, which is described by an array of one element."""
+
+    file: pa.StructArray
+    row_count: int
+    content: bytes
+
+
+def _with_measures(rows: DataFrame, write: partial) -> DataFrame:
+    """Run ``write`` in tasks, and list each ``file`` that it yields next to the file's measures."""
+
+    def manifests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for written in batched(write(batches), _FILES_PER_BATCH):
+            files, measures = zip(*written, strict=True)
+            measured = pa.RecordBatch.from_pylist(list(measures), _MEASURES)
+            yield measured.add_column(0, "file", pa.concat_arrays(files))
+
+    schema = StructType([rows.schema["file"], *from_arrow_schema(_MEASURES)])
+    return rows.mapInArrow(manifests, schema)
+
+
+def _store(folder: TaskFolder, file: pa.StructArray, runs: Iterable[_Run]) -> tuple:
+    """Stream a header and records into a file, noting ranges that start at a record."""
+    header = f"{file.field('header')[0].as_py()}\n".encode()
+    digest, ranges, measures = hashlib.sha256(header), [], {"row_count": 0, "size": len(header)}
+
+    def content() -> Iterator[bytes]:
+        yield header
+        for run in runs:
+            if not ranges or measures["size"] - ranges[-1]["start"] >= _BYTES_PER_RANGE:
+                ranges.append({"start": measures["size"], "first_row": measures["row_count"]})
+            measures["row_count"] += run.row_count
+            measures["size"] = ranges[-1]["end"] = measures["size"] + len(run.content)
+            digest.update(run.content)
+            yield run.content
+
+    folder.write(file.field("path")[0].as_py(), content())
+    return file, {**measures, "digest": digest.hexdigest(), "ranges": ranges}
+
+
+def _write_files(folder: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for file, runs in groupby(_runs(batches), lambda run: run.file):
+        yield _store(folder, file, runs)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[_Run]:
+    """Join the sorted lines of each batch, up to wherever a new file starts."""
     for batch in batches:
-        files, texts = batch.column("file"), batch.column("text").cast(pa.binary())
-        starts = np.flatnonzero(files.is_valid()).tolist()
-        bounds = [0, *starts, len(batch)]
-        runs = pc.binary_join(pa.ListArray.from_arrays(bounds, texts), b"").to_pylist()
-        # The first run is the rest of the file that the previous batch ended in.
-        row_count += bounds[1]
-        pieces.append(runs[0])
-        for start, end, run in zip(starts, bounds[2:], runs[1:], strict=True):
-            if file is not None:
-                yield file, row_count, b"".join(pieces)
-            file, row_count, pieces = pa.concat_arrays([files.slice(start, 1)]), end - start, [run]
-    if file is not None:
-        yield file, row_count, b"".join(pieces)
-
-
-def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    folder = _TaskFolder(root)
+        files, texts = batch["file"], batch["text"].cast(pa.binary())
+        bounds = sorted({0, *np.flatnonzero(files.is_valid()).tolist(), len(batch)})
+        contents = pc.binary_join(pa.ListArray.from_arrays(bounds, texts), b"").to_pylist()
+        for (start, end), content in zip(pairwise(bounds), contents, strict=True):
+            if files[start].is_valid:
+                # A copy, so that the manifest does not keep the whole batch alive.
+                file = pa.concat_arrays([files.slice(start, 1)])
+            yield _Run(file, end - start, content)
+
+
+def _join_parts(
+    scratch: TaskFolder, target: TaskFolder, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple]:
+    def runs(file: pa.StructArray, parts: list[dict]) -> Iterator[_Run]:
+        for part in parts:
+            firsts = [*(span["first_row"] for span in part["ranges"]), part["row_count"]]
+            with scratch.open(part["path"]) as stream:
+                for span, (first, following) in zip(part["ranges"], pairwise(firsts), strict=True):
+                    content = stream.read_at(span["end"] - span["start"], span["start"])
+                    yield _Run(file, following - first, content)
+
     for batch in batches:
-        portions = np.cumsum(batch.column("size").to_numpy()) // _BYTES_PER_BATCH
-        for portion in np.unique(portions):
-            files = batch.filter(portions == portion)
-            contents = [folder.read(path) for path in files.column("path").to_pylist()]
-            yield files.append_column("content", pa.array(contents, pa.binary()).view(pa.string()))
+        for number, parts in enumerate(batch["parts"].to_pylist()):
+            file = batch["file"].slice(number, 1)
+            yield _store(target, file, runs(file, parts))

@@ -2,19 +2,24 @@
 
 Each run of a job fills a new ``edition-NNNNNN`` folder inside the output folder. The newest
 complete edition is the job's output, so a rerun replaces the earlier one at a stroke and a failed
-run replaces nothing. Earlier editions stay until their owner removes them.
+run replaces nothing. The file ``CURRENT`` names that edition for readers outside this library.
+Earlier editions stay until their owner removes them.
 """
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from marginbook.storage.csv_output import CsvTables, WrittenFiles
 from marginbook.storage.folder import Folder
+from marginbook.storage.scratch import scratch_scope
+
+CURRENT = "CURRENT"
 
 _EDITION_NAME = re.compile(r"edition-([0-9]{6})")
 _TABLE_NAME = re.compile(r"[^\W_][\w -]*")
@@ -39,12 +44,18 @@ class Edition:
         return edition
 
     @classmethod
-    def resume(cls, spark: SparkSession, output: str) -> Edition:
-        """Continue the newest edition, or begin the first."""
-        earlier = cls._all(spark, output)
-        if not earlier:
+    def resume(cls, spark: SparkSession, output: str, origin: dict[str, Any]) -> Edition:
+        """Continue the newest edition, which must have the same origin.
+
+        If there is none, or it stopped before recording its origin, a new one is begun.
+        """
+        newest = next(reversed(cls._all(spark, output)), None)
+        recorded = newest and newest.origin()
+        if not recorded:
             return cls.begin(spark, output)
-        newest = earlier[-1]
+        changed = [name for name in recorded | origin if recorded.get(name) != origin.get(name)]
+        if changed:
+            raise ValueError(f"cannot resume {newest.folder.path} with other {', '.join(changed)}")
         return cls(newest.folder, max(map(newest.written_in_run, newest.finished()), default=0) + 1)
 
     @classmethod
@@ -83,8 +94,17 @@ class Edition:
         """Make this edition the current one."""
         if not self.is_complete():
             self._state.publish("complete", {})
+        output = self.folder.parent
+        output.write_text(CURRENT, f"{self.current(self.spark, output.path).folder.name}\n")
         return self
 
+    def origin(self) -> dict[str, Any] | None:
+        """What the edition is made from, if that has been recorded."""
+        return self._state.record("origin") if "origin" in self._state.names() else None
+
+    def record_origin(self, origin: dict[str, Any]) -> None:
+        self._state.publish("origin", origin)
+
     def finished(self) -> list[str]:
         """The names of the tables and datasets that have been written in full."""
         return self._finished.names()
@@ -103,7 +123,8 @@ class Edition:
 
     def write_csv(self, name: str, tables: CsvTables) -> None:
         """Store CSV files, and their manifest as the table of that name."""
-        self.write_table(name, tables.manifest(self.folder.path))
+        with scratch_scope():
+            self.write_table(name, tables.manifest(self.folder))
 
     def read_table(self, *names: str) -> DataFrame:
         """The rows of one or more finished tables with the same columns."""
@@ -116,4 +137,4 @@ class Edition:
 
     def read_csv(self, *names: str) -> WrittenFiles:
         """The files of one or more finished CSV datasets."""
-        return WrittenFiles.of(self.read_table(*names), self.folder.path)
+        return WrittenFiles.of(self.read_table(*names), self.folder)

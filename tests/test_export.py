@@ -5,13 +5,29 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from marginbook.functions.times import Period
 from marginbook.operators.ledgers import OUTFLOWS
 from marginbook.plans import layouts
-from marginbook.plans.export import UNUSABLE_FILLS, LedgerExport, exported_files, summarize_files
+from marginbook.plans.export import (
+    UNUSABLE_FILLS,
+    LedgerExport,
+    changed_ledgers,
+    exported_files,
+    summarize_files,
+)
+from marginbook.plans.extract import slice_folder
 from marginbook.plans.layouts import FileFormat
 from marginbook.storage.editions import Edition
 from tests.awkward_tables import awkward_tables
-from tests.support import fill, local_path, parse_csv, table, text_rows, written_files
+from tests.support import (
+    fill,
+    local_path,
+    parse_csv,
+    splitting_session,
+    table,
+    text_rows,
+    written_files,
+)
 
 
 def file_times(edition):
@@ -39,6 +55,7 @@ def test_a_rerun_replaces_the_earlier_output(spark, tmp_path):
         fills = table(spark, "fills", [fill(1, 1, account_id=account_id)])
         LedgerExport(fills=fills).run(tmp_path, [layouts.TRADES])
     current = Edition.current(spark, tmp_path)
+    assert (tmp_path / "CURRENT").read_text() == f"{current.folder.name}\n" == "edition-000002\n"
     assert list(written_files(current)) == ["account_id=2/Output/Trades.csv"]
 
 
@@ -54,21 +71,54 @@ def test_odd_pair_names_stay_distinct_and_inside_the_folder(spark, tmp_path):
     assert pairs == {f"{market}C" for market in markets}
 
 
-def test_a_long_ledger_continues_in_numbered_files(either_way, tmp_path):
-    fills = table(either_way, "fills", [fill(number, number) for number in range(1, 251)])
-    export = LedgerExport(fills=fills, file_format=FileFormat(rows_per_file=110))
-    edition = export.run(tmp_path, [layouts.TRADES])
-    files = dict(sorted(written_files(edition).items()))
-    names = [path.rpartition("/")[2] for path in files]
-    assert names == ["Trades.csv", "Trades~00002.csv", "Trades~00003.csv"]
-    amounts = [int(row[3]) for text in files.values() for row in parse_csv(text)[1:]]
+def test_a_hot_ledger_is_formatted_in_parts_and_joined_in_order(spark, tmp_path):
+    rows = [fill(number, number) for number in range(1, 251)]
+    whole, split = (
+        LedgerExport(fills=table(session, "fills", rows)).run(tmp_path, [layouts.TRADES])
+        for session in (spark, splitting_session(spark))
+    )
+    ((path, text),) = written_files(split).items()
+    assert path == "account_id=1/Output/Trades.csv"
+    amounts = [int(row[3]) for row in parse_csv(text)[1:]]
     assert amounts == list(range(250, 0, -1))
-    read_back = exported_files(edition, [layouts.TRADES])
+    assert written_files(whole) == written_files(split)
+    assert changed_ledgers(whole, split, [layouts.TRADES]).isEmpty()
+    read_back = exported_files(split, [layouts.TRADES])
     places = {row.source_row: int(row.fields[3]) for row in read_back.records().collect()}
     assert places == dict(enumerate(amounts))
     assert text_rows(summarize_files(read_back), "row_count", "amount_sum") == ["250,31375"]
 
 
+def test_a_long_table_is_one_file_and_loses_nothing_in_a_slice(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10000")
+    fills = (
+        table(session, "fills", [fill(1, 1)])
+        .withColumn("fill_id", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(70_000))))
+        .withColumn("side", F.when(F.col("fill_id") % 2 == 1, "BUY").otherwise("SELL"))
+    )
+    edition = LedgerExport(fills=fills).run(tmp_path / "all", [layouts.TRADE_DATA])
+    ((path, text),) = written_files(edition).items()
+    audit = parse_csv(text)
+    assert [row[0] for row in audit[1:]] == list(map(str, range(105_000)))
+
+    folder = (local_path(edition) / path).parent
+    cut = slice_folder(session, folder, Period.year(2023), tmp_path / "2023")
+    ((path, text),) = written_files(cut.edition).items()
+    assert parse_csv(text) == [row[1:] for row in audit[:-1]]
+    assert text_rows(cut.records.groupBy("output_path").count()) == [f"{path},104999"]
+
+
+def test_further_transfer_columns_are_written_before_the_amount(spark, tmp_path):
+    rows = [{"transfer_id": 1, "account_id": 1, "debit_amount": 5}]
+    transfers = table(spark, "transfers", rows).withColumn("desk, no.", F.lit('a "b"'))
+    (text,) = written_files(LedgerExport(transfers).run(tmp_path, [layouts.TRANSFERS])).values()
+    assert [row[-4:] for row in parse_csv(text)] == [
+        ["toAddress", "received_at", "desk, no.", "Amount"],
+        ["", "2023-06-01 00:00:00", 'a "b"', "5"],
+    ]
+
+
 def test_all_outflows_can_be_signed(spark, tmp_path):
     rows = [{"transfer_id": 1, "account_id": 1, "transfer_type": "WITHDRAWAL", "debit_amount": 5}]
     export = LedgerExport(table(spark, "transfers", rows), outflow_types=OUTFLOWS)
@@ -99,13 +149,19 @@ def test_a_failed_export_is_finished_without_redoing_what_is_done(spark, tmp_pat
     )
     datasets = [layouts.TRANSFERS, layouts.FUNDING, layouts.USDC_LOANS]
     output = tmp_path / "stopped"
-    failing = funding.repartition(2).withColumn(
-        "payment", F.when(F.col("account_id") == 2, F.raise_error("lost")).otherwise("1")
-    )
-    with pytest.raises(PySparkException, match="lost"):
-        LedgerExport(transfers, failing, fills).run(output, datasets)
+    export = LedgerExport(transfers, funding, fills)
+    write_csv = Edition.write_csv
+
+    def failing(edition, name, tables):
+        is_lost = F.lit(name == "Funding") & (F.col("account_id") == 2)
+        line = F.when(is_lost, F.raise_error("lost")).otherwise(tables.line)
+        write_csv(edition, name, replace(tables, line=line))
 
-    stopped = Edition.resume(spark, output)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(PySparkException, match="lost"):
+        patch.setattr(Edition, "write_csv", failing)
+        export.run(output, datasets)
+
+    stopped = Edition.resume(spark, output, export.origin)
     with pytest.raises(FileNotFoundError, match="no complete edition"):
         Edition.current(spark, output)
     with pytest.raises(FileNotFoundError, match="Funding"):
@@ -121,3 +177,17 @@ def test_a_failed_export_is_finished_without_redoing_what_is_done(spark, tmp_pat
 
     complete_files = file_times(edition)
     assert file_times(export.run(output, datasets, resume=True)) == complete_files
+
+
+def test_resuming_with_other_input_or_options_is_refused(spark, tmp_path):
+    fills = table(spark, "fills", [fill(1, 1), fill(2, 1)])
+    edition = LedgerExport(fills=fills).run(tmp_path, [layouts.TRADES])
+    repriced = table(spark, "fills", [fill(1, 1), fill(2, 1, price=11)])
+    for export, changed in (
+        (LedgerExport(fills=repriced), "fills"),
+        (LedgerExport(fills=fills, file_format=FileFormat("Day")), "format"),
+    ):
+        with pytest.raises(ValueError, match=f"with other {changed}$"):
+            export.run(tmp_path, [layouts.USDC_LOANS], resume=True)
+    reordered = LedgerExport(fills=fills.orderBy(F.desc("fill_id")))
+    assert reordered.run(tmp_path, [layouts.TRADES], resume=True).folder == edition.folder
