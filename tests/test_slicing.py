@@ -85,7 +85,8 @@ def test_a_folder_is_cut_file_by_file(spark, tmp_path):
         "undated.csv,no_date_column,1,0",
         "unquoted.csv,no_date_column,0,0",
     ]
-    assert text_rows(cut.edition.read_table(extract.BROKEN_RECORDS)) == ["both.csv,3,1,2,3,4"]
+    broken = cut.edition.read_table(extract.BROKEN_RECORDS).drop("file_id")
+    assert text_rows(broken) == ["both.csv,3,1,2,3,4"]
     assert {name: (folder / name).read_text() for name in sources} == sources
 
 
@@ -95,6 +96,18 @@ def test_names_from_the_data_cannot_lead_out_of_the_extract(spark, tmp_path):
     cut = serve(spark, tmp_path / "a/b/c/d", [file], requests)
     (path,) = written_files(cut.edition)
     assert path.startswith("request_id=1/") and len(list(tmp_path.rglob("*.csv"))) == 1
+    assert text_rows(cut.status, "written_path") == [path]
+
+
+def test_a_slice_lies_under_its_output_path_with_dates_in_one_form(spark, tmp_path):
+    names = ["Trades~1.csv", "_a.csv", "b: c.csv", "é ü.csv"]
+    content = "Note,Date\na,2023-05-01T02:00:00.5+02:00\nb,soon\n"
+    files = [ledger_file(at, content, "_old/x", name) for at, name in enumerate(names)]
+    cut = serve(spark, tmp_path, files, [request(1, "2023-01-01", "2023-12-31", "_old/x")])
+    paths = {f"request_id=1/{path}" for path in text_rows(cut.records, "output_path")}
+    assert paths == {f"request_id=1/_old/x_2023-01-01_2023-12-31/{name}" for name in names}
+    text = "Date,Note\n2023-05-01 00:00:00.500000,a\n,b\n"
+    assert written_files(cut.edition) == dict.fromkeys(paths, text)
 
 
 def test_any_ledger_is_sliced_by_its_date_column(spark):
