@@ -6,16 +6,19 @@ to run a load again, whether or not it stopped halfway.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.operators import ledgers
 from marginbook.operators.carry_over import CONTINUED_COLUMNS, continue_loans, state_after
-from marginbook.operators.fills import usable_trades
+from marginbook.operators.fills import FILL_COLUMNS, usable_trades
 from marginbook.operators.hot_keys import hot_accounts
 from marginbook.operators.positions import POSITION_KEYS, Positions
-from marginbook.storage.keyed_table import KeyedTable, Load
-from marginbook.storage.scratch import materialize
+from marginbook.session import side_by_side
+from marginbook.storage.keyed_table import KeyedTable, Load, by_account, by_days, by_id_range
+from marginbook.storage.scratch import materialize, scratch_scope
 
 FUNDING_KEYS = ("account_id", "ledger_date")
 LOAN_KEYS = (*POSITION_KEYS, "first_fill_id")
@@ -42,7 +45,7 @@ class StoredTransfers:
     """The transfers ledger, in which confirmations and corrections replace older rows."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, ["transfer_id"])
+        self.table = KeyedTable(spark, path, ["transfer_id"], by_id_range("transfer_id"))
 
     def add_transfers(self, load: Load, transfers: DataFrame) -> None:
         """Store first listings, which any update outranks."""
@@ -55,7 +58,7 @@ class StoredTransfers:
     def _merge(self, load: Load, listings: DataFrame) -> None:
         rows = ledgers.transfers_ledger(listings, keep=["last_update_id"])
         stored_id = F.col("stored_update_id")
-        stored = self.table.read_or_empty(rows).select(
+        stored = self.table.read_near(rows).select(
             "transfer_id", F.col("last_update_id").alias("stored_update_id")
         )
         newer = rows.join(stored.where(stored_id.isNotNull()), "transfer_id", "left").where(
@@ -68,14 +71,15 @@ class StoredFunding:
     """The daily funding ledger. It keeps each day's exact sum, so rounding happens only once."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, FUNDING_KEYS)
+        self.table = KeyedTable(spark, path, FUNDING_KEYS, by_days("ledger_date", 30))
 
+    @scratch_scope()
     def add_payments(self, load: Load, funding: DataFrame) -> None:
         """Add the payments, restating only the days they fall on."""
         totals = ledgers.funding_totals(funding).drop("payment_count")
         if self.table.exists():
             totals = materialize(totals, "totals")
-            touched = self.table.read().join(totals, list(FUNDING_KEYS), "left_semi")
+            touched = self.table.read_near(totals).join(totals, list(FUNDING_KEYS), "left_semi")
             totals = (
                 totals.unionByName(touched.select(*totals.columns))
                 .groupBy(*FUNDING_KEYS)
@@ -100,36 +104,52 @@ class StoredFunding:
 
 
 class StoredLoans:
-    """All implied loans, each known by the first fill of its block."""
+    """All implied loans, each known by the first fill of its block, and the fills behind them."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, LOAN_KEYS)
+        self.table = KeyedTable(spark, f"{path}/loans", LOAN_KEYS, by_account())
+        # Only ever appended to, copies included. Its order lets a scan skip the earlier fills.
+        self.history = KeyedTable(spark, f"{path}/fills", ["fill_id"], by_account())
 
-    def refresh(self, load: Load, arrived: DataFrame, history: DataFrame) -> None:
-        """Bring the loans in line with ``history``, of which ``arrived`` are the new fills.
+    def refresh(self, load: Load, arrived: DataFrame) -> None:
+        """Add fills to the history, and bring the loans in line with all of it.
 
         A late fill takes its place by id and may split, join or reopen blocks, but a block that
         lies wholly before it stands. So only positions with new fills are walked again, and only
-        from their last standing block, which is continued if it is open.
+        from their last standing block, which is continued if it is open. The history is read only
+        for accounts with a late fill, and only from the first block that it overturns.
         """
+        arrived = arrived.select(*FILL_COLUMNS)
+        steps = self._refresh_loans, self.history.append
+        side_by_side(self.table.spark, [partial(step, load, arrived) for step in steps])
+
+    @scratch_scope()
+    def _refresh_loans(self, load: Load, arrived: DataFrame) -> None:
         if self.table.has_applied(load):
             return
-        hot = hot_accounts(history)
         if not self.table.exists():
-            self.table.append(load, Positions(history, hot).blocks.select(*CONTINUED_COLUMNS))
+            self.table.append(load, Positions(arrived).blocks.select(*CONTINUED_COLUMNS))
             return
         first_new_id = F.min("fill_id").alias("first_new_id")
         touched = usable_trades(arrived).groupBy(*POSITION_KEYS).agg(first_new_id)
         touched = materialize(touched, "touched")
-        affected = materialize(hot.attach(self.table.read(), touched, POSITION_KEYS), "affected")
+        nearby = self.table.read_near(touched)
+        affected = hot_accounts(nearby).attach(nearby, touched, POSITION_KEYS)
+        affected = materialize(affected, "affected")
         stands = F.col("last_fill_id") < F.col("first_new_id")
+        fills = arrived.union(self._fills_from(affected.where(~stands)))
         restart_points = _restart_points(affected.where(stands), touched)
-        new = continue_loans(restart_points, history, hot, new_positions=False)
+        new = continue_loans(restart_points, fills, hot_accounts(fills), new_positions=False)
         changes = _compare(affected.where(~stands | F.col("is_open")), new, _LOAN_VALUES)
         self.table.merge(
             load, changes.select(*LOAN_KEYS, "new.*"), delete_when=F.col("block_no").isNull()
         )
 
+    def _fills_from(self, overturned: DataFrame) -> DataFrame:
+        """The stored fills of the given blocks, and some around them that do no harm."""
+        (first_id,) = overturned.agg(F.min("first_fill_id")).first()
+        return self.history.read_near(overturned).where(F.col("fill_id") >= F.lit(first_id))
+
     def changes_since(self, load: Load) -> DataFrame:
         """The loans inserted, updated or deleted since a load. Renumbering is no change."""
         tracked = ("end_ts", "principal", "is_open")

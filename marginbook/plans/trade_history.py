@@ -11,8 +11,8 @@ from marginbook.operators.hot_keys import HotKeys
 from marginbook.operators.ordered import Count, OrderedGroups
 from marginbook.sources import uploads
 from marginbook.sources.csv_files import CsvFiles, broken_records
-from marginbook.storage.keyed_table import KeyedTable, Load
-from marginbook.storage.scratch import materialize
+from marginbook.storage.keyed_table import KeyedTable, Load, by_account, by_id_range
+from marginbook.storage.scratch import materialize, scratch_scope
 
 _SOURCE = "uploads"
 _FILL_IDENTITY = ("account_id", "created_at", "market", "side", "fill_size", "price", "fee")
@@ -25,11 +25,12 @@ class UploadedTrades:
     keys = _RECORD_KEYS
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.table = KeyedTable(spark, f"{path}/trades", self.keys)
-        self.broken = KeyedTable(spark, f"{path}/broken_records", _RECORD_KEYS)
-        self._files = KeyedTable(spark, f"{path}/files", ["file_id"])
+        by_file = by_id_range("file_id")
+        self.table = KeyedTable(spark, f"{path}/trades", self.keys, by_account())
+        self.broken = KeyedTable(spark, f"{path}/broken_records", _RECORD_KEYS, by_file)
+        self._files = KeyedTable(spark, f"{path}/files", ["file_id"], by_file)
 
+    @scratch_scope()
     def load(self, files: CsvFiles) -> None:
         """Take in the files that are new. After a stop, offer the same files again, or more.
 
@@ -41,7 +42,7 @@ class UploadedTrades:
         if stopped != load:
             self._take(stopped, files)
         offered = files.files().select("file_id", F.lit(load.number).alias("load_no"))
-        known = self._files.read_or_empty(offered)
+        known = self._files.read_near(offered)
         self._files.append(load, offered.join(known, "file_id", "anti"))
         self._take(load, files)
 
@@ -78,7 +79,7 @@ class MergedTrades(UploadedTrades):
             .rows.withColumn("file_count", F.lit(1).cast("long"))
         )
         if self.table.exists():
-            known = self.table.read().join(records, "account_id", "left_semi")
+            known = self.table.read_near(records).join(records, "account_id", "left_semi")
             sightings = sightings.unionByName(known)
         newest = F.max(F.struct("uploaded_at", *_RECORD_KEYS))
         merged = sightings.groupBy(*self.keys).agg(

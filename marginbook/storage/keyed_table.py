@@ -1,20 +1,23 @@
-"""A Parquet table that takes upserts and deletes, each load exactly once."""
+"""A partitioned Parquet table that takes upserts and deletes, each load exactly once."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marginbook.functions.times import DAY, slot_number
+from marginbook.session import task_slots
 from marginbook.storage.folder import Folder
 
-_DELETED = "_is_deleted"
-_MOST_PENDING_CHANGES = 8
+Version = dict[str, Any]
+
+_DELETED, _VERSION, _PART = "_is_deleted", "_version", "_part"
+_MOST_LAYERS = 8
 
 
 @dataclass(frozen=True)
@@ -25,17 +28,40 @@ class Load:
     number: int = 0
 
 
+def by_account() -> Column:
+    return F.xxhash64("account_id")
+
+
+def by_id_range(name: str) -> Column:
+    """A locality for ids that grow with time, so that recent rows lie together."""
+    return F.shiftright(name, 20)
+
+
+def by_days(time: str, days: int = 1) -> Column:
+    return slot_number(time, days * DAY)
+
+
+class _Layer(NamedTuple):
+    """One folder of a partition's rows. Only those that ``override`` can repeat an older key."""
+
+    folder: str
+    size: int
+    overrides: bool
+
+
 class KeyedTable:
     """Rows that are unique in their keys, where a null key equals a null key.
 
-    A load writes only the rows it changes, to a folder of its own, and then publishes a new list
-    of the table's folders. Readers lay the pending changes over the settled rows. After several
-    loads the changes are folded in, which keeps reading cheap.
+    ``locality`` is an integer that never changes for a key and that the rows of a load tend to
+    share, such as a month or the hash of an account. It picks one of as many partitions as the
+    first load's session had shuffle partitions. A load adds a layer to the partitions it touches
+    and publishes a new list of layers; it neither reads nor rewrites any other partition.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], locality: Column):
         self.spark = spark
         self.keys = tuple(keys)
+        self._locality = locality
         self._folder = Folder.at(spark, path)
         self._versions = self._folder / "_versions"
         self._seen_version = 0
@@ -53,13 +79,13 @@ class KeyedTable:
 
     def append(self, load: Load, rows: DataFrame) -> None:
         """Add rows whose keys the table has never held."""
-        self._commit(load, rows.withColumn(_DELETED, F.lit(False)), "settled")
+        self._commit(load, rows.withColumn(_DELETED, F.lit(False)), overrides=False)
 
     def merge(self, load: Load, rows: DataFrame, delete_when: Column | None = None) -> None:
         """Insert or replace the rows by key, and delete those that meet the condition."""
         is_deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
         if self.exists():
-            self._commit(load, rows.withColumn(_DELETED, is_deleted), "changes")
+            self._commit(load, rows.withColumn(_DELETED, is_deleted), overrides=True)
         else:
             self.append(load, rows.where(~is_deleted))
 
@@ -72,26 +98,57 @@ class KeyedTable:
             version = next((version for version in versions if _includes(version, after)), None)
         if version is None:
             raise FileNotFoundError(f"{self._folder.path} has not taken {after or 'any load'}")
-        return self._rows(version).drop(_DELETED)
-
-    def read_or_empty(self, like: DataFrame) -> DataFrame:
-        """The rows; before the first load, no rows under the columns of ``like``."""
-        return self.read() if self.exists() else like.limit(0)
+        return self._rows(version, version["layers"])
 
-    def _commit(self, load: Load, rows: DataFrame, part: str) -> None:
-        version = self._newest() or {"number": 0, "loads": {}, "settled": [], "changes": []}
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """Only the partitions that the given rows fall into; before the first load, no rows."""
+        version = self._newest()
+        if version is None:
+            return rows.limit(0)
+        # At most one row per partition.
+        touched = rows.select(self._partition(version).cast("string")).distinct().collect()
+        return self._rows(version, [part for (part,) in touched])
+
+    def _commit(self, load: Load, rows: DataFrame, overrides: bool) -> None:
+        first = {"number": 0, "loads": {}, "partitions": task_slots(self.spark), "layers": {}}
+        version = self._newest() or first
         if _includes(version, load):
             return
-        version.setdefault("schema", rows.schema.toNullable().jsonValue())
-        columns = StructType.fromJson(version["schema"])
-        version[part].append(self._store(rows.to(columns)))
-        if len(version["changes"]) > _MOST_PENDING_CHANGES:
-            version.update(settled=[self._store(self._rows(version))], changes=[])
-        version["loads"][load.source] = load.number
         version["number"] += 1
+        version["loads"][load.source] = load.number
+        rows = rows.withColumn(_VERSION, F.lit(version["number"]))
+        version.setdefault("schema", rows.schema.toNullable().jsonValue())
+        for part, (folder, size) in self._store(version, rows).items():
+            version["layers"].setdefault(part, []).append(_Layer(folder, size, overrides))
+        self._fold(version)
         self._versions.publish(_version_name(version["number"]), version)
 
-    def _newest(self) -> dict[str, Any] | None:
+    def _fold(self, version: Version) -> None:
+        """Merge the newest layers of the partitions that have too many.
+
+        An older layer is only drawn in once the newer ones have grown to half its size, so a row is
+        rewritten a few times in all, however many small loads follow it.
+        """
+        folded = {}
+        for part, layers in version["layers"].items():
+            if len(layers) > _MOST_LAYERS:
+                newest = folded[part] = [_Layer(*layers.pop()), _Layer(*layers.pop())]
+                while layers and _Layer(*layers[-1]).size <= 2 * sum(new.size for new in newest):
+                    newest.append(_Layer(*layers.pop()))
+        if not folded:
+            return
+        # With no older layer below it, a partition has no more use for its record of deletions.
+        whole = [int(part) for part in folded if not version["layers"][part]]
+        rows = self._latest(version, [layer for newest in folded.values() for layer in newest])
+        rows = rows.where(~(F.col(_DELETED) & self._partition(version).isin(whole)))
+        for part, (folder, size) in self._store(version, rows).items():
+            overrides = int(part) not in whole and any(layer.overrides for layer in folded[part])
+            version["layers"][part].append(_Layer(folder, size, overrides))
+
+    def _partition(self, version: Version) -> Column:
+        return F.pmod(F.zeroifnull(self._locality), F.lit(version["partitions"])).cast("int")
+
+    def _newest(self) -> Version | None:
         # A stream adds a version with every batch, so they are listed only the first time.
         number = self._seen_version or len(self._versions.names())
         while (self._versions / _version_name(number + 1)).exists():
@@ -99,37 +156,46 @@ class KeyedTable:
         self._seen_version = number
         return self._versions.record(_version_name(number)) if number else None
 
-    def _store(self, rows: DataFrame) -> str:
+    def _store(self, version: Version, rows: DataFrame) -> dict[str, tuple[str, int]]:
+        """Write rows sorted by key, and give the folder and size for each partition they are in."""
         folder = self._folder.fresh("rows")
-        rows.write.parquet(folder.path)
-        return folder.name
-
-    def _rows(self, version: dict[str, Any]) -> DataFrame:
-        def stored(*names: str) -> DataFrame:
-            reader = self.spark.read.schema(StructType.fromJson(version["schema"]))
-            return reader.parquet(*((self._folder / name).path for name in names))
-
-        settled = stored(*version["settled"])
-        if not version["changes"]:
-            return settled
-        changes = reduce(
-            DataFrame.union,
-            (
-                stored(name).withColumn("_change_no", F.lit(number))
-                for number, name in enumerate(version["changes"])
-            ),
-        )
-        key = F.struct(*self.keys)
-        untouched = settled.join(changes.select(key.alias("_key")), key == F.col("_key"), "anti")
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_change_no"))
-        latest = changes.withColumn("_age", F.row_number().over(newest_first))
-        surviving = latest.where((F.col("_age") == 1) & ~F.col(_DELETED))
-        return untouched.union(surviving.select(*settled.columns))
+        parted = rows.to(_schema(version)).withColumn(_PART, self._partition(version))
+        in_order = parted.hint("rebalance", _PART).sortWithinPartitions(_PART, *self.keys)
+        in_order.write.partitionBy(_PART).parquet(folder.path)
+        return {
+            name.removeprefix(f"{_PART}="): (f"{folder.name}/{name}", (folder / name).size())
+            for name in folder.names()
+            if name.startswith(f"{_PART}=")
+        }
+
+    def _rows(self, version: Version, parts: Iterable[str]) -> DataFrame:
+        layers = [_Layer(*layer) for part in parts for layer in version["layers"].get(part, ())]
+        return self._latest(version, layers).where(~F.col(_DELETED)).drop(_DELETED, _VERSION)
+
+    def _latest(self, version: Version, layers: list[_Layer]) -> DataFrame:
+        """The newest row of each key in some layers, which may be the record of its deletion."""
+
+        def stored(overriding: bool) -> DataFrame:
+            folders = (layer.folder for layer in layers if layer.overrides == overriding)
+            reader = self.spark.read.schema(_schema(version))
+            return reader.parquet(*((self._folder / name).path for name in folders))
+
+        if not any(layer.overrides for layer in layers):
+            return stored(False)
+        changes, key = stored(True), F.struct(*self.keys)
+        changed = changes.select(key.alias("_key"))
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
+        latest = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        return stored(False).join(changed, key == F.col("_key"), "anti").union(latest)
+
+
+def _schema(version: Version) -> StructType:
+    return StructType.fromJson(version["schema"])
 
 
 def _version_name(number: int) -> str:
     return f"{number:012d}"
 
 
-def _includes(version: dict[str, Any] | None, load: Load) -> bool:
+def _includes(version: Version | None, load: Load) -> bool:
     return version is not None and version["loads"].get(load.source, -1) >= load.number

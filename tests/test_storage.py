@@ -1,13 +1,16 @@
 from types import SimpleNamespace
 
 import pytest
+from pyarrow import fs
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from marginbook.session import side_by_side
 from marginbook.storage import scratch
 from marginbook.storage.editions import Edition
 from marginbook.storage.folder import Folder
 from marginbook.storage.keyed_table import KeyedTable, Load
+from marginbook.storage.task_files import TaskFolder
 from tests.support import text_rows
 
 
@@ -15,8 +18,12 @@ def pairs(spark, *rows):
     return spark.createDataFrame(rows, "key string, value long").coalesce(1)
 
 
+def keyed_table(spark, path):
+    return KeyedTable(spark, path, ["key"], locality=F.length("key"))
+
+
 def test_loads_insert_replace_and_delete_by_key(spark, tmp_path):
-    stored = KeyedTable(spark, tmp_path, ["key"])
+    stored = keyed_table(spark, tmp_path)
     gone = F.col("value") < 0
     stored.merge(Load("first"), pairs(spark, ("a", 1), ("b", 1), (None, 1), ("x", -1)), gone)
     stored.merge(Load("second"), pairs(spark, ("a", -1), (None, 2), ("c", None)), gone)
@@ -27,22 +34,35 @@ def test_loads_insert_replace_and_delete_by_key(spark, tmp_path):
 
 
 def test_a_load_counts_once_and_a_failed_one_not_at_all(spark, tmp_path):
-    stored = KeyedTable(spark, tmp_path, ["key"])
+    stored = keyed_table(spark, tmp_path)
     with pytest.raises(PySparkException, match="lost"):
         stored.append(Load("feed"), pairs(spark, ("a", 0)).where(F.raise_error("lost").isNull()))
     assert not stored.exists()
     for number, key in ((0, "a"), (1, "b"), (1, "b"), (0, "a")):
-        KeyedTable(spark, tmp_path, ["key"]).append(Load("feed", number), pairs(spark, (key, 1)))
+        keyed_table(spark, tmp_path).append(Load("feed", number), pairs(spark, (key, 1)))
     assert text_rows(stored.read()) == ["a,1", "b,1"]
 
 
 def test_pending_changes_are_folded_in(spark, tmp_path):
-    stored = KeyedTable(spark, tmp_path, ["key"])
+    stored = keyed_table(spark, tmp_path)
     for number in range(11):
         rows = pairs(spark, ("all", number), (f"k{number % 3}", number))
         stored.merge(Load("feed", number), rows, (F.col("key") == "k2") & (F.col("value") == 8))
     assert text_rows(stored.read()) == ["all,10", "k0,9", "k1,10"]
-    assert len({path.rpartition("/")[0] for path in stored.read().inputFiles()}) == 2
+    assert len(stored.read().inputFiles()) == 2 * 3
+
+
+def test_small_loads_are_folded_together_without_rewriting_the_bulk(spark, tmp_path):
+    stored = keyed_table(spark, tmp_path)
+    bulk = spark.range(10_000, 20_000).selectExpr("string(id) AS key", "hash(id) AS value")
+    stored.append(Load("bulk"), bulk.union(pairs(spark, ("far", 0))))
+    bulk_files = set(stored.read().inputFiles())
+    stored.merge(Load("deletion"), pairs(spark, ("10000", 0)), F.lit(True))
+    for number in range(7):
+        stored.append(Load("feed", number), pairs(spark, (f"new-{number}", number)))
+    assert len(set(stored.read().inputFiles()) - bulk_files) == 1
+    assert stored.read().count() == 10_000 + 1 - 1 + 7
+    assert text_rows(stored.read_near(pairs(spark, ("any", 0)))) == ["far,0"]
 
 
 def test_a_published_record_is_never_replaced(spark, tmp_path):
@@ -70,3 +90,49 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "numbers")
+
+
+def test_a_scope_releases_what_was_made_in_it_and_nothing_else(spark):
+    def folder_of(rows):
+        return Folder.at(spark, rows.inputFiles()[0]).parent
+
+    outer = scratch.materialize(spark.range(1), "outer")
+    with scratch.scratch_scope():
+        (inner,) = side_by_side(spark, [lambda: scratch.materialize(spark.range(1), "inner")])
+        held = scratch.hold(spark.range(1))
+        assert folder_of(inner).exists() and held.storageLevel.useDisk
+    assert not folder_of(inner).exists() and not held.storageLevel.useDisk
+    assert folder_of(outer).exists()
+
+
+def test_tasks_get_the_clusters_settings_for_an_object_store():
+    # The keys and the endpoint are made up, and nothing connects to it.
+    settings = {
+        "fs.s3a.access.key": "general-key",
+        "fs.s3a.bucket.books.access.key": "own-key",
+        "fs.s3a.secret.key": "made-up",
+        "fs.s3a.endpoint": "https://store.invalid",
+        "fs.s3a.endpoint.region": "nowhere-1",
+    }
+    folder = TaskFolder.at("s3a://books/tax 2023", settings)
+    assert (folder.root, folder.files.region) == ("books/tax 2023", "nowhere-1")
+    assert folder.options["access_key"] == "own-key" and "made-up" not in repr(folder)
+    assert folder.options["endpoint_override"] == "https://store.invalid"
+    assert TaskFolder.at("abfss://box@me.dfs.invalid/out", {}).options["account_name"] == "me"
+    with pytest.raises(ValueError, match="cannot open files under ftp"):
+        TaskFolder.at("ftp://host/out", {})
+
+
+def test_a_file_appears_in_an_object_store_whole_or_not_at_all(tmp_path, monkeypatch):
+    def broken_off():
+        yield b"half"
+        raise RuntimeError("lost")
+
+    (tmp_path / "books").mkdir()
+    stand_in = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    monkeypatch.setattr(fs, "S3FileSystem", lambda: stand_in)
+    folder = TaskFolder.at("s3a://books", {})
+    folder.write("a.csv", [b"first ", b"attempt"])
+    with pytest.raises(RuntimeError, match="lost"):
+        folder.write("a.csv", broken_off())
+    assert folder.open("a.csv").read() == b"first attempt"

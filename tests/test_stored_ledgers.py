@@ -1,5 +1,7 @@
 import random
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
@@ -41,10 +43,10 @@ def test_a_late_fill_changes_only_the_loans_from_its_place_on(spark, tmp_path):
     early += [fill(8, 1, account_id=2)]
     late = [fill(4, 1)]
     loans = StoredLoans(spark, tmp_path)
-    loans.refresh(Load("early"), table(spark, "fills", early), table(spark, "fills", early))
+    loans.refresh(Load("early"), table(spark, "fills", early))
     first_files = set(loans.table.read().inputFiles())
     for name in ("late", "late, sent again"):
-        loans.refresh(Load(name), table(spark, "fills", late), table(spark, "fills", early + late))
+        loans.refresh(Load(name), table(spark, "fills", late))
 
     changes = loans.changes_since(Load("early"))
     columns = ("first_fill_id", "change_kind", "old_principal", "new_principal")
@@ -53,6 +55,29 @@ def test_a_late_fill_changes_only_the_loans_from_its_place_on(spark, tmp_path):
     assert text_rows(rewritten, "first_fill_id") == ["3", "6", "7"]
 
 
+def test_a_load_neither_reads_nor_rewrites_other_partitions(spark, tmp_path):
+    early = [fill(10 * owner + at, 1, account_id=owner) for owner in range(20) for at in (1, 3)]
+    late = table(spark, "fills", [fill(12, 5)])
+    loans = StoredLoans(spark, tmp_path)
+    loans.refresh(Load("early"), table(spark, "fills", early))
+    others = {
+        Path(urlparse(file).path)
+        for stored in (loans.table, loans.history)
+        for file in set(stored.read().inputFiles()) - set(stored.read_near(late).inputFiles())
+    }
+    contents = {path: path.read_bytes() for path in others}
+    assert len(others) > 6
+    for path in others:
+        path.write_bytes(b"deliberately unreadable during the load")
+    loans.refresh(Load("late"), late)
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+    in_use = [*loans.table.read().inputFiles(), *loans.history.read().inputFiles()]
+    assert others <= {Path(urlparse(file).path) for file in in_use}
+    assert text_rows(loans.changes_since(Load("early")), "account_id", "new_principal") == ["1,70"]
+
+
 def test_loans_refreshed_in_random_order_equal_those_of_the_whole_history(spark, tmp_path):
     rows = awkward_tables(seed=3)["fills"]
     draw = random.Random(3)
@@ -61,7 +86,7 @@ def test_loans_refreshed_in_random_order_equal_those_of_the_whole_history(spark,
     loans = StoredLoans(spark, tmp_path)
     for number, start in enumerate(range(0, len(rows), 210)):
         arrived = table(spark, "fills", rows[start : start + 210])
-        loans.refresh(Load("feed", number), arrived, table(spark, "fills", rows[: start + 210]))
+        loans.refresh(Load("feed", number), arrived)
     whole = Positions(table(spark, "fills", rows)).blocks.select(*CONTINUED_COLUMNS)
     assert_same_rows(records(loans.table.read()), records(whole))
 
