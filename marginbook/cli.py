@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -51,19 +52,21 @@ def _slice_folder(spark: SparkSession, options: argparse.Namespace) -> Edition:
 def _slice_export(spark: SparkSession, options: argparse.Namespace) -> Edition:
     """Cut every account's files in the output of an export to a period."""
     export, period = Edition.current(spark, options.source), Period(options.start, options.end)
-    return extract.slice_export(export, period, options.output, _file_format(options))
+    return extract.slice_export(export, period, options.output)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> Edition:
-    """Run a ready-made job on a folder of tables, store its result and show the first rows."""
-    edition = Edition.begin(spark, options.output)
-    edition.write_table(options.job, ready_made_jobs()[options.job](spark, options.source))
+    """Run a ready-made job and store its result. What the job writes goes to <output>/<job>."""
+    job, edition = ready_made_jobs()[options.job], Edition.begin(spark, options.output)
+    writes = "output" in inspect.signature(job).parameters
+    own_folder = {"output": f"{options.output}/{options.job}"} if writes else {}
+    edition.write_table(options.job, job(spark, options.source, **own_folder))
     edition.read_table(options.job).show()
     return edition.complete()
 
 
 def _file_format(options: argparse.Namespace) -> FileFormat:
-    return FileFormat(options.date_header, options.rows_per_file)
+    return FileFormat(options.date_header)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -75,9 +78,6 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument(
         "--date-header", default=FileFormat.date_header, help="the tax tool's own date header"
     )
-    files.add_argument(
-        "--rows-per-file", type=int, default=FileFormat.rows_per_file, help="split longer ledgers"
-    )
 
     period = argparse.ArgumentParser(add_help=False)
     period.add_argument("--start", type=date.fromisoformat, required=True, help="first day")
@@ -100,7 +100,7 @@ def _parser() -> argparse.ArgumentParser:
         "--account", type=int, default=0, help="owner of files outside account_id=<id> folders"
     )
     command("slice-folder", _slice_folder, period, files)
-    command("slice-export", _slice_export, period, files)
+    command("slice-export", _slice_export, period)
     command("report", _report).add_argument(
         "--job", required=True, choices=ready_made_jobs(), metavar="NAME", help="%(choices)s"
     )

@@ -1,4 +1,7 @@
-"""The streaming jobs, backfilled from the stored tables. Each returns its final stored result."""
+"""The streaming jobs, backfilled from the stored tables. Each returns its final stored result.
+
+Run again with the same ``output``, a job resumes there and takes only the rows that are new.
+"""
 
 from __future__ import annotations
 
@@ -11,49 +14,58 @@ from marginbook.streaming.base import StreamJob
 from marginbook.streaming.replay import replay
 
 
-def stream_trades_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trades_ledger(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Append fills to the trades ledger as they arrive, each exactly once."""
-    return _backfill(spark, data_dir, fills.TradesLedgerStream)
+    return _backfill(fills.TradesLedgerStream(spark, output_folder(spark, output)), data_dir)
 
 
-def stream_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_positions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep every account's position per pair up to date."""
-    return _backfill(spark, data_dir, fills.PositionsStream)
+    return _backfill(fills.PositionsStream(spark, output_folder(spark, output)), data_dir)
 
 
-def stream_closed_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_closed_loans(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish each loan when its position closes, and correct it when late fills change it."""
-    return _backfill(spark, data_dir, fills.ClosedLoansStream)
+    return _backfill(fills.ClosedLoansStream(spark, output_folder(spark, output)), data_dir)
 
 
-def stream_deposit_fills(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_deposit_fills(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Link each arriving deposit to the fills of the following hour."""
-    return _backfill(spark, data_dir, fills.DepositFillsStream)
+    return _backfill(fills.DepositFillsStream(spark, output_folder(spark, output)), data_dir)
 
 
-def stream_funding_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_funding_daily(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep the daily funding ledger current, restating days when late payments arrive."""
-    return _backfill(spark, data_dir, funding.FundingStream)
+    return _backfill(funding.FundingStream(spark, output_folder(spark, output)), data_dir)
 
 
-def stream_upload_funding(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upload_funding(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Replace an account's funding ledger whenever a newer valid file is uploaded."""
-    return _backfill(spark, data_dir, funding.UploadedFundingStream)
+    return _backfill(funding.UploadedFundingStream(spark, output_folder(spark, output)), data_dir)
 
 
-def stream_pending_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_pending_transfers(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep a live list of the transfers that are in the ledger but not yet settled."""
-    transfers = read_table(spark, data_dir, "transfers")
-    return _backfill(spark, data_dir, watchlists.PendingTransfersStream, transfers)
+    transfers, output = read_table(spark, data_dir, "transfers"), output_folder(spark, output)
+    return _backfill(watchlists.PendingTransfersStream(spark, output, transfers), data_dir)
 
 
-def stream_restated_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_restated_months(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Watch all three exports for rows that arrive after their month was closed."""
-    return _backfill(spark, data_dir, watchlists.RestatedMonthsStream)
+    return _backfill(watchlists.RestatedMonthsStream(spark, output_folder(spark, output)), data_dir)
 
 
-def _backfill(
-    spark: SparkSession, data_dir: str, kind: type[StreamJob], *starting_from: DataFrame
-) -> DataFrame:
-    job = kind(spark, output_folder(spark, None), *starting_from)
-    return replay(job, *(read_table(spark, data_dir, feed) for feed in job.feeds))
+def _backfill(job: StreamJob, data_dir: str) -> DataFrame:
+    return replay(job, *(read_table(job.spark, data_dir, feed) for feed in job.feeds))

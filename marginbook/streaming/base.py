@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marginbook.sources.tables import SCHEMAS
 from marginbook.storage.keyed_table import KeyedTable, Load
+from marginbook.storage.scratch import scratch_scope
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -30,15 +31,17 @@ def read_feed(
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the schema of an input table."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", bytes_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def each_batch(stream: DataFrame, store: Callable[[Load, DataFrame], None]) -> DataStreamWriter:
     """Hand each batch to ``store`` as a numbered load.
 
     A batch that Spark runs again after a stop keeps its number, so a keyed table takes it once.
+    The scratch tables that a batch makes are released when it ends.
     """
 
+    @scratch_scope()
     def store_batch(rows: DataFrame, batch_id: int) -> None:
         store(Load("stream", batch_id), rows)
 

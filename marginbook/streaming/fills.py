@@ -10,21 +10,27 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from marginbook.functions.columns import once
 from marginbook.functions.money import POSITION, round_half_even
-from marginbook.functions.times import HOUR, read_time, shift, slot_number
+from marginbook.functions.times import HOUR, floor_time, read_time, shift
 from marginbook.operators import ledgers
 from marginbook.operators.fills import (
-    FILL_COLUMNS,
     FILL_KEYS,
     each_once,
     unusable_fills,
     usable_trades,
+    with_ledger_values,
 )
+from marginbook.operators.hot_keys import HotKeys
 from marginbook.operators.positions import BLOCK_KEYS, POSITION_KEYS
 from marginbook.plans.stored_ledgers import StoredLoans
 from marginbook.session import side_by_side
-from marginbook.storage.keyed_table import KeyedTable, Load
+from marginbook.storage.keyed_table import KeyedTable, Load, by_account, by_days
+from marginbook.storage.scratch import materialize
 from marginbook.streaming.base import StreamJob, appends, each_batch, upserts
 
+_MEETING = ("account_id", "hour")
+_DEPOSIT_COLUMNS = (*_MEETING, "transfer_id", "deposited_at", "credit_amount")
+_TRADE_COLUMNS = (*_MEETING, "fill_id", "filled_at", "pair", "total")
+
 
 class TradesLedgerStream(StreamJob):
     """Appends each fill to the stored trades ledger once, however late a copy of it comes."""
@@ -45,7 +51,7 @@ class _UsableFillsStream(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.unusable = KeyedTable(spark, f"{path}/unusable_fills", FILL_KEYS)
+        self.unusable = KeyedTable(spark, f"{path}/unusable_fills", FILL_KEYS, by_account())
 
     def _set_aside(self, load: Load, fills: DataFrame) -> None:
         self.unusable.merge(load, unusable_fills(fills))
@@ -56,7 +62,7 @@ class PositionsStream(_UsableFillsStream):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.positions = KeyedTable(spark, f"{path}/positions", POSITION_KEYS)
+        self.positions = KeyedTable(spark, f"{path}/positions", POSITION_KEYS, by_account())
 
     def writers(self, fills: DataFrame) -> dict[str, DataStreamWriter]:
         net_position = round_half_even(F.sum("amount"), POSITION)
@@ -91,22 +97,14 @@ class ClosedLoansStream(_UsableFillsStream):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.loans = StoredLoans(spark, f"{path}/loans")
-        # Only ever appended to, copies included, so it needs no keys.
-        self._history = KeyedTable(spark, f"{path}/fills", keys=())
+        self.loans = StoredLoans(spark, path)
 
     def writers(self, fills: DataFrame) -> dict[str, DataStreamWriter]:
         return {"loans": each_batch(fills, self._take)}
 
     def _take(self, load: Load, fills: DataFrame) -> None:
-        side_by_side(
-            self.spark, [partial(self._refresh, load, fills), partial(self._set_aside, load, fills)]
-        )
-
-    def _refresh(self, load: Load, fills: DataFrame) -> None:
-        self._history.append(load, fills.select(*FILL_COLUMNS, F.lit(load.number).alias("batch")))
-        history = self._history.read()
-        self.loans.refresh(load, history.where(F.col("batch") == load.number), history)
+        steps = self.loans.refresh, self._set_aside
+        side_by_side(self.spark, [partial(step, load, fills) for step in steps])
 
     def read(self) -> DataFrame:
         columns = ("first_fill_id", "open_side", "start_ts", "end_ts", "currency", "principal")
@@ -116,38 +114,65 @@ class ClosedLoansStream(_UsableFillsStream):
 class DepositFillsStream(StreamJob):
     """Links each deposit to its account's fills of the next hour, whichever arrives first.
 
-    Such trades may be paid from fresh collateral, which the implied loans know nothing of.
+    Such trades may be paid from fresh collateral, which the implied loans know nothing of. Rows may
+    be late without bound, so both sides are kept in tables by day rather than in join state, and a
+    batch reads only the days that it touches.
     """
 
     feeds = ("transfers", "fills")
 
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        day = by_days("hour")
+        self.deposits = KeyedTable(spark, f"{path}/deposits", ["hour", "transfer_id"], day)
+        self.trades = KeyedTable(spark, f"{path}/trades", ["hour", "fill_id"], day)
+        link_keys = ["transfer_id", "fill_id"]
+        self.links = KeyedTable(spark, f"{path}/links", link_keys, by_days("filled_at"))
+
     def writers(self, transfers: DataFrame, fills: DataFrame) -> dict[str, DataStreamWriter]:
         # Joining by clock hour as well spreads a busy account, and keeps each lookup short.
-        first_hour = slot_number("deposited_at", HOUR)
+        first_hour = floor_time("deposited_at", HOUR)
         deposits = (
             transfers.where(ledgers.has_type(ledgers.DEPOSIT))
             .withColumn("deposited_at", once(read_time("created_at")))
             .dropna(subset="deposited_at")
-            .withColumn("hour", F.explode(F.array(first_hour, first_hour + 1)))
-            .select("account_id", "hour", "transfer_id", "deposited_at", "credit_amount")
+            .withColumn("hour", F.explode(F.array(first_hour, shift(first_hour, HOUR))))
+            .select(*_DEPOSIT_COLUMNS)
         )
-        trades = each_once(usable_trades(fills)).withColumn("hour", slot_number("filled_at", HOUR))
-        filled_at = F.col("filled_at")
-        links = (
-            deposits.join(trades, ["account_id", "hour"])
-            .where((filled_at >= F.col("deposited_at")) & (filled_at < shift("deposited_at", HOUR)))
-            .select(
-                "transfer_id",
-                "fill_id",
-                "account_id",
-                "deposited_at",
-                "filled_at",
-                "credit_amount",
-                "pair",
-                "total",
-            )
+        trades = with_ledger_values(usable_trades(fills))
+        trades = trades.withColumn("hour", floor_time("filled_at", HOUR)).select(*_TRADE_COLUMNS)
+        arrivals = deposits.unionByName(trades, allowMissingColumns=True)
+        return {"links": each_batch(arrivals, self._take)}
+
+    def _take(self, load: Load, arrivals: DataFrame) -> None:
+        arrivals = materialize(arrivals, "arrivals")
+
+        def old_and_new(table: KeyedTable, columns: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
+            old = table.read_near(arrivals).select(*columns)
+            offered = arrivals.dropna(subset=table.keys).select(*columns).distinct()
+            return old, materialize(offered.join(old, list(table.keys), "anti"), "new")
+
+        sides = (self.deposits, _DEPOSIT_COLUMNS), (self.trades, _TRADE_COLUMNS)
+        (old_deposits, deposits), (old_trades, trades) = side_by_side(
+            self.spark, [partial(old_and_new, *side) for side in sides]
         )
-        return {"links": appends(links, f"{self.path}/links")}
+        all_trades = trades.unionByName(old_trades)
+        hot = HotKeys.find(all_trades, *_MEETING)
+        # Links are stored first: once a side has taken the batch, its rows no longer count as new.
+        links = _link(deposits, all_trades, hot).union(_link(old_deposits, trades, hot))
+        self.links.append(load, links)
+        stores = (self.deposits, deposits), (self.trades, trades)
+        side_by_side(self.spark, [partial(table.append, load, rows) for table, rows in stores])
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/links")
+        return self.links.read()
+
+
+def _link(deposits: DataFrame, trades: DataFrame, hot: HotKeys) -> DataFrame:
+    start, filled_at = F.col("deposited_at"), F.col("filled_at")
+    ids = ("transfer_id", "fill_id", "account_id")
+    return (
+        hot.attach(trades, deposits, _MEETING)
+        .where((filled_at >= start) & (filled_at < shift(start, HOUR)))
+        .select(*ids, start, filled_at, "credit_amount", "pair", "total")
+    )

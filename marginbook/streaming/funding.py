@@ -13,7 +13,7 @@ from marginbook.plans.stored_ledgers import FUNDING_KEYS
 from marginbook.session import side_by_side
 from marginbook.sources import uploads
 from marginbook.sources.csv_files import CsvTable
-from marginbook.storage.keyed_table import KeyedTable, Load
+from marginbook.storage.keyed_table import KeyedTable, Load, by_account, by_days
 from marginbook.storage.scratch import materialize
 from marginbook.streaming.base import StreamJob, each_batch, upserts
 
@@ -25,7 +25,8 @@ class FundingStream(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.ledger = KeyedTable(spark, f"{path}/funding_ledger", FUNDING_KEYS)
+        by_month = by_days("ledger_date", 30)
+        self.ledger = KeyedTable(spark, f"{path}/funding_ledger", FUNDING_KEYS, by_month)
 
     def writers(self, funding: DataFrame) -> dict[str, DataStreamWriter]:
         days = ledgers.label_funding(ledgers.funding_totals(funding), keep=["payment_count"])
@@ -42,9 +43,9 @@ class UploadedFundingStream(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.ledger = KeyedTable(spark, f"{path}/funding_ledger", FUNDING_KEYS)
-        self.rejected = KeyedTable(spark, f"{path}/rejected_files", ["file_id"])
-        self._current = KeyedTable(spark, f"{path}/current_files", ["account_id"])
+        self.ledger = KeyedTable(spark, f"{path}/funding_ledger", FUNDING_KEYS, by_account())
+        self.rejected = KeyedTable(spark, f"{path}/rejected_files", ["file_id"], by_account())
+        self._current = KeyedTable(spark, f"{path}/current_files", ["account_id"], by_account())
 
     def writers(self, files: DataFrame) -> dict[str, DataStreamWriter]:
         return {"funding_ledger": each_batch(files, self._take)}
@@ -63,7 +64,7 @@ class UploadedFundingStream(StreamJob):
     def _replace(self, load: Load, files: CsvTable) -> None:
         files = files.named(uploads.FUNDING_FILE.file_name)
         offered = uploads.current_files(uploads.verdicts(files))
-        in_use = self._current.read_or_empty(offered).select(
+        in_use = self._current.read_near(offered).select(
             "account_id", uploads.upload_order().alias("in_use")
         )
         is_newer = F.col("in_use").isNull() | (uploads.upload_order() > F.col("in_use"))
@@ -72,7 +73,8 @@ class UploadedFundingStream(StreamJob):
 
         payments = uploads.unbroken(uploads.typed_records(files.only(newer), uploads.FUNDING_FILE))
         days = ledgers.label_funding(ledgers.funding_totals(payments, ["file_id"]), ["file_id"])
-        old_days = self.ledger.read_or_empty(days).join(newer, "account_id", "left_semi")
+        stored = self.ledger.read_near(newer) if self.ledger.exists() else days.limit(0)
+        old_days = stored.join(newer, "account_id", "left_semi")
         changes = days.join(old_days.select(*FUNDING_KEYS), list(FUNDING_KEYS), "full")
         self.ledger.merge(load, changes, delete_when=F.col("file_id").isNull())
         # Stored last, so that a batch that runs again after a stop picks the same files.

@@ -3,45 +3,50 @@
 from __future__ import annotations
 
 from functools import partial, reduce
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.session import side_by_side, task_slots
+from marginbook.storage.folder import Folder
 from marginbook.streaming.base import StreamJob, read_feed
 
 # Streams do not merge small partitions by themselves, and each one costs files in every batch.
 _FEWEST_ROWS_PER_PARTITION = 30_000
+_BEGINNING = -(2**63)
 
 
 def replay(job: StreamJob, *tables: DataFrame, deliveries: int = 3) -> DataFrame:
-    """Feed whole tables to a new job in deliveries of about equal size, and return its result.
+    """Feed a job the rows that arrived since its last delivery, and return its result.
 
-    There is one table for each of the job's feeds. After every delivery the job catches up and
-    stops, so each later one is taken up from its checkpoint, as in a scheduled run.
+    There is one table for each of the job's feeds. The rows come in deliveries of about equal size,
+    each a folder named after its last arrival time, and the job catches up from its checkpoint
+    after each. So a replay that stopped, or whose tables have grown, goes on where it ended.
     """
-    arrivals = reduce(DataFrame.union, (table.select(_arrival(table)) for table in tables))
-    shares = [number / deliveries for number in range(1, deliveries + 1)]
-    row_count, ends = arrivals.agg(F.count("*"), F.percentile_approx("at", shares, 100)).first()
+    feeds = [(Folder.at(job.spark, job.path) / "feeds" / feed).create() for feed in job.feeds]
+    arrivals = (rows.select(_arrival(rows)) for rows in map(_undelivered, tables, feeds))
+    shares = [number / deliveries for number in range(1, deliveries)]
+    measures = F.count("*"), F.percentile_approx("at", shares or [1.0], 100), F.max("at")
+    row_count, ends, last = reduce(DataFrame.union, arrivals).agg(*measures).first()
     partitions = min(2 + row_count // _FEWEST_ROWS_PER_PARTITION, task_slots(job.spark))
-    folders = [f"{job.path}/feeds/{feed}" for feed in job.feeds]
-    for after, until in pairwise([None, *sorted(set(ends or ()))[:-1], None]):
-        feeds = zip(tables, folders, strict=True)
-        side_by_side(job.spark, [partial(_deliver, *feed, after, until) for feed in feeds])
-        streams = map(partial(read_feed, job.spark), folders, job.feeds)
+    for until in sorted({*ends, last}) if row_count else [_BEGINNING]:
+        waiting = zip(tables, feeds, strict=True)
+        side_by_side(job.spark, [partial(_deliver, table, feed, until) for table, feed in waiting])
+        streams = (read_feed(job.spark, feed.path, feed.name) for feed in feeds)
         job.catch_up(*streams, partitions=partitions)
     return job.read()
 
 
 def _arrival(table: DataFrame) -> Column:
     column = "uploaded_at" if "uploaded_at" in table.columns else "received_at"
-    return F.unix_seconds(column).alias("at")
+    return F.unix_micros(column).alias("at")
 
 
-def _deliver(table: DataFrame, folder: str, after: int | None, until: int | None) -> None:
-    if after is not None:
-        table = table.where(_arrival(table) > after)
-    if until is not None:
-        table = table.where(_arrival(table) <= until)
-    table.write.mode("append").parquet(folder)
+def _undelivered(table: DataFrame, feed: Folder) -> DataFrame:
+    return table.where(_arrival(table) > max(map(int, feed.names()), default=_BEGINNING))
+
+
+def _deliver(table: DataFrame, feed: Folder, until: int) -> None:
+    if all(int(name) < until for name in feed.names()):
+        with feed.drafting(str(until)) as draft:
+            _undelivered(table, feed).where(_arrival(table) <= until).write.parquet(draft.path)

@@ -10,7 +10,7 @@ from marginbook.functions.columns import once
 from marginbook.functions.times import read_time, utc_day, utc_month
 from marginbook.operators import ledgers
 from marginbook.plans.stored_ledgers import latest_listings
-from marginbook.storage.keyed_table import KeyedTable, Load
+from marginbook.storage.keyed_table import KeyedTable, Load, by_account, by_id_range
 from marginbook.streaming.base import StreamJob, upserts
 
 # Statuses, as the exchange spells them, of transfers that have not settled.
@@ -27,7 +27,8 @@ class PendingTransfersStream(StreamJob):
     def __init__(self, spark: SparkSession, path: str, transfers: DataFrame):
         """The list starts from ``transfers``, the first listings, unless it exists already."""
         super().__init__(spark, path)
-        self.pending = KeyedTable(spark, f"{path}/pending_transfers", ["transfer_id"])
+        by_age = by_id_range("transfer_id")
+        self.pending = KeyedTable(spark, f"{path}/pending_transfers", ["transfer_id"], by_age)
         unlisted = transfers.withColumn("listings", F.lit(0).cast("long"))
         self.pending.merge(Load("transfers"), _list_entries(unlisted), _is_settled())
 
@@ -62,7 +63,8 @@ class RestatedMonthsStream(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.months = KeyedTable(spark, f"{path}/restated_months", ["account_id", "month_start"])
+        keys = ["account_id", "month_start"]
+        self.months = KeyedTable(spark, f"{path}/restated_months", keys, by_account())
 
     def writers(
         self, fills: DataFrame, funding: DataFrame, transfers: DataFrame

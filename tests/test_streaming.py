@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from marginbook.queries.streams import stream_funding_daily
 from marginbook.streaming.base import read_feed
 from marginbook.streaming.fills import (
     ClosedLoansStream,
@@ -17,7 +18,7 @@ from marginbook.streaming.fills import (
 )
 from marginbook.streaming.funding import FundingStream, UploadedFundingStream
 from marginbook.streaming.watchlists import PendingTransfersStream, RestatedMonthsStream
-from tests.support import arrow_table, fill, table, text_rows
+from tests.support import arrow_table, fill, table, text_rows, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -47,16 +48,16 @@ def deliver_without_checkpoint(job, **rows):
     newest.with_name(f".{newest.name}.crc").unlink(missing_ok=True)
 
 
-def deliver_and_fail(job, stored, **rows):
+def deliver_and_fail(job, stored, step="merge", **rows):
     """Stop the job after a table has taken the batch, but before the batch is checkpointed."""
-    store = stored.merge
+    store = getattr(stored, step)
 
     def store_and_fail(*arguments, **options):
         store(*arguments, **options)
         raise RuntimeError("lost")
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(stored, "merge", store_and_fail)
+        patch.setattr(stored, step, store_and_fail)
         with pytest.raises(StreamingQueryException, match="lost"):
             deliver(job, **rows)
 
@@ -108,6 +109,21 @@ def test_deposits_meet_fills_whichever_comes_first(session, tmp_path):
     deliver_without_checkpoint(job, transfers=[deposit])
     links = deliver(job, fills=[fill(30, 1), fill(89, 1), fill(90, 1), fill(31, 1, account_id=2)])
     assert text_rows(links, "fill_id") == ["30", "89"]
+    deliver_and_fail(job, job.links, "append", transfers=[{**deposit, "transfer_id": 2}])
+    links = text_rows(deliver(job, fills=[fill(40, 1)]), "transfer_id", "fill_id")
+    assert links == ["1,30", "1,40", "1,89", "2,30", "2,40", "2,89"]
+    assert not list(tmp_path.glob("checkpoints/*/state"))
+
+
+def test_a_backfill_goes_on_where_it_ended(session, tmp_path):
+    def payment(day):
+        row = {"account_id": 1, "effective_at": "2020-01-01T05:00:00Z", "payment": "1"}
+        return {**row, "received_at": datetime(2020, 1, day, tzinfo=UTC)}
+
+    for days in ([2], [2], [2, 3, 3]):
+        data_dir = write_tables(tmp_path, {"funding_payments": map(payment, days)})
+        ledger = stream_funding_daily(session, data_dir, str(tmp_path / "live"))
+        assert text_rows(ledger, "payment_count") == [str(len(days))]
 
 
 def test_a_transfer_leaves_the_pending_list_and_comes_back(session, tmp_path):
