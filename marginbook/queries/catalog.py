@@ -11,6 +11,7 @@ from marginbook.queries import (
     accounting,
     checks,
     exports,
+    filings,
     incremental,
     positions,
     predictions,
@@ -26,6 +27,7 @@ _MODULES = (
     positions,
     incremental,
     checks,
+    filings,
     accounting,
     streams,
     predictions,

@@ -176,6 +176,19 @@ class Maker(random.Random):
         rows = [[value(name, at, at % 3 == 0) for name in header] for at in range(count)]
         return self.csv_text(header, rows)
 
+    def filed_text(self, name: str) -> str | None:
+        """A ledger or per-pair file with so few values that many records are equal."""
+        times = ["2023-01-02 10:00:00", "2023-01-02T11:01:00+01:00", "2023-01-02 09:59:00", "?"]
+        amounts = ["1", "1.0", "-1", "-1e0", "-0.999999995", "0.000000015", None]
+        trade = {"Pair": ["A-USDC"] * 3 + ["B"], "Side": ["Buy", "Sell", "Sell", "buy"]}
+        trade |= {"Ledger Date": times, "Amount": amounts, "Total": amounts[:3]}
+        leg = {"Date": times, "Received Amount": amounts[:2], "Received Currency": ["USDC", "A"]}
+        leg |= {"Sent Amount": [None], "Sent Currency": [None], "Label": ["Margin Loan"]}
+        values = (trade if "Trade" in name else leg) | {"": [1, 2], "Block": [0, 1]}
+        header = self.sample(list(values), len(values))
+        rows = [[self.choice(values[column]) for column in header] for _ in range(60)]
+        return self.csv_text(header, rows)
+
     def request(self, number: int, progress: float) -> dict:
         days = [date(2022, 1, 1), date(2023, 1, 1), date(2023, 3, 12), date(2023, 12, 31)]
         return {
@@ -199,7 +212,9 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         for folder in ("Output", "Output/old", "../Trade_Data")
         for name in ("A.csv", "a (1).csv", "../é.csv", ".csv", "B.CSV")
     ]
-    return {
+    filed = ["Output/Trades.csv", "Output/USDC_Loans.csv", "Output/Crypto_Loans.csv"]
+    filed += ["Output/Trades.csv", "Trade_Data/A.csv", "Trade_Data/B.csv", "Buy_Side_Data/A.csv"]
+    tables = {
         "fills": make.with_copies(make.fills(700)),
         "funding_payments": make.with_copies(make.many(make.payment, 300)),
         "transfers": make.many(make.transfer, 300),
@@ -211,3 +226,11 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         ],
         "slice_requests": make.many(make.request, 50),
     }
+    for number, path in enumerate(filed * 2, start=1000):
+        folder, name = path.split("/")
+        place = {"account_id": 100 + number % 2, "folder": folder, "file_name": name}
+        file = {"file_id": number, **place, "content": make.filed_text(path)}
+        tables["ledger_files"].append(file)
+        folder = make.choice(["Trade_Data", "Buy_Side_Data", "Sell_Side_Data"])
+        tables["slice_requests"].append({**make.request(number, 0), "folder": folder})
+    return tables
