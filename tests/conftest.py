@@ -45,4 +45,6 @@ def either_way(request: pytest.FixtureRequest, spark: SparkSession) -> SparkSess
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder of the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
