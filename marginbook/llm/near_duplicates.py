@@ -2,7 +2,7 @@
 
 1. Documents with the same set of shingles are represented by one of them.
 2. Sets that agree in a band of registers share a bucket. Most share none and are done.
-3. Every other document is compared with one pivot, the most central document in its buckets. That
+3. Every other document is compared with one pivot, a central document of its buckets. That
    gathers a group of near copies, however large, into a star at one comparison per member.
 4. Buckets that still hold several stars are settled exactly, in tiles of bounded size that are
    spread over tasks. A tile returns only as many links as it takes to connect its documents.
@@ -31,7 +31,7 @@ from marginbook.llm.set_sketch import Banding
 from marginbook.llm.similarity import SKETCH, Comparison, Similarity, spanning_links
 from marginbook.operators.components import lowest_reachable
 from marginbook.operators.totals import with_totals
-from marginbook.storage.scratch import materialize
+from marginbook.storage.scratch import materialize, materialize_in, scratch_folder, scratch_scope
 
 _LINKS = pa.schema({"doc_id": pa.int64(), "other_id": pa.int64()})
 _COMPARED = ("text", "n_shingles", "registers")
@@ -54,8 +54,8 @@ def near_duplicate_groups(
     than a shingle has them all as its one shingle. A row without words or without an id is linked
     with nothing and kept. Rows that share an id are one document, with the links of all of them.
     """
-    sketches, roots = _find_roots(docs, similarity, block_shingles)
-    return sketches.join(roots, "doc_id", "left").select(
+    sizes, roots = _find_roots(docs, similarity, block_shingles)
+    return sizes.join(roots, "doc_id", "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("root", "doc_id").alias("component_id"),
@@ -72,9 +72,22 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _find_roots(
     docs: DataFrame, similarity: Similarity, block_shingles: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Every row's sketch, and the ``root`` of every document that has a smaller one."""
+    """Every row's ``n_shingles``, and the ``root`` of every document that has a smaller one."""
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
-    sketches = materialize(_with_sketch(texts, similarity).drop("text"), "sketches")
+    results = scratch_folder(docs.sparkSession, "near-duplicates")
+    with scratch_scope():
+        sketches = materialize(_with_sketch(texts, similarity).drop("text"), "sketches")
+        roots = lowest_reachable(_links(texts, sketches, similarity, block_shingles))
+        return (
+            materialize_in(sketches.select("doc_id", "n_shingles"), results / "sizes"),
+            materialize_in(roots.toDF("doc_id", "root"), results / "roots"),
+        )
+
+
+def _links(
+    texts: DataFrame, sketches: DataFrame, similarity: Similarity, block_shingles: int
+) -> DataFrame:
+    """Pairs of ids that connect the same documents as all links would."""
     linkable = sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     equal_sets = with_totals(
         linkable.select("doc_id", "digest"),
@@ -89,8 +102,7 @@ def _find_roots(
     )
 
     members = _bucket_members(distinct_sets, similarity.banding)
-    pivots = members.groupBy("doc_id").agg(F.max("pivot")["doc_id"].alias("pivot_id"))
-    candidates = _with_sketch(texts.join(pivots, "doc_id").distinct(), similarity)
+    candidates = _with_sketch(texts.join(_own_pivots(members), "doc_id").distinct(), similarity)
     candidates = materialize(candidates, "candidates")
     to_pivots = materialize(_pivot_links(candidates, similarity), "pivot-links")
 
@@ -99,8 +111,7 @@ def _find_roots(
     tiles = _tiles(pools, candidates, block_shingles)
     between_stars = map_batches(tiles, partial(_compare_tiles, similarity), _LINKS)
 
-    links = equal_sets.select("doc_id", "first_id").union(to_pivots).union(between_stars)
-    return sketches, lowest_reachable(links).toDF("doc_id", "root")
+    return equal_sets.select("doc_id", "first_id").union(to_pivots).union(between_stars)
 
 
 def _with_sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -130,6 +141,14 @@ def _bucket_members(sets: DataFrame, banding: Banding) -> DataFrame:
     return materialize(with_totals(ranked, ["bucket"], ["doc_id"], pivot=pivot), "buckets")
 
 
+def _own_pivots(members: DataFrame) -> DataFrame:
+    """Each document's ``pivot_id``: the other document that leads most of its buckets, if any."""
+    votes = F.count_if(F.col("doc_id") != F.col("pivot.doc_id")).alias("votes")
+    choice = F.max(F.struct("votes", "pivot"))["pivot"]["doc_id"].alias("pivot_id")
+    by_document = members.repartition("doc_id")
+    return by_document.groupBy("doc_id", "pivot").agg(votes).groupBy("doc_id").agg(choice)
+
+
 def _pivot_links(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     side = F.struct("doc_id", *_COMPARED)
     followers = candidates.where(F.col("doc_id") != F.col("pivot_id"))
