@@ -120,15 +120,15 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, whether it holds benchmark items, how many, and the closest of them."""
+    """For every document, whether it holds benchmark items, and which at what distance."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
-    closest = F.array_min(F.arrays_zip("matches.distance", "matches.item_id"))
+    listed = F.transform("matches", lambda match: F.concat_ws(":", match.item_id, match.distance))
     return with_benchmark_matches(read_corpus_table(spark, data_dir), benchmark).select(
         "doc_id",
         (F.size("matches") > 0).alias("contaminated"),
         F.size("matches").cast("long").alias("n_items"),
-        closest["item_id"].alias("closest_item"),
-        closest["distance"].alias("distance"),
+        F.array_min("matches.distance").alias("least_distance"),
+        F.array_join(listed, ",").alias("items"),
     )
 
 

@@ -99,8 +99,8 @@ def test_benchmark_contamination(spark, data_dir):
     items = stored(data_dir, "benchmark", "item_id", "text")
     expected = Counter()
     for doc_id, text in stored(data_dir, "documents", "doc_id", "text"):
-        held = [item_id for item_id, item in items if item in text]
-        expected[doc_id, bool(held), len(held), min(held, default=None), 0 if held else None] += 1
+        held = [f"{item_id}:0" for item_id, item in sorted(items) if item in text]
+        expected[doc_id, bool(held), len(held), 0 if held else None, ",".join(held)] += 1
     assert result(queries.benchmark_contamination, spark, data_dir) == expected
 
 
