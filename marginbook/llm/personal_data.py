@@ -24,6 +24,7 @@ SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.
 
 _LOCAL_PART = frozenset(string.ascii_letters + string.digits + "._%+-")
 _IPV6_PART = frozenset(string.hexdigits + ":")
+_LONGEST_STREET = 80
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _SPELLED_DOMAIN = re.compile(r" ?[a-z0-9-]++(?:(?:\.| ?[\[(]dot[\])] ?)[a-z0-9-]++)++", re.I | re.A)
@@ -31,6 +32,7 @@ _DOTTED_NUMBERS = re.compile(r"[0-9]++(?:\.[0-9]++){0,3}+")
 _DIGIT_GROUPS = re.compile(r"[0-9](?:[ -]?[0-9])*+")
 _DIALLED = re.compile(r"[0-9][ ().0-9-]*+")
 _HEX_GROUPS = re.compile(r"[0-9A-Fa-f:]*+")
+_HOUSE_AND_STREET = re.compile(r"\b[0-9]{1,5}+[A-Za-z]?(?: [A-Z0-9][a-z0-9]*+){1,3}+ \Z")
 _USER_INFO = re.compile(r"([^\s/@:]++:[^\s/@]++)@\w")
 _WALLET = re.compile(r"\b0x[0-9A-Fa-f]{40}\b")
 _ACCESS_KEY = re.compile(r"\b(?:(?:AKIA|ASIA)[0-9A-Z]{16}|ghp_[0-9A-Za-z]{36})\b")
@@ -114,6 +116,11 @@ def _ipv6(text: str, start: int, end: int, floor: int) -> Reading:
     return Reading(first, last, True)
 
 
+def _street_address(text: str, start: int, end: int, floor: int) -> Reading | None:
+    found = _HOUSE_AND_STREET.search(text, max(floor, start - _LONGEST_STREET), start)
+    return found and Reading(found.start(), end, not text[end : end + 1].isalpha())
+
+
 def _is_iban(value: str) -> bool:
     compact = value.replace(" ", "")
     number = "".join(str(int(character, 36)) for character in compact[4:] + compact[:4])
@@ -165,6 +172,7 @@ _KINDS: dict[str, tuple[Iterable[str], Parser]] = {
     "phone": ("+", _phone),
     "spelled_email": (_cues("[at]", "(at)"), _spelled_email),
     "ipv6": (":", _ipv6),
+    "street_address": (["Street", "Avenue", "Road", "Lane", "Boulevard"], _street_address),
     "local_phone": (_cues("tel", "phone", "telephone", "mobile", "fax"), _after_cue(_CUED_PHONE)),
     "url_login": (["://"], _after_cue(_USER_INFO)),
     "iban": (_cues("iban"), _after_cue(_CUED_IBAN, _is_iban)),
@@ -218,8 +226,10 @@ def with_personal_data(docs: DataFrame) -> DataFrame:
     """Add ``spans``: the ``kind``, ``start`` and exclusive ``end`` of each find, in code points.
 
     Spans come in the order of ``KINDS``, then by start. Those of one kind are leftmost and do not
-    overlap, and a value that fails its check is not searched again for a shorter one. Each row is
-    scanned by itself, without a shuffle; an empty text has no spans.
+    overlap, and a value that fails its check is not searched again for a shorter one. Each row,
+    repeated or not, is scanned whole and by itself, without a shuffle. A null or empty text has no
+    spans, an empty table gives no rows, and other columns pass through unless they are called
+    ``spans``.
     """
 
     def prepare() -> Callable[[pa.Array], pa.Array]:
@@ -230,7 +240,10 @@ def with_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
-    """Replace each find in ``text`` by a tag such as ``[EMAIL]``; overlapping finds share one."""
+    """Replace each find in ``text`` by a tag such as ``[EMAIL]``.
+
+    Overlapping finds share one tag, and a null text becomes empty. All rows and columns stay.
+    """
 
     def prepare() -> Callable[[pa.Array], pa.Array]:
         scanner = Scanner()

@@ -34,6 +34,7 @@ def test_the_base_kinds_follow_their_patterns(text):
         ("call +1 (202) 555-0100. ", [("phone", "+1 (202) 555-0100")]),
         ("to jo [at] example [dot] org now", [("spelled_email", "jo [at] example [dot] org")]),
         ("host 2001:db8::8a2e:7334.", [("ipv6", "2001:db8::8a2e:7334")]),
+        ("to 12B Old Mill Road, left", [("street_address", "12B Old Mill Road")]),
         ("Tel.: (030) 555 0100", [("local_phone", "(030) 555 0100")]),
         ("ftp://jo:hunter2@localhost/x", [("url_login", "jo:hunter2")]),
         ("IBAN GB82 WEST 1234 5698 7654 32.", [("iban", "GB82 WEST 1234 5698 7654 32")]),
@@ -52,7 +53,7 @@ def test_each_kind_is_expanded_to_its_boundaries(text, expected):
     "text",
     [
         "at 12:30:45 on 2023-01-05, version 2.0.1, see https://example.com/a?b=1",
-        "std::vector, Face::add, @handle, 3 + 4",
+        "std::vector, Face::add, @handle, 3 + 4, on Wall Street, 2 Red Roadsters",
         "hotel 12345678, password: required., SSN 000-12-3456, IBAN GB00 WEST 1234 5698 7654 32",
         "hash 0x" + "ab" * 32,
     ],
