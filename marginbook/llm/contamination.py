@@ -57,7 +57,10 @@ def with_benchmark_matches(
     """Add the ``item_id`` and least edit ``distance`` of every benchmark item in the whole text.
 
     The items are broadcast in blocks of about ``block_bytes``, with one pass over the documents for
-    each block and no shuffle of them. A repeated item counts once, and empty texts match nothing.
+    each block and no shuffle of them. Matches are sorted by item, and a repeated item counts once.
+    A null or empty text matches nothing, and an item without an id matches under a null one. Each
+    row, repeated or not, is judged by itself. An empty benchmark matches nothing, an empty table
+    gives no rows, and other columns pass through unless they have the name ``column``.
     """
     items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text"))
     (size,) = items.agg(F.sum(F.octet_length("text") + _BYTES_PER_ITEM)).first()

@@ -34,9 +34,10 @@ def sha256(content: bytes) -> str:
 def exact_duplicate_groups(docs: DataFrame, digest: Digest = sha256) -> DataFrame:
     """One row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``digest``.
 
-    Texts are equal if they are identical without their ASCII white space. Of a group, the text with
-    the most code points stays, then the smallest id, with a null id last. Exactly one row of a
-    group is kept, even if that row is repeated.
+    Texts of any length are equal if they are identical without their ASCII white space, so null,
+    empty and blank texts form one group. Of a group, the text with the most code points stays, then
+    the smallest id, with a null id last. Exactly one row of a group is kept, even if that row is
+    repeated. An empty table gives no rows, and other columns are ignored, whatever they are called.
     """
     salted = _merge_salts(docs.select("doc_id", "text"), digest)
     salted = salted.withColumns({"salt_winner": F.col("winner"), "won_salt": F.col("has_won")})
@@ -59,7 +60,7 @@ def exact_duplicate_groups(docs: DataFrame, digest: Digest = sha256) -> DataFram
 
 
 def drop_exact_duplicates(docs: DataFrame, digest: Digest = sha256) -> DataFrame:
-    """The rows, unchanged, that ``exact_duplicate_groups`` keeps."""
+    """The rows, with all their columns unchanged, that ``exact_duplicate_groups`` keeps."""
     salt_winners = _merge_salts(docs, digest).where("has_won")
     return _merge_winners(salt_winners).where("has_won").select("row.*")
 

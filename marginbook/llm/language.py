@@ -124,8 +124,10 @@ def fit_languages(
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, the likeliest language of the whole text, and its probability ``score``.
 
-    A text without any letter is ``und`` with score 0, and so is every text if the model has learned
-    no language. A tie goes to the language that sorts first. Nothing is shuffled.
+    A text that is null or has no letter is ``und`` with score 0, and so is every text if the model
+    has learned no language. A tie goes to the language that sorts first. Repeated rows get the same
+    answer, an empty table gives no rows, and other columns pass through unless they have one of the
+    two names. Nothing is shuffled.
     """
 
     def prepare() -> Callable[[pa.Array], pa.Array]:

@@ -51,8 +51,10 @@ def near_duplicate_groups(
 
     The component is the smallest id that links lead to, and that document is the one kept. Words
     are runs of anything but ASCII white space, with A to Z in lower case. A text of fewer words
-    than a shingle has them all as its one shingle. A row without words or without an id is linked
-    with nothing and kept. Rows that share an id are one document, with the links of all of them.
+    than a shingle has them all as its one shingle. A row with a null id, a null text or no words is
+    linked with nothing and kept. Rows that share an id are one document, with the links of all of
+    them. Texts count in full, an empty table gives no rows, and other columns are ignored, whatever
+    they are called. ``block_shingles`` only affects how the work is spread.
     """
     sizes, roots = _find_roots(docs, similarity, block_shingles)
     return sizes.join(roots, "doc_id", "left").select(
@@ -64,7 +66,7 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows, unchanged, that ``near_duplicate_groups`` keeps."""
+    """The rows, with all their columns unchanged, that ``near_duplicate_groups`` keeps."""
     _, roots = _find_roots(docs, similarity, _BLOCK_SHINGLES)
     return docs.join(roots, docs["doc_id"] == roots["doc_id"], "left_anti")
 

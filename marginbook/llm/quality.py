@@ -114,7 +114,9 @@ def fit_quality(
 def with_quality(docs: DataFrame, model: LinearModel, threshold: float = 0.7) -> DataFrame:
     """Add each whole text's probability ``score`` of being good, and ``predicted`` 1 or 0.
 
-    Only the text counts, and an empty one gets the score of the model's bias. Nothing is shuffled.
+    Only the text counts, however long, so repeated rows score alike and nulls elsewhere do not
+    matter. A null or empty text gets the score of the model's bias. An empty table gives no rows,
+    and other columns pass through unless they have one of the two names. Nothing is shuffled.
     """
     return with_scores(docs, model, _features, threshold)
 

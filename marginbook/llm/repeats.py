@@ -78,7 +78,9 @@ def remove_repeats(docs: DataFrame, window: int = 50, hot_count: int = 5_000) ->
     A byte goes if it lies in a string of ``window`` bytes that a document with a smaller id also
     holds. Spans are ascending and maximal, with exclusive ends, and may cut through a character.
     Repeats within a document stay. Rows with the same id take nothing from each other, and a row
-    without an id neither loses nor causes anything. ``hot_count`` only affects how work is spread.
+    without an id neither loses nor causes anything. A null text is empty, an empty table gives no
+    rows, and other columns pass through unless they have one of the two names. ``hot_count`` only
+    affects how work is spread.
     """
     if window < SHORTEST_WINDOW:
         raise ValueError(f"a window must have at least {SHORTEST_WINDOW} bytes")

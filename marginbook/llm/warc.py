@@ -73,7 +73,8 @@ def write_archives(
     Of equal payloads with at least ``revisit_from`` bytes, the smallest page id is a response and
     the others are revisits that refer to it. Rows that repeat the smallest id are all responses,
     and a null id comes last. Null html is an empty payload, and a missing URL is ``about:blank``.
-    Returns each archive's ``path`` and number of ``records``.
+    Payloads of any length are stored whole, other columns are ignored, and an empty table gives an
+    empty folder. Returns each archive's ``path`` and number of ``records``.
     """
     folder = Folder.at(pages.sparkSession, path)
     target = TaskFolder.of(folder)
