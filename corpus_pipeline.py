@@ -2,10 +2,19 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the
 ``documents``, ``labels`` and ``benchmark`` tables. All but the last return rows unchanged.
+
+A null text counts as empty and a null source as a source of its own; a row without an id has no
+near duplicates. Texts count in full. Repeated rows are merged by the second stage and otherwise
+share their fate. An empty table passes through, and so do further columns of any name, except that
+``copy_no`` is replaced.
+
+As a script, this takes the folder of the tables and a new folder for the mix.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marginbook.llm.contamination import drop_contaminated
@@ -15,6 +24,7 @@ from marginbook.llm.near_duplicates import drop_near_duplicates
 from marginbook.llm.queries import TRAINING_MIX, read_corpus_table, toxicity_model
 from marginbook.llm.similarity import Similarity
 from marginbook.llm.toxicity import drop_toxic
+from marginbook.session import build_session
 from marginbook.storage.scratch import materialize
 
 
@@ -58,3 +68,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("source", help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder that gets the mix as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.source).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
