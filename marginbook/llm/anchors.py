@@ -33,9 +33,9 @@ _SAMPLE_HITS = 50
 _MOST_HOT_ANCHORS = 1_000_000
 _ANCHORS_PER_BUCKET = 2_000_000
 _DEALT_BYTES = 8 * 2**20
-# Anchors that occur at most this often are grouped with their neighbours, so many at a time.
+# A group spans so many neighbouring pieces: fewer if their anchors occur more often than rarely.
 _RARE = 32
-_PIECES_PER_GROUP = 256
+_RARE_PIECES, _COMMON_PIECES = 64, 8
 
 _SAMPLED = pa.schema({"anchor": pa.int64()})
 _OWNER = {"doc_id": pa.int64(), "version": pa.int32()}
@@ -201,8 +201,8 @@ def _occurrences(window: int, hot: Broadcast, batches: Batches) -> Iterator[Rout
 def _mark_shared(batches: Batches) -> Iterator[Routed]:
     """Give a group to the anchors of one bucket that occur in several documents.
 
-    A rare anchor takes its group from its place in one of those documents, the same one for the
-    same documents. The pieces of a long repeat thus stay together and travel as one passage.
+    An anchor takes its group from its place in one of those documents, the same one for the same
+    documents. The pieces of a long repeat thus stay together and travel as one passage.
     """
     ids, versions, numbers, tags = _unpack(batches, _OCCURRENCE)
     order = np.sort(tags.astype(np.int64) << 32 | np.arange(len(tags))) & 0xFFFFFFFF
@@ -211,9 +211,9 @@ def _mark_shared(batches: Batches) -> Iterator[Routed]:
     is_shared = np.minimum.reduceat(owners, firsts) < np.maximum.reduceat(owners, firsts)
 
     shared, counts = order[np.repeat(is_shared, counts)], counts[is_shared]
-    firsts = bounds_of(counts)[:-1]
-    places = _small_hash(ids[shared]) + numbers[shared] // _PIECES_PER_GROUP
-    groups = np.where(counts <= _RARE, np.minimum.reduceat(places, firsts), tags[shared[firsts]])
+    spans = np.repeat(np.where(counts <= _RARE, _RARE_PIECES, _COMMON_PIECES), counts)
+    places = _small_hash(ids[shared] ^ spans << 48) + numbers[shared] // spans
+    groups = np.minimum.reduceat(places, bounds_of(counts)[:-1])
     marks = np.repeat(groups, counts) << 32 | numbers[shared]
 
     as_dealt = np.argsort(shared)
