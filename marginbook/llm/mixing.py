@@ -20,7 +20,8 @@ from marginbook.llm.frames import free_name
 from marginbook.storage.scratch import materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
-_RANK_BINS = 4096
+# The end of a sample is narrowed down by histograms of ranks with ever finer bins.
+_RANK_BINS = (2**8, 2**16)
 _MOST_BROADCAST_SOURCES = 100_000
 
 
@@ -93,16 +94,23 @@ def _with_plan(docs: DataFrame, recipe: Recipe, size: Column, name: str) -> Data
         same = F.col("source").cast("string").eqNullSafe(F.col(column)["source"])
         return rows.join(F.broadcast(packed) if are_few else packed, same, how)
 
-    ranked = attach(units, shares, "share")
-    ranked = ranked.select("source", *_draw(F.struct(*units.columns), F.col("share"), recipe))
-    edges = materialize(_edge_bins(ranked), "edges")
-    cutoffs = _cutoffs(attach(ranked, edges, "edge"))
-    plans = attach(shares, cutoffs, "found", "left")
+    ranked = attach(units, shares, "share").select(
+        "source",
+        _rank(F.struct(*units.columns), F.col("share.scale"), recipe).alias("rank"),
+        _measure(recipe).alias("measure"),
+        F.col("share.sample_size").alias("missing"),
+    )
+    for bins in _RANK_BINS:
+        binned = ranked.withColumn("bin", F.floor(F.col("rank") * bins))
+        with_edge = attach(binned, materialize(_edge_bins(binned), "edges"), "edge")
+        in_edge = with_edge.where(F.col("bin") == F.col("edge.bin"))
+        ranked = in_edge.select("source", "rank", "measure", "edge.missing", "bin")
+    plans = attach(shares, _cutoffs(ranked), "found", "left")
     plans = plans.select(*shares.columns, F.coalesce("found.cutoff", F.lit(1.0)).alias("cutoff"))
 
     plan_name = free_name(docs, "plan")
     own, plan = F.col(name), F.col(plan_name)
-    rank, _, _ = _draw(own, plan, recipe)
+    rank = _rank(own, plan["scale"], recipe)
     mix = F.struct(
         own["size"].alias("size"),
         plan["source_size"].alias("source_size"),
@@ -114,9 +122,9 @@ def _with_plan(docs: DataFrame, recipe: Recipe, size: Column, name: str) -> Data
 
 
 def _shares(histogram: DataFrame, recipe: Recipe) -> DataFrame:
-    """Each source's ``target``, its ``whole`` copies, and the ``scale`` of its probabilities.
+    """Each source's ``target``, ``whole`` copies, ``sample_size`` and ``scale`` of probabilities.
 
-    The scale makes the sample's expected size equal to what the whole copies leave of the target.
+    The scale makes the sample's expected words equal to what the whole copies leave of the target.
     """
     size, source_size, target = F.col("size"), F.col("source_size"), F.col("target")
     words = size * F.col("count")
@@ -139,7 +147,12 @@ def _shares(histogram: DataFrame, recipe: Recipe) -> DataFrame:
         room=words,
         amount=target - F.col("whole") * source_size,
     )
-    return sizes.groupBy("source", source_size, target, "whole").agg(F.max("level").alias("scale"))
+    expected = F.col("count") * _chance(size, F.col("level"), recipe) * _measure(recipe)
+    return sizes.groupBy("source", source_size, target, "whole").agg(
+        F.max("level").alias("scale"),
+        # Decimals add up to the same sum in any order.
+        F.sum(expected.cast("decimal(28,9)")).alias("sample_size"),
+    )
 
 
 def _source_weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
@@ -172,46 +185,47 @@ def _appeal(size: Column, recipe: Recipe) -> Column:
     return F.when(size > 0, F.pow(size, recipe.length_bias)).otherwise(0.0)
 
 
-def _draw(unit: Column, share: Column, recipe: Recipe) -> tuple[Column, Column, Column]:
-    """A document's ``rank``, its ``measure`` in the sample, and what it is ``expected`` to add.
+def _chance(size: Column, scale: Column, recipe: Recipe) -> Column:
+    return F.least(scale * _appeal(size, recipe), F.lit(1.0))
+
+
+def _measure(recipe: Recipe) -> Column:
+    """What a document adds to the size of a sample."""
+    return F.col("size") if recipe.fixed_in == "words" else F.lit(1)
+
 
-    The rank is the Pareto ratio q as q / (1 + q), which keeps the order and lies between 0 for a
-    certain document and 1 for an impossible one.
+def _rank(unit: Column, scale: Column, recipe: Recipe) -> Column:
+    """A document's random odds over its inclusion odds.
+
+    The ratio q is given as q / (1 + q), which keeps the order and lies between 0 for a certain
+    document and 1 for an impossible one.
     """
-    chance = F.least(share["scale"] * _appeal(unit["size"], recipe), F.lit(1.0))
+    chance = _chance(unit["size"], scale, recipe)
     bits = F.xxhash64(F.lit(recipe.seed), unit["doc_id"], unit["source"], unit["size"])
     uniform = (F.shiftrightunsigned(bits, 12) + 0.5) * 2.0**-52
     against, in_favour = uniform * (1 - chance), (1 - uniform) * chance
-    measure = unit["size"] if recipe.fixed_in == "words" else F.lit(1)
-    # Decimals add up to the same sum in any order.
-    expected = (chance * measure).cast("decimal(28,9)")
-    rank = against / (against + in_favour)
-    return rank.alias("rank"), measure.alias("measure"), expected.alias("expected")
-
-
-def _edge_bins(ranked: DataFrame) -> DataFrame:
-    """The bin of ranks in which each source's sample ends, so that only that bin needs sorting."""
-    source = Window.partitionBy("source")
-    through = F.sum("measure").over(source.orderBy("bin"))
-    missing = F.sum("expected").over(source) - (through - F.col("measure"))
+    return against / (against + in_favour)
+
+
+def _edge_bins(binned: DataFrame) -> DataFrame:
+    """The bin in which each source's sample ends, and how much is still ``missing`` before it."""
+    measure, missing = F.col("measure"), F.col("missing")
+    through = F.sum(measure).over(Window.partitionBy("source").orderBy("bin"))
     return (
-        ranked.groupBy("source", F.floor(F.col("rank") * _RANK_BINS).alias("bin"))
-        .agg(F.sum("measure").alias("measure"), F.sum("expected").alias("expected"))
-        .withColumn("missing", missing)
-        .where((F.col("missing") >= 0) & (F.col("missing") < F.col("measure")))
+        binned.groupBy("source", "missing", "bin")
+        .agg(F.sum(measure).alias("measure"))
+        .withColumn("missing", missing - (through - measure))
+        .where((missing >= 0) & (missing < measure))
         .select("source", "bin", "missing")
     )
 
 
-def _cutoffs(ranked: DataFrame) -> DataFrame:
+def _cutoffs(in_edge: DataFrame) -> DataFrame:
     """The lowest rank that each source leaves out: the first to overshoot by half its measure."""
-    ranks = (
-        ranked.where(F.floor(F.col("rank") * _RANK_BINS) == F.col("edge.bin"))
-        .groupBy("source", "edge.bin", "edge.missing", "rank")
-        .agg(F.sum("measure").alias("measure"))
-    )
-    through = F.sum("measure").over(Window.partitionBy("source").orderBy("rank"))
-    overshoots = through - F.col("measure") / 2 >= F.col("missing")
-    bin_end = F.least((F.col("bin") + 1) / _RANK_BINS, F.lit(1.0))
+    measure = F.col("measure")
+    ranks = in_edge.groupBy("source", "bin", "missing", "rank").agg(F.sum(measure).alias("measure"))
+    through = F.sum(measure).over(Window.partitionBy("source").orderBy("rank"))
+    overshoots = through - measure / 2 >= F.col("missing")
+    bin_end = F.least((F.col("bin") + 1) / _RANK_BINS[-1], F.lit(1.0))
     bounded = ranks.withColumn("cutoff", F.when(overshoots, F.col("rank")).otherwise(bin_end))
     return bounded.groupBy("source").agg(F.min("cutoff").alias("cutoff"))
