@@ -60,7 +60,9 @@ def with_mix(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> Dat
     Size is the number of words unless another measure is given. Fixed in words, a source misses its
     target by at most half a document. A null source is a source of its own, and a document of size
     0 gets only the whole copies. Rows with the same id, source and size are taken or left together.
-    The result depends on the rows and the seed, but not on their order or partitioning.
+    The result depends on the rows and the seed, but not on their order or partitioning. A null text
+    has size 0, an empty table gives no rows, and other columns pass through unless they have one of
+    the four names.
     """
     mix = free_name(docs, "mix")
     planned = _with_plan(docs, recipe, word_count() if size is None else size, mix)
