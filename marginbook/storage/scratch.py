@@ -7,7 +7,6 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from marginbook.storage.folder import Folder
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_APPLICATION_FOLDERS: dict[tuple[str, str], str] = {}
 
 
 @contextmanager
@@ -69,6 +69,9 @@ def _shared_path(spark: SparkSession) -> str:
     raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
 
 
-@cache
 def _application_folder(spark: SparkSession, shared_path: str) -> Folder:
-    return Folder.at(spark, shared_path).temporary("marginbook")
+    """One folder for all sessions of an application; a stream has a session for every batch."""
+    key = spark.sparkContext.applicationId, shared_path
+    if key not in _APPLICATION_FOLDERS:
+        _APPLICATION_FOLDERS[key] = Folder.at(spark, shared_path).temporary("marginbook").path
+    return Folder(spark, _APPLICATION_FOLDERS[key])

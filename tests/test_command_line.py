@@ -59,3 +59,11 @@ def test_a_report_is_stored_as_a_table(spark, tmp_path):
     main(["report", str(tables), str(tmp_path / "out"), "--job=distinct_pairs"], spark)
     stored = Edition.current(spark, str(tmp_path / "out")).read_table("distinct_pairs")
     assert text_rows(stored) == ["1,AAA-USDC,AAA,2"]
+
+
+def test_a_report_keeps_the_files_that_its_job_writes(spark, tmp_path):
+    tables = write_tables(tmp_path, {"fills": [fill(1, 2)]})
+    main(["report", str(tables), str(tmp_path / "out"), "--job=trades_ledger"], spark)
+    own = tmp_path / "out/trades_ledger"
+    edition = own / (own / "CURRENT").read_text().strip()
+    assert "AAA-USDC,Buy,2,10,20" in (edition / "account_id=1/Output/Trades.csv").read_text()

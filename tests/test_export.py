@@ -59,6 +59,15 @@ def test_a_rerun_replaces_the_earlier_output(spark, tmp_path):
     assert list(written_files(current)) == ["account_id=2/Output/Trades.csv"]
 
 
+def test_output_can_lie_behind_one_of_hadoops_mount_tables(spark, tmp_path):
+    mount = "fs.viewfs.mounttable.books.link./tax"
+    spark.sparkContext._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    export = LedgerExport(fills=table(spark, "fills", [fill(1, 1)]))
+    edition = export.run("viewfs://books/tax/2023", [layouts.TRADES])
+    assert exported_files(edition, [layouts.TRADES]).records().count() == 1
+    assert (tmp_path / "2023/edition-000001/account_id=1/Output/Trades.csv").exists()
+
+
 def test_odd_pair_names_stay_distinct_and_inside_the_folder(spark, tmp_path):
     markets = ["A-USD", "a-usd", "A-USD ", "A/USD", "A‑USD"]
     markets += ["../../../x", "", "_", "A\nB", "L" * 999]

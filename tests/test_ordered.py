@@ -16,6 +16,7 @@ from marginbook.operators.ordered import (
     Total,
     numbered,
 )
+from marginbook.operators.totals import with_totals
 from tests.support import assert_same_rows, records, splitting_session
 
 COLUMNS = "key string, place long, value long"
@@ -107,6 +108,18 @@ def test_salted_join_keeps_every_row_once(spark, rows):
     assert Counter(map(tuple, joined.collect())) == expected
 
 
+def test_group_totals_leave_a_hot_group_spread(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    frame = session.range(9000).withColumn("key", F.greatest("id", F.lit(8989)))
+    totals = {"size": (F.sum, F.lit(1)), "lowest": (F.min, "id")}
+    summed = with_totals(frame, ["key"], ["id"], having=F.col("size") > 1, **totals)
+    tasks = summed.groupBy("key", "size", "lowest", F.spark_partition_id()).count().collect()
+    assert {task[:3] for task in tasks} == {(8989, 8990, 0)}
+    assert sum(task["count"] for task in tasks) == 8990 > 2 * max(task["count"] for task in tasks)
+
+
 def test_hot_keys_must_not_tear_groups(spark):
     with pytest.raises(ValueError, match="tear"):
         OrderedGroups.of(spark.range(1), ["id"], ["id"], HotKeys(("other",)))

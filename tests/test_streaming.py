@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from marginbook.queries.streams import stream_funding_daily
+from marginbook.storage.scratch import scratch_folder
 from marginbook.streaming.base import read_feed
 from marginbook.streaming.fills import (
     ClosedLoansStream,
@@ -92,6 +93,8 @@ def test_positions_follow_fill_order_not_arrival(session, tmp_path):
 
 def test_a_late_fill_withdraws_and_replaces_published_loans(session, tmp_path):
     job = ClosedLoansStream(session, str(tmp_path))
+    scratch = scratch_folder(session, "unused").parent
+    scratch_before = scratch.names()
     columns = ("block_no", "first_fill_id", "principal")
     loans = deliver(job, fills=[fill(1, 1), fill(3, -1), fill(4, -2), fill(5, 2), fill(9, 0)])
     assert text_rows(loans, *columns) == ["0,1,10", "1,4,2"]
@@ -99,6 +102,7 @@ def test_a_late_fill_withdraws_and_replaces_published_loans(session, tmp_path):
     assert text_rows(job.read()) == []
     assert text_rows(deliver(job, fills=[fill(6, -1), fill(2, 1)]), *columns) == ["0,1,20"]
     assert text_rows(job.unusable.read(), "fill_id", "reason") == ["9,bad_size"]
+    assert scratch.names() == scratch_before
 
 
 def test_deposits_meet_fills_whichever_comes_first(session, tmp_path):
