@@ -12,10 +12,11 @@ Boilerplate that would overfill a group is spread by its content, and then windo
 
 from __future__ import annotations
 
+import math
 import zlib
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from marginbook.llm.anchors import Pieces, block_offsets, route_pieces, unpack_marks
-from marginbook.llm.arrays import bounds_of, eight_bytes, joined_spans, run_bounds
+from marginbook.llm.arrays import bounds_of, eight_bytes, joined_spans, ranges, run_bounds
 from marginbook.llm.frames import Batches, free_name, map_batches, row_batches, text_slices
 from marginbook.llm.suffix_array import suffix_array
 from marginbook.llm.words import utf8
@@ -34,6 +35,7 @@ from marginbook.session import task_slots
 
 SHORTEST_WINDOW = 16
 
+_LONGEST_RUN = 128
 _SORTED_BYTES = 2**13
 _REMEMBERED_BYTES = 2**25
 _BYTES_PER_ENTRY = 100
@@ -72,15 +74,18 @@ class Passage(NamedTuple):
         return Passage(self.doc_id, self.doc_id, self.version, start, end)
 
 
-def remove_repeats(docs: DataFrame, window: int = 50, hot_count: int = 5_000) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window: int = 50, hot_count: int = 5_000, group_bytes: int = 2**20
+) -> DataFrame:
     """Add the ``removed`` spans of each text's UTF-8 bytes, and the ``kept_bytes`` that are left.
 
     A byte goes if it lies in a string of ``window`` bytes that a document with a smaller id also
     holds. Spans are ascending and maximal, with exclusive ends, and may cut through a character.
     Repeats within a document stay. Rows with the same id take nothing from each other, and a row
     without an id neither loses nor causes anything. A null text is empty, an empty table gives no
-    rows, and other columns pass through unless they have one of the two names. ``hot_count`` only
-    affects how work is spread.
+    rows, and other columns pass through unless they have one of the two names. Only the spread of
+    the work depends on ``hot_count``, the occurrences from which an anchor is hot, and on
+    ``group_bytes``, which bounds a suffix array.
     """
     if window < SHORTEST_WINDOW:
         raise ValueError(f"a window must have at least {SHORTEST_WINDOW} bytes")
@@ -99,11 +104,11 @@ def remove_repeats(docs: DataFrame, window: int = 50, hot_count: int = 5_000) ->
     marked = joined(marks, found).select(*identity, "text", F.col(found)["marks"])
     marked = marked.toDF(*texts.columns, "marks").sortWithinPartitions("doc_id", "version")
     passages = map_batches(marked, partial(_cut_passages, window, hot), _PASSAGES)
-    # The second turn settles the single windows into which the first one cuts hot passages.
-    for _ in range(2):
+    # The second turn settles the single windows into which the first cuts what is too large.
+    for limit in (group_bytes, math.inf):
         grouped = passages.repartition(task_slots(docs.sparkSession), "group")
         in_order = grouped.sortWithinPartitions(*_PASSAGES.names)
-        passages = map_batches(in_order, partial(_compare_passages, window), _PASSAGES)
+        passages = map_batches(in_order, partial(_compare_passages, window, limit), _PASSAGES)
     spans = F.collect_list(F.struct("start", "end")).alias("spans")
     repeats = passages.groupBy("doc_id", "version").agg(spans)
 
@@ -160,7 +165,9 @@ def _marked_passages(docs: pa.RecordBatch, window: int, hot: np.ndarray) -> Iter
     groups[pieces.first_of(marked_rows) + numbers] = marked_groups
 
     is_hot = pieces.are_in(hot)
-    runs = run_bounds(pieces.rows, groups, np.cumsum(is_hot) * is_hot)
+    sizes = np.diff(run_bounds(pieces.rows, groups, np.cumsum(is_hot) * is_hot))
+    # Only a text that repeats itself stays in one group for long. Cut up, it yields equal passages.
+    runs = np.append(np.flatnonzero(ranges(0 * sizes, sizes) % _LONGEST_RUN == 0), len(groups))
     wanted = (groups[runs[:-1]] >= 0) | is_hot[runs[:-1]]
     first, last = runs[:-1][wanted], runs[1:][wanted] - 1
     ends = pieces.starts[last] + pieces.windows[last] - 1 + window
@@ -194,46 +201,70 @@ def _merge_copies(passages: Iterable[Passage]) -> Iterator[Passage]:
         yield repeat
 
 
-def _compare_passages(window: int, batches: Batches) -> Iterator[dict]:
+def _compare_passages(window: int, group_bytes: float, batches: Batches) -> Iterator[dict]:
     passages = (
         Passage(*row)
         for batch in batches
         for row in zip(*(column.to_pylist() for column in batch.columns), strict=True)
     )
-    outcomes = _compare_groups(_merge_copies(passages), window)
+    outcomes = _compare_groups(_merge_copies(passages), window, group_bytes)
     return row_batches(_merge_copies(outcomes), _PASSAGES, "content")
 
 
-def _compare_groups(passages: Iterable[Passage], window: int) -> Iterator[Passage]:
-    """Sort the suffixes of each group that has several documents; small groups share one array."""
-    group, waiting, size = [], [], 0
+def _compare_groups(
+    passages: Iterable[Passage], window: int, group_bytes: float
+) -> Iterator[Passage]:
+    """Sort the suffixes of each group that has several documents; small groups share one array.
+
+    A group that outgrows ``group_bytes`` is passed on window by window instead.
+    """
+    waiting, group, current = _Sortable(), _Sortable(), None
     for passage in passages:
         if passage.content is None:
             yield passage
-        elif passage.is_hot:
+            continue
+        if passage.group != current:
+            if len({doc_id for _, doc_id in group.places}) > 1:
+                waiting.extend(group.drain())
+            if waiting.size >= _SORTED_BYTES:
+                yield from waiting.repeats(window)
+                waiting = _Sortable()
+            group, current = _Sortable(), passage.group
+        if passage.is_hot:
             yield from _single_windows(passage, window)
-        elif group and passage.group != group[0].group:
-            if group[0].doc_id != group[-1].doc_id:
-                waiting += group
-                size += sum(len(member.content) for member in group)
-            if size >= _SORTED_BYTES:
-                yield from _sorted_repeats(waiting, window)
-                waiting, size = [], 0
-            group = [passage]
-        else:
-            group.append(passage)
-    yield from _sorted_repeats(waiting + group, window)
-
-
-def _sorted_repeats(passages: list[Passage], window: int) -> Iterator[Passage]:
-    places = defaultdict(list)
-    for passage in passages:
-        places[passage.content, passage.doc_id].append(passage)
-    contents, ids = [content for content, _ in places], [doc_id for _, doc_id in places]
-    copies = list(places.values())
-    for number, start, end in repeated_spans(contents, ids, window):
-        for passage in copies[number]:
-            yield passage.repeat(passage.start + start, passage.start + end)
+            continue
+        group.extend([passage])
+        if group.size > group_bytes:
+            for member in group.drain():
+                yield from _single_windows(member, window)
+    waiting.extend(group.drain())
+    yield from waiting.repeats(window)
+
+
+class _Sortable:
+    """Passages for one suffix array. Those that a document holds several times are sorted once."""
+
+    def __init__(self) -> None:
+        self.places: dict[tuple[bytes, int], list[Passage]] = {}
+        self.size = 0
+
+    def extend(self, passages: Iterable[Passage]) -> None:
+        for passage in passages:
+            copies = self.places.setdefault((passage.content, passage.doc_id), [])
+            self.size += 0 if copies else len(passage.content)
+            copies.append(passage)
+
+    def drain(self) -> Iterator[Passage]:
+        """Hand over the passages. Their size still counts."""
+        places, self.places = self.places, {}
+        return chain.from_iterable(places.values())
+
+    def repeats(self, window: int) -> Iterator[Passage]:
+        contents, ids = ([key[part] for key in self.places] for part in (0, 1))
+        copies = list(self.places.values())
+        for number, start, end in repeated_spans(contents, ids, window):
+            for passage in copies[number]:
+                yield passage.repeat(passage.start + start, passage.start + end)
 
 
 def _single_windows(passage: Passage, window: int) -> Iterator[Passage]:

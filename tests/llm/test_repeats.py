@@ -41,8 +41,10 @@ def test_pieces_cover_each_window_once_and_equal_windows_share_an_anchor(texts,
     assert covered == [(row, at) for row, count in enumerate(counts) for at in range(count)]
 
 
-@pytest.mark.parametrize(("window", "hot_count"), [(50, 5000), (50, 20), (17, 45)])
-def test_removal_matches_a_table_of_all_windows(spark, window, hot_count):
+@pytest.mark.parametrize(
+    ("window", "hot_count", "group_bytes"), [(50, 5000, 2**20), (50, 20, 2**20), (17, 45, 400)]
+)
+def test_removal_matches_a_table_of_all_windows(spark, window, hot_count, group_bytes):
     draw = random.Random(window)
     long, boilerplate = prose(draw, 3000), prose(draw, 20)
     texts = [
@@ -57,7 +59,8 @@ def test_removal_matches_a_table_of_all_windows(spark, window, hot_count):
     twice = prose(draw, 30)
     rows = [*enumerate(texts), (500, long), (500, long), (500, twice * 2), (None, long)]
     rows += [(-(2**63), boilerplate[40:]), (2**63 - 1, twice)]
-    result = rows_of(remove_repeats(with_clashes(documents(spark, rows)), window, hot_count))
+    docs = with_clashes(documents(spark, rows))
+    result = rows_of(remove_repeats(docs, window, hot_count, group_bytes))
     assert Counter(
         (row["doc_id"], tuple(tuple(span.values()) for span in row["removed"]), row["kept_bytes"])
         for row in result
