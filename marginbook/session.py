@@ -19,6 +19,10 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Writing many small files is much work for few bytes, so idle cores should get a share.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # An export compiles several hundred classes, and its datasets have many in common.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
