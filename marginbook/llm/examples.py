@@ -15,6 +15,7 @@ MOST_CLASSES = 1_000
 
 # No one text may use more than this share of a sample's bytes.
 _LARGEST_SHARE = 0.1
+_SPARE_FOR_COPIES = 2
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,7 @@ def draw_examples(labelled: DataFrame, bound: SampleBound) -> tuple[pa.Array, np
 
     The classes take turns until the bound is reached, so a rare class is not crowded out.
     """
-    labelled = labelled.select(valid_text().alias("text"), "label").dropna()
+    labelled = labelled.select(valid_text().alias("text"), "label").dropna(subset="label")
     counts = labelled.groupBy("label").count().limit(MOST_CLASSES + 1).collect()
     if len(counts) > MOST_CLASSES:
         raise ValueError(f"cannot learn more than {MOST_CLASSES} classes")
@@ -59,7 +60,10 @@ def draw_examples(labelled: DataFrame, bound: SampleBound) -> tuple[pa.Array, np
             "turn": F.shiftrightunsigned(F.xxhash64("text", "label"), 11) * 2.0**-53 * class_size,
             "size": F.octet_length("text"),
         }
-    ).where(F.col("size") <= bound.size * _LARGEST_SHARE)
+    )
+    # A class has about one row per turn, so later turns need not even be shuffled.
+    queue = queue.where(F.col("turn") < bound.rows * _SPARE_FOR_COPIES)
+    queue = queue.where(F.col("size") <= bound.size * _LARGEST_SHARE)
     front = queue.select("turn", "size").distinct().orderBy("turn").limit(bound.rows).toArrow()
     fitting = front["turn"].to_numpy()[np.cumsum(front["size"].to_numpy()) <= bound.size]
     drawn = queue.where(F.col("turn") <= float(fitting.max(initial=-1))).distinct().toArrow()

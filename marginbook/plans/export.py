@@ -210,6 +210,10 @@ class LedgerExport:
 
     def _loan_legs(self, layout: Layout) -> OrderedGroups:
         legs = loan_ledger(self.loans, _LOAN_SIDES[layout.name])
+        if not layout.is_per_pair:
+            # An account that has borrowed only on the other side gets an empty ledger.
+            owners = self.loans.select(*_ACCOUNT, F.lit(True).alias(layouts.HEADER_ONLY)).distinct()
+            legs = legs.unionByName(owners, allowMissingColumns=True)
         keys = POSITION_KEYS if layout.is_per_pair else _ACCOUNT
         order = [name for name in ("ledger_date", "pair", "block_no", "label") if name not in keys]
         return OrderedGroups.of(legs, keys, order, self.hot_borrowers)
@@ -282,11 +286,14 @@ def changed_ledgers(
 ) -> DataFrame:
     """The ledgers that differ between two exports, which their owners have to import again.
 
-    Only the digests in the manifests are compared; no CSV file is read.
+    Only the digests in the manifests are compared; no CSV file is read. An empty ledger counts as
+    none.
     """
     names, keys = [layout.name for layout in datasets], ["account_id", "dataset", "pair"]
     old, new = (
-        edition.read_table(*names).select(*keys, F.struct("row_count", "digest").alias(age))
+        edition.read_table(*names)
+        .where(F.col("row_count") > 0)
+        .select(*keys, F.struct("row_count", "digest").alias(age))
         for edition, age in ((earlier, "old"), (later, "new"))
     )
     change_kind = (

@@ -17,6 +17,8 @@ LEDGER_FOLDER = "Output"
 ALL_PAIRS = "ALL"
 # The header over the audit table's row number.
 ROW_NUMBER = ""
+# A row with this column set stands for no record, and only gives its group a file.
+HEADER_ONLY = "_header_only"
 
 # Only these pair names are used as they are, so that no two differ by letter case alone.
 _PLAIN_PAIR = r"\A[A-Z0-9][A-Z0-9-]*\.csv\z"
@@ -51,12 +53,15 @@ class Layout:
         if self.has_extras:
             header.insert(-1, F.transform("extra_names", quote))
             fields.insert(-1, F.transform("extra_values", quote))
+        line = F.concat_ws(",", *fields)
+        if HEADER_ONLY in schema.names:
+            line = F.when(F.col(HEADER_ONLY).isNull(), line)
         folder, file_name, pair = self._place()
         return CsvTables(
             groups,
             path=F.concat_ws("/", folder_of("account_id"), folder, file_name),
             header=F.concat_ws(",", *header),
-            line=F.concat_ws(",", *fields),
+            line=line,
             described={
                 "account_id": F.col("account_id"),
                 "dataset": F.lit(self.name),

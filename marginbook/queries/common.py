@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marginbook.functions.times import Period
 from marginbook.operators.positions import Positions
+from marginbook.plans.export import LedgerExport
 from marginbook.sources.csv_files import CsvFiles, read_files
 from marginbook.sources.tables import read_table
-from marginbook.storage.scratch import scratch_folder
+from marginbook.storage.editions import Edition
+from marginbook.storage.scratch import scratch_folder, scratch_scope
 
 TAX_YEAR = Period.year(2023)
 
@@ -26,6 +28,12 @@ def read_exports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     )
 
 
+@scratch_scope()
+def export_history(spark: SparkSession, data_dir: str, output: str) -> Edition:
+    """Write all nine datasets, and release what was held on the way."""
+    return LedgerExport(*read_exports(spark, data_dir)).run(output)
+
+
 def read_positions(spark: SparkSession, data_dir: str) -> Positions:
     return Positions(read_table(spark, data_dir, "fills"))
 

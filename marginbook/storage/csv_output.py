@@ -62,7 +62,8 @@ class CsvTables:
     """Ordered groups to be written as one CSV file each, however long.
 
     The relative ``path``, the ``header`` line and the ``described`` columns, which go to the
-    manifest, must be the same throughout a group.
+    manifest, must be the same throughout a group. A row whose ``line`` is null adds no record, but
+    does make its file exist.
     """
 
     groups: OrderedGroups
@@ -94,7 +95,7 @@ class CsvTables:
         """Each row's ``text`` in order. The row that starts a ``file`` also describes it."""
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(*self.groups.order))
         in_order = rows.withColumn("_place", place).sortWithinPartitions(*keys, *self.groups.order)
-        text = F.concat_ws("\n", self.line, F.lit(""))
+        text = F.concat(self.line, F.lit("\n"))
         return in_order.select(F.when(F.col("_place") == 1, file).alias("file"), text.alias("text"))
 
     def _parts(self, scratch: TaskFolder) -> DataFrame:
@@ -187,12 +188,13 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[_Run]:
     for batch in batches:
         files, texts = batch["file"], batch["text"].cast(pa.binary())
         bounds = sorted({0, *np.flatnonzero(files.is_valid()).tolist(), len(batch)})
-        contents = pc.binary_join(pa.ListArray.from_arrays(bounds, texts), b"").to_pylist()
+        lists = pa.ListArray.from_arrays(bounds, texts.fill_null(b""))
+        contents = pc.binary_join(lists, b"").to_pylist()
         for (start, end), content in zip(pairwise(bounds), contents, strict=True):
             if files[start].is_valid:
                 # A copy, so that the manifest does not keep the whole batch alive.
                 file = pa.concat_arrays([files.slice(start, 1)])
-            yield _Run(file, end - start, content)
+            yield _Run(file, end - start - texts[start:end].null_count, content)
 
 
 def _join_parts(

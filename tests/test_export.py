@@ -46,7 +46,8 @@ def test_unusable_fills_are_set_aside_with_their_reason(spark, tmp_path):
     edition = LedgerExport(fills=table(spark, "fills", rows)).run(tmp_path, [layouts.CRYPTO_LOANS])
     reasons = text_rows(edition.read_table(UNUSABLE_FILLS), "fill_id", "reason")
     assert reasons == ["2,bad_time", "3,no_market", "4,bad_side", "5,bad_size", "6,bad_price"]
-    assert written_files(edition) == {}
+    header = "Date,Received Amount,Received Currency,Sent Amount,Sent Currency,Label\n"
+    assert written_files(edition) == {"account_id=1/Output/Crypto_Loans.csv": header}
     assert exported_files(edition, [layouts.CRYPTO_LOANS]).records().isEmpty()
 
 
