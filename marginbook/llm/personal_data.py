@@ -2,7 +2,7 @@
 
 One Aho-Corasick pass over a text finds every anchor: at-signs, digits, URL schemes and cue words
 such as "password". At each anchor, small parsers expand to the boundaries of a value and validate
-it. They never backtrack, and each resumes behind what it has read, so the work stays linear.
+it. They step back a few characters at most and resume behind what they found, so work stays linear.
 """
 
 from __future__ import annotations
@@ -30,7 +30,10 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _SPELLED_DOMAIN = re.compile(r" ?[a-z0-9-]++(?:(?:\.| ?[\[(]dot[\])] ?)[a-z0-9-]++)++", re.I | re.A)
 _DOTTED_NUMBERS = re.compile(r"[0-9]++(?:\.[0-9]++){0,3}+")
 _DIGIT_GROUPS = re.compile(r"[0-9](?:[ -]?[0-9])*+")
+_CARD_LAYOUT = re.compile(r"\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5})\b|\d++", re.A)
+_DIGIT_GAP = re.compile(r"[0-9][ -][0-9]")
 _DIALLED = re.compile(r"[0-9][ ().0-9-]*+")
+_DIALLED_TO_BLANK = re.compile(r"[0-9](?:[ ().-]{0,2}+[0-9]){8,14}(?= )")
 _HEX_GROUPS = re.compile(r"[0-9A-Fa-f:]*+")
 _HOUSE_AND_STREET = re.compile(r"\b[0-9]{1,5}+[A-Za-z]?(?: [A-Z0-9][a-z0-9]*+){1,3}+ \Z")
 _USER_INFO = re.compile(r"([^\s/@:]++:[^\s/@]++)@\w")
@@ -89,9 +92,16 @@ def _ip(text: str, start: int, end: int, floor: int) -> Reading:
 
 def _card(text: str, start: int, end: int, floor: int) -> Reading:
     found = _DIGIT_GROUPS.match(text, start)
-    digits = _digits(found[0])
-    luhn = sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
-    return Reading(start, found.end(), 13 <= len(digits) <= 19 and luhn % 10 == 0)
+    return Reading(start, found.end(), _is_card(found[0]))
+
+
+def _adjoining_card(text: str, start: int, end: int, floor: int) -> Reading | None:
+    """A card in a usual layout beside another number, which ``_card`` takes to be part of it."""
+    if start and text[start - 1] in string.digits:
+        return None
+    found = _CARD_LAYOUT.match(text, start)
+    adjoins = any(at >= 0 and _DIGIT_GAP.match(text, at) for at in (start - 2, found.end() - 1))
+    return Reading(*found.span(), True) if adjoins and _is_card(found[0]) else None
 
 
 def _phone(text: str, start: int, end: int, floor: int) -> Reading | None:
@@ -102,6 +112,12 @@ def _phone(text: str, start: int, end: int, floor: int) -> Reading | None:
     return Reading(start, end + len(number), 9 <= len(_digits(number)) <= 15)
 
 
+def _adjoining_phone(text: str, start: int, end: int, floor: int) -> Reading | None:
+    """A phone number in front of another number, which makes it too long for ``_phone``."""
+    found = _DIALLED_TO_BLANK.match(text, end)
+    return found and Reading(start, found.end(), not _phone(text, start, end, floor).is_valid)
+
+
 def _ipv6(text: str, start: int, end: int, floor: int) -> Reading:
     first, last = _expand_left(text, start, floor, _IPV6_PART), _HEX_GROUPS.match(text, end).end()
     value = text[first:last]
@@ -121,6 +137,12 @@ def _street_address(text: str, start: int, end: int, floor: int) -> Reading | No
     return found and Reading(found.start(), end, not text[end : end + 1].isalpha())
 
 
+def _is_card(value: str) -> bool:
+    digits = _digits(value)
+    luhn = sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
+    return 13 <= len(digits) <= 19 and luhn % 10 == 0
+
+
 def _is_iban(value: str) -> bool:
     compact = value.replace(" ", "")
     number = "".join(str(int(character, 36)) for character in compact[4:] + compact[:4])
@@ -170,6 +192,8 @@ _KINDS: dict[str, tuple[Iterable[str], Parser]] = {
     "ip": (string.digits, _ip),
     "card": (string.digits, _card),
     "phone": ("+", _phone),
+    "adjoining_card": (string.digits, _adjoining_card),
+    "adjoining_phone": ("+", _adjoining_phone),
     "spelled_email": (_cues("[at]", "(at)"), _spelled_email),
     "ipv6": (":", _ipv6),
     "street_address": (["Street", "Avenue", "Road", "Lane", "Boulevard"], _street_address),

@@ -30,8 +30,16 @@ def test_the_base_kinds_follow_their_patterns(text):
         ("mailto:a.b+c@mail.example.com.", [("email", "a.b+c@mail.example.com")]),
         ("a@b.c@d.e", [("email", "a@b.c")]),
         ("at 10.0.0.000255, not 999.1.2.3.4", [("ip", "10.0.0.000255")]),
-        ("4111-1111 1111-1111 but not 7 4111111111111111", [("card", "4111-1111 1111-1111")]),
+        (
+            "4111-1111 1111-1111 and 7 4111111111111111",
+            [("card", "4111-1111 1111-1111"), ("adjoining_card", "4111111111111111")],
+        ),
+        ("2024 4111 1111 1111 1111 12 27", [("adjoining_card", "4111 1111 1111 1111")]),
         ("call +1 (202) 555-0100. ", [("phone", "+1 (202) 555-0100")]),
+        (
+            "+1 (202) 555-0100 10.20.30.40",
+            [("ip", "10.20.30.40"), ("adjoining_phone", "+1 (202) 555-0100")],
+        ),
         ("to jo [at] example [dot] org now", [("spelled_email", "jo [at] example [dot] org")]),
         ("host 2001:db8::8a2e:7334.", [("ipv6", "2001:db8::8a2e:7334")]),
         ("to 12B Old Mill Road, left", [("street_address", "12B Old Mill Road")]),
@@ -56,6 +64,7 @@ def test_each_kind_is_expanded_to_its_boundaries(text, expected):
         "std::vector, Face::add, @handle, 3 + 4, on Wall Street, 2 Red Roadsters",
         "hotel 12345678, password: required., SSN 000-12-3456, IBAN GB00 WEST 1234 5698 7654 32",
         "hash 0x" + "ab" * 32,
+        "row 7 4111111111111112 and 7 94111111111111111",
     ],
 )
 def test_lookalikes_are_left_alone(text):
