@@ -112,7 +112,7 @@ def route_pieces(texts: DataFrame, window: int, hot_count: int) -> tuple[DataFra
     pieces with its anchor. Pieces with a hot anchor are too many for one group and get no mark.
     """
     spark = texts.sparkSession
-    hot_anchors, total = _survey(texts, window, hot_count)
+    hot_anchors, total = _estimate_anchors(texts, window, hot_count)
     hot = spark.sparkContext.broadcast(hot_anchors)
     buckets = max(task_slots(spark), math.ceil(total / _ANCHORS_PER_BUCKET))
     owned = texts.dropna(subset="doc_id")
@@ -126,7 +126,7 @@ def unpack_marks(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return marks & 0xFFFFFFFF, marks >> 32 & 0xFFFFFFFF
 
 
-def _survey(texts: DataFrame, window: int, hot_count: int) -> tuple[np.ndarray, float]:
+def _estimate_anchors(texts: DataFrame, window: int, hot_count: int) -> tuple[np.ndarray, float]:
     """Estimate the hot anchors and the number of all anchors. Neither changes any result."""
 
     def anchors(batches: Batches) -> Iterator[dict]:
