@@ -31,6 +31,7 @@ from marginbook.llm.set_sketch import Banding
 from marginbook.llm.similarity import SKETCH, Comparison, Similarity, spanning_links
 from marginbook.operators.components import lowest_reachable
 from marginbook.operators.totals import with_totals
+from marginbook.session import task_slots
 from marginbook.storage.scratch import materialize, materialize_in, scratch_folder, scratch_scope
 
 _LINKS = pa.schema({"doc_id": pa.int64(), "other_id": pa.int64()})
@@ -106,7 +107,8 @@ def _links(
     members = _bucket_members(distinct_sets, similarity.banding)
     candidates = _with_sketch(texts.join(_own_pivots(members), "doc_id").distinct(), similarity)
     candidates = materialize(candidates, "candidates")
-    to_pivots = materialize(_pivot_links(candidates, similarity), "pivot-links")
+    to_pivots = map_batches(beside_pivots(candidates), partial(_compare_pairs, similarity), _LINKS)
+    to_pivots = materialize(to_pivots, "pivot-links")
 
     pools = _open_pools(members, _stars(candidates, to_pivots))
     pools = _thin_crowded(pools, candidates, similarity, block_shingles)
@@ -151,12 +153,19 @@ def _own_pivots(members: DataFrame) -> DataFrame:
     return by_document.groupBy("doc_id", "pivot").agg(votes).groupBy("doc_id").agg(choice)
 
 
-def _pivot_links(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+def beside_pivots(candidates: DataFrame) -> DataFrame:
+    """Each candidate that follows another one, as ``own``, with that ``pivot``.
+
+    The followers of a pivot are salted, and it is sent once to each salt that has any. However
+    large a group of near copies is, all tasks thus share its comparisons.
+    """
     side = F.struct("doc_id", *_COMPARED)
+    salt = F.pmod(F.xxhash64("doc_id"), F.lit(task_slots(candidates.sparkSession)))
     followers = candidates.where(F.col("doc_id") != F.col("pivot_id"))
+    followers = followers.select("pivot_id", salt.alias("salt"), side.alias("own"))
     pivots = candidates.select(F.col("doc_id").alias("pivot_id"), side.alias("pivot"))
-    pairs = followers.select("pivot_id", side.alias("own")).join(pivots, "pivot_id")
-    return map_batches(pairs, partial(_compare_pairs, similarity), _LINKS)
+    by_salt = followers.select("pivot_id", "salt").distinct().join(pivots, "pivot_id")
+    return followers.join(by_salt, ["pivot_id", "salt"]).select("own", "pivot")
 
 
 def _compare_pairs(similarity: Similarity, batches: Batches) -> Iterator[dict]:
