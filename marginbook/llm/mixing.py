@@ -127,12 +127,11 @@ def _shares(histogram: DataFrame, recipe: Recipe) -> DataFrame:
     """Each source's ``target``, ``whole`` copies, ``sample_size`` and ``scale`` of probabilities.
 
     The scale makes the sample's expected words equal to what the whole copies leave of the target.
+    Targets are shared out from one total per source, while the histograms stay spread over tasks.
     """
     size, source_size, target = F.col("size"), F.col("source_size"), F.col("target")
     words = size * F.col("count")
-    sources = histogram.groupBy("source").agg(
-        F.sum(words).alias("source_size"), F.collect_list(F.struct("size", "count")).alias("sizes")
-    )
+    sources = histogram.groupBy("source").agg(F.sum(words).alias("source_size"))
     sources = _fill(
         sources.withColumn("weight", _source_weight(recipe.weights)),
         within=[],
@@ -141,7 +140,8 @@ def _shares(histogram: DataFrame, recipe: Recipe) -> DataFrame:
         amount=F.sum(source_size).over(Window.partitionBy()) * float(recipe.total),
     ).withColumn("target", F.least(F.col("room"), F.col("level") * F.col("weight")))
     whole = F.coalesce(F.floor(F.try_divide(target, source_size)), F.lit(0))
-    sizes = sources.select("source", source_size, target, whole.alias("whole"), F.inline("sizes"))
+    targets = sources.select(F.col("source").alias("of"), source_size, target, whole.alias("whole"))
+    sizes = histogram.join(targets, F.col("source").eqNullSafe(F.col("of")))
     sizes = _fill(
         sizes.withColumn("weight", words * _appeal(size, recipe)),
         within=["source"],
