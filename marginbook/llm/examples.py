@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.llm.frames import valid_text
+from marginbook.storage.scratch import materialize, scratch_scope
 
 MOST_CLASSES = 1_000
 
@@ -26,20 +27,25 @@ class SampleBound:
     size: int = 24 * 2**20
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
-    """``text`` and ``label`` for up to ``per_class`` ids labelled 0, and as many labelled 1.
+def draw_labelled(
+    docs: DataFrame, labels: DataFrame, label: str, bound: SampleBound
+) -> tuple[pa.Array, np.ndarray]:
+    """``draw_examples`` from the documents that a separate table labels 0 or 1.
 
-    The ids are chosen first, so that they can be broadcast and no text is shuffled. Null ids and
-    other labels are ignored; a document labelled both ways is an example of both classes.
+    At most ``bound.rows`` ids of each class are chosen first and broadcast, so the corpus is read
+    once and never shuffled. Null ids and other labels are ignored; a document labelled both ways is
+    an example of both classes.
     """
 
     def some_ids(value: int) -> DataFrame:
         ids = labels.where(F.col(label).cast("int") == value).select("doc_id").dropna().distinct()
-        chosen = ids.orderBy(F.xxhash64("doc_id")).limit(per_class)
+        chosen = ids.orderBy(F.xxhash64("doc_id")).limit(bound.rows)
         return chosen.withColumn("label", F.lit(value))
 
     chosen = F.broadcast(some_ids(0).union(some_ids(1)))
-    return docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "label")
+    labelled = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "label")
+    with scratch_scope():
+        return draw_examples(materialize(labelled, "examples"), bound)
 
 
 def draw_examples(labelled: DataFrame, bound: SampleBound) -> tuple[pa.Array, np.ndarray]:

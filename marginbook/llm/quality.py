@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from marginbook.llm.arrays import Ragged, scramble
-from marginbook.llm.examples import SampleBound, draw_examples, labelled_texts
+from marginbook.llm.examples import SampleBound, draw_labelled
 from marginbook.llm.linear import LinearModel, indicators, logistic, training_rows, with_scores
 from marginbook.llm.words import Words, grams, utf8
 
@@ -98,7 +98,7 @@ def fit_quality(
     Probabilities are calibrated on cross-validated margins. Without any example, the model scores
     every text 0.5.
     """
-    texts, classes = draw_examples(labelled_texts(docs, labels, "quality", bound.rows), bound)
+    texts, classes = draw_labelled(docs, labels, "quality", bound)
     slots, rows = training_rows(texts, _features, _FEWEST_TEXTS)
     folds, margins = np.arange(len(rows)) % _CALIBRATION_FOLDS, np.zeros(len(rows))
     for fold in range(_CALIBRATION_FOLDS):

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from marginbook.llm.arrays import Ragged
-from marginbook.llm.examples import SampleBound, draw_examples, labelled_texts
+from marginbook.llm.examples import SampleBound, draw_labelled
 from marginbook.llm.linear import (
     LinearModel,
     indicators,
@@ -73,7 +73,7 @@ def fit_toxicity(
 
     Without any example, the model scores every text 0.5.
     """
-    texts, classes = draw_examples(labelled_texts(docs, labels, "toxic", bound.rows), bound)
+    texts, classes = draw_labelled(docs, labels, "toxic", bound)
     slots, rows = training_rows(texts, _features, _FEWEST_TEXTS)
     return LinearModel.sparse(slots, learner.fit(rows, classes, len(slots) + 1))
 

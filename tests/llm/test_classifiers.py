@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marginbook.llm.examples import SampleBound, draw_examples
+from marginbook.llm.examples import SampleBound, draw_examples, draw_labelled
 from marginbook.llm.language import Network, fit_languages, with_language
 from marginbook.llm.quality import NbSvm, fit_quality, log_count_ratios, with_quality
 from marginbook.llm.toxicity import Ftrl, drop_toxic, fit_toxicity, with_toxicity
@@ -158,3 +158,20 @@ def test_the_sample_is_bounded_repeatable_and_keeps_a_rare_class(spark):
     assert len(set(texts.to_pylist())) == len(texts) == 40
     assert list(labels).count("rare") == 10
     assert draw_examples(labelled.repartition(5), SampleBound(rows=30))[0] == texts[:30]
+
+
+def test_drawing_by_a_table_of_labels_reads_the_corpus_once(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, [(n, f"text {n}") for n in range(100)])
+    labels = spark.range(30).select(F.col("id").alias("doc_id"), (F.col("id") % 3).alias("toxic"))
+    watched = docs.mapInArrow(counted, docs.schema)
+    texts, classes = draw_labelled(watched, labels, "toxic", SampleBound())
+    expected = {f"text {n}": n % 3 for n in range(30) if n % 3 < 2}
+    assert dict(zip(texts.to_pylist(), classes)) == expected
+    assert rows_read.value == 100
