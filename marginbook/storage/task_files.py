@@ -2,6 +2,10 @@
 
 Spark's own writers cannot name a file, and its readers cannot read a range of bytes. Tasks that
 need either go through PyArrow, to which the cluster's Hadoop settings are passed on here.
+
+Writing follows a commit protocol. A job has a staging folder, and each attempt of a task drafts its
+files there. The attempt commits by moving them to their places, and aborts by removing them. What a
+killed attempt could not remove goes with the staging folder when the job ends.
 """
 
 from __future__ import annotations
@@ -9,9 +13,11 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, suppress
+from dataclasses import dataclass, field, replace
 from functools import cached_property
+from typing import Self
 
 import pyarrow as pa
 from pyarrow import fs
@@ -32,11 +38,15 @@ _OBJECT_STORES = ("S3FileSystem", "GcsFileSystem", "AzureFileSystem")
 
 @dataclass(frozen=True)
 class TaskFolder:
-    """A folder in a form that travels to tasks: a PyArrow file system, its options and a path."""
+    """A folder in a form that travels to tasks: a PyArrow file system, its options and a path.
+
+    Drafts go to the subfolder ``staging``, or else lie hidden in the folder itself.
+    """
 
     kind: str
     root: str
     options: Mapping[str, object] = field(default_factory=dict, repr=False)
+    staging: str = ""
 
     @classmethod
     def of(cls, folder: Folder) -> TaskFolder:
@@ -75,22 +85,84 @@ class TaskFolder:
         """The files and folders directly in a subfolder, or in this folder if the path is empty."""
         return self.files.get_file_info(fs.FileSelector(f"{self.root}/{path}".rstrip("/")))
 
+    def size(self, path: str) -> int | None:
+        """A file's size in bytes, or None if there is no such file."""
+        return self.files.get_file_info(f"{self.root}/{path}").size
+
     def write(self, path: str, chunks: Iterable[bytes]) -> None:
         """Stream a file whole or not at all, even next to another attempt of the same task."""
-        target = f"{self.root}/{path}"
-        parent = posixpath.dirname(target)
+        with Attempt(self) as attempt:
+            attempt.write(chunks, path)
+
+    def publish(self, draft: str, path: str) -> None:
+        """Move a finished draft to its place, where an earlier attempt may have put its equal."""
+        source, target = f"{self.root}/{draft}", f"{self.root}/{path}"
         if self.kind not in _OBJECT_STORES:
-            self.files.create_dir(parent)
-        draft = f"{parent}/.draft-{uuid.uuid4().hex}"
-        with self.files.open_output_stream(draft, compression=None) as stream:
-            size = sum(map(stream.write, chunks))
+            self.files.create_dir(posixpath.dirname(target))
         try:
-            self.files.move(draft, target)
+            self.files.move(source, target)
         except OSError:
-            # HDFS does not rename onto a file, which an earlier attempt may have left.
-            if self.files.get_file_info(target).size != size:
+            # HDFS does not rename onto a file.
+            if self.size(path) is None or self.size(path) != self.size(draft):
                 raise
-            self.files.delete_file(draft)
+            self.files.delete_file(source)
+
+
+class Attempt:
+    """The files of one attempt of a task. Its block commits if it succeeds, and else aborts."""
+
+    def __init__(self, folder: TaskFolder):
+        self._folder = folder
+        self._places: dict[str, str | None] = {}
+        # With a folder to itself, an attempt does not wait for the others' directory updates.
+        self._own = folder.staging and f"{folder.staging}/attempt-{uuid.uuid4().hex}"
+        if folder.kind not in _OBJECT_STORES:
+            folder.files.create_dir(f"{folder.root}/{self._own}")
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, failure: type | None, *_: object) -> None:
+        try:
+            if failure is None:
+                self.commit()
+        finally:
+            self.abort()
+
+    def write(self, chunks: Iterable[bytes], path: str | None = None) -> str:
+        """Draft a file and return the draft's path. Without a path, a commit leaves it there."""
+        draft = posixpath.join(self._own, f".draft-{uuid.uuid4().hex}")
+        self._places[draft] = path
+        files, root = self._folder.files, self._folder.root
+        with files.open_output_stream(f"{root}/{draft}", compression=None) as stream:
+            for chunk in chunks:
+                stream.write(chunk)
+        return draft
+
+    def commit(self) -> None:
+        """Publish the files drafted so far. The attempt may go on with further ones."""
+        for draft, path in self._places.items():
+            if path is not None:
+                self._folder.publish(draft, path)
+        self._places.clear()
+
+    def abort(self) -> None:
+        """Remove this attempt's drafts since its last commit."""
+        for draft in self._places:
+            with suppress(OSError):
+                self._folder.files.delete_file(f"{self._folder.root}/{draft}")
+        self._places.clear()
+
+
+@contextmanager
+def staged(folder: Folder) -> Iterator[TaskFolder]:
+    """The folder for the tasks of one job, with a staging folder that lasts as long as the block.
+
+    It lies on the same storage as the output, so that a commit only renames.
+    """
+    target = TaskFolder.of(folder)
+    with folder.borrow("_staging") as staging:
+        yield replace(target, staging=staging.name)
 
 
 def _s3_options(bucket: str, settings: Mapping[str, str]) -> dict[str, str]:
