@@ -7,6 +7,8 @@ result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,11 +23,15 @@ from marginbook.llm.personal_data import with_personal_data
 from marginbook.llm.quality import fit_quality, with_quality
 from marginbook.llm.repeats import remove_repeats
 from marginbook.llm.similarity import Similarity
+from marginbook.llm.token_ids import Vocabulary
+from marginbook.llm.token_store import write_tokens
 from marginbook.llm.toxicity import fit_toxicity, with_toxicity
 from marginbook.storage.scratch import materialize, scratch_folder
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 TRAINING_MIX = Recipe(weights=(5, 2, 1), total=1.5, most_copies=2)
+TOKENIZER_FILE = "byte_bpe_50k.json"
+END_ID = 0
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -145,5 +151,19 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stored_tokens(
+    spark: SparkSession, data_dir: str, output: str | None = None, tokenizer: str | None = None
+) -> DataFrame:
+    """Write all documents as a token store, and list each one's place and checksum as read back.
+
+    The ``tokenizer`` file defaults to the byte-level one in the folder that TOKENIZER_DIR names.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    vocabulary = Vocabulary.from_file(tokenizer, END_ID)
+    output = output or scratch_folder(spark, "tokens").path
+    stored = write_tokens(read_corpus_table(spark, data_dir), output, vocabulary).read(packed=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def _in_fold(remainder: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(remainder)
