@@ -1,5 +1,6 @@
 """The definitions of the corpus operators as plain loops."""
 
+import hashlib
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -82,3 +83,74 @@ def least_distance(pattern: list, text: list) -> int:
         for at, found in enumerate(text):
             row.append(min(above[at] + (wanted != found), above[at + 1] + 1, row[at] + 1))
     return min(row)
+
+
+def sha256(*texts: str) -> str:
+    return hashlib.sha256("".join(texts).encode()).hexdigest()
+
+
+def leaf(*fields: object) -> str:
+    return sha256(*("-" if f is None else f"{len(str(f).encode())}:{f}" for f in fields))
+
+
+def merkle_tree(nodes: list[str], fan_out: int) -> tuple[str, list[list[tuple[str, str]]]]:
+    """The root, and for each leaf the hashes before and after its node on every level."""
+    proofs, places = [[] for _ in nodes], list(range(len(nodes)))
+    while len(nodes) > 1:
+        runs = [nodes[at : at + fan_out] for at in range(0, len(nodes), fan_out)]
+        for number, place in enumerate(places):
+            places[number], slot = divmod(place, fan_out)
+            run = runs[places[number]]
+            proofs[number].append(("".join(run[:slot]), "".join(run[slot + 1 :])))
+        nodes = [sha256(*run) for run in runs]
+    return nodes[0], proofs
+
+
+def manifest(rows: list[tuple], fan_out: int) -> list[tuple]:
+    """``(doc_id, position, leaf, subroot, root, proof)`` for rows of a group, an id and a leaf."""
+    groups = defaultdict(list)
+    for group, doc_id, own in sorted(rows, key=lambda row: (row[1] is None, row[1], row[2])):
+        groups[group is not None, (group or "").encode()].append((doc_id, own))
+    members = [groups[key] for key in sorted(groups)]
+    trees = [merkle_tree([own for _, own in leaves], fan_out) for leaves in members]
+    root, upper = merkle_tree([subroot for subroot, _ in trees], fan_out)
+    return [
+        (doc_id, position, own, subroot, root, (*proofs[position], *above))
+        for leaves, (subroot, proofs), above in zip(members, trees, upper)
+        for position, (doc_id, own) in enumerate(leaves)
+    ]
+
+
+def folded(node: str, proof: tuple) -> str:
+    for before, after in proof:
+        node = sha256(before, node, after)
+    return node
+
+
+def one_edit_apart(one: str, other: str) -> bool:
+    short, long = sorted([one, other], key=len)
+    if len(short) == len(long):
+        return sum(a != b for a, b in zip(short, long)) == 1
+    at = next((at for at, (a, b) in enumerate(zip(short, long)) if a != b), len(short))
+    return short[at:] == long[at + 1 :]
+
+
+def spelling_variants(words: list[str], shortest: int, fewest: int, ratio: float) -> Counter:
+    """``(word, form, root, n, n_near, form_n)``, from comparing all words of close lengths."""
+    n = {w: count for w, count in Counter(words).items() if len(w) >= shortest and count >= fewest}
+    near = {word: [] for word in n}
+    for one, other in combinations(n, 2):
+        shares_an_end = one[:1] == other[:1] or one[-1:] == other[-1:] or len(one + other) < 3
+        if shares_an_end and abs(len(one) - len(other)) <= 1 and one_edit_apart(one, other):
+            near[one].append(other)
+            near[other].append(one)
+    best = {word: min(own, key=lambda w: (-n[w], w)) for word, own in near.items() if own}
+    forms = {word: form for word, form in best.items() if n[form] >= ratio * n[word]}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return Counter(
+        (word, forms.get(word), root(word), n[word], len(near[word]), n.get(forms.get(word)))
+        for word in n
+    )
