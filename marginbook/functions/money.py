@@ -2,14 +2,15 @@
 
 Spark gives up decimal places whenever a result might need more than 38 digits, which
 already happens when two ``decimal(38,18)`` values are added. These helpers keep all places.
+A result that its type cannot hold is null, so one account's amounts never stop a job for all.
 """
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -21,6 +22,10 @@ MONEY = DecimalType(38, 18)
 QUANTITY = DecimalType(38, 10)
 POSITION = DecimalType(38, 8)
 
+_WHOLE = DecimalType(38, 0)
+# Amounts up to this size need no whole part: a money value holds the sum of 10 ** 12 of them.
+_ORDINARY = 10**8
+
 _DIGITS = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
 _PLAIN_NUMBER = rf"\A *+[+-]?{_DIGITS} *+\z"
 _EXPONENT_NUMBER = rf"\A *+[+-]?{_DIGITS}[eE][+-]?0*[0-9]{{1,4}} *+\z"
@@ -52,10 +57,80 @@ def zero(kind: DecimalType = MONEY) -> Column:
     return F.lit(0).cast(kind)
 
 
+@dataclass(frozen=True, eq=False)
+class Wide:
+    """An exact amount of any size: ``whole`` units plus a ``rest``, which are summed apart.
+
+    Neither sum can overflow, whatever the order of the rows, so only the final result has to fit a
+    type. An ordinary amount is all rest and costs no second addition. A missing one has no rest.
+    """
+
+    whole: Column
+    rest: Column
+
+    @staticmethod
+    @reusable
+    def of(amount: Column | str) -> Wide:
+        amount = as_column(amount)
+        is_large = (amount > _ORDINARY) | (amount < -_ORDINARY)
+        rest = F.when(is_large, F.pmod(amount, 1).cast(MONEY)).otherwise(amount.try_cast(MONEY))
+        return Wide(F.when(is_large, F.floor(amount).cast(_WHOLE)), rest)
+
+    @staticmethod
+    @reusable
+    def named(name: str) -> Wide:
+        """The amount that ``columns`` has stored under a name."""
+        return Wide(F.col(f"{name}_whole"), F.col(f"{name}_rest"))
+
+    def columns(self, name: str) -> list[Column]:
+        return [self.whole.alias(f"{name}_whole"), self.rest.alias(f"{name}_rest")]
+
+    def where(self, condition: Column) -> Wide:
+        return Wide(F.when(condition, self.whole), F.when(condition, self.rest))
+
+    def otherwise(self, other: Wide) -> Wide:
+        """This amount, or the other where it is missing."""
+        whole = F.when(self.rest.isNull(), other.whole).otherwise(self.whole)
+        return Wide(whole, F.coalesce(self.rest, other.rest))
+
+    def negated_unless(self, keeps_sign: Column) -> Wide:
+        whole = F.when(keeps_sign, self.whole).otherwise(0 - self.whole)
+        return Wide(whole, F.when(keeps_sign, self.rest).otherwise(negate(self.rest)))
+
+    def summed(self, over: WindowSpec | None = None) -> Wide:
+        """Aggregate: the sum of the amounts that are present, 0 if none is."""
+        whole, rest = F.sum(self.whole), F.sum(self.rest)
+        if over is not None:
+            whole, rest = whole.over(over), rest.over(over)
+        return Wide(whole, F.coalesce(rest, zero()))
+
+    def narrowed(self, kind: DecimalType = MONEY) -> Column:
+        """The amount rounded half to even, or null if the type cannot hold it."""
+        unit, floor = 10**kind.scale, self.whole + F.floor(self.rest)
+        above = (F.bround(F.pmod(self.rest, 1), kind.scale) * unit).cast("long")
+        # Counting from the whole number nearer to zero, no step is larger than the result.
+        inward = (floor < 0).cast("long")
+        places = F.try_add(F.try_multiply(floor + inward, F.lit(unit)), above - inward * unit)
+        ordinary = self.rest if kind == MONEY else F.bround(self.rest, kind.scale).try_cast(kind)
+        return F.when(self.whole.isNull(), ordinary).otherwise(_from_last_places(places, kind))
+
+
+@reusable
+def narrowed(name: str, kind: DecimalType = MONEY) -> Column:
+    """The wide amount that is stored under a name, as one value."""
+    return Wide.named(name).narrowed(kind)
+
+
+@reusable
+def is_too_high(name: str) -> Column:
+    """Whether a column is null because the wide amount of that name lies above its type."""
+    return (F.col(name).isNull() & (Wide.named(name).whole > 0)).eqNullSafe(True)
+
+
 @reusable
 def sum_or_zero(amount: Column | str, kind: DecimalType = MONEY) -> Column:
-    """Aggregate: the sum of the amounts that are present, 0 if none is."""
-    return F.coalesce(F.sum(amount).cast(kind), zero(kind))
+    """Aggregate: the exact sum of the amounts present, 0 if none is, null if it does not fit."""
+    return Wide.of(amount).summed().narrowed(kind)
 
 
 def _keeping_places(
@@ -65,21 +140,25 @@ def _keeping_places(
     exact = operation(left.try_cast(roomy), right.try_cast(roomy))
     # An operand that fills all 38 digits is counted in units of its last place instead.
     units = operation(_in_last_places(left, kind), _in_last_places(right, kind))
-    return F.coalesce(exact.cast(kind), F.concat(units, F.lit(f"E-{kind.scale}")).cast(kind))
+    return F.coalesce(exact.try_cast(kind), _from_last_places(units, kind))
 
 
 def _in_last_places(amount: Column, kind: DecimalType) -> Column:
-    return F.replace(amount.cast(kind).try_cast("string"), F.lit(".")).cast(DecimalType(38, 0))
+    return F.replace(amount.try_cast(kind).try_cast("string"), F.lit(".")).cast(_WHOLE)
+
+
+def _from_last_places(units: Column, kind: DecimalType) -> Column:
+    return F.concat(units, F.lit(f"E-{kind.scale}")).try_cast(kind)
 
 
 @reusable
 def add(left: Column | str, right: Column | str, kind: DecimalType = MONEY) -> Column:
-    return _keeping_places(operator.add, as_column(left), as_column(right), kind)
+    return _keeping_places(F.try_add, as_column(left), as_column(right), kind)
 
 
 @reusable
 def subtract(left: Column | str, right: Column | str, kind: DecimalType = MONEY) -> Column:
-    return _keeping_places(operator.sub, as_column(left), as_column(right), kind)
+    return _keeping_places(F.try_subtract, as_column(left), as_column(right), kind)
 
 
 @reusable
@@ -87,7 +166,8 @@ def negate(amount: Column | str) -> Column:
     """Flip the sign of any money value; Spark's unary minus keeps only 34 digits."""
     amount = as_column(amount)
     flipped_text = F.replace(F.concat(F.lit("-"), amount.try_cast("string")), F.lit("--"))
-    return F.when(amount.between(-(10**16), 10**16), -amount).otherwise(flipped_text.cast(MONEY))
+    flipped = flipped_text.try_cast(MONEY)
+    return F.when(amount.between(-(10**16), 10**16), -amount).otherwise(flipped)
 
 
 def absolute(amount: Column | str) -> Column:
@@ -105,4 +185,4 @@ def value_at(quantity: Column | str, price: Column | str) -> Column:
     quantity, price = as_column(quantity), as_column(price)
     whole_units = quantity.cast(DecimalType(20, 0))
     fraction = subtract(quantity, whole_units, QUANTITY).cast(SIZE)
-    return add((whole_units * price).cast(MONEY), fraction * price)
+    return add((whole_units * price).try_cast(MONEY), fraction * price)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from marginbook.functions.money import zero
+from marginbook.functions.money import Wide, is_too_high
 from marginbook.functions.times import is_before
-from marginbook.operators.fills import BUY, SELL, usable_trades
+from marginbook.operators.fills import SELL, usable_trades
 from marginbook.operators.hot_keys import HotKeys
 from marginbook.operators.loans import LOAN_COLUMNS, opened_by
 from marginbook.operators.ordered import Highest, OrderedGroups, Total
@@ -25,6 +25,8 @@ from marginbook.operators.positions import (
     with_trade_values,
 )
 
+# The wide amount that a block has spent, which is exact even where its exposure is null.
+SPENT_COLUMNS = ("spent_whole", "spent_rest")
 # A loan, and what it takes to go on from its last fill.
 CONTINUED_COLUMNS = (
     *LOAN_COLUMNS,
@@ -33,6 +35,7 @@ CONTINUED_COLUMNS = (
     "open_side",
     "net_position",
     "exposure",
+    *SPENT_COLUMNS,
 )
 
 # The widest type whose running sums, and differences of those, keep all ten places.
@@ -58,8 +61,7 @@ def state_after(blocks: DataFrame) -> DataFrame:
         "start_ts": "start_ts",
         "exposure": "exposure",
         "principal_so_far": "principal",
-        "first_fill_id": "first_fill_id",
-    }
+    } | {name: name for name in ("first_fill_id", *SPENT_COLUMNS)}
     return blocks.select(
         *POSITION_KEYS,
         "last_fill_id",
@@ -97,15 +99,18 @@ def continue_loans(
         F.max(f"carried.{name}").alias(f"carried_{name}")
         for name in ("is_closed", "first_fill_id", "start_ts", "principal_so_far")
     ]
+    was_too_high = ~F.col("carried.is_closed") & F.col("carried.principal_so_far").isNull()
+    too_high = F.bool_or(was_too_high.eqNullSafe(True) | is_too_high("cash")).alias("too_high")
+    principal = F.greatest("carried_principal_so_far", "principal")
     return (
-        sum_cash(walked)
-        .map(lambda rows: summarize_blocks(rows, *carried))
+        sum_cash(walked, Wide.named("carried.spent").otherwise(Wide.of("total")))
+        .map(lambda rows: summarize_blocks(rows, *carried, too_high))
         .rows.where(~F.col("carried_is_closed").eqNullSafe(True))
         .withColumns(
             {
                 "first_fill_id": F.coalesce("carried_first_fill_id", "first_fill_id"),
                 "start_ts": F.coalesce("carried_start_ts", "start_ts"),
-                "principal": F.greatest("carried_principal_so_far", "principal"),
+                "principal": F.when(opened_by(SELL) | ~F.col("too_high"), principal),
             }
         )
         .select(*CONTINUED_COLUMNS)
@@ -121,7 +126,6 @@ def _opening_steps(state: DataFrame) -> DataFrame:
         F.col("last_fill_at").alias("ledger_date"),
         F.col("open_side").alias("side"),
         F.col("net_position").cast(_CARRIED_AMOUNT).alias("amount"),
-        F.when(opened_by(BUY), F.col("exposure")).otherwise(zero()).alias("total"),
         F.struct(
             is_closed.alias("is_closed"),
             (F.col("closed_blocks") - is_closed.cast("long")).alias("block_no"),
@@ -129,5 +133,6 @@ def _opening_steps(state: DataFrame) -> DataFrame:
             "start_ts",
             "exposure",
             "principal_so_far",
+            *SPENT_COLUMNS,
         ).alias("carried"),
     )

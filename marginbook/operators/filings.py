@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.functions.columns import once
-from marginbook.functions.money import POSITION, absolute, read_number, round_half_even
+from marginbook.functions.money import POSITION, Wide, absolute, read_number, round_half_even
 from marginbook.functions.times import read_time
 from marginbook.operators.fills import BUY, SELL
 from marginbook.operators.hot_keys import HotKeys, hot_accounts
 from marginbook.operators.loans import loan_legs, opened_by
-from marginbook.operators.ordered import Count, MoneyTotal, OrderedGroups
+from marginbook.operators.ordered import Count, OrderedGroups
 from marginbook.operators.positions import (
     BLOCK_KEYS,
     POSITION_KEYS,
@@ -155,7 +155,7 @@ def _implied_loans(trades: DataFrame) -> DataFrame:
     trades = trades.select(*POSITION_KEYS, "fill_id", "ledger_date", "side", "amount", "total")
     summed = (
         OrderedGroups.of(trades, POSITION_KEYS, ["fill_id"], hot_accounts(trades))
-        .running(net_position=MoneyTotal("amount"))
+        .running_money(net_position=Wide.of("amount"))
         .with_columns(running_sum=round_half_even("net_position", POSITION))
     )
 
@@ -170,7 +170,7 @@ def _implied_loans(trades: DataFrame) -> DataFrame:
         )
 
     blocks = number_blocks(summed).within("block_no")
-    return blocks.running(cash=MoneyTotal("total"), units=MoneyTotal("amount")).map(summarize).rows
+    return blocks.running_money(cash=Wide.of("total"), units=Wide.of("amount")).map(summarize).rows
 
 
 def _whereabouts(records: DataFrame) -> list[Column | str]:

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginbook.functions.money import add, negate, subtract, sum_or_zero, zero
+from marginbook.functions.money import Wide, add, negate, subtract, sum_or_zero, zero
 from marginbook.functions.times import shift, utc_year
 from marginbook.operators import ledgers
 from marginbook.operators.fills import pair_of
@@ -48,7 +48,7 @@ def funding_by_block(positions: Positions, funding: DataFrame) -> DataFrame:
     payments = (
         ledgers.dated_payments(funding.where(F.col("market").isNotNull()))
         .groupBy("account_id", pair_of("market").alias("pair"), F.col("paid_at").alias("at"))
-        .agg(F.count("*").alias("payments"), F.sum("paid").alias("paid"))
+        .agg(F.count("*").alias("payments"), *Wide.of("paid").summed().columns("paid"))
     )
     marks = positions.walk.rows.select(
         *POSITION_KEYS,
@@ -56,10 +56,11 @@ def funding_by_block(positions: Positions, funding: DataFrame) -> DataFrame:
         F.col("fill_id").alias("tie"),
         F.when(is_flat(), NO_BLOCK).otherwise(F.col("block_no")).alias("mark"),
     )
+    paid = Wide.named("paid").summed().narrowed()
     return (
         as_of(payments, marks, POSITION_KEYS, "at", positions.hot)
         .groupBy(*POSITION_KEYS, F.coalesce("mark", F.lit(NO_BLOCK)).alias("block_no"))
-        .agg(F.sum("payments").alias("payment_count"), sum_or_zero("paid").alias("funding_sum"))
+        .agg(F.sum("payments").alias("payment_count"), paid.alias("funding_sum"))
     )
 
 
@@ -68,8 +69,8 @@ def annual_summary(positions: Positions, funding: DataFrame) -> DataFrame:
 
     A gain counts in the year its block closes, and a fee in the year of its own fill.
     """
-    gain = F.when(is_flat(), negate("cash")).alias("gain")
-    from_trades = positions.by_block.rows.select("account_id", "ledger_date", "fee", gain)
+    lost = Wide.named("cash").where(is_flat()).columns("lost")
+    from_trades = positions.by_block.rows.select("account_id", "ledger_date", "fee", *lost)
     from_funding = ledgers.funding_ledger(funding).select("account_id", "ledger_date", "amount")
     amount = F.col("amount")
     earned, paid = add("realized_gain", "lending_interest"), add("trading_fees", "margin_fees")
@@ -77,10 +78,10 @@ def annual_summary(positions: Positions, funding: DataFrame) -> DataFrame:
         from_trades.unionByName(from_funding, allowMissingColumns=True)
         .groupBy("account_id", utc_year("ledger_date").alias("tax_year"))
         .agg(
-            F.count("gain").alias("closed_blocks"),
-            sum_or_zero("gain").alias("realized_gain"),
+            F.count(Wide.named("lost").rest).alias("closed_blocks"),
+            negate(Wide.named("lost").summed().narrowed()).alias("realized_gain"),
             sum_or_zero("fee").alias("trading_fees"),
-            sum_or_zero(F.when(amount < 0, negate(amount))).alias("margin_fees"),
+            negate(sum_or_zero(F.when(amount < 0, amount))).alias("margin_fees"),
             sum_or_zero(F.when(amount >= 0, amount)).alias("lending_interest"),
         )
         .withColumn("net_result", subtract(earned, paid))
@@ -91,21 +92,24 @@ def carry_losses_forward(years: DataFrame) -> DataFrame:
     """Set each account's yearly losses against its later gains, without expiry.
 
     What has been taxed so far is the highest the cumulative result has been, and the loss still
-    to be used is how far the result has fallen from there.
+    to be used is how far the result has fallen from there. What follows a null result is null.
     """
     by_year = Window.partitionBy("account_id").orderBy("tax_year")
     so_far = by_year.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cumulative = Wide.of("net_result").summed(so_far).narrowed()
+    is_known = F.every(F.col("net_result").isNotNull()).over(so_far)
+    taxable = subtract("net_result", "loss_in")
     return (
-        years.withColumn("cumulative", F.sum("net_result").over(so_far))
+        years.withColumn("cumulative", F.when(is_known, cumulative))
         .withColumn("taxed", F.greatest(F.max("cumulative").over(so_far), zero()))
         .withColumn("loss_out", subtract("taxed", "cumulative"))
-        .withColumn("loss_in", F.coalesce(F.lag("loss_out").over(by_year), zero()))
+        .withColumn("loss_in", F.lag("loss_out", default=0).over(by_year))
         .select(
             "account_id",
             "tax_year",
             "net_result",
             "loss_in",
-            F.greatest(subtract("net_result", "loss_in"), zero()).alias("taxable_gain"),
+            F.when(taxable < 0, zero()).otherwise(taxable).alias("taxable_gain"),
             "loss_out",
         )
     )

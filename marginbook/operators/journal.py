@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marginbook.functions.columns import as_column
-from marginbook.functions.money import MONEY, absolute, negate, subtract, sum_or_zero, zero
+from marginbook.functions.money import MONEY, Wide, absolute, is_too_high, narrowed, negate
 from marginbook.functions.times import utc_day
 from marginbook.operators import ledgers
 from marginbook.operators.fills import QUOTE_CURRENCY, base_asset
 from marginbook.operators.hot_keys import HotKeys
 from marginbook.operators.loans import lent_at, repaid_at
-from marginbook.operators.ordered import Count, OrderedGroups, Total
+from marginbook.operators.ordered import Count, OrderedGroups
 from marginbook.operators.positions import Positions, trades_in_blocks
 from marginbook.storage.scratch import materialize
 
@@ -61,7 +61,7 @@ def _entries(rows: DataFrame, kinds: Mapping[str, tuple[Column | str, ...]]) ->
             as_column(source_id).alias("source_id"),
             as_column(moved_at).alias("moved_at"),
             as_column(currency).alias("currency"),
-            as_column(amount).cast(MONEY).alias("amount"),
+            as_column(amount).try_cast(MONEY).alias("amount"),
         )
         for kind, (source_id, moved_at, currency, amount) in kinds.items()
     )
@@ -76,27 +76,31 @@ def _up_to_day(*order: str) -> WindowSpec:
 
 def daily_balances(journal: DataFrame) -> DataFrame:
     """Each account's balance in each currency after every day with a movement."""
+    balance = Wide.named("change").summed(_up_to_day("balance_day"))
+    values = narrowed("change").alias("net_change"), narrowed("balance").alias("closing_balance")
     return (
         journal.groupBy(*BALANCE_KEYS, utc_day("moved_at").alias("balance_day"))
-        .agg(F.count("*").alias("movement_count"), F.sum("amount").alias("net_change"))
-        .withColumn("closing_balance", F.sum("net_change").over(_up_to_day("balance_day")))
+        .agg(F.count("*").alias("movement_count"), *Wide.of("amount").summed().columns("change"))
+        .select("*", *balance.columns("balance"))
+        .select(*BALANCE_KEYS, "balance_day", "movement_count", *values)
     )
 
 
 def overdrawn_spells(journal: DataFrame, hot: HotKeys) -> DataFrame:
     """The spells in which a balance is below zero, which the implied loans should prevent."""
-    netted = journal.groupBy(*BALANCE_KEYS, "moved_at").agg(F.sum("amount").alias("net_change"))
-    is_overdrawn = F.col("balance") < F.lit(OVERDRAWN_BELOW)
+    change = Wide.of("amount").summed().columns("change")
+    netted = journal.groupBy(*BALANCE_KEYS, "moved_at").agg(*change)
+    is_overdrawn = F.coalesce(F.col("balance") < F.lit(OVERDRAWN_BELOW), ~is_too_high("balance"))
     # A spell is grouped with the time that ends it, the first that is not overdrawn.
     spells = (
         OrderedGroups.of(netted, BALANCE_KEYS, ["moved_at"], hot)
-        .running(balance=Total("net_change"))
+        .running_money(balance=Wide.named("change"))
         .preceding(spell_no=Count(~is_overdrawn))
         .map(
             lambda rows: rows.groupBy(*BALANCE_KEYS, "spell_no").agg(
                 F.min(F.when(is_overdrawn, F.col("moved_at"))).alias("started_at"),
                 F.min(F.when(~is_overdrawn, F.col("moved_at"))).alias("recovered_at"),
-                F.min(F.struct("balance", "moved_at")).alias("lowest"),
+                F.min(F.when(is_overdrawn, F.struct("balance", "moved_at"))).alias("lowest"),
             )
         )
     )
@@ -115,10 +119,10 @@ def period_statements(requests: DataFrame, journal: DataFrame) -> DataFrame:
     Running totals are read at each distinct first and last day of an account's periods, and a
     statement is the difference of two readings. No request is ever joined to the movements.
     """
-    amount = F.col("amount")
+    amount, is_inflow = Wide.of("amount"), F.col("amount") > 0
+    flows = {"net": amount, "in": amount.where(is_inflow), "out": amount.where(~is_inflow)}
     daily = journal.groupBy(*BALANCE_KEYS, utc_day("moved_at").alias("day")).agg(
-        sum_or_zero(F.when(amount > 0, amount)).alias("inflow"),
-        sum_or_zero(F.when(amount < 0, negate(amount))).alias("outflow"),
+        *(part for name, flow in flows.items() for part in flow.summed().columns(name)),
         F.count("*").alias("moves"),
     )
     daily = materialize(daily, "daily")
@@ -139,28 +143,26 @@ def period_statements(requests: DataFrame, journal: DataFrame) -> DataFrame:
         .join(daily.select(*BALANCE_KEYS).distinct(), "account_id")
     )
     so_far = _up_to_day("day", "is_reading")
+    totals = [part for name in flows for part in Wide.named(name).summed(so_far).columns(name)]
+    totals.append(F.sum("moves").over(so_far).alias("moves"))
     readings = (
         daily.withColumn("is_reading", F.lit(False))
         .unionByName(wanted, allowMissingColumns=True)
-        .withColumns({name: F.sum(name).over(so_far) for name in ("inflow", "outflow", "moves")})
+        .select(*BALANCE_KEYS, "day", "is_reading", *totals)
         .where(F.col("is_reading") & F.col("moves").isNotNull())
     )
-
-    def at_edge(which: Column, value: Column | str) -> Column:
-        return F.coalesce(F.max(F.when(which, as_column(value))), zero())
-
-    def during(name: str) -> Column:
-        return subtract(at_edge(is_end, name), at_edge(~is_end, name))
-
-    balance = subtract("inflow", "outflow")
+    figures = {
+        "opening_balance": Wide.named("net").where(~is_end),
+        "inflow": Wide.named("in").negated_unless(is_end),
+        "outflow": Wide.named("out").negated_unless(~is_end),
+        "closing_balance": Wide.named("net").where(is_end),
+    }
+    moves = F.when(is_end, F.col("moves")).otherwise(-F.col("moves"))
     return (
         edges.join(readings, ["account_id", "day"])
         .groupBy("request_id", *BALANCE_KEYS)
         .agg(
-            at_edge(~is_end, balance).alias("opening_balance"),
-            during("inflow").alias("inflow"),
-            during("outflow").alias("outflow"),
-            at_edge(is_end, balance).alias("closing_balance"),
-            during("moves").cast("long").alias("movement_count"),
+            *(figure.summed().narrowed().alias(name) for name, figure in figures.items()),
+            F.sum(moves).alias("movement_count"),
         )
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from marginbook.functions.columns import once
-from marginbook.functions.money import MONEY, negate, read_number, round_half_even, sum_or_zero
+from marginbook.functions.money import MONEY, Wide, narrowed, negate, read_number
 from marginbook.functions.times import DAY, MINUTE, floor_time, read_time
 from marginbook.operators.fills import QUOTE_CURRENCY, each_once, signed_trades
 
@@ -134,7 +134,7 @@ def dated_payments(funding: DataFrame) -> DataFrame:
 
 
 def funding_totals(funding: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Each account's ``exact_amount`` and ``payment_count`` per day, over all markets.
+    """Each account's wide amount ``paid`` and its ``payment_count`` per day, over all markets.
 
     These totals can be added up across loads, unlike the ledger's rounded amounts.
     """
@@ -142,18 +142,21 @@ def funding_totals(funding: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return (
         dated_payments(funding)
         .groupBy("account_id", day, *keep)
-        .agg(sum_or_zero("paid").alias("exact_amount"), F.count("*").alias("payment_count"))
+        .agg(*Wide.of("paid").summed().columns("paid"), F.count("*").alias("payment_count"))
     )
 
 
 def label_funding(totals: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Round daily totals and label them as a fee if paid, otherwise as interest."""
-    amount = round_half_even("exact_amount", FUNDING_AMOUNT)
-    return totals.select(
+    """Round daily totals and label them as a fee if paid, otherwise as interest.
+
+    A total of 10^28 or more keeps its row and its label, and has a null amount.
+    """
+    is_paid = F.coalesce(F.col("amount") < 0, Wide.named("paid").whole < 0)
+    return totals.withColumn("amount", narrowed("paid", FUNDING_AMOUNT)).select(
         "account_id",
         "ledger_date",
-        amount.alias("amount"),
-        F.when(amount < 0, FUNDING_PAID_LABEL).otherwise(FUNDING_EARNED_LABEL).alias("label"),
+        "amount",
+        F.when(is_paid, FUNDING_PAID_LABEL).otherwise(FUNDING_EARNED_LABEL).alias("label"),
         F.lit(QUOTE_CURRENCY).alias("currency"),
         F.lit(FUNDING_DESCRIPTION).alias("description"),
         *keep,

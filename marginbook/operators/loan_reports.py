@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginbook.functions.money import negate, zero
+from marginbook.functions.money import Wide, is_too_high, narrowed, zero
 from marginbook.functions.times import Period, is_before, utc_day, utc_year
 from marginbook.operators.hot_keys import HotKeys
 from marginbook.operators.journal import BALANCE_KEYS
@@ -16,7 +16,7 @@ from marginbook.operators.positions import BLOCK_KEYS
 
 def _changes(loans: DataFrame, time: str) -> DataFrame:
     """The net ``loans`` and ``owed`` that begin at each time, given ``begins`` and ``ends``."""
-    is_start, principal = F.col("step") > 0, F.col("principal")
+    is_start = F.col("step") > 0
     at = F.when(is_start, F.col("begins")).otherwise(F.col("ends"))
     return (
         loans.withColumn("step", F.explode(F.array(F.lit(1), F.lit(-1))))
@@ -24,7 +24,7 @@ def _changes(loans: DataFrame, time: str) -> DataFrame:
         .agg(
             F.count_if(is_start).alias("starts"),
             F.sum("step").alias("loans"),
-            F.sum(F.when(is_start, principal).otherwise(negate(principal))).alias("owed"),
+            *Wide.of("principal").negated_unless(is_start).summed().columns("owed"),
         )
     )
 
@@ -32,10 +32,11 @@ def _changes(loans: DataFrame, time: str) -> DataFrame:
 def exposure_peaks(blocks: DataFrame, hot: HotKeys) -> DataFrame:
     """The most that each account owed at one time in each currency, over overlapping loans."""
     loans = blocks.withColumns({"begins": lent_at(), "ends": repaid_at()}).where("begins < ends")
-    earliest_peak = F.struct("outstanding", -F.unix_micros("at"), "at")
+    earliest_peak = F.struct(is_too_high("outstanding"), "outstanding", -F.unix_micros("at"), "at")
     return (
         OrderedGroups.of(_changes(loans, "at"), BALANCE_KEYS, ["at"], hot)
-        .running(outstanding=Total("owed"), running_loans=Total("loans"))
+        .running(running_loans=Total("loans"))
+        .running_money(outstanding=Wide.named("owed"))
         .rows.groupBy(*BALANCE_KEYS)
         .agg(
             F.sum("starts").alias("loan_count"),
@@ -62,7 +63,7 @@ def outstanding_daily(blocks: DataFrame, period: Period) -> DataFrame:
     per_currency = Window.partitionBy("currency").orderBy("report_day")
     held = F.sum("loans").over(per_account)
     borrowers = (held > 0).cast("long") - (held - F.col("loans") > 0).cast("long")
-    day, measures = F.col("report_day"), ("loans", "borrowers", "owed")
+    day, measures = F.col("report_day"), ("loans", "borrowers", "owed_whole", "owed_rest")
     stretches = (
         _changes(loans, "report_day")
         .withColumn("borrowers", borrowers)
@@ -75,6 +76,7 @@ def outstanding_daily(blocks: DataFrame, period: Period) -> DataFrame:
             F.coalesce(F.date_sub(F.lead(day).over(per_currency), 1), past_end).alias("until"),
             *(F.sum(name).over(per_currency).alias(name) for name in measures),
         )
+        .withColumn("owed", narrowed("owed"))
     )
     has_begun = day >= F.col("changed_on")
     return (

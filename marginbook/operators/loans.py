@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.functions.money import MONEY, value_at
+from marginbook.functions.money import MONEY, Wide, value_at
 from marginbook.functions.times import MINUTE, shift
 from marginbook.operators.fills import BUY, SELL
 from marginbook.operators.hot_keys import HotKeys
-from marginbook.operators.ordered import Count, MoneyTotal, OrderedGroups
+from marginbook.operators.ordered import Count, OrderedGroups
 from marginbook.operators.positions import (
     BLOCK_KEYS,
     POSITION_KEYS,
@@ -101,7 +101,7 @@ def reversal_aware_loans(positions: Positions) -> DataFrame:
     stretches = positions.sums.with_columns(turns=turns).running(stretch_no=Count(F.col("turns")))
     beyond_zero = value_at("running_sum", "price")
     spent = F.when(F.col("turns"), beyond_zero).otherwise(F.col("total"))
-    summed = stretches.within("stretch_no").running(cash=MoneyTotal(spent))
+    summed = stretches.within("stretch_no").running_money(cash=Wide.of(spent))
     return summed.map(_summarize_stretches).rows
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.functions.money import QUANTITY, SIZE, subtract
+from marginbook.functions.money import QUANTITY, SIZE, subtract, sum_or_zero
 from marginbook.functions.times import utc_day, utc_year
 from marginbook.operators.ordered import Last, OrderedGroups, Total
 from marginbook.operators.positions import POSITION_KEYS, Positions
@@ -86,7 +86,7 @@ def gains_by_term(lots: DataFrame, months: int = 12) -> DataFrame:
     year = utc_year("closed_at")
     return lots.groupBy("account_id", year.alias("tax_year"), term.alias("term")).agg(
         F.count("*").alias("lot_count"),
-        *(F.sum(name).alias(name) for name in ("cost", "proceeds", "gain")),
+        *(sum_or_zero(name).alias(name) for name in ("cost", "proceeds", "gain")),
     )
 
 

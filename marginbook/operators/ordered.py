@@ -57,27 +57,7 @@ class Total(Fold):
     def merge(self, earlier: Column, later: Column, kind: DataType) -> Column:
         earlier = earlier.cast(kind)
         both = money.add(earlier, later, kind) if isinstance(kind, DecimalType) else earlier + later
-        return F.coalesce(both, earlier, later)
-
-
-class MoneyTotal(Fold):
-    """A running sum of amounts, none missing, that is null wherever it outgrows its type."""
-
-    def along(self, value: Column) -> Column:
-        return F.try_sum(value)
-
-    def of_segment(self, place: Column, backwards: bool) -> Column:
-        return F.struct(F.try_sum(self.value).alias("sum"))
-
-    def across(self, sums: Column, segments: WindowSpec) -> Column:
-        total = F.try_sum(sums["sum"]).over(segments)
-        all_fit = F.every(sums["sum"].isNotNull()).over(segments)
-        return F.when(all_fit.isNotNull(), F.struct(F.when(all_fit, total).alias("sum")))
-
-    def merge(self, earlier: Column, later: Column, kind: DataType) -> Column:
-        both = earlier["sum"] + later
-        exact = F.when(both.try_cast(kind).isNotNull(), money.add(earlier["sum"], later, kind))
-        return F.when(earlier.isNull(), later).otherwise(exact)
+        return F.when(earlier.isNull(), later).when(later.isNull(), earlier).otherwise(both)
 
 
 class Count(Total):
@@ -228,6 +208,19 @@ class OrderedGroups:
         """Add columns that aggregate each row and the rows before it."""
         return self._fold(folds, Window.currentRow)
 
+    def running_money(self, **amounts: money.Wide) -> OrderedGroups:
+        """Add running sums that are exact at any size, as wide amounts and as single values.
+
+        A value is null where it does not fit a money value, and is back as soon as it does.
+        """
+        parts = {
+            f"{name}_{part}": Total(value)
+            for name, amount in amounts.items()
+            for part, value in vars(amount).items()
+        }
+        values = {name: money.narrowed(name) for name in amounts}
+        return self.running(**parts).with_columns(**values)
+
     def preceding(self, **folds: Fold) -> OrderedGroups:
         """Add columns that aggregate the rows before each row."""
         return self._fold(folds, -1)

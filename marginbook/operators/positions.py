@@ -14,6 +14,8 @@ from marginbook.functions.money import (
     MONEY,
     POSITION,
     QUANTITY,
+    Wide,
+    is_too_high,
     negate,
     round_half_even,
     sum_or_zero,
@@ -34,7 +36,6 @@ from marginbook.operators.ordered import (
     Highest,
     Last,
     Lowest,
-    MoneyTotal,
     OrderedGroups,
     Total,
 )
@@ -96,19 +97,18 @@ def number_blocks(summed: OrderedGroups, **earlier: Fold) -> OrderedGroups:
     return summed.preceding(block_no=Count(is_flat()), **earlier)
 
 
-def sum_cash(walked: OrderedGroups) -> OrderedGroups:
+def sum_cash(walked: OrderedGroups, spent: Wide | None = None) -> OrderedGroups:
     """Regroup by block and add ``cash``, the block's net spending so far without fees.
 
-    A sum too large for a money value is null, so that one account cannot stop the job for all.
+    It is exact at any size, and null only on the trades where it does not fit a money value.
     """
-    return walked.within("block_no").running(cash=MoneyTotal("total"))
+    return walked.within("block_no").running_money(cash=spent or Wide.of("total"))
 
 
 def peak_cash(among: Column | None = None) -> Column:
-    """Aggregate: the highest ``cash``, or null if a buy met a sum that was too large to hold."""
+    """Aggregate: the highest ``cash``, or null if that is too high for a money value."""
     among = F.lit(True) if among is None else among
-    is_known = ~F.bool_or(among & F.col("cash").isNull() & (F.col("total") > 0))
-    return F.when(is_known, F.max(F.when(among, F.col("cash"))))
+    return F.when(~F.bool_or(among & is_too_high("cash")), F.max(F.when(among, F.col("cash"))))
 
 
 def summarize_blocks(walked: DataFrame, *extra: Column) -> DataFrame:
@@ -116,7 +116,7 @@ def summarize_blocks(walked: DataFrame, *extra: Column) -> DataFrame:
 
     A block opened by a buy borrows USDC, up to its peak net cash spent without fees. One opened
     by a sell borrows the asset, down to its deepest short. ``exposure`` is what the block has spent
-    or sold, net, as of its last fill.
+    or sold, net, as of its last fill, and the wide amount ``spent`` is its cash at that point.
     """
     blocks = walked.groupBy(*BLOCK_KEYS).agg(*_block_aggregates(), *extra)
     return blocks.select(*(name for name in blocks.columns if name[0] != "_"), *_block_results())
@@ -130,7 +130,7 @@ def _block_aggregates() -> tuple[Column, ...]:
     def last(value: Column | str) -> Column:
         return F.max_by(value, "fill_id")
 
-    is_buy = F.col("side") == BUY
+    is_buy, cash = F.col("side") == BUY, Wide.named("cash")
     return (
         F.min("fill_id").alias("first_fill_id"),
         F.max("fill_id").alias("last_fill_id"),
@@ -144,6 +144,7 @@ def _block_aggregates() -> tuple[Column, ...]:
         first(is_buy).alias("_is_long"),
         peak_cash().alias("_peak_cash"),
         last("cash").alias("_last_cash"),
+        *Wide(last(cash.whole), last(cash.rest)).columns("spent"),
         first(F.col("net_position") - F.col("amount")).alias("_position_before"),
         F.min("net_position").alias("_lowest_position"),
         F.sum("amount").cast(MONEY).alias("_units"),
@@ -261,13 +262,14 @@ def trades_in_blocks(positions: Positions) -> DataFrame:
     is_long = F.col("is_long")
     units = (F.col("net_position") - F.col("units_before")).cast(MONEY)
     peak = F.when(is_long, F.col("most_spent.fill_id")).otherwise(F.col("most_sold.fill_id"))
+    earliest = F.bitwise_not("fill_id").alias("early")
     blocks = positions.by_block.overall(
         first_fill_id=First("fill_id"),
         start_ts=First("ledger_date"),
         end_ts=Last("ledger_date"),
         is_long=First(F.col("amount") > 0),
         units_before=First(F.col("net_position") - F.col("amount")),
-        most_spent=Highest(F.struct("cash", F.bitwise_not("fill_id").alias("early"), "fill_id")),
+        most_spent=Highest(F.struct(is_too_high("cash"), "cash", earliest, "fill_id")),
         most_sold=Lowest(F.struct("net_position", "fill_id")),
     )
     return blocks.with_columns(

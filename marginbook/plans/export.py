@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.functions.csv_text import field_at, typed_text
-from marginbook.functions.money import read_number, sum_or_zero
+from marginbook.functions.money import QUANTITY, Wide, narrowed, read_number
 from marginbook.functions.times import read_time
 from marginbook.operators import ledgers
 from marginbook.operators.fills import (
@@ -245,21 +245,31 @@ def dated_amounts(files: CsvFiles) -> DataFrame:
         .withColumns(
             {
                 "date_text": field_at("fields", F.col("date_place")),
-                "amount": field_at("fields", F.col("amount_place")),
+                "amount_text": field_at("fields", F.col("amount_place")),
             }
         )
-        .withColumn("amount", read_number("amount"))
+        .withColumn("amount", read_number("amount_text"))
     )
 
 
 def summarize_files(files: CsvFiles) -> DataFrame:
-    """Read exported files back: rows, date range and amount per account, dataset and pair."""
-    rows = dated_amounts(files).withColumn("date", read_time("date_text"))
+    """Read exported files back: rows, date range and amount per account, dataset and pair.
+
+    The sum is exact, and null if it does not fit a money value.
+    """
+    columns = ("account_id", "dataset", "pair", "row_count", "first_date", "last_date")
+    return _file_totals(files).select(*columns, narrowed("total").alias("amount_sum"))
+
+
+def _file_totals(files: CsvFiles) -> DataFrame:
+    # A day's funding has fewer places than a money value, and so may be larger than one.
+    larger = F.when(F.col("amount").isNull(), read_number("amount_text", QUANTITY))
+    rows = dated_amounts(files).withColumns({"date": read_time("date_text"), "larger": larger})
     return rows.groupBy("account_id", "dataset", "pair").agg(
         F.count("*").alias("row_count"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
-        sum_or_zero("amount").alias("amount_sum"),
+        *Wide.of("larger").otherwise(Wide.of("amount")).summed().columns("total"),
     )
 
 
@@ -268,7 +278,7 @@ def summarize_datasets(edition: Edition) -> DataFrame:
     names = [layout.name for layout in DATASETS]
     numbers = pa.array(map(edition.written_in_run, names), pa.int32())
     runs = edition.spark.createDataFrame(pa.table({"dataset": names, "written_in_run": numbers}))
-    stored = summarize_files(exported_files(edition))
+    stored = _file_totals(exported_files(edition))
     return (
         runs.unionByName(stored, allowMissingColumns=True)
         .groupBy("dataset")
@@ -276,7 +286,7 @@ def summarize_datasets(edition: Edition) -> DataFrame:
             F.max("written_in_run").alias("written_in_run"),
             F.count_distinct("account_id").alias("account_count"),
             F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
-            sum_or_zero("amount_sum").alias("amount_sum"),
+            Wide.named("total").summed().narrowed().alias("amount_sum"),
         )
     )
 

@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginbook.functions.money import Wide
 from marginbook.operators import ledgers
 from marginbook.operators.carry_over import CONTINUED_COLUMNS, continue_loans, state_after
 from marginbook.operators.fills import FILL_COLUMNS, usable_trades
@@ -83,9 +84,10 @@ class StoredFunding:
             totals = (
                 totals.unionByName(touched.select(*totals.columns))
                 .groupBy(*FUNDING_KEYS)
-                .agg(F.sum("exact_amount").alias("exact_amount"))
+                .agg(*Wide.named("paid").summed().columns("paid"))
             )
-        self.table.merge(load, ledgers.label_funding(totals, keep=["exact_amount"]))
+        exact = [name for name in totals.columns if name not in FUNDING_KEYS]
+        self.table.merge(load, ledgers.label_funding(totals, keep=exact))
 
     def changes_since(self, load: Load) -> DataFrame:
         """Every stored day, next to its amount right after an earlier load."""

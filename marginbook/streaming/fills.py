@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from marginbook.functions.columns import once
-from marginbook.functions.money import POSITION, round_half_even
+from marginbook.functions.money import POSITION, round_half_even, sum_or_zero
 from marginbook.functions.times import HOUR, floor_time, read_time, shift
 from marginbook.operators import ledgers
 from marginbook.operators.fills import (
@@ -73,7 +73,7 @@ class PositionsStream(_UsableFillsStream):
                 F.count("*").alias("fill_count"),
                 net_position.alias("net_position"),
                 (net_position != 0).alias("is_open"),
-                F.sum("total").alias("net_total"),
+                sum_or_zero("total").alias("net_total"),
                 F.max("fill_id").alias("last_fill_id"),
                 F.max_by("price", "fill_id").alias("last_price"),
                 F.max_by("ledger_date", "fill_id").alias("last_fill_at"),
