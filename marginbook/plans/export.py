@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
-from functools import partial, reduce
-from itertools import starmap
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from functools import partial
+from threading import Event
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,13 +28,14 @@ from marginbook.operators.loans import LOAN_COLUMNS, loan_ledger
 from marginbook.operators.ordered import OrderedGroups
 from marginbook.operators.positions import POSITION_KEYS, TRADE_COLUMNS, Positions, audit_rows
 from marginbook.plans import layouts
+from marginbook.plans.fingerprints import Fingerprint
 from marginbook.plans.layouts import DATASETS, FileFormat, Layout
 from marginbook.session import shared_property, side_by_side
 from marginbook.sources.csv_files import CsvFiles
 from marginbook.sources.tables import require_columns
-from marginbook.storage.csv_output import CsvTables
+from marginbook.storage.csv_output import CsvTables, WrittenFiles
 from marginbook.storage.editions import Edition
-from marginbook.storage.scratch import materialize
+from marginbook.storage.scratch import materialize, materialize_in, scratch_folder, scratch_scope
 
 UNUSABLE_FILLS = "unusable_fills"
 
@@ -71,7 +72,7 @@ class LedgerExport:
             raise ValueError("an export needs transfers, funding or fills")
         for name, table in self._inputs.items():
             require_columns(table, name, _REQUIRED_COLUMNS[name])
-        self._held: dict[str, OrderedGroups] = {}
+        self._watched: dict[str, Fingerprint] = {}
         self._walks_once = False
 
     @property
@@ -85,22 +86,12 @@ class LedgerExport:
 
     @shared_property
     def origin(self) -> dict[str, object]:
-        """The options, and for each input checksums that ignore the order of its rows."""
-
-        def checksums(name: str, table: DataFrame) -> DataFrame:
-            used = _REQUIRED_COLUMNS[name]
-            if name == "transfers":
-                table, used = _with_extras(table), (*used, *_EXTRAS)
-            sums = F.count("*"), F.sum(F.hash(*used)), F.bit_xor(F.xxhash64(*used))
-            return table.agg(F.lit(name), F.array(*sums))
-
-        sums = reduce(DataFrame.union, starmap(checksums, self._inputs.items()))
-        options = {"outflow types": list(self.outflow_types), "format": asdict(self.file_format)}
-        return dict(sums.collect()) | options
+        """The options, and for each input checksums from a scan. Only resuming needs that scan."""
+        return self._origin(self._fingerprints(), Fingerprint.scanned)
 
     @shared_property
     def positions(self) -> Positions:
-        return Positions(self._input("fills"), walk_once=self._walks_once)
+        return Positions(self._read("fills"), self._hot_in_fills, walk_once=self._walks_once)
 
     @shared_property
     def loans(self) -> DataFrame:
@@ -112,6 +103,10 @@ class LedgerExport:
         """The accounts with very many loans; only one with very many fills can be among them."""
         return hot_accounts(self.loans) if self.positions.hot else self.positions.hot
 
+    @shared_property
+    def _hot_in_fills(self) -> HotKeys:
+        return hot_accounts(self._input("fills"))
+
     @shared_property
     def _hot_in_transfers(self) -> HotKeys:
         return hot_accounts(self._input("transfers"))
@@ -132,10 +127,27 @@ class LedgerExport:
         return edition.complete()
 
     def deliver(self, output: str, layout: Layout) -> DataFrame:
-        """``run`` for one dataset, whose rows are computed once for its files and the caller."""
-        self._held[layout.name] = self._groups(layout).held()
-        self.run(output, [layout])
-        return self._held[layout.name].rows
+        """``run`` for one dataset, whose rows are stored once for its files and for the caller.
+
+        Nothing stays cached on the executors afterwards.
+        """
+        edition, result = Edition.begin(self.spark, output), scratch_folder(self.spark, "ledger")
+        # A copy, so that this export does not remember what the scope below releases.
+        export = replace(self)
+
+        def store_and_write() -> DataFrame:
+            groups = export._groups(layout)
+            used = {*groups.keys, *groups.order, *layout.columns.values(), *_KEPT_WITH_ROWS}
+            columns = [name for name in groups.whole.columns if name in used]
+            rows = materialize_in(groups.rows.select(*columns), result)
+            stored = OrderedGroups.of(rows, groups.keys, groups.order, groups.hot)
+            edition.write_csv(layout.name, layout.csv_tables(stored, self.file_format))
+            return rows
+
+        with scratch_scope():
+            rows, *_ = export._run_jobs(edition, [layout], [store_and_write])
+        edition.complete()
+        return rows
 
     def write(self, edition: Edition, datasets: Sequence[Layout] = DATASETS) -> None:
         """Write those datasets that the edition lacks, and set aside the fills they leave out."""
@@ -147,13 +159,7 @@ class LedgerExport:
         def write_dataset(layout: Layout) -> None:
             edition.write_csv(layout.name, self.csv_tables(layout))
 
-        jobs = [partial(write_dataset, layout) for layout in lacking]
-        uses_positions = any(layout in layouts.POSITION_DATASETS for layout in datasets)
-        if uses_positions and UNUSABLE_FILLS not in finished:
-            jobs.append(partial(self.set_aside, edition))
-        if edition.origin() is None:
-            jobs.append(lambda: edition.record_origin(self.origin))
-        side_by_side(self.spark, jobs)
+        self._run_jobs(edition, datasets, [partial(write_dataset, layout) for layout in lacking])
 
     def set_aside(self, edition: Edition) -> None:
         """Store the fills that positions leave out, with their reason."""
@@ -161,8 +167,42 @@ class LedgerExport:
 
     def csv_tables(self, layout: Layout) -> CsvTables:
         """A dataset's files, not yet written."""
-        groups = self._held.get(layout.name) or self._groups(layout)
-        return layout.csv_tables(groups, self.file_format)
+        return layout.csv_tables(self._groups(layout), self.file_format)
+
+    def _run_jobs(self, edition: Edition, datasets: Sequence[Layout], jobs: list[Callable]) -> list:
+        """Run the datasets' jobs side by side, set bad fills aside, and record the origin.
+
+        The origin is observed on the jobs' own first pass over each input, and recorded as soon as
+        those passes are over.
+        """
+        uses_positions = any(layout in layouts.POSITION_DATASETS for layout in datasets)
+        if uses_positions and UNUSABLE_FILLS not in edition.finished():
+            jobs = [*jobs, partial(self.set_aside, edition)]
+        if edition.origin() is not None:
+            return side_by_side(self.spark, jobs)
+        fingerprints, ended = self._fingerprints(), Event()
+
+        def run_watched() -> list:
+            self._watched = fingerprints
+            try:
+                return side_by_side(self.spark, jobs)
+            finally:
+                self._watched = {}
+                ended.set()
+
+        def record() -> None:
+            edition.record_origin(self._origin(fingerprints, lambda each: each.observed(ended)))
+
+        return side_by_side(self.spark, [run_watched, record])[0]
+
+    def _fingerprints(self) -> dict[str, Fingerprint]:
+        used = _REQUIRED_COLUMNS | {"transfers": (*ledgers.TRANSFER_COLUMNS, *_EXTRAS)}
+        return {name: Fingerprint(self._input(name), used[name]) for name in self._inputs}
+
+    def _origin(self, fingerprints: dict[str, Fingerprint], take: Callable) -> dict[str, object]:
+        sums = side_by_side(self.spark, [partial(take, each) for each in fingerprints.values()])
+        options = {"outflow types": list(self.outflow_types), "format": asdict(self.file_format)}
+        return dict(zip(fingerprints, sums, strict=True)) | options
 
     def _groups(self, layout: Layout) -> OrderedGroups:
         if layout.name in _LOAN_SIDES:
@@ -179,29 +219,33 @@ class LedgerExport:
         table = getattr(self, name)
         if table is None:
             raise ValueError(f"this export was given no {name}")
-        return table
+        return _with_extras(table) if name == "transfers" else table
+
+    def _read(self, name: str) -> DataFrame:
+        """An input for a job that passes over all of it."""
+        watched = self._watched.get(name)
+        return watched.for_a_pass() if watched else self._input(name)
 
     def _transfers(self) -> OrderedGroups:
-        transfers = _with_extras(self._input("transfers"))
-        rows = ledgers.transfers_ledger(transfers, self.outflow_types, keep=_EXTRAS)
+        rows = ledgers.transfers_ledger(self._read("transfers"), self.outflow_types, keep=_EXTRAS)
         rows = rows.withColumn("is_undated", F.col("ledger_date").isNull())
         order = ["is_undated", "ledger_date", "transfer_id"]
         return OrderedGroups.of(rows, _ACCOUNT, order, self._hot_in_transfers)
 
     def _swaps(self) -> OrderedGroups:
-        rows = ledgers.deposit_swaps(self._input("transfers"))
+        rows = ledgers.deposit_swaps(self._read("transfers"))
         rows = rows.withColumn("newest_first", F.bitwise_not("transfer_id"))
         return OrderedGroups.of(rows, _ACCOUNT, ["newest_first"], self._hot_in_transfers)
 
     def _funding(self) -> OrderedGroups:
-        rows = ledgers.funding_ledger(self._input("funding"))
+        rows = ledgers.funding_ledger(self._read("funding"))
         # An account has one row per calendar day, so none is hot any more.
         return OrderedGroups.of(rows, _ACCOUNT, ["ledger_date"], HotKeys(_ACCOUNT))
 
     def _trades(self) -> OrderedGroups:
-        rows = signed_trades(self._input("fills")).select(*TRADE_COLUMNS, "side")
+        rows = signed_trades(self._read("fills")).select(*TRADE_COLUMNS, "side")
         rows = rows.withColumn("newest_first", F.bitwise_not("fill_id"))
-        groups = OrderedGroups.of_distinct(rows, _ACCOUNT, "newest_first", self.positions.hot)
+        groups = OrderedGroups.of_distinct(rows, _ACCOUNT, "newest_first", self._hot_in_fills)
         return groups.map(with_ledger_values)
 
     def _audit(self) -> OrderedGroups:
@@ -230,7 +274,7 @@ def _with_extras(transfers: DataFrame) -> DataFrame:
     return transfers.withColumns(dict(zip(_EXTRAS, texts, strict=True)))
 
 
-def exported_files(edition: Edition, datasets: Sequence[Layout] = DATASETS) -> CsvFiles:
+def exported_files(edition: Edition, datasets: Sequence[Layout] = DATASETS) -> WrittenFiles:
     return edition.read_csv(*(layout.name for layout in datasets))
 
 

@@ -7,8 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from marginbook.functions.csv_text import quote, quote_name, typed_field
+from marginbook.functions.times import read_time
 from marginbook.operators.ordered import OrderedGroups
 from marginbook.operators.slicing import LEDGER_DATE
 from marginbook.storage.csv_output import CsvTables, safe_name
@@ -36,13 +38,16 @@ class Layout:
     """A dataset with one file per account, or per account and pair.
 
     ``columns`` maps each header, in file order, to the column that fills it. With ``has_extras``,
-    the further columns of the input are written ahead of the last column.
+    the further columns of the input are written ahead of the last column. ``dated_by`` is the
+    column that a slice goes by, a time or its text, and ``block`` the one that it is trimmed by.
     """
 
     name: str
     columns: Mapping[str, str]
     is_per_pair: bool = False
     has_extras: bool = False
+    dated_by: str | None = "ledger_date"
+    block: str | None = None
 
     def csv_tables(self, groups: OrderedGroups, file_format: FileFormat) -> CsvTables:
         """The groups as ``account_id=<id>/Output/<name>.csv`` or ``.../<name>/<pair>.csv``."""
@@ -69,8 +74,16 @@ class Layout:
                 "folder": folder,
                 "file_name": file_name,
             },
+            time=self._time(schema),
+            block=F.col(self.block) if self.block else F.lit(None),
         )
 
+    def _time(self, schema: StructType) -> Column:
+        if self.dated_by is None:
+            return F.lit(None)
+        is_text = isinstance(schema[self.dated_by].dataType, StringType)
+        return read_time(self.dated_by) if is_text else F.col(self.dated_by)
+
     def _place(self) -> tuple[Column, Column, Column]:
         name, pair = F.lit(self.name), F.col("pair")
         if self.is_per_pair:
@@ -143,6 +156,7 @@ DEPOSIT_SWAPS = Layout(
         "Label": "label",
         "Description": "description",
     },
+    dated_by="swap_date",
 )
 FUNDING = Layout(
     "Funding",
@@ -167,10 +181,12 @@ TRADE_DATA = Layout(
         "Block": "block_no",
     },
     is_per_pair=True,
+    block="block_no",
 )
 BUY_SIDE_DATA = Layout("Buy_Side_Data", _LOAN_HEADERS, is_per_pair=True)
 SELL_SIDE_DATA = Layout("Sell_Side_Data", _LOAN_HEADERS, is_per_pair=True)
 
 DIRECT_LEDGERS = (TRANSFERS, DEPOSIT_SWAPS, FUNDING, TRADES)
-POSITION_DATASETS = (USDC_LOANS, CRYPTO_LOANS, TRADE_DATA, BUY_SIDE_DATA, SELL_SIDE_DATA)
+PAIR_DATASETS = (TRADE_DATA, BUY_SIDE_DATA, SELL_SIDE_DATA)
+POSITION_DATASETS = (USDC_LOANS, CRYPTO_LOANS, *PAIR_DATASETS)
 DATASETS = (*DIRECT_LEDGERS, *POSITION_DATASETS)

@@ -113,7 +113,8 @@ class Uploads:
         columns = [column for column in ledger.columns if column != "account_id"]
         order = [f"`{column}`" for column in columns]
         groups = OrderedGroups.of(ledger, ["account_id"], order, hot_accounts(ledger))
-        tables = Layout(name, dict(zip(columns, columns))).csv_tables(groups, self.file_format)
+        layout = Layout(name, dict(zip(columns, columns)), dated_by=None)
+        tables = layout.csv_tables(groups, self.file_format)
         self._publish(output, lambda edition: edition.write_csv(name, tables))
         return ledger
 

@@ -8,11 +8,11 @@ and the list of files is itself a table: the manifest.
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 from functools import partial
-from itertools import batched, groupby, pairwise
+from itertools import batched, chain, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -24,25 +24,26 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from marginbook.functions.csv_text import split_fields
-from marginbook.operators.ordered import SEGMENT, OrderedGroups
+from marginbook.functions.times import DAY, Period, slot_number
+from marginbook.operators.ordered import SEGMENT, Count, OrderedGroups
 from marginbook.sources.byte_ranges import read_ranges
 from marginbook.sources.csv_files import CsvFiles
+from marginbook.storage import file_ranges
+from marginbook.storage.file_parts import Batches, join_parts
+from marginbook.storage.file_ranges import RANGE, SMALLEST_RANGE, RangeList, Zone
 from marginbook.storage.folder import Folder
-from marginbook.storage.scratch import scratch_folder
-from marginbook.storage.task_files import TaskFolder
+from marginbook.storage.scratch import materialize
+from marginbook.storage.task_files import Attempt, TaskFolder, staged
 
-_FILES_PER_BATCH = 2_000
-_BYTES_PER_RANGE = 4 * 2**20
-# Unlike an upload, a written record may hold a line break inside quotes.
+_FILES_PER_COMMIT = 2_000
+# A written record may hold a line break inside quotes, but never a stray quote.
 _RECORD = r'(?:[^"\n]++|"[^"]*+")++'
 # Any name that stays a single step below its folder.
 _ONE_STEP = r"\A(?!\.{1,2}\z)[^/\\\p{Cntrl}]+\z"
 _LONGEST_NAME = 255
 
-_RANGE = pa.struct({"start": pa.int64(), "end": pa.int64(), "first_row": pa.int64()})
-_MEASURES = pa.schema(
-    {"row_count": pa.int64(), "size": pa.int64(), "digest": pa.string(), "ranges": pa.list_(_RANGE)}
-)
+_MEASURES = dict.fromkeys(["row_count", "size", "digest"], pa.int64()) | {"ranges": pa.list_(RANGE)}
+_WRITTEN = pa.schema({"place": pa.int64(), "draft": pa.string()} | _MEASURES)
 
 
 def safe_name(name: Column, ending: Column | str = "", plain: str = _ONE_STEP) -> Column:
@@ -63,7 +64,8 @@ class CsvTables:
 
     The relative ``path``, the ``header`` line and the ``described`` columns, which go to the
     manifest, must be the same throughout a group. A row whose ``line`` is null adds no record, but
-    does make its file exist.
+    does make its file exist. With the ``time`` and ``block`` that each line states, the manifest
+    lets a reader skip what lies outside a period.
     """
 
     groups: OrderedGroups
@@ -71,51 +73,49 @@ class CsvTables:
     header: Column
     line: Column
     described: Mapping[str, Column]
+    time: Column = field(default_factory=partial(F.lit, None))
+    block: Column = field(default_factory=partial(F.lit, None))
 
-    def manifest(self, root: Folder) -> DataFrame:
-        """A table with one row per file. Computing it writes the files below ``root``.
+    @contextmanager
+    def writing(self, root: Folder) -> Iterator[DataFrame]:
+        """A table with a row per file. Computing it in this block writes the files below ``root``.
 
-        The segments of a hot group are formatted by many tasks into parts, whose bytes are then
-        streamed into the one file. A retried task only repeats itself.
+        The segments of a hot group are written by many tasks as parts, which are then joined. A
+        file's ``digest`` combines a hash of each line and its place, so it is the same either way.
+        A retried task only repeats itself.
         """
-        target = TaskFolder.of(root)
-        whole = self._lines(self.groups.whole, self.groups.keys, self._file(self.path))
-        files = _with_measures(whole, partial(_write_files, target))
-        if self.groups.split is not None:
-            scratch = TaskFolder.of(scratch_folder(root.spark, "parts"))
-            joined = _with_measures(self._parts(scratch), partial(_join_parts, scratch, target))
-            files = files.union(joined)
-        return files.select("file.*", *_MEASURES.names)
-
-    def _file(self, path: Column, *more: Column) -> Column:
+        groups = self.groups
+        with staged(root) as target:
+            files = _written(self._lines(groups.whole, groups.keys), target, are_parts=False)
+            files = files.select("file", *_MEASURES)
+            if groups.split is not None:
+                placed = groups.running(_place=Count()).split
+                lines = self._lines(placed, [*groups.keys, SEGMENT], "_place")
+                parts = _written(lines, target, are_parts=True)
+                files = files.union(join_parts(parts, root, target, groups.hot.segments))
+            yield files.select("file.*", *_MEASURES)
+
+    def _lines(self, rows: DataFrame, keys: Sequence[str], place: str = "_number") -> DataFrame:
+        """Each row's ``text`` in order. The first one under its keys describes their ``file``."""
+        order = self.groups.order
+        number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        in_order = rows.withColumn("_number", number).sortWithinPartitions(*keys, *order)
         described = (value.alias(name) for name, value in self.described.items())
-        return F.struct(*described, path.alias("path"), self.header.alias("header"), *more)
-
-    def _lines(self, rows: DataFrame, keys: Iterable[str], file: Column) -> DataFrame:
-        """Each row's ``text`` in order. The row that starts a ``file`` also describes it."""
-        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*self.groups.order))
-        in_order = rows.withColumn("_place", place).sortWithinPartitions(*keys, *self.groups.order)
-        text = F.concat(self.line, F.lit("\n"))
-        return in_order.select(F.when(F.col("_place") == 1, file).alias("file"), text.alias("text"))
-
-    def _parts(self, scratch: TaskFolder) -> DataFrame:
-        """Each hot ``file`` with its ``parts`` in order. Computing this writes the parts."""
-        part_path = F.concat_ws("-", F.sha2(self.path, 256), SEGMENT)
-        part = self._file(part_path, F.col(SEGMENT), self._file(self.path).alias("whole"))
-        lines = self._lines(self.groups.split, [*self.groups.keys, SEGMENT], part)
-        listed = F.struct(f"file.{SEGMENT}", "file.path", "row_count", "ranges")
-        return (
-            _with_measures(lines, partial(_write_files, scratch))
-            .select(F.col("file.whole").alias("file"), listed.alias("part"))
-            .repartition(self.groups.hot.segments, "file")
-            .groupBy("file")
-            .agg(F.sort_array(F.collect_list("part")).alias("parts"))
+        file = F.struct(*described, self.path.alias("path"), self.header.alias("header"))
+        lines = in_order.select(
+            F.when(F.col("_number") == 1, file).alias("file"),
+            F.col(place).cast("long").alias("place"),
+            F.concat(self.line, F.lit("\n")).alias("text"),
+            slot_number(self.time.cast("timestamp_ltz"), DAY).alias("day"),
+            self.block.cast("long").alias("block"),
         )
+        header = F.when(F.col("place") == 1, F.col("file.header"))
+        return lines.withColumn("hash", F.xxhash64("place", header, "text"))
 
 
 @dataclass(frozen=True)
 class WrittenFiles(CsvFiles):
-    """The files that a manifest lists. Its ranges let many tasks read a long file."""
+    """The files that a manifest lists. Its ranges let many tasks read a file, or only a part."""
 
     root: TaskFolder
 
@@ -127,9 +127,27 @@ class WrittenFiles(CsvFiles):
     def files(self) -> DataFrame:
         return self.catalog.drop("ranges")
 
+    def around(self, period: Period) -> WrittenFiles:
+        """The same files, of which only the ranges that a slice to the period needs are read."""
+        days = F.lit(period.start), F.lit(period.end)
+        return replace(self, catalog=_skipping(file_ranges.with_needed_ranges(self.catalog, *days)))
+
+    def around_any(self, periods: DataFrame, on: Sequence[str]) -> WrittenFiles:
+        """``around`` for a table of ``start_date`` and ``end_date``; it picks the files as well."""
+        days = F.col("start_date"), F.col("end_date")
+        asked = self.catalog.select("file_id", "ranges", *on).join(periods, list(on))
+        needed = (
+            file_ranges.with_needed_ranges(asked, *days)
+            .select("file_id", F.explode_outer("needed").alias("range"))
+            .groupBy("file_id")
+            .agg(F.sort_array(F.collect_set("range")).alias("needed"))
+        )
+        catalog = _skipping(self.catalog.join(needed, "file_id"))
+        return replace(self, catalog=materialize(catalog, "catalog"))
+
     def _lines(self) -> DataFrame:
-        described = self.files().columns
-        ranges = self.catalog.select(*described, F.col("file_id").alias("path"), F.inline("ranges"))
+        described, path = self.files().columns, F.col("file_id").alias("path")
+        ranges = self.catalog.select(*described, path, F.inline(file_ranges.stretches()))
         lines = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0))
         return (
             read_ranges(ranges, self.root)
@@ -138,77 +156,76 @@ class WrittenFiles(CsvFiles):
         )
 
 
+def _skipping(catalog: DataFrame) -> DataFrame:
+    """Keep the ``needed`` ranges, and count the ``skipped_rows`` and the ``skipped_undated``."""
+    total = file_ranges.range_total
+    counts = {f"skipped_{n}": total("ranges", n) - total("needed", n) for n in ("rows", "undated")}
+    return catalog.withColumns(counts).withColumn("ranges", F.col("needed")).drop("needed")
+
+
 class _Run(NamedTuple):
-    """Some consecutive records of a file, which is described by an array of one element."""
+    """Some consecutive records of a file or a part, which an array of one element describes."""
 
+    file_no: int
     file: pa.StructArray
-    row_count: int
+    place: int
     content: bytes
+    digest: int
+    zone: Zone
 
 
-def _with_measures(rows: DataFrame, write: partial) -> DataFrame:
-    """Run ``write`` in tasks, and list each ``file`` that it yields next to the file's measures."""
+def _written(lines: DataFrame, folder: TaskFolder, are_parts: bool) -> DataFrame:
+    """Write the lines in tasks, and list each ``file`` with its measures once it is committed."""
 
-    def manifests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for written in batched(write(batches), _FILES_PER_BATCH):
-            files, measures = zip(*written, strict=True)
-            measured = pa.RecordBatch.from_pylist(list(measures), _MEASURES)
-            yield measured.add_column(0, "file", pa.concat_arrays(files))
+    def write(batches: Batches) -> Batches:
+        with Attempt(folder) as attempt:
+            by_file = groupby(_runs(batches), lambda run: run.file_no)
+            stored = (_store(attempt, runs, are_parts) for _, runs in by_file)
+            for some in batched(stored, _FILES_PER_COMMIT):
+                attempt.commit()
+                files, measures = zip(*some, strict=True)
+                measured = pa.RecordBatch.from_struct_array(pa.array(measures, pa.struct(_WRITTEN)))
+                yield measured.add_column(0, "file", pa.concat_arrays(files))
 
-    schema = StructType([rows.schema["file"], *from_arrow_schema(_MEASURES)])
-    return rows.mapInArrow(manifests, schema)
+    return lines.mapInArrow(write, StructType([lines.schema["file"], *from_arrow_schema(_WRITTEN)]))
 
 
-def _store(folder: TaskFolder, file: pa.StructArray, runs: Iterable[_Run]) -> tuple:
-    """Stream a header and records into a file, noting ranges that start at a record."""
-    header = f"{file.field('header')[0].as_py()}\n".encode()
-    digest, ranges, measures = hashlib.sha256(header), [], {"row_count": 0, "size": len(header)}
+def _store(attempt: Attempt, runs: Iterator[_Run], is_part: bool) -> tuple[pa.StructArray, tuple]:
+    """Stream a file's header and records into a draft. Only the first of its parts has a header."""
+    first, digest = next(runs), 0
+    header = f"{first.file.field('header')[0].as_py()}\n".encode() if first.place == 1 else b""
+    ranges = RangeList(len(header))
 
     def content() -> Iterator[bytes]:
+        nonlocal digest
         yield header
-        for run in runs:
-            if not ranges or measures["size"] - ranges[-1]["start"] >= _BYTES_PER_RANGE:
-                ranges.append({"start": measures["size"], "first_row": measures["row_count"]})
-            measures["row_count"] += run.row_count
-            measures["size"] = ranges[-1]["end"] = measures["size"] + len(run.content)
-            digest.update(run.content)
+        for run in chain([first], runs):
+            ranges.add(len(run.content), run.zone)
+            digest ^= run.digest
             yield run.content
 
-    folder.write(file.field("path")[0].as_py(), content())
-    return file, {**measures, "digest": digest.hexdigest(), "ranges": ranges}
-
-
-def _write_files(folder: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for file, runs in groupby(_runs(batches), lambda run: run.file):
-        yield _store(folder, file, runs)
-
-
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[_Run]:
-    """Join the sorted lines of each batch, up to wherever a new file starts."""
-    for batch in batches:
-        files, texts = batch["file"], batch["text"].cast(pa.binary())
-        bounds = sorted({0, *np.flatnonzero(files.is_valid()).tolist(), len(batch)})
-        lists = pa.ListArray.from_arrays(bounds, texts.fill_null(b""))
-        contents = pc.binary_join(lists, b"").to_pylist()
-        for (start, end), content in zip(pairwise(bounds), contents, strict=True):
-            if files[start].is_valid:
+    draft = attempt.write(content(), None if is_part else first.file.field("path")[0].as_py())
+    return first.file, (first.place, draft, ranges.row_count, ranges.size, digest, ranges.listed())
+
+
+def _runs(batches: Batches) -> Iterator[_Run]:
+    """Join the sorted lines of each batch, a few kilobytes at a time and never across files."""
+    file_no = 0
+    for batch in filter(len, batches):
+        files, texts = batch["file"], batch["text"].cast(pa.binary()).fill_null(b"")
+        slots = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // SMALLEST_RANGE
+        starts_file = np.asarray(files.is_valid())
+        firsts = np.flatnonzero(starts_file | (np.diff(slots, prepend=-1) > 0))
+        lists = pa.ListArray.from_arrays(np.append(firsts, len(batch)), texts)
+        runs = zip(
+            batch["place"].take(firsts).to_pylist(),
+            pc.binary_join(lists, b"").to_pylist(),
+            np.bitwise_xor.reduceat(batch["hash"].to_numpy(), firsts).tolist(),
+            Zone.of_runs(batch, firsts),
+            strict=True,
+        )
+        for first, run in zip(firsts.tolist(), runs, strict=True):
+            if starts_file[first]:
                 # A copy, so that the manifest does not keep the whole batch alive.
-                file = pa.concat_arrays([files.slice(start, 1)])
-            yield _Run(file, end - start - texts[start:end].null_count, content)
-
-
-def _join_parts(
-    scratch: TaskFolder, target: TaskFolder, batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple]:
-    def runs(file: pa.StructArray, parts: list[dict]) -> Iterator[_Run]:
-        for part in parts:
-            firsts = [*(span["first_row"] for span in part["ranges"]), part["row_count"]]
-            with scratch.open(part["path"]) as stream:
-                for span, (first, following) in zip(part["ranges"], pairwise(firsts), strict=True):
-                    content = stream.read_at(span["end"] - span["start"], span["start"])
-                    yield _Run(file, following - first, content)
-
-    for batch in batches:
-        for number, parts in enumerate(batch["parts"].to_pylist()):
-            file = batch["file"].slice(number, 1)
-            yield _store(target, file, runs(file, parts))
+                file_no, file = file_no + 1, pa.concat_arrays([files.slice(first, 1)])
+            yield _Run(file_no, file, *run)

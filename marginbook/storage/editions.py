@@ -9,6 +9,7 @@ Earlier editions stay until their owner removes them.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -66,6 +67,22 @@ class Edition:
                 return edition
         raise FileNotFoundError(f"{output} holds no complete edition")
 
+    @classmethod
+    def standings(cls, spark: SparkSession, output: str) -> list[tuple[Edition, str]]:
+        """All editions in order, as ``current``, ``resumable``, ``replaced`` or ``abandoned``.
+
+        Nothing reads the last two kinds any more, so their owner can remove them.
+        """
+        editions = cls._all(spark, output)
+        complete = [edition for edition in editions if edition.is_complete()]
+
+        def standing(edition: Edition) -> str:
+            if edition in complete:
+                return "current" if edition == complete[-1] else "replaced"
+            return "resumable" if edition == editions[-1] else "abandoned"
+
+        return [(edition, standing(edition)) for edition in editions]
+
     @classmethod
     def _all(cls, spark: SparkSession, output: str) -> list[Edition]:
         root = Folder.at(spark, output)
@@ -112,19 +129,19 @@ class Edition:
     def written_in_run(self, name: str) -> int:
         return self._finished.record(name)["run_no"]
 
-    def write_table(self, name: str, rows: DataFrame) -> None:
+    def write_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Store rows as Parquet."""
         if not _TABLE_NAME.fullmatch(name):
             raise ValueError(f"use letters, digits, spaces, '_' and '-' in a name, not {name!r}")
         table = self._tables.fresh(name)
-        rows.write.parquet(table.path)
+        rows.write.parquet(table.path, partitionBy=list(partition_by) or None)
         record = {"table": table.name, "schema": rows.schema.jsonValue(), "run_no": self.run_no}
         self._finished.publish(name, record)
 
     def write_csv(self, name: str, tables: CsvTables) -> None:
         """Store CSV files, and their manifest as the table of that name."""
-        with scratch_scope():
-            self.write_table(name, tables.manifest(self.folder))
+        with scratch_scope(), tables.writing(self.folder) as manifest:
+            self.write_table(name, manifest)
 
     def read_table(self, *names: str) -> DataFrame:
         """The rows of one or more finished tables with the same columns."""

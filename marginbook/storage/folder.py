@@ -108,6 +108,19 @@ class Folder:
         finally:
             stream.close()
 
+    def can_concatenate(self) -> bool:
+        file_system, location = Folder(self.spark, self.unmounted())._locate()
+        return file_system.hasPathCapability(location, "fs.capability.paths.concat")
+
+    def concatenate(self, first: str, *others: str) -> None:
+        """Have the storage append files below this folder to another, which may use them up."""
+        real = Folder(self.spark, self.unmounted())
+        file_system, target = (real / first)._locate()
+        sources = self.spark.sparkContext._gateway.new_array(self._path_class, len(others))
+        for number, name in enumerate(others):
+            sources[number] = (real / name)._locate()[1]
+        file_system.concat(target, sources)
+
     def unmounted(self) -> str:
         """The folder's URI on the storage that really holds it, if a mount table is in between."""
         if not self.path.startswith("viewfs:"):
@@ -128,6 +141,10 @@ class Folder:
             for name, value in configuration.getPropsWithPrefix(prefix).items()
         }
 
+    @property
+    def _path_class(self) -> Any:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+
     def _locate(self) -> tuple[Any, Any]:
-        location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        location = self._path_class(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location

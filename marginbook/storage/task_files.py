@@ -78,6 +78,11 @@ class TaskFolder:
     def files(self) -> fs.FileSystem:
         return getattr(fs, self.kind)(**self.options)
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether it is an ordinary folder, in whose files any place can be written."""
+        return self.kind == "LocalFileSystem"
+
     def open(self, path: str) -> pa.NativeFile:
         return self.files.open_input_file(f"{self.root}/{path}")
 
