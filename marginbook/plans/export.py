@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
-from threading import Event
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +27,7 @@ from marginbook.operators.loans import LOAN_COLUMNS, loan_ledger
 from marginbook.operators.ordered import OrderedGroups
 from marginbook.operators.positions import POSITION_KEYS, TRADE_COLUMNS, Positions, audit_rows
 from marginbook.plans import layouts
-from marginbook.plans.fingerprints import Fingerprint
+from marginbook.plans.fingerprints import Checksums, Fingerprint, run_watched
 from marginbook.plans.layouts import DATASETS, FileFormat, Layout
 from marginbook.session import shared_property, side_by_side
 from marginbook.sources.csv_files import CsvFiles
@@ -41,6 +40,7 @@ UNUSABLE_FILLS = "unusable_fills"
 
 _ACCOUNT = ("account_id",)
 _EXTRAS = ("extra_names", "extra_values")
+_KEPT_WITH_ROWS = ("fill_id", "transfer_id", layouts.HEADER_ONLY, *_EXTRAS)
 _REQUIRED_COLUMNS = {
     "transfers": ledgers.TRANSFER_COLUMNS,
     "funding": ledgers.PAYMENT_COLUMNS,
@@ -87,7 +87,8 @@ class LedgerExport:
     @shared_property
     def origin(self) -> dict[str, object]:
         """The options, and for each input checksums from a scan. Only resuming needs that scan."""
-        return self._origin(self._fingerprints(), Fingerprint.scanned)
+        sums = side_by_side(self.spark, [each.scanned for each in self._fingerprints().values()])
+        return dict(zip(self._inputs, sums, strict=True)) | self._options
 
     @shared_property
     def positions(self) -> Positions:
@@ -173,36 +174,30 @@ class LedgerExport:
         """Run the datasets' jobs side by side, set bad fills aside, and record the origin.
 
         The origin is observed on the jobs' own first pass over each input, and recorded as soon as
-        those passes are over.
+        the jobs with those passes have ended.
         """
         uses_positions = any(layout in layouts.POSITION_DATASETS for layout in datasets)
         if uses_positions and UNUSABLE_FILLS not in edition.finished():
             jobs = [*jobs, partial(self.set_aside, edition)]
         if edition.origin() is not None:
             return side_by_side(self.spark, jobs)
-        fingerprints, ended = self._fingerprints(), Event()
 
-        def run_watched() -> list:
-            self._watched = fingerprints
-            try:
-                return side_by_side(self.spark, jobs)
-            finally:
-                self._watched = {}
-                ended.set()
+        def record(checksums: dict[str, Checksums]) -> None:
+            edition.record_origin(checksums | self._options)
 
-        def record() -> None:
-            edition.record_origin(self._origin(fingerprints, lambda each: each.observed(ended)))
-
-        return side_by_side(self.spark, [run_watched, record])[0]
+        self._watched = self._fingerprints()
+        try:
+            return run_watched(self.spark, jobs, self._watched, record)
+        finally:
+            self._watched = {}
 
     def _fingerprints(self) -> dict[str, Fingerprint]:
         used = _REQUIRED_COLUMNS | {"transfers": (*ledgers.TRANSFER_COLUMNS, *_EXTRAS)}
         return {name: Fingerprint(self._input(name), used[name]) for name in self._inputs}
 
-    def _origin(self, fingerprints: dict[str, Fingerprint], take: Callable) -> dict[str, object]:
-        sums = side_by_side(self.spark, [partial(take, each) for each in fingerprints.values()])
-        options = {"outflow types": list(self.outflow_types), "format": asdict(self.file_format)}
-        return dict(zip(fingerprints, sums, strict=True)) | options
+    @property
+    def _options(self) -> dict[str, object]:
+        return {"outflow types": list(self.outflow_types), "format": asdict(self.file_format)}
 
     def _groups(self, layout: Layout) -> OrderedGroups:
         if layout.name in _LOAN_SIDES:

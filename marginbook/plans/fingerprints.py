@@ -1,17 +1,21 @@
-"""Checksums of an input table, taken while a job reads it anyway."""
+"""Checksums of input tables, taken while jobs read them anyway."""
 
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
-from threading import Event, Lock
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from threading import Event, Lock, get_ident
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-_POLL_SECONDS = 0.05
-# Spark reports an observation shortly after its job has ended.
-_POLLS_AFTER_THE_END = 100
+from marginbook.session import side_by_side
+
+Checksums = list[int | None]
+
+# Spark reports an observation shortly after its job has ended, unless it drops the event.
+_POLLS, _POLL_SECONDS = 500, 0.02
 _ROWS_PER_PARTITION = 2**33
 
 
@@ -20,43 +24,75 @@ class Fingerprint:
 
     def __init__(self, table: DataFrame, columns: Sequence[str]):
         self._table = table.select(*columns)
-        self._sums = F.array(F.count("*"), F.sum(F.hash(*columns)), F.bit_xor(F.xxhash64(*columns)))
-        self._observation: Observation | None = None
-        self._handing_out = Lock()
+        self._hashes = {"_short": F.hash(*columns), "_long": F.xxhash64(*columns)}
+        self._sums = F.array(F.count("*"), F.sum("_short"), F.bit_xor("_long")).alias("sums")
+        self._observation, self._handing_out = Observation(), Lock()
+        self.reading_thread: int | None = None
 
     def for_a_pass(self) -> DataFrame:
         """The columns, for a job that reads all rows. The first such job takes the checksums."""
         with self._handing_out:
-            if self._observation is not None:
+            if self.reading_thread is not None:
                 return self._table
-            self._observation = Observation()
-            is_first_row = F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0
-            counted = F.collect_list(F.when(is_first_row, F.spark_partition_id()))
-            metrics = self._sums.alias("sums"), counted.alias("partitions")
-            return self._table.observe(self._observation, *metrics)
+            self.reading_thread = get_ident()
+        marked = self._table.withColumns(self._hashes | {"_row": F.monotonically_increasing_id()})
+        first_rows = F.collect_list(F.when(F.col("_row") % _ROWS_PER_PARTITION == 0, F.col("_row")))
+        observed = marked.observe(self._observation, self._sums, first_rows.alias("first_rows"))
+        return observed.select(*self._table.columns)
 
-    def scanned(self) -> list[int | None]:
+    def scanned(self) -> Checksums:
         """The checksums from a scan of their own."""
-        return self._table.agg(self._sums).first()[0]
+        return self._table.withColumns(self._hashes).agg(self._sums).first()[0]
 
-    def observed(self, jobs_ended: Event) -> list[int | None]:
-        """The checksums from the pass, as soon as it is over.
+    def observed(self) -> Checksums:
+        """The checksums from a pass that has succeeded.
 
-        The table is scanned after all if the pass failed, if Spark dropped the figures along with
-        an empty stage, or if a partition was counted twice because its executor was lost.
+        The table is scanned after all if Spark dropped the figures, as it does along with an empty
+        stage, or if a partition was counted twice because its executor was lost.
         """
-        polls_left = _POLLS_AFTER_THE_END
-        while not self._has_reported():
-            if jobs_ended.is_set():
-                polls_left -= 1
-                if self._observation is None or not polls_left:
-                    return self.scanned()
+        report = self._observation._jo
+        for _ in range(_POLLS):
+            if report.future().isCompleted():
+                break
             time.sleep(_POLL_SECONDS)
-        if not self._observation._jo.getRow().size():
+        if not report.future().isCompleted() or not report.getRow().size():
             return self.scanned()
-        sums, partitions = self._observation.get.values()
-        return sums if len(set(partitions)) == len(partitions) else self.scanned()
+        sums, first_rows = self._observation.get.values()
+        return sums if len(set(first_rows)) == len(first_rows) else self.scanned()
 
-    def _has_reported(self) -> bool:
-        with self._handing_out:
-            return self._observation is not None and self._observation._jo.future().isCompleted()
+
+def run_watched(
+    spark: SparkSession,
+    jobs: Sequence[Callable],
+    fingerprints: Mapping[str, Fingerprint],
+    record: Callable[[dict[str, Checksums]], None],
+) -> list:
+    """Run jobs side by side, and record the checksums once the jobs that take them have ended.
+
+    After a failure no figures are trusted. What is then lacking is scanned for, so that the failed
+    run can still be resumed.
+    """
+    known, has_failed, recording = {}, Event(), Lock()
+
+    def learn(take: Callable[[Fingerprint], Checksums], names: set[str]) -> None:
+        with recording:
+            new = {name: take(fingerprints[name]) for name in names - known.keys()}
+            known.update(new)
+            if new and len(known) == len(fingerprints):
+                record(known)
+
+    def watched(job: Callable) -> object:
+        try:
+            result = job()
+        except Exception:
+            has_failed.set()
+            raise
+        own = {name for name, each in fingerprints.items() if each.reading_thread == get_ident()}
+        if not has_failed.is_set():
+            learn(Fingerprint.observed, own)
+        return result
+
+    try:
+        return side_by_side(spark, [partial(watched, job) for job in jobs])
+    finally:
+        learn(Fingerprint.scanned, set(fingerprints))

@@ -7,7 +7,6 @@ import os
 from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
-from threading import Event
 
 import pytest
 from pyspark import TaskContext
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from marginbook.functions.times import Period
 from marginbook.plans import extract, layouts
 from marginbook.plans.export import LedgerExport
-from marginbook.plans.fingerprints import Fingerprint
+from marginbook.plans.fingerprints import Fingerprint, run_watched
 from marginbook.sources import byte_ranges
 from marginbook.storage import csv_output, file_parts, file_ranges
 from marginbook.storage.editions import Edition
@@ -186,17 +185,20 @@ def test_a_fresh_export_needs_no_scan_for_its_checksums(either_way, tmp_path, mo
 def test_checksums_that_count_a_partition_twice_are_not_trusted(spark, monkeypatch):
     fingerprint = Fingerprint(spark.range(10, numPartitions=2), ["id"])
     fingerprint.for_a_pass().collect()
-    assert sorted(fingerprint._observation.get["partitions"]) == [0, 1]
-    monkeypatch.setattr(Observation, "get", {"sums": [15, 0, 0], "partitions": [0, 1, 1]})
-    assert fingerprint.observed(Event()) == fingerprint.scanned()
+    assert len(fingerprint._observation.get["first_rows"]) == 2
+    monkeypatch.setattr(Observation, "get", {"sums": [15, 0, 0], "first_rows": [0, 2**33, 2**33]})
+    assert fingerprint.observed() == fingerprint.scanned()
 
 
 def test_the_checksums_of_a_failed_pass_are_not_trusted(spark):
-    fingerprint, ended = Fingerprint(spark.range(10, numPartitions=2), ["id"]), Event()
-    with pytest.raises(PySparkException, match="lost"):
+    fingerprint, recorded = Fingerprint(spark.range(10, numPartitions=2), ["id"]), []
+
+    def failing():
         fingerprint.for_a_pass().select(F.assert_true(F.col("id") < 9, "lost")).collect()
-    ended.set()
-    assert fingerprint.observed(ended) == fingerprint.scanned()
+
+    with pytest.raises(PySparkException, match="lost"):
+        run_watched(spark, [failing], {"numbers": fingerprint}, recorded.append)
+    assert recorded == [{"numbers": fingerprint.scanned()}]
 
 
 def test_a_delivered_ledger_leaves_nothing_cached(either_way, tmp_path):
