@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from functools import partial, reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.session import side_by_side, task_slots
 from marginbook.storage.folder import Folder
+from marginbook.storage.scratch import materialize, scratch_scope
 from marginbook.streaming.base import StreamJob, read_feed
 
 # Streams do not merge small partitions by themselves, and each one costs files in every batch.
@@ -16,37 +18,75 @@ _FEWEST_ROWS_PER_PARTITION = 30_000
 _BEGINNING = -(2**63)
 
 
+@scratch_scope()
 def replay(job: StreamJob, *tables: DataFrame, deliveries: int = 3) -> DataFrame:
-    """Feed a job the rows that arrived since its last delivery, and return its result.
+    """Feed a job every row that it has not been fed before, and return its result.
 
-    There is one table for each of the job's feeds. The rows come in deliveries of about equal size,
-    each a folder named after its last arrival time, and the job catches up from its checkpoint
-    after each. So a replay that stopped, or whose tables have grown, goes on where it ended.
+    There is one table, read from files, for each of the job's feeds. The rows come in deliveries of
+    about equal size, and the job catches up from its checkpoint after each. So a replay that
+    stopped, or whose tables have grown, goes on where it ended, whatever times the new rows bear.
     """
-    feeds = [(Folder.at(job.spark, job.path) / "feeds" / feed).create() for feed in job.feeds]
-    arrivals = (rows.select(_arrival(rows)) for rows in map(_undelivered, tables, feeds))
+    folder = Folder.at(job.spark, job.path)
+    opened = (partial(_Feed, folder, *named) for named in zip(job.feeds, tables, strict=True))
+    feeds = side_by_side(job.spark, opened)
+    arrivals = (feed.waiting.select(_arrival(feed.waiting)) for feed in feeds)
     shares = [number / deliveries for number in range(1, deliveries)]
     measures = F.count("*"), F.percentile_approx("at", shares or [1.0], 100), F.max("at")
     row_count, ends, last = reduce(DataFrame.union, arrivals).agg(*measures).first()
     partitions = min(2 + row_count // _FEWEST_ROWS_PER_PARTITION, task_slots(job.spark))
-    for until in sorted({*ends, last}) if row_count else [_BEGINNING]:
-        waiting = zip(tables, feeds, strict=True)
-        side_by_side(job.spark, [partial(_deliver, table, feed, until) for table, feed in waiting])
-        streams = (read_feed(job.spark, feed.path, feed.name) for feed in feeds)
+    for span in pairwise(sorted({_BEGINNING, *ends, last})) if row_count else [None]:
+        if span:
+            side_by_side(job.spark, [partial(feed.deliver, *span) for feed in feeds])
+        streams = (read_feed(job.spark, feed.inbox.path, feed.inbox.name) for feed in feeds)
         job.catch_up(*streams, partitions=partitions)
+    for feed in feeds:
+        feed.record_sources()
     return job.read()
 
 
-def _arrival(table: DataFrame) -> Column:
-    column = "uploaded_at" if "uploaded_at" in table.columns else "received_at"
-    return F.unix_micros(column).alias("at")
+class _Feed:
+    """A job's ``inbox`` of numbered deliveries, and the rows of a table still ``waiting`` for it.
+
+    A finished replay records the table's files. The next one reads only the other files, less what
+    a stopped replay has delivered since. If a recorded file was rewritten, as by a compaction, the
+    whole table is held against all deliveries, with equal rows counted.
+    """
+
+    def __init__(self, folder: Folder, name: str, table: DataFrame):
+        self.inbox = (folder / "feeds" / name).create()
+        self._records = folder / "sources" / name
+        file = table.metadataColumn("_metadata")
+        path, modified = file["file_path"], F.unix_micros(file["file_modification_time"])
+        # One row per file, of which Spark's own listing holds as many.
+        listed = table.select(path, file["file_size"], modified).toDF("path", "size", "modified")
+        counted = listed.groupBy(*listed.columns).count().collect()
+        self._sources = {source: state for source, *state in counted}
 
+        records, delivered = self._records.names(), self.inbox.names()
+        known = self._records.record(records[-1]) if records else None
+        if known and known["sources"].items() <= self._sources.items():
+            table = table.where(path.isin(list(self._sources.keys() - known["sources"].keys())))
+            delivered = delivered[known["deliveries"] :]
+        if delivered:
+            reader = table.sparkSession.read.schema(table.schema)
+            rows = reader.parquet(*((self.inbox / each).path for each in delivered))
+            table = materialize(table.exceptAll(rows), "waiting")
+        self.waiting = table
 
-def _undelivered(table: DataFrame, feed: Folder) -> DataFrame:
-    return table.where(_arrival(table) > max(map(int, feed.names()), default=_BEGINNING))
+    def deliver(self, after: int, until: int) -> None:
+        at = _arrival(self.waiting)
+        with self.inbox.drafting(_next_name(self.inbox)) as draft:
+            self.waiting.where((at > after) & (at <= until)).write.parquet(draft.path)
+
+    def record_sources(self) -> None:
+        record = {"sources": self._sources, "deliveries": len(self.inbox.names())}
+        self._records.publish(_next_name(self._records), record)
+
+
+def _arrival(table: DataFrame) -> Column:
+    column = "uploaded_at" if "uploaded_at" in table.columns else "received_at"
+    return F.zeroifnull(F.unix_micros(column)).alias("at")
 
 
-def _deliver(table: DataFrame, feed: Folder, until: int) -> None:
-    if all(int(name) < until for name in feed.names()):
-        with feed.drafting(str(until)) as draft:
-            _undelivered(table, feed).where(_arrival(table) <= until).write.parquet(draft.path)
+def _next_name(folder: Folder) -> str:
+    return f"{len(folder.names()):09d}"

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from marginbook.queries.streams import stream_funding_daily
+from marginbook.queries.streams import stream_funding_daily, stream_trades_ledger
 from marginbook.storage.scratch import scratch_folder
 from marginbook.streaming.base import read_feed
 from marginbook.streaming.fills import (
@@ -124,12 +124,35 @@ def test_a_backfill_goes_on_where_it_ended(session, tmp_path):
         row = {"account_id": 1, "effective_at": "2020-01-01T05:00:00Z", "payment": "1"}
         return {**row, "received_at": datetime(2020, 1, day, tzinfo=UTC)}
 
-    for days in ([2], [2], [2, 3, 3]):
+    for days in ([2], [2], [2, 3, 3], [1, 2, 3, 3, 3]):
         data_dir = write_tables(tmp_path, {"funding_payments": map(payment, days)})
         ledger = stream_funding_daily(session, data_dir, str(tmp_path / "live"))
         assert text_rows(ledger, "payment_count") == [str(len(days))]
 
 
+def test_new_files_are_fed_once_whenever_their_rows_arrived_even_after_a_stop(session, tmp_path):
+    def add_file(*arrivals):
+        rows = [fill(n, 1, received_at=datetime(2023, 6, day, tzinfo=UTC)) for n, day in arrivals]
+        path = tmp_path / f"fills.parquet/{uuid.uuid4()}.parquet"
+        pq.write_table(arrow_table("fills", rows), path)
+
+    def stopping(*_, **__):
+        raise RuntimeError("lost")
+
+    def backfill():
+        return text_rows(stream_trades_ledger(session, tmp_path, str(tmp_path / "live")), "fill_id")
+
+    (tmp_path / "fills.parquet").mkdir()
+    add_file((1, 20))
+    assert backfill() == ["1"]
+    add_file((2, 19), (3, 20), (4, 21))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="lost"):
+        patch.setattr(TradesLedgerStream, "catch_up", stopping)
+        backfill()
+    assert backfill() == ["1", "2", "3", "4"]
+    assert pq.read_table(tmp_path / "live/feeds/fills").num_rows == 4
+
+
 def test_a_transfer_leaves_the_pending_list_and_comes_back(session, tmp_path):
     def listing(update_id, status):
         return {"transfer_id": 1, "account_id": 1, "update_id": update_id, "status": status}
