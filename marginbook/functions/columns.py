@@ -43,6 +43,11 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def using(value: Column, build: Callable[[Column], Column]) -> Column:
+    """An expression that computes a costly value once, however often it refers to it."""
+    return F.transform(F.array(value), build)[0]
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """An array of the names whose condition holds, in the order given."""
     return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))

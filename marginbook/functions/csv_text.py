@@ -7,6 +7,7 @@ files and repairs bad quoting silently, does not fit. Records are split into arr
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,9 +18,48 @@ from marginbook.functions.money import MONEY, number_text
 from marginbook.functions.times import time_text
 
 # Possessive quantifiers keep matching linear and free of recursion on very long fields.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = rf'(?:{_QUOTED}|[^",]*+)'
 _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _NEEDS_QUOTES = r'[",\r\n]'
+# Only a quote at the start of a field opens it, so a stray one breaks no more than its own record.
+_ANY_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
+_CLOSED_FIELD = rf'(?:{_QUOTED}|(?!"))[^,\n]*+'
+
+BYTE_ORDER_MARK = "\ufeff"
+
+
+@dataclass(frozen=True)
+class RecordRule:
+    """Where records end: patterns for one ``record``, and for all that are ``finished`` so far."""
+
+    record: str
+    finished: str
+    spans_lines: bool
+
+    def split(self, text: Column | str) -> Column:
+        """The records of a text, without their line ends and without empty lines."""
+        return F.regexp_extract_all(text, F.lit(self.record), 0)
+
+    def first(self, text: Column | str) -> Column:
+        return F.regexp_substr(text, F.lit(self.record))
+
+    def whole(self, text: Column | str) -> Column:
+        """The start of a text up to the last line end that ends a record, whatever may follow."""
+        return F.regexp_extract(text, self.finished, 0)
+
+
+ONE_LINE = RecordRule(r"(?:[^\r\n]++|\r(?!\n))++", r"\A(?:[^\n]*+\n)*+", spans_lines=False)
+# A quoted field may hold line breaks and empty lines. One that is never closed ends with its line.
+MULTILINE = RecordRule(
+    rf"(?!\r?\n|\z){_ANY_FIELD}(?:,{_ANY_FIELD})*+",
+    rf"\A(?:{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\n)*+",
+    spans_lines=True,
+)
+
+
+def without_byte_order_mark(text: Column) -> Column:
+    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def _unquote(field: Column) -> Column:

@@ -19,11 +19,14 @@ _BYTES_PER_OPENING = 4 * 2**10
 
 
 def read_ranges(ranges: DataFrame, folder: TaskFolder) -> DataFrame:
-    """Add ``content``: the whole lines that begin from byte ``start`` up to ``end`` of ``path``."""
+    """Add ``content``: the whole lines that begin from byte ``start`` up to ``end`` of ``path``.
+
+    ``stop`` is the offset at which those lines end.
+    """
     # Spark sees only the small list of ranges, so the work is sized here, by their bytes.
     (work,) = ranges.agg(F.sum(F.col("end") - F.col("start") + _BYTES_PER_OPENING)).first()
     tasks = max(ranges.sparkSession.sparkContext.defaultParallelism, (work or 0) // _BYTES_PER_TASK)
-    schema = ranges.withColumn("content", F.lit("")).schema
+    schema = ranges.withColumns({"content": F.lit(""), "stop": F.lit(0).cast("long")}).schema
     return ranges.repartition(tasks, "path", "start").mapInArrow(partial(_read, folder), schema)
 
 
@@ -34,14 +37,17 @@ def _read(folder: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         for portion in np.unique(portions):
             ranges = batch.filter(portions == portion)
             places = ranges.select(["path", "start", "end"]).to_pylist()
-            contents = pa.array([_whole_lines(folder, **place) for place in places], pa.binary())
-            yield ranges.append_column("content", contents.view(pa.string()))
+            contents, stops = zip(*(_whole_lines(folder, **place) for place in places), strict=True)
+            texts = pa.array(contents, pa.binary()).view(pa.string())
+            yield ranges.append_column("content", texts).append_column("stop", pa.array(stops))
 
 
-def _whole_lines(folder: TaskFolder, path: str, start: int, end: int) -> bytes:
+def _whole_lines(folder: TaskFolder, path: str, start: int, end: int) -> tuple[bytes, int]:
     with io.BufferedReader(folder.open(path)) as stream:
         if start:
             stream.seek(start - 1)
             stream.readline()
         content = stream.read(max(end - stream.tell(), 0))
-        return content if content[-1:] in (b"", b"\n") else content + stream.readline()
+        if content[-1:] not in (b"", b"\n"):
+            content += stream.readline()
+        return content, stream.tell()

@@ -3,6 +3,7 @@
 A leading byte order mark is ignored, lines end in LF or CRLF and empty lines are skipped. The
 first line left is the header, and later lines are records, numbered from 0. A record is broken if
 its quoting is or if it has more fields than the header. It keeps its number all the same.
+Under the ``MULTILINE`` rule, a line break inside a quoted field does not end a record.
 """
 
 from __future__ import annotations
@@ -13,30 +14,35 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import chain
 from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.functions.columns import once
-from marginbook.functions.csv_text import field_at, split_fields
+from marginbook.functions.csv_text import (
+    BYTE_ORDER_MARK,
+    ONE_LINE,
+    RecordRule,
+    field_at,
+    split_fields,
+    without_byte_order_mark,
+)
 from marginbook.operators.hot_keys import HotKeys
 from marginbook.session import task_slots
 from marginbook.sources.byte_ranges import read_ranges
 from marginbook.sources.listing import list_files
+from marginbook.sources.record_cuts import cell_pieces, file_pieces
 from marginbook.sources.tables import read_table
 from marginbook.storage.folder import Folder
 from marginbook.storage.scratch import materialize
 from marginbook.storage.task_files import TaskFolder
 
-_BYTE_ORDER_MARK = "\ufeff"
-_LINE = r"(?:[^\r\n]++|\r(?!\n))++"
-_LINES_PER_CHUNK = 2_000
 _BYTES_PER_LINE = 80
+_USUAL_HEADER_CHARS = 1024
+_PIECE_BYTES = 256 * 2**10
 _RANGE_BYTES = 8 * 2**20
-_RANGE_KEYS = ["file_id", "start"]
 
 
 def place_of(name: Column | str) -> Column:
@@ -97,36 +103,33 @@ class CsvFiles(ABC):
 class CsvTable(CsvFiles):
     """Files kept in a table, one row per file."""
 
+    rule: RecordRule
+    piece_bytes: int
+
     @classmethod
-    def of(cls, table: DataFrame) -> CsvTable:
+    def of(
+        cls, table: DataFrame, rule: RecordRule = ONE_LINE, piece_bytes: int = _PIECE_BYTES
+    ) -> CsvTable:
         """The table has a unique ``file_id`` and each file's text in ``content``."""
         content = F.col("content")
-        return cls(
+        near_the_start = rule.first(rule.whole(F.left(content, F.lit(_USUAL_HEADER_CHARS))))
+        catalog = (
             table.withColumn("size", F.coalesce(F.octet_length(content), F.lit(0)))
-            .withColumn("content", _without_byte_order_mark(content))
-            .withColumn("header", F.regexp_substr(content, F.lit(_LINE)))
+            .withColumn("content", without_byte_order_mark(content))
+            .withColumn("header", F.coalesce(near_the_start, rule.first(content)))
             .withColumn("header", once(split_fields("header")))
         )
+        return cls(catalog, rule, piece_bytes)
 
     def files(self) -> DataFrame:
         return self.catalog.drop("content")
 
     def _lines(self) -> DataFrame:
         described = self.files().columns
-        last_row = F.greatest(F.size("lines") - 2, F.lit(0))
-        chunks = F.transform(
-            F.sequence(F.lit(0), last_row, F.lit(_LINES_PER_CHUNK)),
-            lambda first_row: F.slice("lines", first_row + 2, _LINES_PER_CHUNK),
-        )
-        source_row = F.col("chunk_no").cast("long") * _LINES_PER_CHUNK + F.col("offset")
-        # A long file is dealt out in chunks, so that no task has to parse all of it.
-        return (
-            self.catalog.withColumn("lines", F.regexp_extract_all("content", F.lit(_LINE), 0))
-            .select(*described, F.posexplode(chunks).alias("chunk_no", "chunk"))
-            .repartition("file_id", "chunk_no")
-            .select(*described, "chunk_no", F.posexplode("chunk").alias("offset", "line"))
-            .select(*described, source_row.alias("source_row"), "line")
-        )
+        # A long file is dealt out in pieces, so that no task has to split all of it into lines.
+        pieces = F.inline(cell_pieces("content", self.rule, self.piece_bytes))
+        dealt = self.catalog.select(*described, pieces).repartition("file_id", "earlier")
+        return _numbered_lines(dealt, described, self.rule.split("piece"))
 
 
 @dataclass(frozen=True)
@@ -139,48 +142,49 @@ class CsvFolder(CsvFiles):
     """
 
     root: TaskFolder
+    rule: RecordRule
     range_bytes: int
 
     @classmethod
     def at(
-        cls, spark: SparkSession, path: str, *, subfolders: bool, range_bytes: int = _RANGE_BYTES
+        cls,
+        spark: SparkSession,
+        path: str,
+        *,
+        subfolders: bool,
+        rule: RecordRule = ONE_LINE,
+        range_bytes: int = _RANGE_BYTES,
     ) -> CsvFolder:
         folder = Folder.at(spark, path)
         root, listed = TaskFolder.of(folder), list_files(folder, subfolders)
         with_header = listed.repartition(task_slots(spark)).mapInArrow(
-            partial(_with_first_lines, root), listed.withColumn("header", F.col("path")).schema
+            partial(_with_headers, root, rule), listed.withColumn("header", F.col("path")).schema
         )
         description = {
             "file_id": F.xxhash64("path", "modified_at", "size"),
             "file_name": F.substring_index("path", "/", -1),
             "header": split_fields("header"),
         }
-        return cls(materialize(with_header.withColumns(description), "catalog"), root, range_bytes)
+        catalog = materialize(with_header.withColumns(description), "catalog")
+        return cls(catalog, root, rule, range_bytes)
 
     def _lines(self) -> DataFrame:
         start, content, described = F.col("start"), F.col("content"), self.catalog.columns
-        starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(self.range_bytes))
-        ranges = self.catalog.withColumn("start", F.explode(starts))
-        ranges = ranges.withColumn("end", F.least(start + self.range_bytes, "size"))
-        text = F.when(start == 0, _without_byte_order_mark(content)).otherwise(content)
-        lines = F.regexp_extract_all(text, F.lit(_LINE), 0)
-        in_file = Window.partitionBy("file_id").orderBy(start)
-        # Counting the lines of a long file first numbers its records without shuffling them.
-        counted = (
-            read_ranges(ranges.where(F.col("end") < F.col("size")), self.root)
-            .select("file_id", F.col("end").alias("start"), F.size(lines).alias("lines"))
-            .withColumn("earlier", F.sum("lines").over(in_file))
-        )
-        source_row = F.zeroifnull("earlier") + F.col("line_no") - 1
-        return (
-            read_ranges(ranges.join(materialize(counted, "lines"), _RANGE_KEYS, "left"), self.root)
-            .select(*described, "earlier", F.posexplode(lines).alias("line_no", "line"))
-            .select(*described, source_row.alias("source_row"), "line")
-            .where(F.col("source_row") >= 0)
-        )
-
-
-def account_folders(spark: SparkSession, path: str, account_id: int = 0) -> CsvFiles:
+        uncut = {"start": F.lit(0), "end": F.col("size"), "earlier": F.lit(0).cast("long")}
+        long_files = self.catalog.where(F.col("size") > self.range_bytes)
+        if long_files.count():
+            cuts = file_pieces(long_files, self.root, self.rule, self.range_bytes)
+            pieces = self.catalog.join(materialize(cuts, "pieces"), "file_id", "left")
+            pieces = pieces.withColumns({name: F.coalesce(name, uncut[name]) for name in uncut})
+        else:
+            pieces = self.catalog.withColumns(uncut)
+        text = F.when(start == 0, without_byte_order_mark(content)).otherwise(content)
+        return _numbered_lines(read_ranges(pieces, self.root), described, self.rule.split(text))
+
+
+def account_folders(
+    spark: SparkSession, path: str, account_id: int = 0, rule: RecordRule = ONE_LINE
+) -> CsvFiles:
     """The files in a tree of ``account_id=<number>/<folder>/<file_name>``, described by its steps.
 
     Files outside such a folder belong to ``account_id``, and a file's modification time stands
@@ -188,7 +192,7 @@ def account_folders(spark: SparkSession, path: str, account_id: int = 0) -> CsvF
     """
     owner_step = r"\Aaccount_id=(-?[0-9]+)/"
     owner = F.regexp_extract("path", owner_step, 1).try_cast("long")
-    return CsvFolder.at(spark, path, subfolders=True).with_columns(
+    return CsvFolder.at(spark, path, subfolders=True, rule=rule).with_columns(
         account_id=F.coalesce(owner, F.lit(account_id)),
         folder=F.regexp_replace("path", rf"{owner_step}|/?[^/]*\z", ""),
         uploaded_at=F.col("modified_at"),
@@ -218,19 +222,37 @@ def broken_records(records: DataFrame) -> DataFrame:
     return records.where("is_broken").select(*origin_columns(records), "source_row", "line")
 
 
-def _without_byte_order_mark(text: Column) -> Column:
-    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+def _numbered_lines(pieces: DataFrame, described: list[str], lines: Column) -> DataFrame:
+    """The records of pieces that know how many come ``earlier``. A file's first is its header."""
+    source_row = (F.col("earlier") + F.col("line_no") - 1).alias("source_row")
+    return (
+        pieces.select(*described, "earlier", F.posexplode(lines).alias("line_no", "line"))
+        .select(*described, source_row, "line")
+        .where(F.col("source_row") >= 0)
+    )
 
 
-def _with_first_lines(
-    folder: TaskFolder, batches: Iterator[pa.RecordBatch]
+def _with_headers(
+    folder: TaskFolder, rule: RecordRule, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    def first_line(path: str) -> bytes | None:
+    finished, mark = re.compile(rule.finished.encode()), BYTE_ORDER_MARK.encode()
+
+    def header(path: str) -> bytes | None:
         with io.BufferedReader(folder.open(path)) as stream:
-            lines = chain([stream.readline().removeprefix(_BYTE_ORDER_MARK.encode())], stream)
-            return next(filter(None, (re.sub(rb"\r?\n", b"", line) for line in lines)), None)
+            start, still_open = len(mark) if stream.read(len(mark)) == mark else 0, b""
+            stream.seek(start)
+            for line in stream:
+                if not still_open and line in (b"\n", b"\r\n"):
+                    start += len(line)
+                elif finished.fullmatch(still_open + line + b"\n"):
+                    end = stream.tell()
+                    stream.seek(start)
+                    return re.sub(rb"\r?\n\Z", b"", stream.read(end - start))
+                else:
+                    still_open = b'"'
+        return None
 
     for batch in batches:
         paths = batch["path"].to_pylist()
-        headers = [first_line(path) if path.endswith(".csv") else None for path in paths]
+        headers = [header(path) if path.endswith(".csv") else None for path in paths]
         yield batch.append_column("header", pa.array(headers, pa.binary()).view(pa.string()))
