@@ -1,4 +1,4 @@
-"""The command line: export ledgers, cut them to a period, and run any ready-made report."""
+"""The command line: export ledgers, cut them to a period, look rows up and run reports."""
 
 from __future__ import annotations
 
@@ -9,10 +9,13 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from marginbook.functions.csv_text import MULTILINE, ONE_LINE
 from marginbook.functions.times import Period
+from marginbook.operators.lookup import DATA_TYPES
 from marginbook.plans import extract
 from marginbook.plans.export import LedgerExport
 from marginbook.plans.layouts import FileFormat
+from marginbook.plans.saved_results import SavedResults
 from marginbook.plans.uploads import Uploads
 from marginbook.queries.catalog import ready_made_jobs
 from marginbook.queries.common import read_exports
@@ -20,12 +23,14 @@ from marginbook.session import build_session
 from marginbook.sources.csv_files import account_folders
 from marginbook.storage.editions import Edition
 
+LOOKUP = "lookup"
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, and print the folder that holds its result."""
     options = _parser().parse_args(arguments)
-    edition = options.run(spark or build_session(), options)
-    print(edition.folder.path)
+    if edition := options.run(spark or build_session(), options):
+        print(edition.folder.path)
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> Edition:
@@ -36,14 +41,15 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> Edition:
 
 def _export_uploads(spark: SparkSession, options: argparse.Namespace) -> Edition:
     """Write all ledgers from a folder of Transfers.csv, Funding.csv and Trades.csv files."""
-    files = account_folders(spark, options.source, options.account)
+    files = account_folders(spark, options.source, options.account, options.rule)
     return Uploads(files, file_format=_file_format(options)).export(options.output)
 
 
 def _slice_folder(spark: SparkSession, options: argparse.Namespace) -> Edition:
     """Cut the CSV files of one folder to a period."""
     period = Period(options.start, options.end)
-    cut = extract.slice_folder(spark, options.source, period, options.output, _file_format(options))
+    reading = _file_format(options), options.rule, options.per_account
+    cut = extract.slice_folder(spark, options.source, period, options.output, *reading)
     for file in cut.status.toLocalIterator():
         print(f"{file.file_name}: {file.outcome}, {file.rows_written} of {file.rows_read} rows")
     return cut.edition
@@ -55,6 +61,29 @@ def _slice_export(spark: SparkSession, options: argparse.Namespace) -> Edition:
     return extract.slice_export(export, period, options.output)
 
 
+def _save_results(spark: SparkSession, options: argparse.Namespace) -> Edition:
+    """Store the per-pair files of an export, or of any tree of account folders, for lookups."""
+    if Edition.standings(spark, options.source):
+        export = Edition.current(spark, options.source)
+        return SavedResults.from_export(export, options.output).edition
+    files = account_folders(spark, options.source, rule=options.rule)
+    return SavedResults.from_files(files, options.output, _file_format(options)).edition
+
+
+def _lookup(spark: SparkSession, options: argparse.Namespace) -> Edition:
+    """Fetch an audit table or loans from saved results, and store them as a table."""
+    saved, edition = SavedResults.open(spark, options.source), Edition.begin(spark, options.output)
+    edition.write_table(LOOKUP, saved.lookup(options.table, options.pair, options.account))
+    edition.read_table(LOOKUP).show()
+    return edition.complete()
+
+
+def _editions(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the editions in an output folder; replaced and abandoned ones can be removed."""
+    for edition, standing in Edition.standings(spark, options.output):
+        print(standing, edition.folder.size(), edition.folder.path, sep="\t")
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> Edition:
     """Run a ready-made job and store its result. What the job writes goes to <output>/<job>."""
     job, edition = ready_made_jobs()[options.job], Edition.begin(spark, options.output)
@@ -79,6 +108,16 @@ def _parser() -> argparse.ArgumentParser:
         "--date-header", default=FileFormat.date_header, help="the tax tool's own date header"
     )
 
+    reading = argparse.ArgumentParser(add_help=False, parents=[files])
+    reading.add_argument(
+        "--one-line",
+        dest="rule",
+        action="store_const",
+        const=ONE_LINE,
+        default=MULTILINE,
+        help="end a record at every line break, even inside quotes",
+    )
+
     period = argparse.ArgumentParser(add_help=False)
     period.add_argument("--start", type=date.fromisoformat, required=True, help="first day")
     period.add_argument("--end", type=date.fromisoformat, required=True, help="last day")
@@ -96,11 +135,21 @@ def _parser() -> argparse.ArgumentParser:
     command("export", _export, files).add_argument(
         "--resume", action="store_true", help="finish the newest edition instead of starting one"
     )
-    command("export-uploads", _export_uploads, files).add_argument(
+    command("export-uploads", _export_uploads, reading).add_argument(
         "--account", type=int, default=0, help="owner of files outside account_id=<id> folders"
     )
-    command("slice-folder", _slice_folder, period, files)
+    command("slice-folder", _slice_folder, period, reading).add_argument(
+        "--per-account", metavar="FOLDER", help="cut this subfolder of every account_id=<id> folder"
+    )
     command("slice-export", _slice_export, period)
+    command("save-results", _save_results, reading)
+    lookup = command("lookup", _lookup)
+    lookup.add_argument("--table", required=True, choices=DATA_TYPES)
+    lookup.add_argument("--pair", help="all pairs if left out")
+    lookup.add_argument("--account", type=int, help="all accounts if left out")
+    editions = commands.add_parser("editions", help=_editions.__doc__)
+    editions.add_argument("output", help="folder that holds editions")
+    editions.set_defaults(run=_editions)
     command("report", _report).add_argument(
         "--job", required=True, choices=ready_made_jobs(), metavar="NAME", help="%(choices)s"
     )

@@ -13,6 +13,7 @@ from marginbook.queries import (
     exports,
     filings,
     incremental,
+    lookups,
     positions,
     predictions,
     slices,
@@ -25,6 +26,7 @@ _MODULES = (
     uploads,
     slices,
     positions,
+    lookups,
     incremental,
     checks,
     filings,

@@ -2,29 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from marginbook.functions.money import MONEY, negate
 from marginbook.functions.times import Period
 from marginbook.operators import loan_reports, loans, lookup, positions
 from marginbook.operators.fills import BUY, SELL
-from marginbook.operators.hot_keys import hot_accounts
 from marginbook.plans.export import LedgerExport
 from marginbook.queries.common import TAX_YEAR, output_folder, read_positions
 from marginbook.sources.tables import read_table
 from marginbook.storage.editions import Edition
 
-DEFAULT_LOOKUPS = (
-    ("trade", "ZORV-USDC"),
-    ("sell_side", "KELM-USDC"),
-    ("sell_side", "NONE-USDC"),
-    ("buy_side", None),
-)
-
 
 def running_position(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every usable fill with the position it leaves and its block; the others are set aside."""
@@ -66,29 +53,6 @@ def reversal_aware_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return loans.reversal_aware_loans(read_positions(spark, data_dir))
 
 
-def pair_lookup(
-    spark: SparkSession, data_dir: str, lookups: Sequence[tuple[str, str | None]] = DEFAULT_LOOKUPS
-) -> DataFrame:
-    """Several lookups of a data type and a pair together, with each row's signed amount."""
-    fills = read_table(spark, data_dir, "fills")
-    # If no account is hot overall, none is within a pair, and the lookups need not check again.
-    hot = hot_accounts(fills)
-
-    def fetch(data_type: str, pair: str | None) -> DataFrame:
-        leg_amount = F.coalesce("received_amount", negate("sent_amount"))
-        amount = F.col("amount").cast(MONEY) if data_type == "trade" else leg_amount
-        return lookup.lookup(fills, data_type, pair, None if hot and pair else hot).select(
-            F.lit(data_type).alias("data_type"),
-            *positions.POSITION_KEYS,
-            "row_no",
-            "block_no",
-            "ledger_date",
-            amount.alias("amount"),
-        )
-
-    return reduce(DataFrame.union, (fetch(*wanted) for wanted in lookups))
-
-
 def distinct_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs that each account has traded, with their number of fills."""
     return lookup.traded_pairs(read_table(spark, data_dir, "fills"))
