@@ -3,6 +3,9 @@
 If a passage is within k edits of an item that is cut into k + 1 pieces, one piece occurs in it
 untouched. Exact piece hits therefore find every such passage, and Myers' bit-parallel algorithm
 ("A Fast Bit-Vector Algorithm for Approximate String Matching", 1999) measures it there.
+
+Items are cut so that a phrase which many of them share is never a piece by itself, and a hit is
+measured only if enough of the item's words lie around it. Neither step can lose a match.
 """
 
 from __future__ import annotations
@@ -11,36 +14,44 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.llm.arrays import Ragged, ranges
+from marginbook.llm.arrays import GOLDEN, Ragged, bounds_of, portions, ranges
 from marginbook.llm.frames import free_name, per_text, valid_text
 from marginbook.llm.words import Words, grams
+from marginbook.operators.hot_keys import HotKeys
 from marginbook.storage.scratch import materialize
 
 MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), "distance": pa.int32()}))
 
 _BLOCK_BYTES = 16 * 2**20
 _BYTES_PER_ITEM = 32
-# A longer piece is looked up by its first words, which finds the same hits and a few more.
-_LONGEST_SEED = 8
+# A longer piece is looked up by its rarest words, which finds the same hits and a few more.
+_LONGEST_SEED = 4
+_WORDS_AT_ONCE = 2**18
+# Scripts that are written without spaces, in which every character counts as a word.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}])"
 
 
 @dataclass(frozen=True)
 class EditBudget:
     """An item of n words may have ``error_rate * n`` words added, dropped or replaced.
 
-    Letter case, punctuation and white space never count as edits. Items of fewer than
-    ``fewest_words`` words, such as "true", prove nothing about a document and are not looked for.
+    Letter case, punctuation and white space never count as edits. In scripts without spaces, such
+    as Chinese, each character is a word. An item too short for one edit is looked for verbatim. To
+    disregard items like "true", raise ``fewest_words``.
     """
 
     error_rate: float = 0.2
-    fewest_words: int = 5
+    fewest_words: int = 1
 
     def __post_init__(self) -> None:
         if not 0 <= self.error_rate < 1 or self.fewest_words < 1:
@@ -57,7 +68,8 @@ def with_benchmark_matches(
     """Add the ``item_id`` and least edit ``distance`` of every benchmark item in the whole text.
 
     The items are broadcast in blocks of about ``block_bytes``, with one pass over the documents for
-    each block and no shuffle of them. Matches are sorted by item, and a repeated item counts once.
+    each block. One block needs no shuffle. Of several, only the hits are stored, and they are
+    joined to the documents once. Matches are sorted by item, and a repeated item counts once.
     A null or empty text matches nothing, and an item without an id matches under a null one. Each
     row, repeated or not, is judged by itself. An empty benchmark matches nothing, an empty table
     gives no rows, and other columns pass through unless they have the name ``column``.
@@ -65,20 +77,35 @@ def with_benchmark_matches(
     items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text"))
     (size,) = items.agg(F.sum(F.octet_length("text") + _BYTES_PER_ITEM)).first()
     blocks = max(1, math.ceil((size or 0) / block_bytes))
-    for block in range(blocks):
+
+    def broadcast(block: int) -> Broadcast:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        matches = _matches(own.distinct(), budget)
-        if block:
-            # Storing the earlier passes keeps one block at a time in an executor's memory.
-            docs, matches = materialize(docs, "matches"), F.concat(column, matches)
-        docs = docs.withColumn(column, F.sort_array(matches))
-    return docs
+        return items.sparkSession.sparkContext.broadcast(own.distinct().toArrow())
+
+    if blocks == 1:
+        return docs.withColumn(column, F.sort_array(_matches(broadcast(0), budget)))
+
+    key, held = free_name(docs, f"{column}_key"), free_name(docs, f"{column}_held")
+    digest, hits = F.unhex(F.sha2(valid_text(), 256)), []
+    for shared in map(broadcast, range(blocks)):
+        found = docs.select(F.explode(_matches(shared, budget)).alias(held), digest.alias(key))
+        hits.append(materialize(found.distinct(), "hits"))
+        shared.destroy()
+    by_text = reduce(DataFrame.union, hits).groupBy(key).agg(F.collect_list(held).alias(held))
+    keyed = docs.withColumn(key, digest).select(key, F.struct("*").dropFields(key).alias("row"))
+    joined = HotKeys.find(keyed, key).attach(keyed, by_text, [key], "left").select("row.*", held)
+    return joined.withColumn(column, F.sort_array(F.coalesce(held, F.array()))).drop(held)
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, budget: EditBudget = EditBudget()
 ) -> DataFrame:
-    """The rows, unchanged, that hold no benchmark item."""
+    """The rows, unchanged, that hold no benchmark item.
+
+    An item just at its budget counts as held. Null and empty texts stay, long ones are searched in
+    full, and repeated rows share their fate. An empty benchmark drops nothing, an empty table gives
+    no rows, and all other columns pass through, whatever they are called.
+    """
     matches = free_name(docs, "matches")
     matched = with_benchmark_matches(docs, benchmark, budget, column=matches)
     return matched.where(F.size(matches) == 0).drop(matches)
@@ -107,39 +134,83 @@ def least_distance(pattern: Sequence[int], passages: Iterable[Sequence[int]]) ->
     return least
 
 
-def _matches(items: DataFrame, budget: EditBudget) -> Column:
-    shared = items.sparkSession.sparkContext.broadcast(items.toArrow())
-    return per_text(lambda: _PieceIndex(shared.value, budget).matches, MATCHES)
+def _matches(items: Broadcast, budget: EditBudget) -> Column:
+    return per_text(lambda: PieceIndex(items.value, budget).matches, MATCHES)
+
+
+def _words(texts: pa.Array) -> Ragged:
+    return Words.plain(pc.replace_substring_regex(texts, _UNSPACED, r" \1 ")).hashes()
+
+
+def _rarities(words: Ragged) -> np.ndarray:
+    """A positive weight per word, which is the lower the commoner a word pair around it is."""
+    pairs = grams(words, range(2))
+    _, inverse, counts = np.unique(pairs.values, return_inverse=True, return_counts=True)
+    firsts, commonness = ranges(words.bounds[:-1], pairs.sizes), np.ones(len(words.values))
+    commonness[firsts] = counts[inverse]
+    commonness[firsts + 1] = np.maximum(commonness[firsts + 1], counts[inverse])
+    return 1 + (8 * np.log2(np.maximum(len(words) / commonness, 1))).astype(np.int64)
 
 
-class _PieceIndex:
-    """The pieces of some items, sorted by the hash of their words."""
+def _seeds(words: Ragged, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cut each item into pieces of equal rarity, and give their seeds' places and lengths."""
+    item, number = np.repeat(np.arange(len(words)), counts), ranges(0 * counts, counts)
+    first, end, count = words.bounds[item], words.bounds[item + 1], counts[item]
+    weight, piece = bounds_of(_rarities(words)), np.arange(len(item))
+    cuts = np.searchsorted(weight, weight[first] + (weight[end] - weight[first]) * number // count)
+    # Every piece keeps at least one word.
+    starts = np.maximum.accumulate(cuts.clip(first + number, end - count + number) - piece) + piece
+    sizes = np.where(number + 1 < count, np.roll(starts, -1), end) - starts
+
+    lengths = np.minimum(sizes, _LONGEST_SEED)
+    choices = sizes - lengths + 1
+    places = ranges(starts, choices)
+    rarity = weight[places + np.repeat(lengths, choices)] - weight[places]
+    rarest_first = np.lexsort([-rarity, np.repeat(piece, choices)])
+    return places[rarest_first[bounds_of(choices)[:-1]]], lengths
+
+
+class _Sieve:
+    """A set of hashes that may take a few others for members, and is far quicker than a search."""
+
+    def __init__(self, hashes: np.ndarray, cells_per_hash: int):
+        self._cells = np.zeros(1 << (cells_per_hash * len(hashes)).bit_length(), bool)
+        self._cells[self._places(hashes)] = True
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        return self._cells[self._places(hashes)]
+
+    def _places(self, hashes: np.ndarray) -> np.ndarray:
+        return hashes.view(np.int64) & (len(self._cells) - 1)
+
+
+class PieceIndex:
+    """The pieces of some items, sorted by the hash of their seeds."""
 
     def __init__(self, items: pa.Table, budget: EditBudget):
         self._ids = items["item_id"].to_pylist()
-        self._words = words = Words.plain(items["text"].combine_chunks()).hashes()
+        self._words = words = _words(items["text"].combine_chunks())
+        self._sizes = words.sizes
         self._edits = np.floor(words.sizes * budget.error_rate + 1e-9).astype(np.int64)
 
         counts = np.where(words.sizes >= budget.fewest_words, self._edits + 1, 0)
-        item, number = np.repeat(np.arange(len(words)), counts), ranges(0 * counts, counts)
-        offset, end = (words.sizes[item] * cut // counts[item] for cut in (number, number + 1))
-        lengths, seeds = np.minimum(end - offset, _LONGEST_SEED), np.zeros(len(item), np.uint64)
-        self._lengths = np.unique(lengths).tolist()
+        places, lengths = _seeds(words, counts)
+        item, seeds = np.repeat(np.arange(len(words)), counts), np.zeros(len(places), np.uint64)
+        offset, self._lengths = places - words.bounds[item], np.unique(lengths).tolist()
         for length in self._lengths:
             own, runs = lengths == length, grams(words, range(length))
             seeds[own] = runs.values[runs.bounds[item[own]] + offset[own]]
 
         order = np.argsort(seeds)
         self._seeds, self._item, self._offset = seeds[order], item[order], offset[order]
-        # Nearly all runs of words fail this sieve, which is far quicker than a search.
-        self._sieve = np.zeros(1 << (32 * len(seeds)).bit_length(), bool)
-        self._sieve[self._cells(seeds)] = True
+        self._known_seeds = _Sieve(seeds, 32)
+        self._known_words = _Sieve(words.values + words.rows.astype(np.uint64) * GOLDEN, 8)
 
     def matches(self, texts: pa.Array) -> pa.Array:
-        words = Words.plain(texts).hashes()
-        starts = defaultdict(list)
-        for row, item, start in self._hits(words):
-            starts[row, item].append(start)
+        words, starts = _words(texts), defaultdict(list)
+        for hits in self._hits(words):
+            for row, item, start in hits[self._share_enough(words, *hits.T)].tolist():
+                starts[row, item].append(start)
         found = [[] for _ in range(len(words))]
         for (row, item), own in starts.items():
             pattern, edits = self._words[item].tolist(), self._edits[item]
@@ -148,20 +219,29 @@ class _PieceIndex:
                 found[row].append((self._ids[item], distance))
         return pa.array(found, MATCHES)
 
-    def _cells(self, hashes: np.ndarray) -> np.ndarray:
-        return hashes.view(np.int64) & (len(self._sieve) - 1)
-
-    def _hits(self, words: Ragged) -> Iterator[tuple[int, int, int]]:
-        """For each piece found: the text, the item, and the word at which the item would start."""
+    def _hits(self, words: Ragged) -> Iterator[np.ndarray]:
+        """A row per piece found: the text, the item, and the word at which the item would start."""
         for length in self._lengths:
             runs = grams(words, range(length))
-            at = np.flatnonzero(self._sieve[self._cells(runs.values)])
-            first = np.searchsorted(self._seeds, runs.values[at])
-            counts = np.searchsorted(self._seeds, runs.values[at], side="right") - first
-            at, pieces = np.repeat(at, counts), ranges(first, counts)
-            rows = np.searchsorted(runs.bounds, at, side="right") - 1
-            starts = at - runs.bounds[rows] - self._offset[pieces]
-            yield from zip(rows.tolist(), self._item[pieces].tolist(), starts.tolist(), strict=True)
+            found = np.flatnonzero(self._known_seeds.may_hold(runs.values))
+            first = np.searchsorted(self._seeds, runs.values[found])
+            counts = np.searchsorted(self._seeds, runs.values[found], side="right") - first
+            for some in portions(counts, _WORDS_AT_ONCE):
+                at, pieces = np.repeat(found[some], counts[some]), ranges(first[some], counts[some])
+                rows, items = np.searchsorted(runs.bounds, at, side="right") - 1, self._item[pieces]
+                hits = np.column_stack([rows, items, at - runs.bounds[rows] - self._offset[pieces]])
+                yield from (hits[few] for few in portions(self._sizes[items], _WORDS_AT_ONCE))
+
+    def _share_enough(
+        self, words: Ragged, rows: np.ndarray, items: np.ndarray, starts: np.ndarray
+    ) -> np.ndarray:
+        """Whether the stretch around each hit has as many of the item's words as a match keeps."""
+        sizes, edits, text_start = self._sizes[items], self._edits[items], words.bounds[rows]
+        first = text_start + np.maximum(starts - edits, 0)
+        widths = np.minimum(text_start + starts + sizes + edits, words.bounds[rows + 1]) - first
+        owners = np.repeat(items.astype(np.uint64) * GOLDEN, widths)
+        is_shared = self._known_words.may_hold(words.values[ranges(first, widths)] + owners)
+        return np.add.reduceat(is_shared, bounds_of(widths)[:-1]) >= sizes - edits
 
 
 def _around(words: np.ndarray, starts: list[int], length: int, edits: int) -> Iterator[list[int]]:

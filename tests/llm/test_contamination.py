@@ -1,15 +1,19 @@
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from marginbook.llm import contamination
 from marginbook.llm.contamination import (
     EditBudget,
+    PieceIndex,
     drop_contaminated,
     least_distance,
     with_benchmark_matches,
 )
+from marginbook.storage.scratch import materialize
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, rows_of, with_clashes
 
@@ -34,6 +38,7 @@ def test_matches_are_all_items_within_their_budget(spark, error_rate, block_byte
         return " ".join(draw.choices(["the", "of", "a"], k=count))
 
     items = list(enumerate([*(prose(draw, n) for n in (5, 9, 20, 70)), *map(monotonous, (12, 15))]))
+    items.append((92, "the of"))
     texts = [monotonous(40) for _ in range(20)] + [
         f"{prose(draw, draw.randrange(3))} {edited(draw, text, edits)} {prose(draw, edits % 2)}"
         for _, text in items
@@ -48,7 +53,7 @@ def test_matches_are_all_items_within_their_budget(spark, error_rate, block_byte
         ]
         for text in texts
     ]
-    offered = benchmark(spark, [*items, items[0], (90, None), (91, "..."), (92, "the of")])
+    offered = benchmark(spark, [*items, items[0], (90, None), (91, "...")])
     docs = documents(spark, enumerate(texts))
     matched = with_benchmark_matches(docs, offered, EditBudget(error_rate), block_bytes)
     assert [row["matches"] for row in rows_of(matched.orderBy("doc_id"))] == expected
@@ -62,3 +67,52 @@ def test_only_contaminated_rows_are_dropped(spark):
     assert rows_of(drop_contaminated(docs, benchmark(spark, [(None, item)]))) == rows_of(docs)[:-2]
     assert drop_contaminated(docs, benchmark(spark, [])).count() == len(clean) + 2
     assert drop_contaminated(documents(spark, []), benchmark(spark, [(1, item)])).count() == 0
+
+
+def test_short_items_and_unspaced_scripts_are_found(spark):
+    items = [(1, "Who wrote Paradise Lost?"), (2, "下列哪一项不是光合作用的产物？"), (3, "zebra")]
+    texts = [
+        "Quiz: who wrote “Paradise Lost”",
+        "Who wrote Paradise Regained?",
+        "考试题目：下列哪一项不是光合作用的产物？答案略。",
+        "考试题目下列哪一个不是光合作用的产物答案略",
+        "下列哪些城市不是省会？",
+        "a zebra",
+    ]
+    matched = with_benchmark_matches(documents(spark, enumerate(texts)), benchmark(spark, items))
+    found = [list(map(tuple, row.matches)) for row in matched.orderBy("doc_id").collect()]
+    assert found == [[(1, 0)], [], [(2, 0)], [(2, 1)], [], [(3, 0)]]
+
+
+def test_a_phrase_that_many_items_share_costs_no_distance(monkeypatch):
+    draw, phrase, measured = random.Random(1), "which of the following is", []
+    items = [f"{phrase} {prose(draw, 15)}" for _ in range(5000)]
+    index = PieceIndex(pa.table({"item_id": range(5000), "text": items}), EditBudget())
+
+    def counted(pattern, passages):
+        measured.append(pattern)
+        return least_distance(pattern, passages)
+
+    monkeypatch.setattr(contamination, "least_distance", counted)
+    clean = [f"{prose(draw, 30)} {phrase} {prose(draw, 30)}" for _ in range(20)]
+    half_an_item = " ".join(items[3].split()[:12])
+    found = index.matches(pa.array([*clean, half_an_item, items[7]])).to_pylist()
+    assert found == [*[[]] * 21, [{"item_id": 7, "distance": 0}]] and len(measured) == 1
+
+
+def test_many_blocks_store_only_their_hits(spark, monkeypatch):
+    draw, stored = random.Random(2), []
+    items = [(number, prose(draw, 12)) for number in range(12)]
+    rows = [*enumerate(ODD_TEXTS), *[(None, f"{items[2][1]} {items[9][1]}")] * 2]
+
+    def watched(table, purpose):
+        stored.append(materialize(table, purpose))
+        return stored[-1]
+
+    monkeypatch.setattr(contamination, "materialize", watched)
+    docs = with_clashes(documents(spark, rows, "matches_key"))
+    matched = with_benchmark_matches(docs, benchmark(spark, items), block_bytes=500)
+    assert matched.columns == [*docs.columns, "matches"]
+    assert sorted(len(row["matches"]) for row in rows_of(matched)) == [0] * 8 + [2, 2]
+    assert len(stored) == 3 and sum(table.count() for table in stored) == 2
+    assert not any("text" in table.columns for table in stored)
