@@ -1,22 +1,24 @@
 """Groups of near duplicates, from banded SetSketch registers and verified on full shingle sets.
 
-1. Documents with the same set of shingles are represented by one of them.
+1. Documents with the same words are represented by one of them.
 2. Sets that agree in a band of registers share a bucket. Most share none and are done.
 3. Every other document is compared with one pivot, a central document of its buckets. That
    gathers a group of near copies, however large, into a star at one comparison per member.
 4. Buckets that still hold several stars are settled exactly, in tiles of bounded size that are
    spread over tasks. A tile returns only as many links as it takes to connect its documents.
+   If the tiles would take many copies of each text, as they would for letters of one form, the
+   stars are first grown into components at two copies each, and most buckets need no tile at all.
 5. The groups are the connected components of all links.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginbook.llm.frames import (
@@ -43,6 +45,10 @@ _BLOCK_SHINGLES = 400_000
 _SHINGLES_PER_ROW = 400
 # From this many blocks on, a pool is cheaper to thin out first than to tile as it is.
 _CROWDED_BLOCKS = 8
+# Blocks shrink by up to this factor where there is too little work to keep all tasks busy.
+_FINEST_BLOCKS = 16
+# How often each document is dealt into a block of its own pool while the stars are grown.
+_DEALS = 2
 
 
 def near_duplicate_groups(
@@ -110,12 +116,24 @@ def _links(
     to_pivots = map_batches(beside_pivots(candidates), partial(_compare_pairs, similarity), _LINKS)
     to_pivots = materialize(to_pivots, "pivot-links")
 
-    pools = _open_pools(members, _stars(candidates, to_pivots))
+    links = [equal_sets.select("doc_id", "first_id"), to_pivots]
+
+    def linked_in(tiles: DataFrame) -> DataFrame:
+        rows = tiles.join(candidates, "doc_id").withColumn("seat", F.explode("seats"))
+        rows = rows.select("seat.*", "star", *_COMPARED).repartition("tile")
+        in_order = rows.sortWithinPartitions("tile", "is_right", "star", "registers", "text")
+        return map_batches(in_order, partial(_compare_tiles, similarity), _LINKS)
+
+    stars = _stars(candidates, to_pivots)
+    pools = _open_pools(members, stars)
+    block, is_costly = _tiling(pools, candidates, block_shingles)
+    if is_costly:
+        links.append(materialize(linked_in(_home_tiles(_merged(pools), block)), "home-links"))
+        roots = lowest_reachable(to_pivots.union(links[-1])).toDF("doc_id", "root")
+        stars = stars.join(roots, "doc_id", "left").withColumn("star", F.coalesce("root", "doc_id"))
+        pools = _merged(_open_pools(members, stars.drop("root")))
     pools = _thin_crowded(pools, candidates, similarity, block_shingles)
-    tiles = _tiles(pools, candidates, block_shingles)
-    between_stars = map_batches(tiles, partial(_compare_tiles, similarity), _LINKS)
-
-    return equal_sets.select("doc_id", "first_id").union(to_pivots).union(between_stars)
+    return reduce(DataFrame.union, links, linked_in(_tiles(pools, block)))
 
 
 def _with_sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -201,6 +219,63 @@ def _open_pools(members: DataFrame, stars: DataFrame) -> DataFrame:
     return materialize(unsettled.select("pool", *stars.columns).distinct(), "pools")
 
 
+def _tiling(pools: DataFrame, candidates: DataFrame, block_shingles: int) -> tuple[int, bool]:
+    """The weight of a block, and whether tiles would take more text than growing the stars does."""
+    weight, outside = F.col("weight"), F.when(F.col("star") != F.col("pool"), F.col("weight"))
+    by_pool = pools.groupBy("pool").agg(F.sum(weight).alias("weight"), F.sum(outside).alias("out"))
+    taken = weight * F.ceil(F.col("out") / block_shingles)
+    pooled, tiled = by_pool.agg(F.zeroifnull(F.sum(weight)), F.zeroifnull(F.sum(taken))).first()
+    (whole,) = candidates.agg(F.zeroifnull(F.sum(F.col("n_shingles") + _SHINGLES_PER_ROW))).first()
+    even_share = min(pooled, whole) // task_slots(pools.sparkSession)
+    block = min(max(even_share, block_shingles // _FINEST_BLOCKS, 1), block_shingles)
+    return block, tiled > _DEALS * whole
+
+
+def _merged(pools: DataFrame) -> DataFrame:
+    """Merge overlapping pools into the largest among them, wherever that leaves fewer pairs."""
+
+    def totals(rows: DataFrame, key: str, **more: tuple) -> DataFrame:
+        is_outside = (F.col("star") != F.col(key)).cast("double")
+        sums = {"size": (F.sum, F.lit(1.0)), "outsiders": (F.sum, is_outside)}
+        return with_totals(rows, [key], ["doc_id"], **sums, **more)
+
+    own = [name for name in pools.columns if name != "pool"]
+    largest = F.max(F.struct("size", "pool")).over(Window.partitionBy("doc_id"))
+    sized = materialize(totals(pools, "pool").withColumn("largest", largest), "pools")
+    # A document is in no more pools than it has bands.
+    by_family = (
+        with_totals(sized, ["pool"], ["doc_id"], top=(F.max, "largest"))
+        .groupBy(F.col("top.pool").alias("family"), *own)
+        .agg(F.collect_list("pool").alias("pools"), F.sum("outsiders").alias("met"))
+    )
+    is_cheaper = F.col("size") * F.col("outsiders") <= F.col("pairs")
+    pool = F.explode(F.when(is_cheaper, F.array("family")).otherwise(F.col("pools"))).alias("pool")
+    costed = totals(by_family, "family", pairs=(F.sum, "met"))
+    return materialize(costed.select(pool, *own), "pools")
+
+
+def _home_tiles(pools: DataFrame, block_shingles: int) -> DataFrame:
+    """Each document's ``seats`` in a few blocks of its largest pool, each block a tile by itself.
+
+    The deals differ, so what one block connects is joined to the other blocks by the next deal.
+    """
+    weighed = with_totals(pools, ["pool"], ["doc_id"], total=(F.sum, "weight"))
+    homes = weighed.groupBy("doc_id", "star").agg(F.max(F.struct("total", "pool")).alias("home"))
+
+    def seat(deal: int) -> Column:
+        blocks = F.ceil(F.col("home.total") / block_shingles)
+        block = F.pmod(F.xxhash64("doc_id", F.lit(deal)), blocks)
+        tile = F.xxhash64("home.pool", F.when(blocks > 1, deal), block)
+        return _seat(tile, F.lit(True), F.lit(True))
+
+    seats = F.array_distinct(F.array(*map(seat, range(_DEALS))))
+    return homes.select("doc_id", "star", seats.alias("seats"))
+
+
+def _seat(tile: Column, is_left: Column, is_right: Column) -> Column:
+    return F.struct(tile.alias("tile"), is_left.alias("is_left"), is_right.alias("is_right"))
+
+
 def _thin_crowded(
     pools: DataFrame, candidates: DataFrame, similarity: Similarity, block_shingles: int
 ) -> DataFrame:
@@ -236,8 +311,8 @@ def _across_stars(rows: DataFrame, key: str, **totals: tuple) -> DataFrame:
     return with_totals(rows, [key], ["doc_id"], having=differ, **bounds, **totals)
 
 
-def _tiles(pools: DataFrame, candidates: DataFrame, block_shingles: int) -> DataFrame:
-    """Deal a pool's documents into blocks, and bring the blocks together two at a time.
+def _tiles(pools: DataFrame, block_shingles: int) -> DataFrame:
+    """Deal a pool's documents into blocks, with ``seats`` in a tile for every two blocks.
 
     The pool's own star gets the last blocks. These never meet each other, so a huge group of copies
     with a few strangers in its buckets takes linear work.
@@ -254,21 +329,14 @@ def _tiles(pools: DataFrame, candidates: DataFrame, block_shingles: int) -> Data
     draw = F.xxhash64("doc_id", "pool")
     block = F.when(is_inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     meets = F.when(is_inside, outer).otherwise(outer + inner)
-    own, met = F.col("block"), F.col("met")
-    return (
-        weighed.select("doc_id", "star", "pool", block.alias("block"), meets.alias("meets"))
-        .join(candidates, "doc_id")
-        .withColumn("met", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
-        .select(
-            F.xxhash64("pool", F.least(own, met), F.greatest(own, met)).alias("tile"),
-            (own <= met).alias("is_left"),
-            (own >= met).alias("is_right"),
-            "star",
-            *_COMPARED,
-        )
-        .repartition("tile")
-        .sortWithinPartitions("tile", "is_right", "star", "registers", "text")
-    )
+
+    def seat(met: Column) -> Column:
+        own = F.col("block")
+        tile = F.xxhash64("pool", F.least(own, met), F.greatest(own, met))
+        return _seat(tile, own <= met, own >= met)
+
+    seats = F.transform(F.sequence(F.lit(0), meets - 1), seat)
+    return weighed.withColumn("block", block).select("doc_id", "star", seats.alias("seats"))
 
 
 def _compare_tiles(similarity: Similarity, batches: Batches) -> Iterator[dict]:

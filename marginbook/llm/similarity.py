@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -9,12 +10,11 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column
 
 from marginbook.llm.arrays import Ragged, portions, ranges, run_bounds
 from marginbook.llm.set_sketch import Banding, JointLikelihood, sketch
-from marginbook.llm.words import shingle_sets
+from marginbook.llm.words import exact_shingle_sets, shingle_sets, utf8
 
 Counts = np.ndarray | Column
 
@@ -52,9 +52,9 @@ class Similarity:
         return shingle_sets(texts, self.width)
 
     def sketches(self, texts: pa.Array) -> pa.Array:
-        """Each text's set as its size, a digest of all of it, and its registers."""
+        """Each text's number of shingles, the SHA-256 of all its words, and its registers."""
         sets = self.sets(texts)
-        digests = [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets]
+        digests = [hashlib.sha256(b" ".join(text.lower().split())).digest() for text in utf8(texts)]
         registers = [row.tobytes() for row in sketch(sets, self.banding.registers)]
         return pa.StructArray.from_arrays([sets.sizes, digests, registers], fields=SKETCH)
 
@@ -72,7 +72,7 @@ class Comparison:
         self._sets: Ragged | None = None
 
     def links(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of row numbers that pass ever dearer tests, the last on their full sets."""
+        """The pairs of row numbers that pass ever dearer tests, the last on their words' bytes."""
         for test in (self._sizes_fit, self._share_band, self._estimate_allows, self._sets_confirm):
             if len(left):
                 passed = test(left, right)
@@ -104,13 +104,11 @@ class Comparison:
             is_held[own] = True
             shared[start:end] = np.add.reduceat(is_held[others.values], others.bounds[:-1])
             is_held[own] = False
-        return self._similarity.is_reached(shared, self._sizes[left] + self._sizes[right] - shared)
+        return self._similarity.is_reached(shared, sets.sizes[left] + sets.sizes[right] - shared)
 
     def _numbered_sets(self) -> Ragged:
         if self._sets is None:
-            sets = self._similarity.sets(self._texts)
-            numbers = pa.array(sets.values).dictionary_encode().indices.to_numpy()
-            self._sets = Ragged(numbers, sets.bounds)
+            self._sets = exact_shingle_sets(self._texts, self._similarity.width)
         return self._sets
 
 

@@ -55,6 +55,12 @@ class Words:
         sizes = self.sizes if stem is None else np.minimum(self.sizes, stem)
         return Ragged(_hash_spans(self.data, self.starts, sizes), self.bounds)
 
+    def numbers(self) -> Ragged:
+        """For each text, its words as numbers from 1 that are equal only for equal words."""
+        buffers = [None, *map(pa.py_buffer, (bounds_of(self.sizes), self.data.replace(b" ", b"")))]
+        words = pa.Array.from_buffers(pa.large_binary(), len(self.sizes), buffers)
+        return Ragged(words.dictionary_encode().indices.to_numpy() + 1, self.bounds)
+
 
 def _hash_spans(data: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Hash non-empty spans of any length, eight bytes at a time."""
@@ -94,7 +100,25 @@ def shingle_sets(texts: pa.Array, width: int) -> Ragged:
 
     A text of fewer words has them all as its one shingle, and a text without words has none.
     """
-    words = Words.split([text.lower() for text in utf8(texts)]).hashes()
+    return grams(_filled(_lowered(texts).hashes(), width), range(width)).distinct()
+
+
+def exact_shingle_sets(texts: pa.Array, width: int) -> Ragged:
+    """``shingle_sets`` as numbers from 0 that are equal only for the same bytes, in this batch."""
+    words = _filled(_lowered(texts).numbers(), width)
+    counts = np.maximum(words.sizes - width + 1, 0)
+    shingles = words.values[ranges(words.bounds[:-1], counts)[:, None] + np.arange(width)]
+    kind = pa.binary(width * shingles.itemsize)
+    packed = pa.Array.from_buffers(kind, len(shingles), [None, pa.py_buffer(shingles.ravel())])
+    return Ragged(packed.dictionary_encode().indices.to_numpy(), bounds_of(counts)).distinct()
+
+
+def _lowered(texts: pa.Array) -> Words:
+    return Words.split([text.lower() for text in utf8(texts)])
+
+
+def _filled(words: Ragged, width: int) -> Ragged:
+    """Fill a text that has words, but fewer than ``width``, with zeros."""
     lacking = np.where(words.sizes > 0, np.maximum(width - words.sizes, 0), 0)
     filled = np.insert(words.values, np.repeat(words.bounds[1:], lacking), 0)
-    return grams(Ragged(filled, bounds_of(words.sizes + lacking)), range(width)).distinct()
+    return Ragged(filled, bounds_of(words.sizes + lacking))

@@ -5,10 +5,10 @@ from hypothesis import strategies as st
 
 from marginbook.llm.arrays import joined_spans, portions
 from marginbook.llm.frames import whole_groups
-from marginbook.llm.words import Words, grams, shingle_sets, utf8
+from marginbook.llm.words import Words, exact_shingle_sets, grams, shingle_sets, utf8
 from tests.llm import brute_force
 
-TEXTS = st.lists(st.none() | st.text("aAbé\0 \n ", max_size=40), max_size=6)
+TEXTS = st.lists(st.none() | st.text("aAbé\0 \n\u00a0", max_size=40), max_size=6)
 
 
 @settings(deadline=None)
@@ -22,9 +22,9 @@ def test_words_have_equal_hashes_just_when_they_are_equal(texts):
 
 
 @settings(deadline=None)
-@given(TEXTS, st.integers(1, 5))
-def test_shingle_sets_overlap_as_the_words_do(texts, width):
-    hashed = [set(row) for row in shingle_sets(pa.array(texts, pa.string()), width)]
+@given(TEXTS, st.integers(1, 5), st.sampled_from([shingle_sets, exact_shingle_sets]))
+def test_shingle_sets_overlap_as_the_words_do(texts, width, sets_of):
+    hashed = [set(row) for row in sets_of(pa.array(texts, pa.string()), width)]
     plain = [brute_force.shingles(text, width) for text in texts]
     found, expected = ([len(a & b) for a in sets for b in sets] for sets in (hashed, plain))
     assert found == expected
