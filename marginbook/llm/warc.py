@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import chain
+from itertools import chain, groupby
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -33,7 +33,7 @@ from marginbook.operators.totals import with_totals
 from marginbook.sources.listing import list_files
 from marginbook.storage.folder import Folder
 from marginbook.storage.scratch import materialize
-from marginbook.storage.task_files import TaskFolder
+from marginbook.storage.task_files import TaskFolder, staged
 
 # Extension fields with the id of a record's page, and of the page that a revisit refers to.
 PAGE_ID = "WARC-Page-ID"
@@ -72,30 +72,33 @@ def write_archives(
 
     Of equal payloads with at least ``revisit_from`` bytes, the smallest page id is a response and
     the others are revisits that refer to it. Rows that repeat the smallest id are all responses,
-    and a null id comes last. Null html is an empty payload, and a missing URL is ``about:blank``.
+    and a null id comes last. Every record, even of a repeated row, has an id of its own.
+    Null html is an empty payload, and a missing URL is ``about:blank``.
     Payloads of any length are stored whole, other columns are ignored, and an empty table gives an
     empty folder. Returns each archive's ``path`` and number of ``records``.
     """
     folder = Folder.at(pages.sparkSession, path)
-    target = TaskFolder.of(folder)
     if folder.names():
         raise FileExistsError(f"{folder.path} is not empty")
-    folder.create()
 
     payloads = pages.select(
         F.col("page_id").cast("long"),
         valid_text("url").alias("url"),
         F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"),
     ).withColumn("content", F.sha2("payload", 256))
-    grouped = with_totals(payloads, ["content"], ["page_id", "url"], first_id=(F.min, "page_id"))
-    is_first = F.col("page_id").eqNullSafe(F.col("first_id"))
+    named = payloads.withColumn("name", F.struct("page_id", F.xxhash64("url").alias("url_hash")))
+    with_id = F.when(F.col("page_id").isNotNull(), F.col("name"))
+    grouped = with_totals(named, ["content"], ["page_id", "url"], first=(F.min, with_id))
+    is_first = F.col("page_id").eqNullSafe(F.col("first.page_id"))
     is_revisit = ~is_first & (F.length("payload") >= revisit_from)
-    records = grouped.withColumn("refers_to", F.when(is_revisit, F.col("first_id")))
+    records = grouped.withColumn("refers_to", F.when(is_revisit, F.col("first")))
 
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     in_order = records.sortWithinPartitions("page_id", "content", "url")
-    archives = map_batches(in_order, partial(_write_archive, target, date, level), _ARCHIVES)
-    return materialize(archives, "archives")
+    with staged(folder) as target:
+        folder.create()
+        archives = map_batches(in_order, partial(_write_archive, target, date, level), _ARCHIVES)
+        return materialize(archives, "archives")
 
 
 def read_archives(spark: SparkSession, path: str, range_bytes: int = 4 * 2**20) -> DataFrame:
@@ -118,28 +121,33 @@ def _write_archive(folder: TaskFolder, date: str, level: int, batches: Batches)
     """One file per task, whose name and content a retry repeats."""
     counts = []
 
-    def chunks() -> Iterator[bytes]:
+    def pages() -> Iterator[dict]:
         for batch in batches:
             counts.append(len(batch))
             for some in text_slices(batch["payload"]):
-                yield b"".join(_page_member(page, date, level) for page in batch[some].to_pylist())
+                yield from batch[some].to_pylist()
 
-    content = chunks()
+    content = (
+        _page_member(page, copy_no, date, level)
+        for _, repeated in groupby(pages(), lambda page: (page["name"], page["content"]))
+        for copy_no, page in enumerate(repeated)
+    )
     if first := next(content, None):
         name = f"pages-{TaskContext.get().partitionId():06d}{_SUFFIX}"
         folder.write(name, chain([first], content))
         yield {"path": [name], "records": [sum(counts)]}
 
 
-def _page_member(page: dict, date: str, level: int) -> bytes:
-    def record_id(page_id: int | None) -> str:
-        return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{page_id}/{page["content"]}').urn}>"
+def _page_member(page: dict, copy_no: int, date: str, level: int) -> bytes:
+    def record_id(name: dict, copy: int) -> str:
+        unique = f"{name['page_id']}/{name['url_hash']}/{page['content']}/{copy}"
+        return f"<{uuid.uuid5(uuid.NAMESPACE_OID, unique).urn}>"
 
     payload, is_revisit = page["payload"], page["refers_to"] is not None
     url = _NOT_IN_URI.sub(lambda found: quote(found[0]), page["url"])
     fields = {
         "WARC-Type": "revisit" if is_revisit else "response",
-        "WARC-Record-ID": record_id(page["page_id"]),
+        "WARC-Record-ID": record_id(page["name"], copy_no),
         "WARC-Date": date,
         "WARC-Target-URI": url or "about:blank",
         "WARC-Payload-Digest": payload_digest(payload),
@@ -148,8 +156,8 @@ def _page_member(page: dict, date: str, level: int) -> bytes:
     }
     if is_revisit:
         fields["WARC-Profile"] = _REVISIT_PROFILE
-        fields["WARC-Refers-To"] = record_id(page["refers_to"])
-        fields[REFERS_TO_PAGE_ID] = page["refers_to"]
+        fields["WARC-Refers-To"] = record_id(page["refers_to"], 0)
+        fields[REFERS_TO_PAGE_ID] = page["refers_to"]["page_id"]
     http_fields = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
     block = message("HTTP/1.1 200 OK", http_fields, b"" if is_revisit else payload)
     return member(fields, block, level)

@@ -59,6 +59,7 @@ def test_pages_come_back_exactly_with_each_payload_stored_once(spark, tmp_path):
     records = rows_of(read_archives(spark, str(tmp_path), range_bytes=700))
     fields = [dict(record["warc_fields"]) for record in records]
     stored = {own["warc-record-id"]: record["payload"] for own, record in zip(fields, records)}
+    assert len(stored) == len(pages)
     restored = []
     for own, record in zip(fields, records):
         payload = stored[own.get("warc-refers-to", own["warc-record-id"])]
