@@ -71,7 +71,12 @@ def with_mix(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> Dat
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """The mixed corpus: each row as often as ``with_mix`` says, with a ``copy_no`` from 0."""
+    """The mixed corpus: each row as often as ``with_mix`` says, with a ``copy_no`` from 0.
+
+    A null source is a source of its own, a null or empty text has size 0, and a long one counts in
+    full. Rows that tie in id, source and size are taken or left together. An empty table gives no
+    rows, and other columns pass through unless they are called ``copy_no``.
+    """
     mix = free_name(docs, "mix")
     copies = F.col(mix)["copies"]
     numbers = F.when(copies > 0, F.sequence(F.lit(0), copies - 1))

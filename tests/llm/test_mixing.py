@@ -1,10 +1,11 @@
 import random
 from collections import Counter, defaultdict
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
-from marginbook.llm.mixing import Recipe, mix_sources, with_mix
+from marginbook.llm.mixing import Recipe, mix_sources, with_mix, word_count
 from tests.llm.support import assert_clashes_survive, documents, rows_of, with_clashes
 
 RECIPE = Recipe(weights=(5, 2, 1), total=1.5, most_copies=2)
@@ -73,5 +74,35 @@ def test_a_sample_of_fixed_count_follows_its_inclusion_probabilities(spark):
     assert taken[1] == pytest.approx(200, abs=40)
 
 
+def test_the_sample_is_the_start_of_a_full_sort_by_pareto_rank(docs, mixed):
+    bits = F.xxhash64(F.lit(RECIPE.seed), "doc_id", "source", word_count())
+    draws = dict(docs.select("doc_id", F.shiftrightunsigned(bits, 12)).collect())
+    for source in ("a", "b", "é", None):
+        rows = [row for row in mixed if row["source"] == source and row["size"]]
+        whole, wanted = divmod(rows[0]["target"], rows[0]["source_size"])
+        low, high = 0.0, 1.0
+        for _ in range(60):
+            scale = (low + high) / 2
+            expected = sum(row["size"] * min(scale * row["size"] ** 0.5, 1) for row in rows)
+            low, high = (scale, high) if expected < wanted else (low, scale)
+
+        def rank(row):
+            drawn, chance = (draws[row["doc_id"]] + 0.5) / 2**52, min(high * row["size"] ** 0.5, 1)
+            return drawn / (1 - drawn) * (1 - chance) / chance
+
+        taken = 0
+        for _, group in groupby(sorted(rows, key=rank), rank):
+            tied = list(group)
+            size = sum(row["size"] for row in tied)
+            assert {row["copies"] for row in tied} == {whole + (taken + size / 2 < wanted)}
+            taken += size
+
+
+def test_a_very_long_text_counts_in_full(spark):
+    rows = [(1, "word " * 400_000, "a"), (2, "x" * 10**6, "a")]
+    mixed = with_mix(documents(spark, rows, "source"), Recipe([1], total=2, most_copies=2))
+    assert sorted(mixed.select("size", "copies").collect()) == [(1, 2), (400_000, 2)]
+
+
 def test_an_empty_table_mixes_to_nothing(spark):
     assert mix_sources(documents(spark, [], "source"), RECIPE).count() == 0
