@@ -5,7 +5,8 @@ Every stage takes the session, the documents that the stage before it kept, and
 
 A null text counts as empty and a null source as a source of its own; a row without an id has no
 near duplicates. Texts count in full. Repeated rows are merged by the second stage and otherwise
-share their fate. An empty table passes through, and so do further columns of any name, except that
+share their fate. A tie between copies goes to the smallest id, and a value just at a threshold
+reaches it. An empty table passes through, and so do further columns of any name, except that
 ``copy_no`` is replaced.
 
 As a script, this takes the folder of the tables and a new folder for the mix.
@@ -25,7 +26,7 @@ from marginbook.llm.queries import TRAINING_MIX, read_corpus_table, toxicity_mod
 from marginbook.llm.similarity import Similarity
 from marginbook.llm.toxicity import drop_toxic
 from marginbook.session import build_session
-from marginbook.storage.scratch import materialize
+from marginbook.storage.scratch import materialize_in, scratch_folder, scratch_scope
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,11 +64,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages; each result is written as Parquet to the shared folder and read again."""
-    docs = read_corpus_table(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply all stages; each result is written as Parquet to the shared folder and read again.
+
+    A result is released as soon as the next is written, so no more than two exist at a time.
+    """
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return read_corpus_table(spark, sf_dir)
+        *earlier, (name, stage) = stages
+        result = scratch_folder(spark, name)
+        with scratch_scope():
+            return materialize_in(stage(spark, after(earlier), sf_dir), result)
+
+    return after(STAGES)
 
 
 def main() -> None:

@@ -14,8 +14,6 @@ from marginbook.storage.scratch import materialize, scratch_scope
 
 MOST_CLASSES = 1_000
 
-# No one text may use more than this share of a sample's bytes.
-_LARGEST_SHARE = 0.1
 _SPARE_FOR_COPIES = 2
 
 
@@ -51,7 +49,8 @@ def draw_labelled(
 def draw_examples(labelled: DataFrame, bound: SampleBound) -> tuple[pa.Array, np.ndarray]:
     """Distinct texts and their labels, in an order that depends on their content alone.
 
-    The classes take turns until the bound is reached, so a rare class is not crowded out.
+    The classes take turns until the bound is reached, so a rare class is not crowded out. A text
+    of any length is taken if it fits into what is left of the bound when its turn comes.
     """
     labelled = labelled.select(valid_text().alias("text"), "label").dropna(subset="label")
     counts = labelled.groupBy("label").count().limit(MOST_CLASSES + 1).collect()
@@ -69,9 +68,13 @@ def draw_examples(labelled: DataFrame, bound: SampleBound) -> tuple[pa.Array, np
     )
     # A class has about one row per turn, so later turns need not even be shuffled.
     queue = queue.where(F.col("turn") < bound.rows * _SPARE_FOR_COPIES)
-    queue = queue.where(F.col("size") <= bound.size * _LARGEST_SHARE)
     front = queue.select("turn", "size").distinct().orderBy("turn").limit(bound.rows).toArrow()
-    fitting = front["turn"].to_numpy()[np.cumsum(front["size"].to_numpy()) <= bound.size]
-    drawn = queue.where(F.col("turn") <= float(fitting.max(initial=-1))).distinct().toArrow()
+    fitting, room = [], bound.size
+    for number, size in enumerate(front["size"].to_pylist()):
+        if size <= room:
+            fitting.append(number)
+            room -= size
+    chosen = labelled.sparkSession.createDataFrame(front.take(pa.array(fitting, pa.int64())))
+    drawn = queue.join(F.broadcast(chosen), ["turn", "size"], "left_semi").distinct().toArrow()
     drawn = drawn.sort_by("turn")
     return drawn["text"].combine_chunks(), drawn["label"].to_numpy()

@@ -13,19 +13,22 @@ from pyspark.sql import functions as F
 from marginbook.llm.arrays import Ragged, run_bounds
 from marginbook.llm.frames import per_text, text_portions
 
-Features = Callable[[pa.Array], Ragged]
+# The hashed n-grams of some texts, in one or more families.
+Features = Callable[[pa.Array], Sequence[Ragged]]
 
 # Features are hashed to this many slots, which bounds a model at 8 bytes for each.
 SLOT_BITS = 22
 SLOTS = 2**SLOT_BITS
 
 
-def indicators(families: Sequence[Ragged]) -> Ragged:
-    """For each text, the distinct slots that its n-grams of all families fall into."""
+def indicators(families: Sequence[Ragged], is_wanted: np.ndarray | None = None) -> Ragged:
+    """For each text, the distinct slots, of all or the wanted ones, that its n-grams fall into."""
 
     def text_and_slot(number: int, family: Ragged) -> np.ndarray:
         # The shift by the family's number keeps a word apart from the same letters as a stem.
-        return family.rows << SLOT_BITS | (family.values.view(np.int64) + number) & (SLOTS - 1)
+        slots = (family.values.view(np.int64) + number) & (SLOTS - 1)
+        keys = family.rows << SLOT_BITS | slots
+        return keys if is_wanted is None else keys[is_wanted[slots]]
 
     keys = np.concatenate([text_and_slot(*numbered) for numbered in enumerate(families)])
     keys.sort()
@@ -41,7 +44,7 @@ def training_rows(
 
     Every row also has the position after the last slot, whose weight is the bias.
     """
-    rows = [row.copy() for portion in text_portions(texts) for row in features(portion)]
+    rows = [row.copy() for some in text_portions(texts) for row in indicators(features(some))]
     counts = np.zeros(SLOTS, np.int32)
     for row in rows:
         counts[row] += 1
@@ -56,6 +59,21 @@ def logistic(margins: np.ndarray | float) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
 
 
+def platt_scaling(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The slope and offset that turn margins into log odds, by damped Newton steps.
+
+    A standard normal prior around slope 1 and offset 0 keeps them finite if the classes separate.
+    """
+    inputs = np.column_stack([margins, np.ones(len(margins))])
+    prior, line = np.array([1.0, 0.0]), np.zeros(2)
+    for _ in range(100):
+        likely = logistic(inputs @ line)
+        gradient = inputs.T @ (likely - labels) + line - prior
+        curvature = (inputs.T * likely * (1 - likely)) @ inputs + np.eye(2)
+        line -= 0.5 * np.linalg.solve(curvature, gradient)
+    return line
+
+
 @dataclass(frozen=True)
 class LinearModel:
     """Log odds as a bias plus the weights of the slots that a text touches."""
@@ -87,9 +105,10 @@ def probability(spark: SparkSession, model: LinearModel, features: Features) ->
         slots, weights, bias = shared.value
         table = np.zeros(SLOTS, np.float32)
         table[slots] = weights
+        has_weight = table != 0
 
         def scores(texts: pa.Array) -> pa.Array:
-            found = features(texts)
+            found = indicators(features(texts), has_weight)
             margins = np.bincount(found.rows, table[found.values], minlength=len(found))
             return pa.array(logistic(margins + bias))
 

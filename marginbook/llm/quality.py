@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from marginbook.llm.arrays import Ragged, scramble
 from marginbook.llm.examples import SampleBound, draw_labelled
-from marginbook.llm.linear import LinearModel, indicators, logistic, training_rows, with_scores
+from marginbook.llm.linear import LinearModel, platt_scaling, training_rows, with_scores
 from marginbook.llm.words import Words, grams, utf8
 
 _FEWEST_TEXTS = 2
@@ -105,7 +105,7 @@ def fit_quality(
         others = np.flatnonzero(folds != fold)
         weights = learner.fit([rows[other] for other in others], classes[others], len(slots) + 1)
         margins[folds == fold] = [weights[row].sum() for row in rows[fold::_CALIBRATION_FOLDS]]
-    slope, offset = _platt_scaling(margins, classes)
+    slope, offset = platt_scaling(margins, classes)
     weights = slope * learner.fit(rows, classes, len(slots) + 1)
     weights[-1] += offset
     return LinearModel.sparse(slots, weights)
@@ -121,29 +121,12 @@ def with_quality(docs: DataFrame, model: LinearModel, threshold: float = 0.7) ->
     return with_scores(docs, model, _features, threshold)
 
 
-def _platt_scaling(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The slope and offset that turn margins into log odds, by damped Newton steps.
-
-    A standard normal prior around slope 1 and offset 0 keeps them finite if the classes separate.
-    """
-    inputs = np.column_stack([margins, np.ones(len(margins))])
-    prior, line = np.array([1.0, 0.0]), np.zeros(2)
-    for _ in range(100):
-        likely = logistic(inputs @ line)
-        gradient = inputs.T @ (likely - labels) + line - prior
-        curvature = (inputs.T * likely * (1 - likely)) @ inputs + np.eye(2)
-        line -= 0.5 * np.linalg.solve(curvature, gradient)
-    return line
-
-
-def _features(texts: pa.Array) -> Ragged:
+def _features(texts: pa.Array) -> list[Ragged]:
     """N-grams of the words as they are written, and of their shapes."""
     words = Words.split(utf8(texts))
     spelled = words.hashes()
     shapes = _shapes(words, spelled)
-    return indicators(
-        [spelled, grams(spelled, range(2)), *(grams(shapes, range(n)) for n in (1, 2, 3))]
-    )
+    return [spelled, grams(spelled, range(2)), *(grams(shapes, range(n)) for n in (1, 2, 3))]
 
 
 def _shapes(words: Words, spelled: Ragged) -> Ragged:

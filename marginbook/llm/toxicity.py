@@ -3,23 +3,27 @@
 The model is learned by FTRL-proximal (McMahan et al., "Ad Click Prediction: a View from the
 Trenches", 2013). Its L1 penalty leaves nearly all weights at exactly zero, which keeps the model
 small and keeps the harmless words of a long text from adding up to a verdict.
+
+Rates, penalty and class weight are chosen by cross-validation among the training examples. All
+folds and settings are learned in one pass, as the columns of one array.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from marginbook.llm.arrays import Ragged
+from marginbook.llm.arrays import Ragged, scramble
 from marginbook.llm.examples import SampleBound, draw_labelled
 from marginbook.llm.linear import (
     LinearModel,
-    indicators,
     logistic,
+    platt_scaling,
     probability,
     training_rows,
     with_scores,
@@ -29,33 +33,45 @@ from marginbook.llm.words import Words, grams
 # Single words, neighbouring pairs, and pairs that skip one word.
 _GRAMS = ((0,), (0, 1), (0, 2))
 # Words also count by their first bytes, so that what is learned carries over to other endings.
-_STEMS = (4, 6)
-_FEWEST_TEXTS = 3
+# A stem with a short ending is kept apart from the same bytes at the start of a far longer word.
+_STEMS = (4, 5, 6, 7, 8)
+_SHORT_ENDING = 3
+_FEWEST_TEXTS = 2
 
 
 @dataclass(frozen=True)
 class Ftrl:
-    """Settings of the learner. A coordinate's rate is ``alpha / (beta + its gradients' norm)``."""
+    """Settings of the learner. A coordinate's rate is ``alpha / (beta + its gradients' norm)``.
+
+    ``alpha`` and ``l1`` may be arrays, with one value for each of several models.
+    """
 
-    alpha: float = 8.0
+    alpha: float | np.ndarray = 2.0
     beta: float = 1.0
-    l1: float = 10.0
+    l1: float | np.ndarray = 2.0
     l2: float = 0.01
-    epochs: int = 5
-    fewest_steps: int = 10_000
+    epochs: int = 4
+    fewest_steps: int = 5_000
 
     def fit(self, rows: Sequence[np.ndarray], labels: np.ndarray, width: int) -> np.ndarray:
         """The weights of ``width`` indicators, of which each row lists those that are set."""
-        pull, squares = np.zeros(width), np.zeros(width)
+        return self.fit_many(rows, labels, np.ones((len(rows), 1)), np.ones((width, 1)))[:, 0]
+
+    def fit_many(
+        self, rows: Sequence[np.ndarray], labels: np.ndarray, sees: np.ndarray, uses: np.ndarray
+    ) -> np.ndarray:
+        """A column of weights per model, which ``sees`` some rows and ``uses`` some slots."""
+        pull, squares = np.zeros(uses.shape), np.zeros(uses.shape)
         random = np.random.default_rng(0)
         epochs = max(self.epochs, self.fewest_steps // max(len(rows), 100))
         for _ in range(epochs):
             for example in random.permutation(len(rows)):
-                active = rows[example].astype(np.intp)
+                active = rows[example]
                 own_pull, own_squares = pull[active], squares[active]
                 norms = np.sqrt(own_squares)
                 weights = self._weights(own_pull, norms)
-                gradient = logistic(weights.sum()) - labels[example]
+                error = logistic(weights.sum(axis=0)) - labels[example]
+                gradient = error * sees[example] * uses[active]
                 squares[active] = own_squares = own_squares + gradient**2
                 slowdown = (np.sqrt(own_squares) - norms) / self.alpha
                 pull[active] = own_pull + gradient - slowdown * weights
@@ -66,8 +82,92 @@ class Ftrl:
         return beyond_penalty / ((self.beta + norms) / self.alpha + self.l2)
 
 
+@dataclass(frozen=True)
+class Tuning:
+    """What cross-validation chooses from, in ``folds`` of the training examples.
+
+    A model uses the features that are commoner in the toxic ones among its own examples, by a G
+    statistic of at least its evidence, and of those the ``most_features`` strongest. The rate,
+    penalty and evidence with the least log loss win. After calibration, the odds are multiplied by
+    the class weight with the best F2 score at the ``threshold``, since a toxic document that is
+    missed does more harm than a clean one that is dropped.
+    """
+
+    alphas: Sequence[float] = (0.7, 2.0)
+    l1s: Sequence[float] = (0.5, 2.0)
+    evidences: Sequence[float] = (8.0, 12.0)
+    class_weights: Sequence[float] = (1, 2, 4, 8)
+    most_features: int = 2_000
+    folds: int = 4
+    threshold: float = 0.7
+
+    def fit(
+        self, learner: Ftrl, rows: Sequence[np.ndarray], labels: np.ndarray, width: int
+    ) -> np.ndarray:
+        """The chosen model's weights. The last one, which every row lists, is the bias."""
+        fold_of = np.arange(len(rows)) % self.folds
+        # The fold after the last leaves nothing out, and so gives the final model.
+        settings = product(self.alphas, self.l1s, self.evidences, range(self.folds + 1))
+        alpha, l1, least_evidence, left_out = np.array(list(settings)).T
+        evidence = self._evidence(rows, labels, fold_of, width)
+        is_used = evidence.max(axis=0) >= min(self.evidences)
+        positions = np.cumsum(is_used) - 1
+        rows = [positions[row[is_used[row]]] for row in rows]
+        sees = fold_of[:, None] != left_out
+        uses = np.ascontiguousarray(evidence[:, is_used][left_out.astype(int)].T >= least_evidence)
+        models = replace(learner, alpha=alpha, l1=l1).fit_many(rows, labels, sees, uses)
+        models = models.reshape(len(models), -1, self.folds + 1)
+
+        margins = np.array([models[row, :, fold].sum(axis=0) for row, fold in zip(rows, fold_of)])
+        best = np.logaddexp(0, (1 - 2 * labels[:, None]) * margins).sum(axis=0).argmin()
+        slope, offset = platt_scaling(margins[:, best], labels)
+        weights = np.zeros(width)
+        weights[is_used] = slope * models[:, best, -1]
+        weights[-1] += offset + self._log_class_weight(slope * margins[:, best] + offset, labels)
+        return weights
+
+    def _evidence(
+        self, rows: Sequence[np.ndarray], labels: np.ndarray, fold_of: np.ndarray, width: int
+    ) -> np.ndarray:
+        """For each fold left out, how strongly the other examples speak for each feature."""
+        counts = np.zeros((self.folds + 1, 2, width), np.int32)
+        for row, label, fold in zip(rows, labels, fold_of, strict=True):
+            counts[fold, label, row] += 1
+        everywhere = counts.sum(axis=0)
+        evidence = np.full((self.folds + 1, width), -np.inf, np.float32)
+        for fold, own in enumerate(counts):
+            clean, toxic = others = everywhere - own
+            leaning = np.flatnonzero(toxic * clean[-1] >= clean * toxic[-1])
+            strengths = g_statistics(others[:, leaning])
+            strongest = np.argsort(-strengths)[: self.most_features]
+            evidence[fold, leaning[strongest]] = strengths[strongest]
+        evidence[:, -1] = np.inf
+        return evidence
+
+    def _log_class_weight(self, log_odds: np.ndarray, labels: np.ndarray) -> float:
+        shifts = np.log(self.class_weights)
+        flagged = logistic(log_odds + shifts[:, None]) >= self.threshold
+        f2 = 5 * (flagged @ labels) / np.maximum(flagged.sum(axis=1) + 4 * labels.sum(), 1)
+        return shifts[f2.argmax()]
+
+
+def g_statistics(counts: np.ndarray) -> np.ndarray:
+    """How far each feature's counts per class are from chance. The last one is in every row."""
+
+    def entropy_terms(table: np.ndarray) -> np.ndarray:
+        cells = np.stack([*table, table.sum(axis=0)]).astype(np.float32)
+        return np.array([1, 1, -1], np.float32) @ (cells * np.log(np.maximum(cells, 1)))
+
+    sizes = counts[:, -1:]
+    return 2 * (entropy_terms(counts) + entropy_terms(sizes - counts) - entropy_terms(sizes))
+
+
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound(), learner: Ftrl = Ftrl()
+    docs: DataFrame,
+    labels: DataFrame,
+    bound: SampleBound = SampleBound(),
+    learner: Ftrl = Ftrl(),
+    tuning: Tuning = Tuning(),
 ) -> LinearModel:
     """Learn from a bounded sample of the documents that ``labels`` marks ``toxic`` 1 or 0.
 
@@ -75,7 +175,8 @@ def fit_toxicity(
     """
     texts, classes = draw_labelled(docs, labels, "toxic", bound)
     slots, rows = training_rows(texts, _features, _FEWEST_TEXTS)
-    return LinearModel.sparse(slots, learner.fit(rows, classes, len(slots) + 1))
+    weights = tuning.fit(learner, rows, classes, len(slots) + 1) if rows else np.zeros(1)
+    return LinearModel.sparse(slots, weights)
 
 
 def with_toxicity(docs: DataFrame, model: LinearModel, threshold: float = 0.7) -> DataFrame:
@@ -89,11 +190,21 @@ def with_toxicity(docs: DataFrame, model: LinearModel, threshold: float = 0.7) -
 
 
 def drop_toxic(docs: DataFrame, model: LinearModel, threshold: float = 0.7) -> DataFrame:
-    """The rows, unchanged, whose score stays below the threshold."""
+    """The rows, unchanged, whose score stays below the threshold.
+
+    A score just at the threshold is dropped. A null or empty text scores the model's bias, a long
+    one counts in full, and repeated rows share their fate. An empty table gives no rows, and all
+    other columns pass through, whatever they are called.
+    """
     return docs.where(probability(docs.sparkSession, model, _features) < threshold)
 
 
-def _features(texts: pa.Array) -> Ragged:
+def _features(texts: pa.Array) -> list[Ragged]:
     words = Words.plain(texts)
+
+    def stems(size: int) -> Ragged:
+        is_far_longer = words.sizes > size + _SHORT_ENDING
+        return Ragged(scramble(words.hashes(size).values + is_far_longer), words.bounds)
+
     whole = words.hashes()
-    return indicators([*(grams(whole, offsets) for offsets in _GRAMS), *map(words.hashes, _STEMS)])
+    return [*(grams(whole, offsets) for offsets in _GRAMS), *map(stems, _STEMS)]

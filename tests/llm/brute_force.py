@@ -154,3 +154,30 @@ def spelling_variants(words: list[str], shortest: int, fewest: int, ratio: float
         (word, forms.get(word), root(word), n[word], len(near[word]), n.get(forms.get(word)))
         for word in n
     )
+
+
+_GOLDEN = 0x9E3779B97F4A7C15
+
+
+def scrambled(value: int) -> int:
+    """SplitMix64's output function."""
+    value %= 2**64
+    value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+    value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+    return value ^ value >> 31
+
+
+def word_hash(word: bytes) -> int:
+    blocks = ((word[at : at + 8].rjust(8, b"\0"), len(word) - at) for at in range(0, len(word), 8))
+    hashes = (scrambled(int.from_bytes(block, "little") + left * _GOLDEN) for block, left in blocks)
+    return sum(hashes) % 2**64
+
+
+def gram_hashes(hashes: list[int], offsets: tuple | range) -> list[int]:
+    def gram(at: int) -> int:
+        value = 0
+        for offset in offsets:
+            value = value * _GOLDEN + (hashes[at + offset] ^ offset)
+        return scrambled(value)
+
+    return list(map(gram, range(len(hashes) - offsets[-1])))

@@ -1,13 +1,16 @@
 import random
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from marginbook.llm.examples import SampleBound, draw_examples, draw_labelled
-from marginbook.llm.language import Network, fit_languages, with_language
+from marginbook.llm.language import LanguageModel, Network, fit_languages, with_language
+from marginbook.llm.linear import SLOTS, LinearModel
 from marginbook.llm.quality import NbSvm, fit_quality, log_count_ratios, with_quality
-from marginbook.llm.toxicity import Ftrl, drop_toxic, fit_toxicity, with_toxicity
+from marginbook.llm.toxicity import Ftrl, drop_toxic, fit_toxicity, g_statistics, with_toxicity
+from tests.llm.brute_force import gram_hashes, scrambled, word_hash
 from tests.llm.support import (
     ODD_TEXTS,
     assert_clashes_survive,
@@ -68,6 +71,57 @@ def test_toxicity_is_learned_sparsely_and_found_anywhere_in_a_text(spark):
     assert rows_of(drop_toxic(docs, model)) == clean
 
 
+def toxicity_families(text):
+    plain = [word.encode() for word in re.findall(r"[^\W_]+", text.lower())]
+    hashes = list(map(word_hash, plain))
+    yield from (gram_hashes(hashes, offsets) for offsets in ((0,), (0, 1), (0, 2)))
+    for size in (4, 5, 6, 7):
+        yield [scrambled(word_hash(word[:size]) + (len(word) > size + 3)) for word in plain]
+
+
+def quality_families(text):
+    def shape(word, previous):
+        classes = re.sub(rb"[a-z\x80-\xff]", b"a", re.sub(rb"[A-Z]", b"A", b" " + word))
+        classes = re.sub(rb"[0-9]", b"0", classes)
+        return scrambled(int.from_bytes([word == previous, classes[1], *classes[-2:]]))
+
+    spelled = text.encode().split()
+    hashes, shapes = list(map(word_hash, spelled)), list(map(shape, spelled, [None, *spelled]))
+    yield from (hashes, gram_hashes(hashes, (0, 1)))
+    yield from (gram_hashes(shapes, range(size)) for size in (1, 2, 3))
+
+
+@pytest.mark.parametrize(
+    ("scored", "families"), [(with_toxicity, toxicity_families), (with_quality, quality_families)]
+)
+def test_scores_match_a_plain_loop_over_the_features(spark, scored, families):
+    draw, weights = random.Random(5), np.random.default_rng(0).normal(0, 0.2, SLOTS + 1)
+    weights[:-1:2] = 0
+    texts = ["", "one", "A a A A, 12 éÉ extraordinarily-so!", *(sentence(draw) for _ in range(60))]
+    expected = []
+    for text in texts:
+        slots = {(own + n) % SLOTS for n, family in enumerate(families(text)) for own in family}
+        expected.append(1 / (1 + np.exp(-weights[-1] - sum(weights[slot] for slot in slots))))
+    model = LinearModel.sparse(np.arange(SLOTS, dtype=np.int32), weights)
+    rows = rows_of(scored(documents(spark, enumerate(texts)), model))
+    assert [row["score"] for row in rows] == pytest.approx(expected, abs=1e-5)
+    assert scored(documents(spark, []), model).count() == 0
+
+
+def test_the_g_statistic_follows_its_definition():
+    counts = np.array([[0, 30, 300], [10, 10, 100]])
+    cells = [(10, 2.5), (300, 292.5), (90, 97.5)]
+    telling = 2 * sum(seen * np.log(seen / expected) for seen, expected in cells)
+    assert g_statistics(counts) == pytest.approx([telling, 0, 0], abs=0.01)
+
+
+def test_a_tie_between_languages_goes_to_the_first(spark):
+    network = Network.untrained(2, 2, np.random.default_rng(0))
+    undecided = Network(*(layer * 0 for layer in network))
+    named = with_language(documents(spark, [(1, "text")]), LanguageModel(("aa", "bb"), undecided))
+    assert tuple(named.select("lang_pred", "score").first()) == ("aa", 0.5)
+
+
 def test_log_count_ratios_point_to_the_class():
     rows, labels = [np.array([0, 2]), np.array([1, 2])] * 5, np.array([1, 0] * 5)
     ratios = log_count_ratios(rows, labels, 4, smoothing=1)

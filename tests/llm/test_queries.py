@@ -3,7 +3,7 @@
 import base64
 import hashlib
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import duckdb
 import pyarrow as pa
@@ -63,6 +63,15 @@ def test_held_out_accuracy(spark, data_dir, job, table, truth, guess, fold, accu
     assert sum(row[guess] == known[row["doc_id"]] for row in tested) >= accuracy * len(tested) > 0
 
 
+def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    known = dict(stored(data_dir, "labels", "doc_id", "toxic"))
+    rows = rows_of(queries.toxicity_scores(spark, data_dir).where("held_out"))
+    counts = Counter((known.get(row["doc_id"]), row["predicted"]) for row in rows)
+    caught, missed, wronged = counts[1, 1], counts[1, 0], counts[0, 1]
+    assert caught >= 0.9 * (caught + missed) and caught >= 0.9 * (caught + wronged)
+
+
 def test_held_out_labels_do_not_reach_the_model(spark, data_dir, tmp_path):
     flipped = [
         {"doc_id": doc_id, "toxic": toxic ^ (zlib.crc32(str(doc_id).encode()) % 3 == 1)}
@@ -81,6 +90,17 @@ def test_exact_duplicates(spark, data_dir):
     assert result(queries.exact_duplicates, spark, data_dir) == expected
 
 
+def test_exact_duplicates_match_a_plain_loop(spark, data_dir):
+    groups, expected = defaultdict(list), Counter()
+    for doc_id, text in stored(data_dir, "documents", "doc_id", "text"):
+        groups[b"".join(text.encode().split())].append((-len(text), doc_id))
+    for content, members in groups.items():
+        _, keep_id = min(members)
+        for _, doc_id in members:
+            expected[doc_id, keep_id, len(members), doc_id == keep_id, sha256(content)] += 1
+    assert result(queries.exact_duplicates, spark, data_dir) == expected
+
+
 def test_near_duplicates(spark, data_dir):
     rows = stored(data_dir, "documents", "doc_id", "text")
     expected = brute_force.near_duplicate_groups(rows, 3, 0.85)
@@ -116,6 +136,17 @@ def test_archived_pages(spark, tmp_path):
     ]
 
 
+def test_the_sample_pages_are_archived_as_by_a_plain_loop(spark, data_dir):
+    responses, expected = {}, Counter()
+    for page_id, html in sorted(stored(data_dir, "pages", "page_id", "html")):
+        payload = (html or "").encode()
+        first = responses.setdefault(payload, page_id)
+        standing = ("response", None) if first == page_id else ("revisit", first)
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        expected[page_id, len(payload), digest, *standing] += 1
+    assert result(queries.archived_pages, spark, data_dir) == expected
+
+
 def test_source_mix(spark, data_dir):
     rows = rows_of(queries.source_mix(spark, data_dir))
     assert all(row["taken"] in (0, row["size"], 2 * row["size"]) for row in rows)
