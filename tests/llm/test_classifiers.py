@@ -75,7 +75,7 @@ def toxicity_families(text):
     plain = [word.encode() for word in re.findall(r"[^\W_]+", text.lower())]
     hashes = list(map(word_hash, plain))
     yield from (gram_hashes(hashes, offsets) for offsets in ((0,), (0, 1), (0, 2)))
-    for size in (4, 5, 6, 7):
+    for size in (4, 5, 6, 7, 8):
         yield [scrambled(word_hash(word[:size]) + (len(word) > size + 3)) for word in plain]
 
 
