@@ -130,7 +130,7 @@ class WrittenFiles(CsvFiles):
     def around(self, period: Period) -> WrittenFiles:
         """The same files, of which only the ranges that a slice to the period needs are read."""
         days = F.lit(period.start), F.lit(period.end)
-        return replace(self, catalog=_skipping(file_ranges.with_needed_ranges(self.catalog, *days)))
+        return self._skipping(file_ranges.with_needed_ranges(self.catalog, *days))
 
     def around_any(self, periods: DataFrame, on: Sequence[str]) -> WrittenFiles:
         """``around`` for a table of ``start_date`` and ``end_date``; it picks the files as well."""
@@ -142,7 +142,14 @@ class WrittenFiles(CsvFiles):
             .groupBy("file_id")
             .agg(F.sort_array(F.collect_set("range")).alias("needed"))
         )
-        catalog = _skipping(self.catalog.join(needed, "file_id"))
+        return self._skipping(self.catalog.join(needed, "file_id"))
+
+    def _skipping(self, catalog: DataFrame) -> WrittenFiles:
+        """Keep the ``needed`` ranges, and count ``skipped_rows`` and ``skipped_undated``."""
+        for count in ("rows", "undated"):
+            listed, needed = (file_ranges.range_total(own, count) for own in ("ranges", "needed"))
+            catalog = catalog.withColumn(f"skipped_{count}", listed - needed)
+        catalog = catalog.withColumn("ranges", F.col("needed")).drop("needed")
         return replace(self, catalog=materialize(catalog, "catalog"))
 
     def _lines(self) -> DataFrame:
@@ -156,13 +163,6 @@ class WrittenFiles(CsvFiles):
         )
 
 
-def _skipping(catalog: DataFrame) -> DataFrame:
-    """Keep the ``needed`` ranges, and count the ``skipped_rows`` and the ``skipped_undated``."""
-    total = file_ranges.range_total
-    counts = {f"skipped_{n}": total("ranges", n) - total("needed", n) for n in ("rows", "undated")}
-    return catalog.withColumns(counts).withColumn("ranges", F.col("needed")).drop("needed")
-
-
 class _Run(NamedTuple):
     """Some consecutive records of a file or a part, which an array of one element describes."""
 
