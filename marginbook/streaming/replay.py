@@ -34,9 +34,9 @@ def replay(job: StreamJob, *tables: DataFrame, deliveries: int = 3) -> DataFrame
     measures = F.count("*"), F.percentile_approx("at", shares or [1.0], 100), F.max("at")
     row_count, ends, last = reduce(DataFrame.union, arrivals).agg(*measures).first()
     partitions = min(2 + row_count // _FEWEST_ROWS_PER_PARTITION, task_slots(job.spark))
-    for span in pairwise(sorted({_BEGINNING, *ends, last})) if row_count else [None]:
-        if span:
-            side_by_side(job.spark, [partial(feed.deliver, *span) for feed in feeds])
+    # Even an empty delivery makes a batch, and so gives a new job its tables.
+    for span in pairwise(sorted({_BEGINNING, *ends, last}) if row_count else [0, 0]):
+        side_by_side(job.spark, [partial(feed.deliver, *span) for feed in feeds])
         streams = (read_feed(job.spark, feed.inbox.path, feed.inbox.name) for feed in feeds)
         job.catch_up(*streams, partitions=partitions)
     for feed in feeds:
