@@ -136,14 +136,18 @@ def one_edit_apart(one: str, other: str) -> bool:
 
 
 def spelling_variants(words: list[str], shortest: int, fewest: int, ratio: float) -> Counter:
-    """``(word, form, root, n, n_near, form_n)``, from comparing all words of close lengths."""
+    """``(word, form, root, n, n_near, form_n)``, from comparing words pair by pair."""
     n = {w: count for w, count in Counter(words).items() if len(w) >= shortest and count >= fewest}
-    near = {word: [] for word in n}
-    for one, other in combinations(n, 2):
-        shares_an_end = one[:1] == other[:1] or one[-1:] == other[-1:] or len(one + other) < 3
-        if shares_an_end and abs(len(one) - len(other)) <= 1 and one_edit_apart(one, other):
-            near[one].append(other)
-            near[other].append(one)
+    near = {word: set() for word in n}
+    # One edit cannot touch both ends of a word, so only words that share an end are compared.
+    by_end, reach = defaultdict(list), (shortest - 1) // 2
+    for word in n:
+        by_end[word[:reach], "start"].append(word)
+        by_end[word[len(word) - reach :], "end"].append(word)
+    for one, other in (pair for group in by_end.values() for pair in combinations(group, 2)):
+        if abs(len(one) - len(other)) <= 1 and one_edit_apart(one, other):
+            near[one].add(other)
+            near[other].add(one)
     best = {word: min(own, key=lambda w: (-n[w], w)) for word, own in near.items() if own}
     forms = {word: form for word, form in best.items() if n[form] >= ratio * n[word]}
 
