@@ -37,6 +37,7 @@ _GRAMS = ((0,), (0, 1), (0, 2))
 _STEMS = (4, 5, 6, 7, 8)
 _SHORT_ENDING = 3
 _FEWEST_TEXTS = 2
+_FEATURES_AT_ONCE = 2**16
 
 
 @dataclass(frozen=True)
@@ -109,12 +110,15 @@ class Tuning:
         # The fold after the last leaves nothing out, and so gives the final model.
         settings = product(self.alphas, self.l1s, self.evidences, range(self.folds + 1))
         alpha, l1, least_evidence, left_out = np.array(list(settings)).T
-        evidence = self._evidence(rows, labels, fold_of, width)
-        is_used = evidence.max(axis=0) >= min(self.evidences)
-        positions = np.cumsum(is_used) - 1
-        rows = [positions[row[is_used[row]]] for row in rows]
+        telling = [
+            self._evidence(rows, labels, fold_of != fold, width) for fold in range(self.folds + 1)
+        ]
+        used, is_used = np.array(sorted(set().union(*telling))), np.zeros(width, bool)
+        evidence = np.array([[own.get(feature, -np.inf) for own in telling] for feature in used])
+        is_used[used] = True
+        rows = [np.searchsorted(used, row[is_used[row]]) for row in rows]
         sees = fold_of[:, None] != left_out
-        uses = np.ascontiguousarray(evidence[:, is_used][left_out.astype(int)].T >= least_evidence)
+        uses = np.ascontiguousarray(evidence[:, left_out.astype(int)] >= least_evidence)
         models = replace(learner, alpha=alpha, l1=l1).fit_many(rows, labels, sees, uses)
         models = models.reshape(len(models), -1, self.folds + 1)
 
@@ -122,27 +126,25 @@ class Tuning:
         best = np.logaddexp(0, (1 - 2 * labels[:, None]) * margins).sum(axis=0).argmin()
         slope, offset = platt_scaling(margins[:, best], labels)
         weights = np.zeros(width)
-        weights[is_used] = slope * models[:, best, -1]
+        weights[used] = slope * models[:, best, -1]
         weights[-1] += offset + self._log_class_weight(slope * margins[:, best] + offset, labels)
         return weights
 
     def _evidence(
-        self, rows: Sequence[np.ndarray], labels: np.ndarray, fold_of: np.ndarray, width: int
-    ) -> np.ndarray:
-        """For each fold left out, how strongly the other examples speak for each feature."""
-        counts = np.zeros((self.folds + 1, 2, width), np.int32)
-        for row, label, fold in zip(rows, labels, fold_of, strict=True):
-            counts[fold, label, row] += 1
-        everywhere = counts.sum(axis=0)
-        evidence = np.full((self.folds + 1, width), -np.inf, np.float32)
-        for fold, own in enumerate(counts):
-            clean, toxic = others = everywhere - own
-            leaning = np.flatnonzero(toxic * clean[-1] >= clean * toxic[-1])
-            strengths = g_statistics(others[:, leaning])
-            strongest = np.argsort(-strengths)[: self.most_features]
-            evidence[fold, leaning[strongest]] = strengths[strongest]
-        evidence[:, -1] = np.inf
-        return evidence
+        self, rows: Sequence[np.ndarray], labels: np.ndarray, is_seen: np.ndarray, width: int
+    ) -> dict[int, float]:
+        """The features that some of the examples speak for, and how strongly."""
+        counts, strengths = np.zeros((2, width), np.int32), {width - 1: np.inf}
+        for example in np.flatnonzero(is_seen):
+            counts[labels[example], rows[example]] += 1
+        sizes = counts[:, -1:]
+        for first in range(0, width - 1, _FEATURES_AT_ONCE):
+            clean, toxic = some = counts[:, :-1][:, first : first + _FEATURES_AT_ONCE]
+            evidence = g_statistics(np.hstack([some, sizes]))[:-1]
+            is_telling = (toxic * sizes[0] >= clean * sizes[1]) & (evidence >= min(self.evidences))
+            strengths.update(zip(first + np.flatnonzero(is_telling), evidence[is_telling]))
+        strongest = sorted(strengths, key=strengths.get, reverse=True)[: self.most_features + 1]
+        return {feature: strengths[feature] for feature in strongest}
 
     def _log_class_weight(self, log_odds: np.ndarray, labels: np.ndarray) -> float:
         shifts = np.log(self.class_weights)
