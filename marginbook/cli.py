@@ -15,6 +15,7 @@ from marginbook.operators.lookup import DATA_TYPES
 from marginbook.plans import extract
 from marginbook.plans.export import LedgerExport
 from marginbook.plans.layouts import FileFormat
+from marginbook.plans.refresh import refresh_export
 from marginbook.plans.saved_results import SavedResults
 from marginbook.plans.uploads import Uploads
 from marginbook.queries.catalog import ready_made_jobs
@@ -22,6 +23,7 @@ from marginbook.queries.common import read_exports
 from marginbook.session import build_session
 from marginbook.sources.csv_files import account_folders
 from marginbook.storage.editions import Edition
+from marginbook.storage.verification import damaged_files
 
 LOOKUP = "lookup"
 
@@ -39,6 +41,12 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> Edition:
     return LedgerExport(*tables, _file_format(options)).run(options.output, resume=options.resume)
 
 
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> Edition:
+    """Like export, but keep the files of the accounts whose input has not changed."""
+    export = LedgerExport(*read_exports(spark, options.source), _file_format(options))
+    return refresh_export(export, options.output, repair=options.repair)
+
+
 def _export_uploads(spark: SparkSession, options: argparse.Namespace) -> Edition:
     """Write all ledgers from a folder of Transfers.csv, Funding.csv and Trades.csv files."""
     files = account_folders(spark, options.source, options.account, options.rule)
@@ -84,6 +92,17 @@ def _editions(spark: SparkSession, options: argparse.Namespace) -> None:
         print(standing, edition.folder.size(), edition.folder.path, sep="\t")
 
 
+def _verify(spark: SparkSession, options: argparse.Namespace) -> Edition:
+    """Check the current edition's files against its manifests, and fail if any differs."""
+    edition, count = Edition.current(spark, options.output), 0
+    for file in damaged_files(edition).toLocalIterator():
+        print(file.finding, file.suspect_rows, file.path, sep="\t")
+        count += 1
+    if count:
+        raise SystemExit(f"files in {edition.folder.path} that are not as written: {count}")
+    return edition
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> Edition:
     """Run a ready-made job and store its result. What the job writes goes to <output>/<job>."""
     job, edition = ready_made_jobs()[options.job], Edition.begin(spark, options.output)
@@ -135,6 +154,9 @@ def _parser() -> argparse.ArgumentParser:
     command("export", _export, files).add_argument(
         "--resume", action="store_true", help="finish the newest edition instead of starting one"
     )
+    command("refresh", _refresh, files).add_argument(
+        "--repair", action="store_true", help="also rewrite the accounts with damaged files"
+    )
     command("export-uploads", _export_uploads, reading).add_argument(
         "--account", type=int, default=0, help="owner of files outside account_id=<id> folders"
     )
@@ -147,9 +169,10 @@ def _parser() -> argparse.ArgumentParser:
     lookup.add_argument("--table", required=True, choices=DATA_TYPES)
     lookup.add_argument("--pair", help="all pairs if left out")
     lookup.add_argument("--account", type=int, help="all accounts if left out")
-    editions = commands.add_parser("editions", help=_editions.__doc__)
-    editions.add_argument("output", help="folder that holds editions")
-    editions.set_defaults(run=_editions)
+    for name, run in {"editions": _editions, "verify": _verify}.items():
+        inspecting = commands.add_parser(name, help=run.__doc__)
+        inspecting.add_argument("output", help="folder that holds editions")
+        inspecting.set_defaults(run=run)
     command("report", _report).add_argument(
         "--job", required=True, choices=ready_made_jobs(), metavar="NAME", help="%(choices)s"
     )

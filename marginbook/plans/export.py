@@ -27,7 +27,7 @@ from marginbook.operators.loans import LOAN_COLUMNS, loan_ledger
 from marginbook.operators.ordered import OrderedGroups
 from marginbook.operators.positions import POSITION_KEYS, TRADE_COLUMNS, Positions, audit_rows
 from marginbook.plans import layouts
-from marginbook.plans.fingerprints import Checksums, Fingerprint, run_watched
+from marginbook.plans.fingerprints import Checksums, Fingerprint, checksums_by, run_watched
 from marginbook.plans.layouts import DATASETS, FileFormat, Layout
 from marginbook.session import shared_property, side_by_side
 from marginbook.sources.csv_files import CsvFiles
@@ -46,6 +46,7 @@ _REQUIRED_COLUMNS = {
     "funding": ledgers.PAYMENT_COLUMNS,
     "fills": FILL_COLUMNS,
 }
+_USED_COLUMNS = _REQUIRED_COLUMNS | {"transfers": (*ledgers.TRANSFER_COLUMNS, *_EXTRAS)}
 _LOAN_SIDES = {
     layouts.USDC_LOANS.name: BUY,
     layouts.CRYPTO_LOANS.name: SELL,
@@ -68,27 +69,31 @@ class LedgerExport:
     outflow_types: Sequence[str] = (ledgers.FAST_WITHDRAWAL,)
 
     def __post_init__(self) -> None:
-        if not self._inputs:
+        if not self.inputs:
             raise ValueError("an export needs transfers, funding or fills")
-        for name, table in self._inputs.items():
+        for name, table in self.inputs.items():
             require_columns(table, name, _REQUIRED_COLUMNS[name])
         self._watched: dict[str, Fingerprint] = {}
         self._walks_once = False
 
     @property
-    def _inputs(self) -> dict[str, DataFrame]:
+    def inputs(self) -> dict[str, DataFrame]:
         tables = {name: getattr(self, name) for name in _REQUIRED_COLUMNS}
         return {name: table for name, table in tables.items() if table is not None}
 
+    @property
+    def options(self) -> dict[str, object]:
+        return {"outflow types": list(self.outflow_types), "format": asdict(self.file_format)}
+
     @property
     def spark(self) -> SparkSession:
-        return next(iter(self._inputs.values())).sparkSession
+        return next(iter(self.inputs.values())).sparkSession
 
     @shared_property
     def origin(self) -> dict[str, object]:
         """The options, and for each input checksums from a scan. Only resuming needs that scan."""
         sums = side_by_side(self.spark, [each.scanned for each in self._fingerprints().values()])
-        return dict(zip(self._inputs, sums, strict=True)) | self._options
+        return dict(zip(self.inputs, sums, strict=True)) | self.options
 
     @shared_property
     def positions(self) -> Positions:
@@ -170,6 +175,21 @@ class LedgerExport:
         """A dataset's files, not yet written."""
         return layout.csv_tables(self._groups(layout), self.file_format)
 
+    def account_checksums(self) -> DataFrame:
+        """Each account's ``checksums`` of all the input that its files depend on."""
+        return checksums_by("account_id", self._fingerprints())
+
+    def only(self, accounts: DataFrame, hot: HotKeys) -> LedgerExport:
+        """The export of some accounts. Their rows are stored, so the others are passed over once."""
+
+        def pick(name: str) -> DataFrame:
+            rows = self._input(name).select(*_USED_COLUMNS[name])
+            picked = hot.attach(rows, accounts.select(*_ACCOUNT), _ACCOUNT, "left_semi")
+            return materialize(picked, name)
+
+        tables = side_by_side(self.spark, [partial(pick, name) for name in self.inputs])
+        return replace(self, **dict(zip(self.inputs, tables, strict=True)))
+
     def _run_jobs(self, edition: Edition, datasets: Sequence[Layout], jobs: list[Callable]) -> list:
         """Run the datasets' jobs side by side, set bad fills aside, and record the origin.
 
@@ -183,7 +203,7 @@ class LedgerExport:
             return side_by_side(self.spark, jobs)
 
         def record(checksums: dict[str, Checksums]) -> None:
-            edition.record_origin(checksums | self._options)
+            edition.record_origin(checksums | self.options)
 
         self._watched = self._fingerprints()
         try:
@@ -192,12 +212,7 @@ class LedgerExport:
             self._watched = {}
 
     def _fingerprints(self) -> dict[str, Fingerprint]:
-        used = _REQUIRED_COLUMNS | {"transfers": (*ledgers.TRANSFER_COLUMNS, *_EXTRAS)}
-        return {name: Fingerprint(self._input(name), used[name]) for name in self._inputs}
-
-    @property
-    def _options(self) -> dict[str, object]:
-        return {"outflow types": list(self.outflow_types), "format": asdict(self.file_format)}
+        return {name: Fingerprint(self._input(name), _USED_COLUMNS[name]) for name in self.inputs}
 
     def _groups(self, layout: Layout) -> OrderedGroups:
         if layout.name in _LOAN_SIDES:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 from threading import Event, Lock, get_ident
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.session import side_by_side
@@ -24,7 +24,9 @@ class Fingerprint:
 
     def __init__(self, table: DataFrame, columns: Sequence[str]):
         self._table = table.select(*columns)
-        self._hashes = {"_short": F.hash(*columns), "_long": F.xxhash64(*columns)}
+        # Spark's hashes skip nulls, and so would miss a value that moves to an empty neighbour.
+        hashed = (*columns, *map(F.isnull, columns))
+        self._hashes = {"_short": F.hash(*hashed), "_long": F.xxhash64(*hashed)}
         self._sums = F.array(F.count("*"), F.sum("_short"), F.bit_xor("_long")).alias("sums")
         self._observation, self._handing_out = Observation(), Lock()
         self.reading_thread: int | None = None
@@ -44,6 +46,10 @@ class Fingerprint:
         """The checksums from a scan of their own."""
         return self._table.withColumns(self._hashes).agg(self._sums).first()[0]
 
+    def by(self, key: str) -> DataFrame:
+        """The checksums of each key's rows, as ``sums``. Tasks add up their own rows first."""
+        return self._table.withColumns(self._hashes).groupBy(key).agg(self._sums)
+
     def observed(self) -> Checksums:
         """The checksums from a pass that has succeeded.
 
@@ -61,6 +67,32 @@ class Fingerprint:
         return sums if len(set(first_rows)) == len(first_rows) else self.scanned()
 
 
+def checksums_by(key: str, fingerprints: Mapping[str, Fingerprint]) -> DataFrame:
+    """One row per key. Its ``checksums`` have a field for each table, null if that lacks the key."""
+    parts = (each.by(key).withColumn("table", F.lit(name)) for name, each in fingerprints.items())
+    sums = F.map_from_entries(F.collect_list(F.struct("table", "sums"))).alias("sums")
+    checksums = F.struct(*(F.col("sums")[name].alias(name) for name in fingerprints))
+    by_key = reduce(DataFrame.union, parts).groupBy(key).agg(sums)
+    return by_key.select(key, checksums.alias("checksums"))
+
+
+def overall_checksums(by_key: DataFrame) -> dict[str, Checksums]:
+    """From ``checksums_by``, the checksums that a scan of each whole table would give."""
+
+    def overall(name: str) -> Column:
+        count, short, long = (F.col(name)[at] for at in range(3))
+        return F.array(F.zeroifnull(F.sum(count)), F.sum(short), F.bit_xor(long)).alias(name)
+
+    tables = by_key.select("checksums.*")
+    return tables.agg(*map(overall, tables.columns)).first().asDict()
+
+
+def rows_counted(by_key: DataFrame) -> Column:
+    """On a row of ``checksums_by``, the number of rows that the key has in all tables."""
+    names = by_key.schema["checksums"].dataType.names
+    return sum(F.zeroifnull(F.col("checksums")[name][0]) for name in names)
+
+
 def run_watched(
     spark: SparkSession,
     jobs: Sequence[Callable],

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import io
+import zlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,7 @@ from marginbook.storage.task_files import TaskFolder
 _BYTES_PER_BATCH = 16 * 2**20
 _BYTES_PER_TASK = 128 * 2**20
 _BYTES_PER_OPENING = 4 * 2**10
+_BYTES_AHEAD = 2**18
 
 
 def read_ranges(ranges: DataFrame, folder: TaskFolder) -> DataFrame:
@@ -23,13 +26,36 @@ def read_ranges(ranges: DataFrame, folder: TaskFolder) -> DataFrame:
 
     ``stop`` is the offset at which those lines end.
     """
-    # Spark sees only the small list of ranges, so the work is sized here, by their bytes.
-    (work,) = ranges.agg(F.sum(F.col("end") - F.col("start") + _BYTES_PER_OPENING)).first()
-    tasks = max(ranges.sparkSession.sparkContext.defaultParallelism, (work or 0) // _BYTES_PER_TASK)
+    tasks = _task_count(ranges)
     schema = ranges.withColumns({"content": F.lit(""), "stop": F.lit(0).cast("long")}).schema
     return ranges.repartition(tasks, "path", "start").mapInArrow(partial(_read, folder), schema)
 
 
+def with_found_crc(ranges: DataFrame, folder: TaskFolder) -> DataFrame:
+    """Add ``found_crc``: the CRC-32 of the bytes from ``start`` up to ``end`` of ``path``."""
+    stretch = F.floor(F.col("start") / _BYTES_PER_BATCH)
+    dealt = ranges.repartition(_task_count(ranges), "path", stretch)
+    schema = ranges.withColumn("found_crc", F.lit(0).cast("long")).schema
+    return dealt.sortWithinPartitions("path", "start").mapInArrow(partial(_crcs, folder), schema)
+
+
+def _task_count(ranges: DataFrame) -> int:
+    """Spark sees only the small list of ranges, so the work is sized here, by their bytes."""
+    (work,) = ranges.agg(F.sum(F.col("end") - F.col("start") + _BYTES_PER_OPENING)).first()
+    return max(ranges.sparkSession.sparkContext.defaultParallelism, (work or 0) // _BYTES_PER_TASK)
+
+
+def _crcs(folder: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        places, found = batch.select(["path", "start", "end"]).to_pylist(), []
+        for path, own in groupby(places, lambda place: place["path"]):
+            with io.BufferedReader(folder.open(path), _BYTES_AHEAD) as stream:
+                for place in own:
+                    stream.seek(place["start"])
+                    found.append(zlib.crc32(stream.read(place["end"] - place["start"])))
+        yield batch.append_column("found_crc", pa.array(found, pa.int64()))
+
+
 def _read(folder: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = batch["end"].to_numpy() - batch["start"].to_numpy()

@@ -200,7 +200,7 @@ def _store(attempt: Attempt, runs: Iterator[_Run], is_part: bool) -> tuple[pa.St
         nonlocal digest
         yield header
         for run in chain([first], runs):
-            ranges.add(len(run.content), run.zone)
+            ranges.add(run.content, run.zone)
             digest ^= run.digest
             yield run.content
 

@@ -126,6 +126,14 @@ class Edition:
         """The names of the tables and datasets that have been written in full."""
         return self._finished.names()
 
+    def datasets(self) -> list[str]:
+        """Those of the finished tables that are manifests of CSV files."""
+
+        def columns(name: str) -> set[str]:
+            return {column["name"] for column in self._finished.record(name)["schema"]["fields"]}
+
+        return [name for name in self.finished() if {"path", "header", "ranges"} <= columns(name)]
+
     def written_in_run(self, name: str) -> int:
         return self._finished.record(name)["run_no"]
 

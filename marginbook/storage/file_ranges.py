@@ -1,12 +1,13 @@
 """What a manifest knows about the inside of a file, and which of its bytes a period needs.
 
-A file is listed as ranges of whole records. Each has its first and last date, its number of undated
-records and, in an audit table, its first and last block. Ranges grow with the file, so a small
-ledger is described finely and a huge one still has a short list.
+A file is listed as ranges of whole records. Each has a checksum, its first and last date, its number
+of undated records and, in an audit table, its first and last block. Ranges grow with the file, so a
+small ledger is described finely and a huge one still has a short list.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -24,7 +25,7 @@ _GROWTH = 1 / 32
 _BEYOND = 2**62
 
 RANGE = pa.struct(
-    dict.fromkeys(["start", "end", "first_row", "rows", "undated"], pa.int64())
+    dict.fromkeys(["start", "end", "first_row", "crc", "rows", "undated"], pa.int64())
     | dict.fromkeys(["first_date", "last_date"], pa.date32())
     | dict.fromkeys(["first_block", "last_block"], pa.int64())
 )
@@ -63,17 +64,20 @@ class RangeList:
         self.size, self.row_count = header_bytes, 0
         self._starts: list[tuple[int, int]] = []
         self._zones: list[Zone] = []
+        self._crcs: list[int] = []
 
-    def add(self, size: int, zone: Zone) -> None:
-        if not size:
+    def add(self, content: bytes, zone: Zone) -> None:
+        if not content:
             return
         wanted = min(max(self.size * _GROWTH, SMALLEST_RANGE / 2), _LARGEST_RANGE)
         if self._starts and self.size - self._starts[-1][0] < wanted:
             self._zones[-1] = self._zones[-1].merged(zone)
+            self._crcs[-1] = zlib.crc32(content, self._crcs[-1])
         else:
             self._starts.append((self.size, self.row_count))
             self._zones.append(zone)
-        self.size, self.row_count = self.size + size, self.row_count + zone.rows
+            self._crcs.append(zlib.crc32(content))
+        self.size, self.row_count = self.size + len(content), self.row_count + zone.rows
 
     def listed(self) -> list[tuple]:
         """The ranges as values of ``RANGE``."""
@@ -83,8 +87,8 @@ class RangeList:
 
         ends = [start for start, _ in self._starts[1:]] + [self.size]
         return [
-            (start, end, first_row, zone.rows, zone.undated, *span(*zone[2:4]), *span(*zone[4:]))
-            for (start, first_row), end, zone in zip(self._starts, ends, self._zones)
+            (start, end, row, crc, zone.rows, zone.undated, *span(*zone[2:4]), *span(*zone[4:]))
+            for (start, row), end, crc, zone in zip(self._starts, ends, self._crcs, self._zones)
         ]
 
 

@@ -10,6 +10,7 @@ killed attempt could not remove goes with the staging folder when the job ends.
 
 from __future__ import annotations
 
+import os
 import posixpath
 import re
 import uuid
@@ -34,6 +35,7 @@ _S3_SETTINGS = {
     "endpoint.region": "region",
 }
 _OBJECT_STORES = ("S3FileSystem", "GcsFileSystem", "AzureFileSystem")
+_BYTES_AT_ONCE = 8 * 2**20
 
 
 @dataclass(frozen=True)
@@ -136,14 +138,25 @@ class Attempt:
 
     def write(self, chunks: Iterable[bytes], path: str | None = None) -> str:
         """Draft a file and return the draft's path. Without a path, a commit leaves it there."""
-        draft = posixpath.join(self._own, f".draft-{uuid.uuid4().hex}")
-        self._places[draft] = path
+        draft = self._new_draft(path)
         files, root = self._folder.files, self._folder.root
         with files.open_output_stream(f"{root}/{draft}", compression=None) as stream:
             for chunk in chunks:
                 stream.write(chunk)
         return draft
 
+    def take_over(self, source: TaskFolder, path: str) -> None:
+        """Draft a file of another folder on this storage: as a link, a copy, or else a stream."""
+        files, draft = self._folder.files, f"{self._folder.root}/{self._new_draft(path)}"
+        # Some mounts have no links, and some object stores copy only up to a size.
+        for duplicate in [os.link] * self._folder.is_mounted + [files.copy_file]:
+            with suppress(OSError):
+                duplicate(f"{source.root}/{path}", draft)
+                return
+        with source.open(path) as file, files.open_output_stream(draft, compression=None) as stream:
+            while chunk := file.read(_BYTES_AT_ONCE):
+                stream.write(chunk)
+
     def commit(self) -> None:
         """Publish the files drafted so far. The attempt may go on with further ones."""
         for draft, path in self._places.items():
@@ -158,6 +171,11 @@ class Attempt:
                 self._folder.files.delete_file(f"{self._folder.root}/{draft}")
         self._places.clear()
 
+    def _new_draft(self, path: str | None) -> str:
+        draft = posixpath.join(self._own, f".draft-{uuid.uuid4().hex}")
+        self._places[draft] = path
+        return draft
+
 
 @contextmanager
 def staged(folder: Folder) -> Iterator[TaskFolder]:
