@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from marginbook.llm.arrays import Ragged, bounds_of, joined_spans
+from marginbook.llm.arrays import Ragged, bounds_of, joined_spans, ranges
 from marginbook.llm.frames import byte_sizes
 
 MAGIC = b"TOKENS\x00\x01"
@@ -33,6 +33,8 @@ ENTRY = np.dtype(
     ]
 )
 _FOOTER_BYTES = 8
+# A stretch of the index with this many entries is cheaper to read than to halve again.
+_PAGE_ENTRIES = 2**11
 
 
 def train_dictionary(samples: Sequence[bytes], size: int, level: int) -> bytes:
@@ -93,6 +95,31 @@ class ShardReader:
         size, offset = (end - first) * ENTRY.itemsize, self._index_start + first * ENTRY.itemsize
         return np.frombuffer(self._file.read_at(size, offset), ENTRY)
 
+    def find(self, ids: np.ndarray) -> np.ndarray:
+        """The entries of some distinct, ascending ids, by bisecting the index where it lies.
+
+        One id takes a few probes and a page. Ids that would touch most pages take a single read.
+        """
+
+        def within(first: int, end: int, wanted: np.ndarray) -> Iterator[np.ndarray]:
+            if not len(wanted):
+                return
+            if end - first <= _PAGE_ENTRIES * len(wanted):
+                page = self.entries(first, end)
+                known = page["doc_id"][page["has_id"]]
+                firsts = np.searchsorted(known, wanted)
+                yield page[ranges(firsts, np.searchsorted(known, wanted, side="right") - firsts)]
+                return
+            middle = (first + end) // 2
+            (probe,) = self.entries(middle, middle + 1)
+            if probe["has_id"]:
+                yield from within(first, middle, wanted[wanted <= probe["doc_id"]])
+                yield from within(middle, end, wanted[wanted >= probe["doc_id"]])
+            else:
+                yield from within(first, middle, wanted)
+
+        return np.concatenate([np.zeros(0, ENTRY), *within(0, self.documents, ids)])
+
     def ids(self, entries: np.ndarray) -> Ragged:
         """The ids of some ascending entries. Frames that lie side by side are read in one go."""
         spans = joined_spans(entries["offset"], entries["offset"] + entries["size"])

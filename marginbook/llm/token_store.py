@@ -27,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginbook.llm.arrays import Ragged, bounds_of, portions, ranges
+from marginbook.llm.arrays import Ragged, bounds_of, portions
 from marginbook.llm.frames import Batches, map_batches, text_slices, valid_text
 from marginbook.llm.token_ids import Encoder, Vocabulary
 from marginbook.llm.token_shard import ShardReader, ShardWriter, header, train_dictionary
@@ -161,7 +161,7 @@ class TokenStore:
         return map_batches(tasks, partial(self._files.read, packed), _documents(packed))
 
     def fetch(self, wanted: DataFrame, packed: bool = False) -> DataFrame:
-        """The documents whose ``doc_id`` is in a table; no other frame is read.
+        """The documents whose ``doc_id`` is in a table, from their frames and index pages alone.
 
         An id that is null or unknown gives no row, and one that is asked for twice counts once.
         """
@@ -194,8 +194,7 @@ class _Files:
                 shard, own = shards[number], ids[low[number] : high[number]]
                 with self.root.open(shard["name"]) as file:
                     reader = ShardReader(file, shard["name"], self.dictionary, self.id_type)
-                    entries = _entries_of(reader.entries(0, shard["documents"]), own)
-                    yield from _decoded(reader, entries, shard["start"], packed)
+                    yield from _decoded(reader, reader.find(own), shard["start"], packed)
 
 
 def _sample(texts: DataFrame, count: int, settings: StoreSettings) -> tuple[pa.Array, float]:
@@ -261,12 +260,6 @@ def _write_shard(folder: TaskFolder, file_header: bytes, batches: Batches) -> It
     yield {column: [value] for column, value in zip(_SHARDS.names, summary, strict=True)}
 
 
-def _entries_of(index: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    known = index["doc_id"][index["has_id"]]
-    firsts = np.searchsorted(known, ids)
-    return index[ranges(firsts, np.searchsorted(known, ids, side="right") - firsts)]
-
-
 def _documents(packed: bool) -> pa.Schema:
     numbers = dict.fromkeys(["doc_id", "start", "n_tokens"], pa.int64())
     return pa.schema(numbers | {"ids": pa.binary() if packed else pa.list_(pa.int32())})

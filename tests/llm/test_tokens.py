@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 from itertools import accumulate
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -168,3 +169,40 @@ def test_the_sample_documents_are_stored_whole(spark, data_root, plain):
         start += len(ids)
     stored = queries.stored_tokens(spark, str(data_root / "sf0.01"))
     assert sorted(map(tuple, stored.collect())) == expected
+
+
+class CountingFile:
+    """A shard of one-byte frames in memory, which counts the bytes that are read from it."""
+
+    def __init__(self, doc_ids):
+        ones = np.ones(len(doc_ids), np.int64)
+        frames = pa.repeat(pa.scalar(b"x"), len(ones))
+        columns = {"doc_id": pa.array(doc_ids, pa.int64()), "n_tokens": ones, "frame": frames}
+        writer = token_shard.ShardWriter(token_shard.header(b"dictionary"))
+        self.content, self.bytes_read = b"".join(writer.chunks([pa.record_batch(columns)])), 0
+        self.reader = token_shard.ShardReader(self, "shard", b"dictionary", np.dtype("<u2"))
+
+    def size(self):
+        return len(self.content)
+
+    def read_at(self, size, offset):
+        self.bytes_read += size
+        return self.content[offset : offset + size]
+
+
+DOC_IDS = st.integers(-9, 9) | st.sampled_from([-(2**63), 2**63 - 1])
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(DOC_IDS, min_size=1, max_size=80), st.integers(0, 60), st.sets(DOC_IDS, max_size=5))
+def test_bisecting_the_index_finds_what_a_scan_does(doc_ids, without_id, wanted):
+    doc_ids = sorted(doc_ids) + [None] * without_id
+    with mock.patch.object(token_shard, "_PAGE_ENTRIES", 1):
+        found = CountingFile(doc_ids).reader.find(np.array(sorted(wanted), np.int64))
+    assert found["start"].tolist() == [at for at, own in enumerate(doc_ids) if own in wanted]
+
+
+def test_one_document_in_a_million_takes_one_page_of_the_index():
+    file = CountingFile(np.arange(10**6) * 3)
+    assert file.reader.find(np.array([2_100_000]))["start"].tolist() == [700_000]
+    assert file.bytes_read < 70_000 and file.size() > 33 * 10**6
