@@ -153,6 +153,33 @@ class Manifest:
         is_root = (F.col("folded_root") == F.col("root")).eqNullSafe(True)
         return folded.withColumn("verified", is_root)
 
+    def differences(self, docs: DataFrame) -> DataFrame:
+        """The ids under which a whole copy differs. Unlike ``verify``, this shows what it lacks.
+
+        Each ``doc_id`` has its counts of rows ``lost`` and ``gained``, and a ``change``: removed,
+        added, or altered if both occur. Repeated rows count each, and all null ids count as one id.
+        """
+        return _differences(self._leaves, self.shape.leaves(docs))
+
+    def changes_since(self, earlier: Manifest) -> DataFrame:
+        """The ``differences`` of this data set from an earlier one, without reading any text.
+
+        The trees are compared from the top. Equal roots end the comparison, and the leaves of a
+        tile whose hash has stayed the same are not compared one by one.
+        """
+        if self.shape != earlier.shape:
+            raise ValueError(f"cannot compare a tree of {self.shape} with one of {earlier.shape}")
+        if self.root == earlier.root:
+            return _differences(earlier._leaves.limit(0), self._leaves.limit(0))
+        return _differences(earlier._leaves_apart_from(self), self._leaves_apart_from(earlier))
+
+    def _leaves_apart_from(self, other: Manifest) -> DataFrame:
+        """The leaves of the tiles that the other tree does not have in the same place."""
+        own = self._tiers[0].join(other._tiers[0], ["of_group", "tile", "digest"], "left_anti")
+        tiles = own.select(F.col("of_group").alias("group"), "tile")
+        leaves = self._leaves.withColumn("tile", _div("position", self.shape.tile_slots))
+        return leaves.join(tiles, ["group", "tile"], "left_semi")
+
     def _located(self, found: DataFrame) -> DataFrame:
         """Add the ``position`` and ``leaf`` that each row is held against."""
         # A struct makes null ids compare equal.
@@ -187,6 +214,18 @@ def proof_digest(proof: Column | str) -> Column:
     return F.sha2(F.array_join(siblings, ""), 256)
 
 
+def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Equal leaves cancel out in a sum, so no id's rows ever have to meet in one task."""
+    keys, net = ("doc_id", "group", "leaf"), F.col("net")
+    signed = old.select(*keys, F.lit(-1).alias("net")).union(new.select(*keys, F.lit(1)))
+    unmatched = signed.groupBy(*keys).agg(F.sum(net).alias("net")).where(net != 0)
+    lost, gained = (F.sum(F.greatest(count, F.lit(0))) for count in (-net, net))
+    change = F.when(gained == 0, "removed").when(lost == 0, "added").otherwise("altered")
+    return unmatched.groupBy("doc_id").agg(
+        change.alias("change"), lost.alias("lost"), gained.alias("gained")
+    )
+
+
 def _tiles(nodes: DataFrame, shape: TreeShape) -> DataFrame:
     """Fill slot arrays with the nodes, and reduce each to a node of the next tier.
 

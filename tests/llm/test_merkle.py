@@ -89,3 +89,39 @@ def test_an_empty_table_has_no_root_and_is_not_overwritten(spark, tmp_path):
     assert not manifest.verify(documents(spark, [(1, "new", "aa")], "lang")).first().verified
     with pytest.raises(FileExistsError):
         write_manifest(nothing, tmp_path, TreeShape(FIELDS))
+
+
+def plain_differences(old, new):
+    lost, gained = (
+        Counter(row[0] for row in (Counter(own) - Counter(other)).elements())
+        for own, other in ((old, new), (new, old))
+    )
+    names = {(True, False): "removed", (False, True): "added", (True, True): "altered"}
+    changed = lost | gained
+    return {(own, names[own in lost, own in gained], lost[own], gained[own]) for own in changed}
+
+
+def test_two_versions_differ_as_their_rows_do_and_equal_tiles_are_skipped(spark, tmp_path):
+    same = [(number, "Text", "aa") for number in range(1100)]
+    same += [(2000 + number, text, None) for number, text in enumerate(ODD_TEXTS)]
+    old = [*same, (1500, "", "aa"), (1501, "gone", "aa"), (1502, "moved", "aa"), (None, "a", "bb")]
+    new = [*same, (1500, None, "aa"), (1502, "moved", "cc"), (1503, "new", "aa"), (None, "b", "bb")]
+    old, new = old + [(1504, "copy", "bb")] * 3, new + [(1504, "copy", "bb")]
+    versions = {"old": old, "new": new, "empty": []}
+    earlier, later, empty = (
+        write_manifest(documents(spark, rows, "lang"), tmp_path / name, TreeShape(FIELDS))
+        for name, rows in versions.items()
+    )
+
+    def found(differences):
+        return set(map(tuple, differences.collect()))
+
+    copy = with_clashes(documents(spark, new, "lang", "net", "leaf"))
+    assert found(earlier.differences(copy)) == plain_differences(old, new)
+    assert found(later.changes_since(earlier)) == plain_differences(old, new)
+    assert found(empty.changes_since(later)) == plain_differences(new, [])
+    assert found(later.changes_since(later)) == set()
+    assert later._leaves_apart_from(earlier).count() == len(new) - 1024 - len(ODD_TEXTS)
+    later.shape = TreeShape(FIELDS, fan_out=2)
+    with pytest.raises(ValueError, match="cannot compare"):
+        later.changes_since(earlier)
