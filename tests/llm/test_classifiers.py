@@ -115,6 +115,35 @@ def test_the_g_statistic_follows_its_definition():
     assert g_statistics(counts) == pytest.approx([telling, 0, 0], abs=0.01)
 
 
+def plain_language_shares(network, text):
+    """Each language's probability, one window, position and filter at a time."""
+    data, total = b" " + text.lower().encode(), 0
+    for start in range(0, len(data), 124):
+        window = data[start : start + 128].ljust(128, b"\0")
+        inputs = [network.embedding[list(window[at : at + 5])].ravel() for at in range(124)]
+        peaks = [max(seen @ weights for seen in inputs) for weights in network.filters.T]
+        pooled = np.maximum(peaks + network.filter_bias, 0)
+        odds = np.exp(pooled @ network.output + network.output_bias)
+        total += odds / odds.sum() * (sum(byte >= ord("a") for byte in window) + 1e-6)
+    return total / total.sum()
+
+
+def test_language_scores_match_a_plain_loop_over_the_windows(spark):
+    numbers, draw = np.random.default_rng(3), random.Random(3)
+    network = Network.untrained(3, 2, numbers)
+    network = network._replace(output=network.output * 100, filter_bias=numbers.normal(size=6))
+    sizes = [0, 1, 4, 121, 122, 123, 126, 127, 128, 246, 247, 5000]
+    texts = ["Z" + "".join(draw.choices("abcXYZ 12.", k=size)) for size in sizes]
+    texts += ["Жар éß🙂" * 40, "a" + "0" * 400]
+    model = LanguageModel(("aa", "bb", "cc"), network)
+    rows = rows_of(with_language(documents(spark, enumerate(texts)), model))
+    assert len(rows) == len(texts)
+    for row in rows:
+        shares = plain_language_shares(network, row["text"])
+        assert row["lang_pred"] == model.languages[shares.argmax()]
+        assert row["score"] == pytest.approx(shares.max(), abs=1e-5)
+
+
 def test_a_tie_between_languages_goes_to_the_first(spark):
     network = Network.untrained(2, 2, np.random.default_rng(0))
     undecided = Network(*(layer * 0 for layer in network))
