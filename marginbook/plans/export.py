@@ -180,7 +180,7 @@ class LedgerExport:
         return checksums_by("account_id", self._fingerprints())
 
     def only(self, accounts: DataFrame, hot: HotKeys) -> LedgerExport:
-        """The export of some accounts. Their rows are stored, so the others are passed over once."""
+        """The export of some accounts. Their rows are stored, so the rest is skipped only once."""
 
         def pick(name: str) -> DataFrame:
             rows = self._input(name).select(*_USED_COLUMNS[name])

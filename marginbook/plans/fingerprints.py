@@ -68,7 +68,7 @@ class Fingerprint:
 
 
 def checksums_by(key: str, fingerprints: Mapping[str, Fingerprint]) -> DataFrame:
-    """One row per key. Its ``checksums`` have a field for each table, null if that lacks the key."""
+    """One row per key. Its ``checksums`` have a field per table, null if that lacks the key."""
     parts = (each.by(key).withColumn("table", F.lit(name)) for name, each in fingerprints.items())
     sums = F.map_from_entries(F.collect_list(F.struct("table", "sums"))).alias("sums")
     checksums = F.struct(*(F.col("sums")[name].alias(name) for name in fingerprints))

@@ -1,8 +1,8 @@
 """What a manifest knows about the inside of a file, and which of its bytes a period needs.
 
-A file is listed as ranges of whole records. Each has a checksum, its first and last date, its number
-of undated records and, in an audit table, its first and last block. Ranges grow with the file, so a
-small ledger is described finely and a huge one still has a short list.
+A file is listed as ranges of whole records. Each has a checksum, its first and last date, its
+number of undated records and, in an audit table, its first and last block. Ranges grow with the
+file, so a small ledger is described finely and a huge one still has a short list.
 """
 
 from __future__ import annotations
