@@ -5,14 +5,17 @@ Trenches", 2013). Its L1 penalty leaves nearly all weights at exactly zero, whic
 small and keeps the harmless words of a long text from adding up to a verdict.
 
 Rates, penalty and class weight are chosen by cross-validation among the training examples. All
-folds and settings are learned in one pass, as the columns of one array.
+folds and settings are learned in one pass, as the columns of one array. Features are first only
+counted, and just the few thousand that tell the classes apart are kept for each example.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from heapq import nlargest
 from itertools import product
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +23,14 @@ from pyspark.sql import DataFrame
 
 from marginbook.llm.arrays import Ragged, scramble
 from marginbook.llm.examples import SampleBound, draw_labelled
+from marginbook.llm.frames import text_portions
 from marginbook.llm.linear import (
+    SLOTS,
     LinearModel,
+    indicators,
     logistic,
     platt_scaling,
     probability,
-    training_rows,
     with_scores,
 )
 from marginbook.llm.words import Words, grams
@@ -38,6 +43,8 @@ _STEMS = (4, 5, 6, 7, 8)
 _SHORT_ENDING = 3
 _FEWEST_TEXTS = 2
 _FEATURES_AT_ONCE = 2**16
+# The bias is the weight of a slot after all others, which every text has.
+_BIAS = SLOTS
 
 
 @dataclass(frozen=True)
@@ -102,21 +109,17 @@ class Tuning:
     folds: int = 4
     threshold: float = 0.7
 
-    def fit(
-        self, learner: Ftrl, rows: Sequence[np.ndarray], labels: np.ndarray, width: int
-    ) -> np.ndarray:
-        """The chosen model's weights. The last one, which every row lists, is the bias."""
-        fold_of = np.arange(len(rows)) % self.folds
+    def fit(self, learner: Ftrl, texts: pa.Array, labels: np.ndarray) -> LinearModel:
+        """The model of the settings that win."""
+        fold_of = np.arange(len(texts)) % self.folds
         # The fold after the last leaves nothing out, and so gives the final model.
         settings = product(self.alphas, self.l1s, self.evidences, range(self.folds + 1))
         alpha, l1, least_evidence, left_out = np.array(list(settings)).T
-        telling = [
-            self._evidence(rows, labels, fold_of != fold, width) for fold in range(self.folds + 1)
-        ]
-        used, is_used = np.array(sorted(set().union(*telling))), np.zeros(width, bool)
+        telling = self._evidence(texts, labels, fold_of)
+        used, is_used = np.array(sorted(set().union(*telling))), np.zeros(_BIAS + 1, bool)
         evidence = np.array([[own.get(feature, -np.inf) for own in telling] for feature in used])
         is_used[used] = True
-        rows = [np.searchsorted(used, row[is_used[row]]) for row in rows]
+        rows = [np.searchsorted(used, np.append(row, _BIAS)) for row in _slots(texts, is_used)]
         sees = fold_of[:, None] != left_out
         uses = np.ascontiguousarray(evidence[:, left_out.astype(int)] >= least_evidence)
         models = replace(learner, alpha=alpha, l1=l1).fit_many(rows, labels, sees, uses)
@@ -125,26 +128,29 @@ class Tuning:
         margins = np.array([models[row, :, fold].sum(axis=0) for row, fold in zip(rows, fold_of)])
         best = np.logaddexp(0, (1 - 2 * labels[:, None]) * margins).sum(axis=0).argmin()
         slope, offset = platt_scaling(margins[:, best], labels)
-        weights = np.zeros(width)
-        weights[used] = slope * models[:, best, -1]
+        weights = slope * models[:, best, -1]
         weights[-1] += offset + self._log_class_weight(slope * margins[:, best] + offset, labels)
-        return weights
+        return LinearModel.sparse(used[:-1].astype(np.int32), weights)
 
     def _evidence(
-        self, rows: Sequence[np.ndarray], labels: np.ndarray, is_seen: np.ndarray, width: int
-    ) -> dict[int, float]:
-        """The features that some of the examples speak for, and how strongly."""
-        counts, strengths = np.zeros((2, width), np.int32), {width - 1: np.inf}
-        for example in np.flatnonzero(is_seen):
-            counts[labels[example], rows[example]] += 1
-        sizes = counts[:, -1:]
-        for first in range(0, width - 1, _FEATURES_AT_ONCE):
-            clean, toxic = some = counts[:, :-1][:, first : first + _FEATURES_AT_ONCE]
-            evidence = g_statistics(np.hstack([some, sizes]))[:-1]
-            is_telling = (toxic * sizes[0] >= clean * sizes[1]) & (evidence >= min(self.evidences))
-            strengths.update(zip(first + np.flatnonzero(is_telling), evidence[is_telling]))
-        strongest = sorted(strengths, key=strengths.get, reverse=True)[: self.most_features + 1]
-        return {feature: strengths[feature] for feature in strongest}
+        self, texts: pa.Array, labels: np.ndarray, fold_of: np.ndarray
+    ) -> list[dict[int, float]]:
+        """With each fold left out, and then none: the telling features and their strengths."""
+        counts = np.zeros((self.folds, 2, _BIAS + 1), np.min_scalar_type(len(texts)))
+        for row, label, fold in zip(_slots(texts), labels, fold_of, strict=True):
+            counts[fold, label][np.append(row, _BIAS)] += 1
+        found = [{_BIAS: np.inf} for _ in range(self.folds + 1)]
+        for first in range(0, SLOTS, _FEATURES_AT_ONCE):
+            holders = counts[:, :, first : first + _FEATURES_AT_ONCE].sum(axis=(0, 1))
+            slots = first + np.flatnonzero(holders >= _FEWEST_TEXTS)
+            by_fold = counts.take(np.append(slots, _BIAS), axis=2).astype(np.int64)
+            for strengths, left_out in zip(found, [*by_fold, 0], strict=True):
+                clean, toxic = seen = by_fold.sum(axis=0) - left_out
+                evidence = g_statistics(seen)[:-1]
+                leans_toxic = (toxic * clean[-1] >= clean * toxic[-1])[:-1]
+                is_telling = leans_toxic & (evidence >= min(self.evidences))
+                strengths.update(zip(slots[is_telling], evidence[is_telling], strict=True))
+        return [dict(nlargest(self.most_features + 1, own.items(), itemgetter(1))) for own in found]
 
     def _log_class_weight(self, log_odds: np.ndarray, labels: np.ndarray) -> float:
         shifts = np.log(self.class_weights)
@@ -176,9 +182,11 @@ def fit_toxicity(
     Without any example, the model scores every text 0.5.
     """
     texts, classes = draw_labelled(docs, labels, "toxic", bound)
-    slots, rows = training_rows(texts, _features, _FEWEST_TEXTS)
-    weights = tuning.fit(learner, rows, classes, len(slots) + 1) if rows else np.zeros(1)
-    return LinearModel.sparse(slots, weights)
+    if not len(texts):
+        return LinearModel.sparse(np.zeros(0, np.int32), np.zeros(1))
+    # Drawing leaves copies of the sample in Arrow's pool, whose memory NumPy cannot reuse.
+    pa.default_memory_pool().release_unused()
+    return tuning.fit(learner, texts, classes)
 
 
 def with_toxicity(docs: DataFrame, model: LinearModel, threshold: float = 0.7) -> DataFrame:
@@ -201,6 +209,12 @@ def drop_toxic(docs: DataFrame, model: LinearModel, threshold: float = 0.7) -> D
     return docs.where(probability(docs.sparkSession, model, _features) < threshold)
 
 
+def _slots(texts: pa.Array, is_wanted: np.ndarray | None = None) -> Iterator[np.ndarray]:
+    """Each text's slots in turn, so that those of all texts are never held together."""
+    for some in text_portions(texts):
+        yield from indicators(_features(some), is_wanted)
+
+
 def _features(texts: pa.Array) -> list[Ragged]:
     words = Words.plain(texts)
 
