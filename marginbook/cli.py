@@ -13,10 +13,12 @@ from marginbook.functions.csv_text import MULTILINE, ONE_LINE
 from marginbook.functions.times import Period
 from marginbook.operators.lookup import DATA_TYPES
 from marginbook.plans import extract
+from marginbook.plans.amendments import AMENDMENTS, amended_records
 from marginbook.plans.export import LedgerExport
 from marginbook.plans.layouts import FileFormat
-from marginbook.plans.refresh import refresh_export
+from marginbook.plans.refresh import refresh_export, refresh_extract
 from marginbook.plans.saved_results import SavedResults
+from marginbook.plans.undated_index import index_undated
 from marginbook.plans.uploads import Uploads
 from marginbook.queries.catalog import ready_made_jobs
 from marginbook.queries.common import read_exports
@@ -66,7 +68,23 @@ def _slice_folder(spark: SparkSession, options: argparse.Namespace) -> Edition:
 def _slice_export(spark: SparkSession, options: argparse.Namespace) -> Edition:
     """Cut every account's files in the output of an export to a period."""
     export, period = Edition.current(spark, options.source), Period(options.start, options.end)
-    return extract.slice_export(export, period, options.output)
+    cut = refresh_extract if options.refresh else extract.slice_export
+    return cut(export, period, options.output)
+
+
+def _index(spark: SparkSession, options: argparse.Namespace) -> Edition:
+    """Index an export's undated records, so that slices read only the ranges of their period."""
+    return index_undated(Edition.current(spark, options.output))
+
+
+def _amendments(spark: SparkSession, options: argparse.Namespace) -> Edition:
+    """Store the records to add and to withdraw since an earlier edition of an export or extract."""
+    earlier = Edition.numbered(spark, options.source, options.since)
+    records = amended_records(earlier, Edition.current(spark, options.source))
+    edition = Edition.begin(spark, options.output)
+    edition.write_table(AMENDMENTS, records)
+    edition.read_table(AMENDMENTS).show()
+    return edition.complete()
 
 
 def _save_results(spark: SparkSession, options: argparse.Namespace) -> Edition:
@@ -163,13 +181,18 @@ def _parser() -> argparse.ArgumentParser:
     command("slice-folder", _slice_folder, period, reading).add_argument(
         "--per-account", metavar="FOLDER", help="cut this subfolder of every account_id=<id> folder"
     )
-    command("slice-export", _slice_export, period)
+    command("slice-export", _slice_export, period).add_argument(
+        "--refresh", action="store_true", help="cut only the files changed since the last refresh"
+    )
+    command("amendments", _amendments).add_argument(
+        "--since", type=int, required=True, metavar="N", help="the edition that was handed out"
+    )
     command("save-results", _save_results, reading)
     lookup = command("lookup", _lookup)
     lookup.add_argument("--table", required=True, choices=DATA_TYPES)
     lookup.add_argument("--pair", help="all pairs if left out")
     lookup.add_argument("--account", type=int, help="all accounts if left out")
-    for name, run in {"editions": _editions, "verify": _verify}.items():
+    for name, run in {"editions": _editions, "verify": _verify, "index": _index}.items():
         inspecting = commands.add_parser(name, help=run.__doc__)
         inspecting.add_argument("output", help="folder that holds editions")
         inspecting.set_defaults(run=run)

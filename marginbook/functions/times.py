@@ -98,6 +98,12 @@ class Period:
     def year(cls, year: int) -> Period:
         return cls(date(year, 1, 1), date(year, 12, 31))
 
+    @classmethod
+    def quarter(cls, year: int, number: int) -> Period:
+        """The calendar quarter with a number from 1 to 4."""
+        following = date(year + number // 4, 3 * number % 12 + 1, 1)
+        return cls(date(year, 3 * number - 2, 1), following - DAY)
+
     @property
     def next_day(self) -> date:
         return self.end + DAY

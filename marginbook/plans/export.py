@@ -290,11 +290,8 @@ def exported_files(edition: Edition, datasets: Sequence[Layout] = DATASETS) -> W
 
 def dated_amounts(files: CsvFiles) -> DataFrame:
     """The records of exported files with their ``date_text``, and ``amount`` or amount received."""
-    amount_header = F.when(layouts.is_two_sided(), "Received Amount").otherwise("Amount")
-    # Searched from the end, because a column passed through from the input may share the name.
-    amount_place = F.size("header") + 1 - F.array_position(F.reverse("header"), amount_header)
     return (
-        files.with_columns(date_place=layouts.date_place(), amount_place=amount_place)
+        files.with_columns(date_place=layouts.date_place(), amount_place=layouts.amount_place())
         .records()
         .withColumns(
             {

@@ -17,6 +17,8 @@ from marginbook.storage.csv_output import CsvTables, safe_name
 
 LEDGER_FOLDER = "Output"
 ALL_PAIRS = "ALL"
+# These name one file of an export, or its slice.
+FILE_KEYS = ("account_id", "dataset", "pair")
 # The header over the audit table's row number.
 ROW_NUMBER = ""
 # A row with this column set stands for no record, and only gives its group a file.
@@ -101,6 +103,13 @@ def date_place() -> Column:
     return F.when(F.get("header", 0) == ROW_NUMBER, 2).otherwise(1)
 
 
+def amount_place() -> Column:
+    """Where the ``header`` of a written file has the amount, or else the amount received."""
+    name = F.when(is_two_sided(), "Received Amount").otherwise("Amount")
+    # Searched from the end, because a column passed through from the input may share the name.
+    return F.size("header") + 1 - F.array_position(F.reverse("header"), name)
+
+
 def is_two_sided() -> Column:
     """Whether the ``dataset`` has a received and a sent amount rather than one signed amount."""
     return F.col("dataset").isin([each.name for each in DATASETS if "Sent Amount" in each.columns])
@@ -187,6 +196,7 @@ BUY_SIDE_DATA = Layout("Buy_Side_Data", _LOAN_HEADERS, is_per_pair=True)
 SELL_SIDE_DATA = Layout("Sell_Side_Data", _LOAN_HEADERS, is_per_pair=True)
 
 DIRECT_LEDGERS = (TRANSFERS, DEPOSIT_SWAPS, FUNDING, TRADES)
+TAX_LEDGERS = (*DIRECT_LEDGERS, USDC_LOANS, CRYPTO_LOANS)
 PAIR_DATASETS = (TRADE_DATA, BUY_SIDE_DATA, SELL_SIDE_DATA)
 POSITION_DATASETS = (USDC_LOANS, CRYPTO_LOANS, *PAIR_DATASETS)
 DATASETS = (*DIRECT_LEDGERS, *POSITION_DATASETS)

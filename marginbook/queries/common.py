@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marginbook.functions.times import Period
 from marginbook.operators.positions import Positions
 from marginbook.plans.export import LedgerExport
+from marginbook.plans.layouts import DATASETS, Layout
 from marginbook.sources.csv_files import CsvFiles, read_files
 from marginbook.sources.tables import read_table
 from marginbook.storage.editions import Edition
@@ -29,9 +32,11 @@ def read_exports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 
 @scratch_scope()
-def export_history(spark: SparkSession, data_dir: str, output: str) -> Edition:
-    """Write all nine datasets, and release what was held on the way."""
-    return LedgerExport(*read_exports(spark, data_dir)).run(output)
+def export_history(
+    spark: SparkSession, data_dir: str, output: str, datasets: Sequence[Layout] = DATASETS
+) -> Edition:
+    """Write the datasets, by default all nine, and release what was held on the way."""
+    return LedgerExport(*read_exports(spark, data_dir)).run(output, datasets)
 
 
 def read_positions(spark: SparkSession, data_dir: str) -> Positions:

@@ -35,6 +35,9 @@ from marginbook.storage.folder import Folder
 from marginbook.storage.scratch import materialize
 from marginbook.storage.task_files import Attempt, TaskFolder, staged
 
+# Files that agree in these columns of their manifests hold the same text.
+CONTENT_COLUMNS = ("row_count", "size", "digest")
+
 _FILES_PER_COMMIT = 2_000
 # A written record may hold a line break inside quotes, but never a stray quote.
 _RECORD = r'(?:[^"\n]++|"[^"]*+")++'

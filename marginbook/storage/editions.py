@@ -67,6 +67,14 @@ class Edition:
                 return edition
         raise FileNotFoundError(f"{output} holds no complete edition")
 
+    @classmethod
+    def numbered(cls, spark: SparkSession, output: str, number: int) -> Edition:
+        """A complete edition, even if it has been replaced since."""
+        edition = cls(Folder.at(spark, output) / f"edition-{number:06d}")
+        if not edition.is_complete():
+            raise FileNotFoundError(f"{output} holds no complete edition {number}")
+        return edition
+
     @classmethod
     def standings(cls, spark: SparkSession, output: str) -> list[tuple[Edition, str]]:
         """All editions in order, as ``current``, ``resumable``, ``replaced`` or ``abandoned``.
