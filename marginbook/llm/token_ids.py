@@ -117,6 +117,18 @@ class Encoder:
         return pa.array(found, pa.large_binary())
 
 
+class Decoder:
+    """Turns id arrays back into texts, without the end id. Byte-level tokenizers lose nothing."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
+        self._body = slice(None if vocabulary.end_id is None else -1)
+
+    def decode(self, ids: pa.ListArray) -> list[str]:
+        bodies = (row.as_py()[self._body] for row in ids)
+        return [self._tokenizer.decode(body, skip_special_tokens=False) for body in bodies]
+
+
 def _token_bytes(definition: dict, highest: int) -> np.ndarray | None:
     """How many bytes of text each id stands for; None unless words can be encoded one by one.
 

@@ -12,6 +12,7 @@ any one document, is read without touching the rest of the file.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -50,6 +51,11 @@ def header(dictionary: bytes) -> bytes:
     return MAGIC + hashlib.sha256(dictionary).digest()
 
 
+def index_crc(index: np.ndarray) -> int:
+    """Frames carry their own checksums; this one covers their ids and places."""
+    return zlib.crc32(index.tobytes())
+
+
 class ShardWriter:
     """Lays out batches of ``doc_id``, ``n_tokens`` and ``frame``, and keeps their ``index``."""
 
@@ -121,14 +127,33 @@ class ShardReader:
         return np.concatenate([np.zeros(0, ENTRY), *within(0, self.documents, ids)])
 
     def ids(self, entries: np.ndarray) -> Ragged:
-        """The ids of some ascending entries. Frames that lie side by side are read in one go."""
-        spans = joined_spans(entries["offset"], entries["offset"] + entries["size"])
-        frames = b"".join(self._file.read_at(end - start, start) for start, end in zip(*spans))
+        """The ids of some ascending entries."""
         try:
-            bodies = list(map(self._zstd.decompress, Ragged(frames, bounds_of(entries["size"]))))
+            bodies = list(map(self._zstd.decompress, self._frames(entries)))
         except zstandard.ZstdError as error:
             raise ValueError(f"{self._name} holds a damaged document: {error}") from error
         bounds = bounds_of(entries["n_tokens"])
         if not np.array_equal(bounds_of(list(map(len, bodies))), bounds * self._id_type.itemsize):
             raise ValueError(f"the index of {self._name} contradicts its documents")
         return Ragged(np.frombuffer(b"".join(bodies), self._id_type), bounds)
+
+    def damaged(self, entries: np.ndarray) -> np.ndarray:
+        """Those of some ascending entries whose frame does not give back what was written."""
+
+        def is_sound(frame: bytes, n_tokens: int) -> bool:
+            size = n_tokens * self._id_type.itemsize
+            try:
+                # The stated size comes first, since a damaged one could ask for any memory.
+                states_size = zstandard.frame_content_size(frame) == size
+                return states_size and len(self._zstd.decompress(frame)) == size
+            except zstandard.ZstdError:
+                return False
+
+        verdicts = map(is_sound, self._frames(entries), entries["n_tokens"].tolist())
+        return entries[~np.fromiter(verdicts, bool, len(entries))]
+
+    def _frames(self, entries: np.ndarray) -> Ragged:
+        """Frames that lie side by side are read in one go."""
+        spans = joined_spans(entries["offset"], entries["offset"] + entries["size"])
+        content = b"".join(self._file.read_at(end - start, start) for start, end in zip(*spans))
+        return Ragged(content, bounds_of(entries["size"]))

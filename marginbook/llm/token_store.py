@@ -5,7 +5,7 @@ so all share one zstandard dictionary, trained on a sample of their serialized i
 
     dictionary.zstd       the shared dictionary
     shard-NNNNNN.tokens   consecutive ranges of ids, each with its offset index; see ``token_shard``
-    store.json            the hashes of dictionary and tokenizer, and the list of shards
+    store.json            the hashes of dictionary and tokenizer, and each shard's index checksum
 
 Texts are encoded and compressed where they lie, so only the compressed frames are shuffled.
 ``store.json`` is written last, and a folder without it is no store.
@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 
 from marginbook.llm.arrays import Ragged, bounds_of, portions
 from marginbook.llm.frames import Batches, map_batches, text_slices, valid_text
-from marginbook.llm.token_ids import Encoder, Vocabulary
-from marginbook.llm.token_shard import ShardReader, ShardWriter, header, train_dictionary
+from marginbook.llm.token_ids import Decoder, Encoder, Vocabulary
+from marginbook.llm.token_shard import ShardReader, ShardWriter, header, index_crc, train_dictionary
 from marginbook.session import side_by_side, task_slots
 from marginbook.storage.folder import Folder
 from marginbook.storage.task_files import TaskFolder, staged
@@ -58,9 +58,14 @@ _FRAMES = pa.schema(
 )
 _SHARDS = pa.schema(
     {"name": pa.string()}
-    | dict.fromkeys(["first_id", "last_id", "documents", "tokens"], pa.int64())
+    | dict.fromkeys(["first_id", "last_id", "documents", "tokens", "index_crc"], pa.int64())
 )
 _READS = pa.schema({"name": pa.string()} | dict.fromkeys(["start", "first", "end"], pa.int64()))
+_TEXTS = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "text": pa.string()})
+_DAMAGE = pa.schema(
+    {"name": pa.string(), "finding": pa.string()}
+    | dict.fromkeys(["first_id", "last_id", "documents"], pa.int64())
+)
 
 
 @dataclass(frozen=True)
@@ -155,9 +160,7 @@ class TokenStore:
             for step in [math.ceil(shard["documents"] * tokens_per_task / (shard["tokens"] + 1))]
             for first in range(0, shard["documents"], step)
         ]
-        listed = pa.Table.from_pylist(reads, _READS)
-        listed = listed.append_column("task", pa.array(range(len(reads)), pa.int32()))
-        tasks = self.spark.createDataFrame(listed).repartitionById(max(len(reads), 1), "task")
+        tasks = self._one_per_task(reads, _READS)
         return map_batches(tasks, partial(self._files.read, packed), _documents(packed))
 
     def fetch(self, wanted: DataFrame, packed: bool = False) -> DataFrame:
@@ -169,6 +172,33 @@ class TokenStore:
         ids = wanted.select(F.col("doc_id").cast("long")).dropna().distinct().orderBy("doc_id")
         return map_batches(ids, partial(self._files.fetch, with_ids, packed), _documents(packed))
 
+    def texts(self, vocabulary: Vocabulary, wanted: DataFrame | None = None) -> DataFrame:
+        """``doc_id``, ``start`` and the decoded ``text`` of all documents, or of those to fetch.
+
+        This is what a model will see. A null text comes back empty, and any tokenizer but the one
+        that wrote the store is refused.
+        """
+        if vocabulary.sha256 != self.record["tokenizer_sha256"]:
+            raise ValueError("this store was written with another tokenizer")
+        shared = self.spark.sparkContext.broadcast((vocabulary.definition, self.record["end_id"]))
+        stored = self.read() if wanted is None else self.fetch(wanted)
+        return map_batches(stored, partial(_texts, shared), _TEXTS)
+
+    def damage(self) -> DataFrame:
+        """What cannot be read as it was written, where ``read`` would stop at the first fault.
+
+        A row has a shard's ``name``, a ``finding``, and the number of ``documents`` lost from
+        ``first_id`` through ``last_id``. A bad ``frame`` loses one. A ``missing`` shard, or one
+        whose header or index is ``unusable``, loses all its own. A sound store gives no rows.
+        """
+        tasks = self._one_per_task(self.record["shards"], _SHARDS)
+        return map_batches(tasks, self._files.damage, _DAMAGE)
+
+    def _one_per_task(self, rows: list[dict], schema: pa.Schema) -> DataFrame:
+        numbers = pa.array(range(len(rows)), pa.int32())
+        listed = pa.Table.from_pylist(rows, schema).append_column("task", numbers)
+        return self.spark.createDataFrame(listed).repartitionById(max(len(rows), 1), "task")
+
 
 @dataclass(frozen=True)
 class _Files:
@@ -196,6 +226,30 @@ class _Files:
                     reader = ShardReader(file, shard["name"], self.dictionary, self.id_type)
                     yield from _decoded(reader, reader.find(own), shard["start"], packed)
 
+    def damage(self, batches: Batches) -> Iterator[dict]:
+        for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
+            whole = {column: [shard.get(column)] for column in _DAMAGE.names}
+            if self.root.size(shard["name"]) is None:
+                yield whole | {"finding": ["missing"]}
+                continue
+            try:
+                yield self._bad_frames(shard)
+            except ValueError:
+                yield whole | {"finding": ["unusable"]}
+
+    def _bad_frames(self, shard: dict) -> dict:
+        with self.root.open(shard["name"]) as file:
+            reader = ShardReader(file, shard["name"], self.dictionary, self.id_type)
+            index = reader.entries(0, shard["documents"])
+            if index_crc(index) != shard["index_crc"]:
+                raise ValueError(f"the index of {shard['name']} is not the one that was written")
+            parts = portions(index["n_tokens"] + 1, _TOKENS_AT_ONCE)
+            bad = np.concatenate([reader.damaged(index[some]) for some in parts])
+        ids = pa.array(bad["doc_id"].copy(), mask=~bad["has_id"])
+        alike = {"name": shard["name"], "finding": "frame", "documents": 1}
+        columns = {column: [value] * len(bad) for column, value in alike.items()}
+        return columns | {"first_id": ids, "last_id": ids}
+
 
 def _sample(texts: DataFrame, count: int, settings: StoreSettings) -> tuple[pa.Array, float]:
     """The short texts of a repeatable sample, and the mean size of all texts in it."""
@@ -256,10 +310,17 @@ def _write_shard(folder: TaskFolder, file_header: bytes, batches: Batches) -> It
     folder.write(name, writer.chunks(chain([first], batches)))
     index = writer.index
     ids = index["doc_id"][index["has_id"]].tolist() or [None]
-    summary = name, ids[0], ids[-1], len(index), int(index["n_tokens"].sum())
+    summary = name, ids[0], ids[-1], len(index), int(index["n_tokens"].sum()), index_crc(index)
     yield {column: [value] for column, value in zip(_SHARDS.names, summary, strict=True)}
 
 
+def _texts(shared: Broadcast, batches: Batches) -> Iterator[dict]:
+    decoder = Decoder(Vocabulary(*shared.value))
+    for rows in batches:
+        texts = decoder.decode(rows["ids"])
+        yield {"doc_id": rows["doc_id"], "start": rows["start"], "text": texts}
+
+
 def _documents(packed: bool) -> pa.Schema:
     numbers = dict.fromkeys(["doc_id", "start", "n_tokens"], pa.int64())
     return pa.schema(numbers | {"ids": pa.binary() if packed else pa.list_(pa.int32())})

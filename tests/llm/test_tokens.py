@@ -137,6 +137,42 @@ def test_damage_is_noticed_and_spares_the_other_documents(spark, tmp_path, vocab
         TokenStore(spark, tmp_path)
 
 
+def test_texts_come_back_as_they_were_written(spark, tmp_path, vocabulary):
+    rows = [*enumerate([*ODD_TEXTS, "a<|endoftext|>"]), *[(20, "twice")] * 2, (None, "no id")]
+    store = write_tokens(documents(spark, rows), tmp_path, vocabulary, SMALL_SHARDS)
+    in_order = store.texts(vocabulary).toArrow().sort_by("start").to_pylist()
+    assert [(row["doc_id"], row["text"]) for row in in_order] == [(i, t or "") for i, t in rows]
+    assert store.texts(vocabulary, documents(spark, [(5,)])).first().text == ODD_TEXTS[5]
+    assert not store.damage().collect()
+    with pytest.raises(ValueError, match="another tokenizer"):
+        store.texts(Vocabulary("{}"))
+
+
+def test_one_pass_lists_every_kind_of_damage(spark, tmp_path, vocabulary):
+    docs = documents(spark, [(number, f"text {number} " * 60) for number in range(240)])
+    store = write_tokens(docs, tmp_path, vocabulary, SMALL_SHARDS)
+    shards = store.record["shards"]
+    paths = [tmp_path / shard["name"] for shard in shards]
+    in_first_frame, in_last_id = 55, -8 - token_shard.ENTRY.itemsize
+    for path, place in zip(paths, (in_first_frame, in_last_id)):
+        content = bytearray(path.read_bytes())
+        content[place] ^= 1
+        path.write_bytes(content)
+    paths[2].write_bytes(paths[2].read_bytes()[:-5])
+    paths[3].write_bytes(b"")
+    paths[4].unlink()
+
+    def whole(shard, finding):
+        return shard["name"], finding, shard["first_id"], shard["last_id"], shard["documents"]
+
+    assert len(shards) > 5
+    assert sorted(map(tuple, store.damage().collect())) == [
+        (shards[0]["name"], "frame", 0, 0, 1),
+        *(whole(shard, "unusable") for shard in shards[1:4]),
+        whole(shards[4], "missing"),
+    ]
+
+
 def test_a_writer_that_dies_leaves_only_the_listed_files(spark, tmp_path, vocabulary, monkeypatch):
     def dying_once(frames):
         if TaskContext.get().attemptNumber() == 0:
@@ -156,6 +192,7 @@ def test_an_empty_table_is_an_empty_store_that_is_not_overwritten(spark, tmp_pat
         TokenStore(spark, tmp_path)
     store = write_tokens(documents(spark, []), tmp_path, vocabulary)
     assert store.read().count() == store.fetch(documents(spark, [(1,)])).count() == 0
+    assert store.damage().count() == store.texts(vocabulary).count() == 0
     with pytest.raises(FileExistsError):
         write_tokens(documents(spark, []), tmp_path, vocabulary)
 
