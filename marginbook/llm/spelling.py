@@ -61,10 +61,17 @@ def word_occurrences(docs: DataFrame, rule: VariantRule = VariantRule()) -> Data
     """
     run = f"(?<!{rule.letters}){rule.letters}{{{rule.shortest},}}+"
     runs = docs.select("doc_id", F.explode(F.regexp_extract_all(valid_text(), F.lit(run), 0)))
-    lowered = F.translate("col", string.ascii_uppercase, string.ascii_lowercase)
+    # ``lower`` is much the faster, but would also change letters beyond A to Z.
+    translated = F.translate("col", string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.when(F.octet_length("col") == F.length("col"), F.lower("col")).otherwise(translated)
     return runs.select("doc_id", lowered.alias("word"))
 
 
+def word_counts(occurrences: DataFrame) -> DataFrame:
+    """Each ``word`` and its ``n``, however rare, so that the counts of several crawls add up."""
+    return occurrences.groupBy("word").agg(F.count("*").alias("n"))
+
+
 def group_variants(
     occurrences: DataFrame, rule: VariantRule = VariantRule(), trie_words: int | None = None
 ) -> DataFrame:
@@ -76,9 +83,20 @@ def group_variants(
     ends. Null words are ignored, words may be of any length, and no words give no rows.
     ``trie_words`` only affects how the work is spread.
     """
-    spark = occurrences.sparkSession
-    long_enough = occurrences.select("word").where(F.length("word") >= rule.shortest)
-    counted = long_enough.groupBy("word").agg(F.count("*").alias("n"))
+    return group_counted(occurrences.select("word", F.lit(1).alias("n")), rule, trie_words)
+
+
+def group_counted(
+    counts: DataFrame, rule: VariantRule = VariantRule(), trie_words: int | None = None
+) -> DataFrame:
+    """``group_variants`` from stored ``word_counts``, so a growing corpus is read only once.
+
+    The rows of a word are added up before it is judged rare, and a null ``n`` counts for nothing.
+    """
+    spark = counts.sparkSession
+    # As a filter, this test would move ahead of the sum and have every word derived twice.
+    total = F.when(F.length("word") >= rule.shortest, F.sum("n"))
+    counted = counts.groupBy("word").agg(total.alias("n"))
     result = scratch_folder(spark, "forms")
     with scratch_scope():
         words = materialize(counted.where(F.col("n") >= rule.fewest), "words")

@@ -11,7 +11,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from marginbook.llm.frequency_trie import FrequencyTrie, code_points, edit_places, frequency_vectors
-from marginbook.llm.spelling import VariantRule, group_variants, word_occurrences
+from marginbook.llm.spelling import (
+    VariantRule,
+    group_counted,
+    group_variants,
+    word_counts,
+    word_occurrences,
+)
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, documents, with_clashes
 
@@ -82,5 +88,20 @@ def test_forms_chain_to_their_root_and_ties_go_to_the_first(spark):
     ]
 
 
+def test_the_counts_of_two_crawls_add_up_before_rare_words_go(spark):
+    texts = ["Speling tiny tiny " + "SPELLING " * 12, "speling oncemore " + "spelling " * 8]
+    first, second = (word_counts(word_occurrences(documents(spark, [(1, t)]))) for t in texts)
+    odd = spark.sql("VALUES ('spelling', NULL), (NULL, 5L), ('short', 9L)")
+    assert sorted(map(tuple, group_counted(first.union(second).union(odd)).collect())) == [
+        ("speling", "spelling", "spelling", 2, 1, 20),
+        ("spelling", None, "spelling", 20, 1, None),
+    ]
+
+
+def test_only_a_to_z_are_lowered(spark):
+    found = word_occurrences(documents(spark, [(1, "INDICATE ÀÉÎTINGß")]))
+    assert [row.word for row in found.collect()] == ["indicate", "ÀÉÎtingß"]
+
+
 def test_an_empty_table_has_no_words(spark):
     assert group_variants(word_occurrences(documents(spark, []))).count() == 0
