@@ -134,3 +134,16 @@ def test_a_file_is_taken_over_in_the_storages_best_way(tmp_path, monkeypatch, of
     (taken,) = (tmp_path / "b/own").iterdir()
     assert taken.read_bytes() == b"content"
     assert taken.samefile(tmp_path / "a/own/file.csv") == (offered == "links")
+
+
+def test_a_changed_account_shares_the_files_that_come_out_the_same(spark, tmp_path):
+    def refreshed(price):
+        rows = [fill(1, 1), fill(2, 1, price, market="B-USD")]
+        export = LedgerExport(fills=table(spark, "fills", rows))
+        edition = refresh_export(export, tmp_path, [layouts.TRADE_DATA])
+        return local_path(edition) / "account_id=1" / "Trade_Data"
+
+    earlier, later = refreshed(10), refreshed(20)
+    assert (later / "AAA-USDC.csv").samefile(earlier / "AAA-USDC.csv")
+    old, new = ((folder / "B-USDC.csv").read_text() for folder in (earlier, later))
+    assert len(old) == len(new) and ",10,10," in old and ",20,20," in new
