@@ -208,3 +208,30 @@ def test_a_delivered_ledger_leaves_nothing_cached(either_way, tmp_path):
     before, fills = cached(), table(either_way, "fills", [fill(n, 1) for n in range(40)])
     assert LedgerExport(fills=fills).deliver(tmp_path, layouts.TRADES).count() == 40
     assert cached() <= before
+
+
+def test_a_slice_that_equals_its_source_takes_no_space(spark, tmp_path):
+    rows = [fill(1, 1), fill(2, 1, account_id=2)]
+    rows.append(fill(3, 1, account_id=2, created_at="2024-01-01T00:00:00Z"))
+    export = LedgerExport(fills=table(spark, "fills", rows)).run(tmp_path / "all", [layouts.TRADES])
+    before = written_files(export)
+    year = extract.slice_export(export, Period.year(2023), tmp_path / "year")
+    sources, slices = (sorted(local_path(each).rglob("*.csv")) for each in (export, year))
+    assert list(map(Path.samefile, sources, slices)) == [True, False]
+    assert written_files(export) == before
+
+
+def test_short_files_are_read_once_when_others_are_hot(spark, tmp_path, monkeypatch):
+    openings, read = spark.sparkContext.accumulator(0), byte_ranges._whole_lines
+
+    def counted(folder, path, **place):
+        openings.add(path.startswith("account_id=2/"))
+        return read(folder, path, **place)
+
+    rows = [fill(number, 1) for number in range(90)] + [fill(99, 1, account_id=2)]
+    fills = table(splitting_session(spark), "fills", rows)
+    export = LedgerExport(fills=fills).run(tmp_path / "all", [layouts.TRADES])
+    monkeypatch.setattr(byte_ranges, "_whole_lines", counted)
+    year = extract.slice_export(export, Period.year(2023), tmp_path / "year")
+    assert sorted(written_files(year).values()) == sorted(written_files(export).values())
+    assert openings.value == 1
