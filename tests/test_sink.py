@@ -235,3 +235,15 @@ def test_short_files_are_read_once_when_others_are_hot(spark, tmp_path, monkeypa
     year = extract.slice_export(export, Period.year(2023), tmp_path / "year")
     assert sorted(written_files(year).values()) == sorted(written_files(export).values())
     assert openings.value == 1
+
+
+def test_one_task_reads_the_short_files_of_an_account_in_order(spark, tmp_path):
+    paths = [f"account_id={account}/{name}.csv" for account in range(4) for name in "fedcba"]
+    folder = TaskFolder.of(Folder.at(spark, tmp_path))
+    for path in paths:
+        folder.write(path, [b"a\n"])
+    places = [(path, 0, 2) for path in paths]
+    ranges = spark.createDataFrame(places, "path string, start long, end long")
+    read = byte_ranges.read_ranges(ranges, folder).select(F.spark_partition_id(), "path").collect()
+    assert sorted(path for _, path in read) == sorted(paths) and read == sorted(read)
+    assert len({(task, os.path.dirname(path)) for task, path in read}) == 4
