@@ -8,6 +8,7 @@ from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
@@ -247,3 +248,20 @@ def test_one_task_reads_the_short_files_of_an_account_in_order(spark, tmp_path):
     read = byte_ranges.read_ranges(ranges, folder).select(F.spark_partition_id(), "path").collect()
     assert sorted(path for _, path in read) == sorted(paths) and read == sorted(read)
     assert len({(task, os.path.dirname(path)) for task, path in read}) == 4
+
+
+def test_short_files_are_asked_for_before_the_first_is_awaited(tmp_path, monkeypatch):
+    folder, steps, reader = TaskFolder("LocalFileSystem", str(tmp_path)), [], TaskFolder.reader
+    for name in "ab":
+        (tmp_path / name).write_text(f"header\n{name}\n")
+
+    def noted(folder, path):
+        steps.append(f"read {path}")
+        return reader(folder, path)
+
+    monkeypatch.setattr(os, "posix_fadvise", lambda *_: steps.append("ask"))
+    monkeypatch.setattr(TaskFolder, "reader", noted)
+    ranges = pa.record_batch({"path": ["a", "b"], "start": [7, 7], "end": [9, 9]})
+    (read,) = byte_ranges._read(folder, [ranges])
+    assert read["content"].to_pylist() == ["a\n", "b\n"]
+    assert steps == ["ask", "ask", "read a", "read b"]
