@@ -265,3 +265,18 @@ def test_short_files_are_asked_for_before_the_first_is_awaited(tmp_path, monkeyp
     (read,) = byte_ranges._read(folder, [ranges])
     assert read["content"].to_pylist() == ["a\n", "b\n"]
     assert steps == ["ask", "ask", "read a", "read b"]
+
+
+def test_a_folder_is_made_once_for_all_its_files(tmp_path, monkeypatch):
+    made, mkdir = [], os.mkdir
+
+    def noted(path, *mode):
+        made.append(Path(path).name)
+        mkdir(path, *mode)
+
+    monkeypatch.setattr(os, "mkdir", noted)
+    with Attempt(TaskFolder("LocalFileSystem", str(tmp_path))) as attempt:
+        for name in "abc":
+            attempt.write([b"header\n", name.encode()], f"Output/{name}.csv")
+    assert made == ["Output"]
+    assert all_files(tmp_path) == {f"Output/{name}.csv" for name in "abc"}
