@@ -19,7 +19,7 @@ from marginbook.functions.times import Period
 from marginbook.plans import extract, layouts
 from marginbook.plans.export import LedgerExport
 from marginbook.plans.fingerprints import Fingerprint, run_watched
-from marginbook.sources import byte_ranges
+from marginbook.sources import byte_ranges, listing
 from marginbook.storage import csv_output, file_parts, file_ranges
 from marginbook.storage.editions import Edition
 from marginbook.storage.folder import Folder
@@ -280,3 +280,11 @@ def test_a_folder_is_made_once_for_all_its_files(tmp_path, monkeypatch):
             attempt.write([b"header\n", name.encode()], f"Output/{name}.csv")
     assert made == ["Output"]
     assert all_files(tmp_path) == {f"Output/{name}.csv" for name in "abc"}
+
+
+def test_many_small_folders_are_listed_in_one_batch(tmp_path):
+    folder, names = TaskFolder("LocalFileSystem", str(tmp_path)), list("abcdef")
+    for name in names:
+        folder.write(f"{name}/ledger.csv", [b"a\n"])
+    (listed,) = listing._list_children(folder, [pa.record_batch({"path": names})])
+    assert listed["path"].to_pylist() == [f"{name}/ledger.csv" for name in names]
