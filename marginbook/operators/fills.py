@@ -91,9 +91,11 @@ def each_once(trades: DataFrame, *extra: str, hot: HotKeys | None = None) -> Dat
     # Copies agree in every column. Grouping by the texts too keeps this a hash aggregate, and
     # leaves the other columns free to be pruned.
     texts = [field.name for field in narrow.schema if isinstance(field.dataType, StringType)]
-    parts = [narrow if hot is None else narrow.where(~hot.matches).repartition(*hot.columns)]
+    parts = [narrow]
+    if hot is not None:
+        parts = [hot.sized(narrow.where(~hot.matches).repartition(*hot.columns), *hot.columns)]
     if hot:
-        parts.append(narrow.where(hot.matches))
+        parts.append(hot.sized(narrow.where(hot.matches), *FILL_KEYS))
     distinct = (part.dropDuplicates([*FILL_KEYS, *texts]) for part in parts)
     return with_ledger_values(reduce(DataFrame.union, distinct))
 

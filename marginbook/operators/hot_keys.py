@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from marginbook.session import task_slots
 
-# Rows from which a key counts as hot. Unset, it is an even share of the shuffle, with a floor.
+# Rows from which a key counts as hot. Unset, it is an even share of the shuffle, within bounds.
 HOT_KEY_ROWS = "spark.marginbook.hotKeyRows"
 
 _FEWEST_HOT_ROWS = 50_000
+_MOST_ORDINARY_ROWS = 1_000_000
 _PROBE_HITS = 200
 # With segments a third the size of an even share, a third of all rows keep every core busy.
 _SEGMENTS_PER_SHARE = 3
@@ -23,6 +24,7 @@ _SEGMENTS_PER_SHARE = 3
 # the list holds under 1/10,000 of the rows and is processed whole, like any ordinary key.
 _MOST_HOT_KEYS = 10_000
 _MOST_SEGMENTS = 50_000
+_ROWS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -31,6 +33,7 @@ class HotKeys:
 
     They only choose how rows are spread over tasks. Results are the same for any set of hot
     keys, so an estimate will do, and those of an input can be reused for what derives from it.
+    ``tasks`` is set if all rows together are too many for the session's shuffle partitions.
     """
 
     columns: tuple[str, ...]
@@ -38,6 +41,7 @@ class HotKeys:
     segments: int = 1
     threshold: float = 0
     row_count: float = 0
+    tasks: int | None = None
 
     @classmethod
     def find(cls, rows: DataFrame, *columns: str, threshold: float | None = None) -> HotKeys:
@@ -63,13 +67,16 @@ class HotKeys:
             .limit(_MOST_HOT_KEYS + 1)
         )
         sizes = dict(largest.collect())
-        even_share = sizes.pop(None, 0) / task_slots(spark)
+        all_rows = sizes.pop(None, 0)
+        even_share = all_rows / task_slots(spark)
+        tasks = math.ceil(all_rows / _ROWS_PER_TASK) if even_share > _ROWS_PER_TASK else None
+        even_share = min(even_share, _MOST_ORDINARY_ROWS)
         threshold = threshold or max(_FEWEST_HOT_ROWS, even_share)
         hot = {key: size for key, size in sizes.items() if size >= threshold}
         total = sum(hot.values())
         wanted = math.ceil(_SEGMENTS_PER_SHARE * total / max(threshold, even_share))
         segments = max(1, min(wanted, _MOST_SEGMENTS))
-        return cls(columns, tuple(sorted(hot)), segments, threshold, total)
+        return cls(columns, tuple(sorted(hot)), segments, threshold, total, tasks)
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -83,6 +90,10 @@ class HotKeys:
         hashes = ", ".join(f"{value}L" for value in self.hashes)
         return F.expr(f"xxhash64({columns}) IN ({hashes})")
 
+    def sized(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """Rows about to be grouped by these keys, dealt so that no task grows with the input."""
+        return rows.repartition(self.tasks, *keys) if self.tasks else rows
+
     def attach(
         self, rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner"
     ) -> DataFrame:

@@ -29,9 +29,11 @@ def _by_time() -> Column:
 
 def compact_trades(fills: DataFrame) -> DataFrame:
     """The trades ledger with one line per day, pair and side, for tools that limit its length."""
+    hot, line = hot_accounts(fills), (*POSITION_KEYS, "side", "trade_day")
+    trades = each_once(usable_trades(fills), hot=hot).withColumn("trade_day", utc_day("filled_at"))
     return (
-        each_once(usable_trades(fills), hot=hot_accounts(fills))
-        .groupBy(*POSITION_KEYS, "side", utc_day("filled_at").alias("trade_day"))
+        (hot.sized(trades, *line) if hot else trades)
+        .groupBy(*line)
         .agg(
             F.min("ledger_date").alias("ledger_date"),
             F.count("*").alias("fill_count"),
