@@ -88,12 +88,16 @@ def daily_balances(journal: DataFrame) -> DataFrame:
 
 def overdrawn_spells(journal: DataFrame, hot: HotKeys) -> DataFrame:
     """The spells in which a balance is below zero, which the implied loans should prevent."""
-    change = Wide.of("amount").summed().columns("change")
-    netted = journal.groupBy(*BALANCE_KEYS, "moved_at").agg(*change)
+    change, moment = Wide.of("amount").summed().columns("change"), (*BALANCE_KEYS, "moved_at")
+
+    def netted(among: Column, *dealt_by: str) -> DataFrame:
+        return hot.sized(journal.where(among), *dealt_by).groupBy(*moment).agg(*change)
+
+    parts = netted(~hot.matches, *BALANCE_KEYS), netted(hot.matches, *moment) if hot else None
     is_overdrawn = F.coalesce(F.col("balance") < F.lit(OVERDRAWN_BELOW), ~is_too_high("balance"))
     # A spell is grouped with the time that ends it, the first that is not overdrawn.
     spells = (
-        OrderedGroups.of(netted, BALANCE_KEYS, ["moved_at"], hot)
+        OrderedGroups.of_parts(*parts, BALANCE_KEYS, ["moved_at"], hot)
         .running_money(balance=Wide.named("change"))
         .preceding(spell_no=Count(~is_overdrawn))
         .map(

@@ -160,7 +160,8 @@ class OrderedGroups:
             marked = part.withColumn("_is_copy", previous_id.eqNullSafe(F.col(row_id)))
             return marked.where(~F.col("_is_copy")).drop("_is_copy")
 
-        groups = cls(tuple(keys), (row_id,), hot, without_copies(rows.where(~hot.matches)))
+        ordinary = hot.sized(rows.where(~hot.matches), *keys)
+        groups = cls(tuple(keys), (row_id,), hot, without_copies(ordinary))
         if not hot:
             return groups
         split, place = rows.where(hot.matches), F.struct(*keys, row_id)

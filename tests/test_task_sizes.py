@@ -23,3 +23,8 @@ def assert_more_tasks_and_same_rows(job, spark, folder, monkeypatch):
 
 def test_compacting_is_sized_by_the_fills(spark, tmp_path, monkeypatch):
     assert_more_tasks_and_same_rows(accounting.trades_ledger_compact, spark, tmp_path, monkeypatch)
+
+
+def test_overdrawn_spells_are_sized_by_the_exports(spark, tmp_path, monkeypatch):
+    job = accounting.negative_balance_spells
+    assert_more_tasks_and_same_rows(job, spark, tmp_path, monkeypatch)
