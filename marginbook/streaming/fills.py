@@ -149,17 +149,18 @@ class DepositFillsStream(StreamJob):
 
         def old_and_new(table: KeyedTable, columns: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
             old = table.read_near(arrivals).select(*columns)
-            offered = arrivals.dropna(subset=table.keys).select(*columns).distinct()
-            return old, materialize(offered.join(old, list(table.keys), "anti"), "new")
+            offered = arrivals.dropna(subset=table.keys).select(*columns)
+            # The join has brought copies together, so dropping them takes no further shuffle.
+            return old, materialize(offered.join(old, list(table.keys), "anti").distinct(), "new")
 
         sides = (self.deposits, _DEPOSIT_COLUMNS), (self.trades, _TRADE_COLUMNS)
         (old_deposits, deposits), (old_trades, trades) = side_by_side(
             self.spark, [partial(old_and_new, *side) for side in sides]
         )
-        all_trades = trades.unionByName(old_trades)
-        hot = HotKeys.find(all_trades, *_MEETING)
+        all_deposits = deposits.unionByName(old_deposits)
+        hot = HotKeys.find(trades.unionByName(old_trades), *_MEETING)
         # Links are stored first: once a side has taken the batch, its rows no longer count as new.
-        links = _link(deposits, all_trades, hot).union(_link(old_deposits, trades, hot))
+        links = _link(all_deposits, trades, hot).union(_link(deposits, old_trades, hot))
         self.links.append(load, links)
         stores = (self.deposits, deposits), (self.trades, trades)
         side_by_side(self.spark, [partial(table.append, load, rows) for table, rows in stores])

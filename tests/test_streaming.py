@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from marginbook.queries.streams import stream_funding_daily, stream_trades_ledger
 from marginbook.storage.scratch import scratch_folder
+from marginbook.streaming import fills as fill_streams
 from marginbook.streaming.base import read_feed
 from marginbook.streaming.fills import (
     ClosedLoansStream,
@@ -187,3 +188,15 @@ def test_a_month_closes_on_the_sixth_day_of_the_next(session, tmp_path):
     job = RestatedMonthsStream(session, str(tmp_path))
     deliver(job, fills=[in_time, late])
     assert text_rows(deliver(job, fills=[late])) == ["1,2023-03-01,1,0,0,2023-04-06 00:00:00"]
+
+
+def test_a_batch_holds_each_fill_against_the_deposits_once(session, tmp_path, monkeypatch):
+    joined, link = [], fill_streams._link
+
+    def noted(deposits, trades, hot):
+        joined.extend(text_rows(trades, "fill_id"))
+        return link(deposits, trades, hot)
+
+    monkeypatch.setattr(fill_streams, "_link", noted)
+    deliver(DepositFillsStream(session, str(tmp_path)), fills=[fill(1, 1), fill(2, 1), fill(2, 1)])
+    assert joined == ["1", "2"]
