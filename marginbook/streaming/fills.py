@@ -9,27 +9,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from marginbook.functions.columns import once
-from marginbook.functions.money import POSITION, round_half_even, sum_or_zero
+from marginbook.functions.money import POSITION, QUANTITY, Wide, narrowed, round_half_even
 from marginbook.functions.times import HOUR, floor_time, read_time, shift
 from marginbook.operators import ledgers
 from marginbook.operators.fills import (
     FILL_KEYS,
-    each_once,
+    signed_trades,
     unusable_fills,
     usable_trades,
     with_ledger_values,
 )
-from marginbook.operators.hot_keys import HotKeys
+from marginbook.operators.hot_keys import HotKeys, hot_accounts
 from marginbook.operators.positions import BLOCK_KEYS, POSITION_KEYS
 from marginbook.plans.stored_ledgers import StoredLoans
 from marginbook.session import side_by_side
 from marginbook.storage.keyed_table import KeyedTable, Load, by_account, by_days
 from marginbook.storage.scratch import materialize
-from marginbook.streaming.base import StreamJob, appends, each_batch, upserts
+from marginbook.streaming.base import StreamJob, appends, each_batch
 
 _MEETING = ("account_id", "hour")
 _DEPOSIT_COLUMNS = (*_MEETING, "transfer_id", "deposited_at", "credit_amount")
 _TRADE_COLUMNS = (*_MEETING, "fill_id", "filled_at", "pair", "total")
+# The id comes first, so that a scan of rows stored in this order can skip the earlier fills.
+_TRADE_IDENTITY = ("fill_id", "account_id", "pair", "side")
+_TRADE_VALUES = ("filled_at", "amount", "price", "fee")
+_LAST_FILL = {"last_fill_id": "fill_id", "last_price": "price", "last_fill_at": "ledger_date"}
 
 
 class TradesLedgerStream(StreamJob):
@@ -58,34 +62,87 @@ class _UsableFillsStream(StreamJob):
 
 
 class PositionsStream(_UsableFillsStream):
-    """Keeps every account's position in every pair, flat ones too."""
+    """Keeps every account's position in every pair, flat ones too.
+
+    A copy of a fill may be late without bound, so the fills that have been ``counted`` are kept in
+    a table rather than in state, which would grow for ever and be loaded again at every restart.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.positions = KeyedTable(spark, f"{path}/positions", POSITION_KEYS, by_account())
+        self.positions = KeyedTable(spark, f"{path}/position_sums", POSITION_KEYS, by_account())
+        self.counted = KeyedTable(spark, f"{path}/counted_fills", _TRADE_IDENTITY, by_account())
 
     def writers(self, fills: DataFrame) -> dict[str, DataStreamWriter]:
-        net_position = round_half_even(F.sum("amount"), POSITION)
-        positions = (
-            each_once(usable_trades(fills))
-            .groupBy(*POSITION_KEYS)
-            .agg(
-                F.count("*").alias("fill_count"),
-                net_position.alias("net_position"),
-                (net_position != 0).alias("is_open"),
-                sum_or_zero("total").alias("net_total"),
-                F.max("fill_id").alias("last_fill_id"),
-                F.max_by("price", "fill_id").alias("last_price"),
-                F.max_by("ledger_date", "fill_id").alias("last_fill_at"),
-            )
-        )
         return {
-            "positions": upserts(positions, self.positions),
+            "position_sums": each_batch(fills, self._take),
             "unusable_fills": each_batch(fills, self._set_aside),
         }
 
+    def _take(self, load: Load, fills: DataFrame) -> None:
+        trades = materialize(self._uncounted(fills), "new")
+        parts = _as_positions(with_ledger_values(trades))
+        stored = self.positions.read_near(parts).select(*parts.columns)
+        # Positions are stored first: once the fills are counted, they no longer count as new.
+        self.positions.merge(load, _changed_positions(stored, parts))
+        self.counted.append(load, trades.select(*_TRADE_IDENTITY))
+
+    def _uncounted(self, fills: DataFrame) -> DataFrame:
+        """Each usable trade once, unless an earlier batch had it."""
+        counted = self.counted.read_near(signed_trades(fills)).select(*_TRADE_IDENTITY)
+        (first_id,) = fills.agg(F.min("fill_id")).first()
+        counted = counted.where(F.col("fill_id").isNull() | (F.col("fill_id") >= F.lit(first_id)))
+        offered = usable_trades(fills).select(*_TRADE_IDENTITY, *_TRADE_VALUES)
+        both = offered.unionByName(counted, allowMissingColumns=True)
+        values = (F.first(name).alias(name) for name in _TRADE_VALUES)
+        return (
+            hot_accounts(fills, counted)
+            .sized(both, *FILL_KEYS)
+            .groupBy(*_TRADE_IDENTITY)
+            .agg(*values, F.every(F.col("amount").isNotNull()).alias("is_new"))
+            .where("is_new")
+            .drop("is_new")
+        )
+
     def read(self) -> DataFrame:
-        return self.positions.read()
+        net_position = round_half_even("net_amount", POSITION)
+        return self.positions.read().select(
+            *POSITION_KEYS,
+            "fill_count",
+            net_position.alias("net_position"),
+            (net_position != 0).alias("is_open"),
+            narrowed("total").alias("net_total"),
+            *_LAST_FILL,
+        )
+
+
+def _as_positions(trades: DataFrame) -> DataFrame:
+    """Each trade as a position of one fill. Sums stay exact, so rounding happens only once."""
+    return trades.select(
+        *POSITION_KEYS,
+        F.lit(1).cast("long").alias("fill_count"),
+        F.col("amount").cast(QUANTITY).alias("net_amount"),
+        *Wide.of("total").columns("total"),
+        *(F.col(source).alias(name) for name, source in _LAST_FILL.items()),
+    )
+
+
+def _changed_positions(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The positions that have new parts, added up with what is stored of them."""
+    marked = new.withColumn("is_new", F.lit(True))
+    return (
+        marked.unionByName(stored, allowMissingColumns=True)
+        .groupBy(*POSITION_KEYS)
+        .agg(
+            F.sum("fill_count").alias("fill_count"),
+            F.sum("net_amount").alias("net_amount"),
+            *Wide.named("total").summed().columns("total"),
+            *(F.max_by(name, "last_fill_id").alias(name) for name in _LAST_FILL),
+            F.bool_or("is_new").alias("is_new"),
+        )
+        .where("is_new")
+        .drop("is_new")
+    )
 
 
 class ClosedLoansStream(_UsableFillsStream):

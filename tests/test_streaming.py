@@ -200,3 +200,13 @@ def test_a_batch_holds_each_fill_against_the_deposits_once(session, tmp_path, mo
     monkeypatch.setattr(fill_streams, "_link", noted)
     deliver(DepositFillsStream(session, str(tmp_path)), fills=[fill(1, 1), fill(2, 1), fill(2, 1)])
     assert joined == ["1", "2"]
+
+
+def test_positions_survive_a_stop_without_state_per_fill(session, tmp_path):
+    job, dust = PositionsStream(session, str(tmp_path)), "0.000000004"
+    deliver(job, fills=[fill(2, dust), fill(9, 1, account_id=None)])
+    deliver_and_fail(job, job.positions, fills=[fill(3, dust), fill(2, dust)])
+    positions = deliver(job, fills=[fill(1, dust), fill(3, dust), fill(9, 1, account_id=None)])
+    columns = ("account_id", "fill_count", "net_position", "net_total", "last_fill_id")
+    assert text_rows(positions, *columns) == [",1,1,10,9", "1,3,0.00000001,0.00000012,3"]
+    assert not list(tmp_path.glob("checkpoints/*/state"))
