@@ -1,7 +1,7 @@
 """Turning texts into arrays of token ids with a tokenizer of the ``tokenizers`` library.
 
 Most words of a corpus have occurred before. Where the tokenizer provably never merges across the
-space before a word, an encoder therefore gives it each word once and remembers the answer. The ids
+edges of a word, an encoder therefore gives it each word once and remembers the answer. The ids
 are those of encoding each text in one call, which is what every other tokenizer gets.
 """
 
@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import hashlib
 import json
+import string
+import unicodedata
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -26,6 +28,7 @@ from marginbook.llm.words import utf8
 _MOST_REMEMBERED = 2**20
 _LONGEST_REMEMBERED = 40
 _BYTES_PER_CALL = 2**14
+_ASCII_WORD = (string.ascii_letters + string.digits).encode()
 
 
 @dataclass(frozen=True)
@@ -63,8 +66,9 @@ class Encoder:
         highest = max([*tokenizer.get_vocab().values(), *ending])
         self.id_type = np.dtype("<u2" if highest < 2**16 else "<u4")
         self._ending = np.array(ending, self.id_type).tobytes()
-        self._token_bytes = _token_bytes(json.loads(vocabulary.definition), highest)
-        self._ends_blank = _white_space_endings()
+        definition = json.loads(vocabulary.definition)
+        self._token_bytes = _token_bytes(definition, highest)
+        self._edges = _WordEdges(definition.get("added_tokens") or [])
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> list[bytes]:
@@ -83,12 +87,10 @@ class Encoder:
         return np.array(encoding.ids, self.id_type)
 
     def _word_by_word(self, texts: list[bytes]) -> list[bytes]:
-        """Cut before every space that follows anything but white space, and look the words up."""
+        """Cut the texts at the edges of their words, and look the pieces up."""
         content = b"".join([b"\n\n", *texts])
         data, bounds = np.frombuffer(content, np.uint8), 2 + bounds_of(list(map(len, texts)))
-        spaces = np.flatnonzero(data == ord(" "))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces] = ~self._ends_blank[data[spaces - 2], data[spaces - 1]]
+        is_cut = self._edges.of(data, bounds)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
 
@@ -117,6 +119,38 @@ class Encoder:
         return pa.array(found, pa.large_binary())
 
 
+class _WordEdges:
+    """Places at which the byte-level pattern starts a new piece, whatever lies further off.
+
+    They are before a space that follows anything but white space, before punctuation that follows a
+    letter or digit, and on both sides of a line break that a word follows. So a word is the same
+    piece however its sentence goes on. Bytes that could be part of an added token make no edge.
+    """
+
+    def __init__(self, added_tokens: list[dict]):
+        contents = [token["content"].encode() for token in added_tokens]
+        self._ends_blank, self._ends_word = _white_space_endings(), _word_endings()
+        self._is_mark, self._starts_word = np.zeros((2, 256), bool)
+        self._is_mark[list(string.punctuation.encode())] = True
+        self._is_mark[list(b"".join(contents))] = False
+        if not any(b"\n" in content for content in contents):
+            # No character that begins with one of these bytes is white space.
+            self._starts_word[[*_ASCII_WORD, *range(0xC3, 0xE0)]] = True
+            self._starts_word[[content[0] for content in contents if content]] = False
+
+    def of(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Whether there is an edge before each byte, of texts that lie between the bounds."""
+        is_edge = np.zeros(len(data) + 1, bool)
+        spaces = np.flatnonzero(data == ord(" "))
+        is_edge[spaces] = ~self._ends_blank[data[spaces - 2], data[spaces - 1]]
+        marks = np.flatnonzero(self._is_mark[data])
+        is_edge[marks] = self._ends_word[data[marks - 2], data[marks - 1]]
+        lines = np.setdiff1d(np.flatnonzero(data[:-1] == ord("\n")) + 1, bounds)
+        lines = lines[self._starts_word[data[lines]]]
+        is_edge[lines - 1] = is_edge[lines] = True
+        return is_edge
+
+
 class Decoder:
     """Turns id arrays back into texts, without the end id. Byte-level tokenizers lose nothing."""
 
@@ -132,8 +166,8 @@ class Decoder:
 def _token_bytes(definition: dict, highest: int) -> np.ndarray | None:
     """How many bytes of text each id stands for; None unless words can be encoded one by one.
 
-    They can under plain byte-level BPE, whose pattern starts a new piece at such a space and which
-    drops no byte.
+    They can under plain byte-level BPE, whose pattern starts a new piece at ``_WordEdges`` and
+    which drops no byte.
     """
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
     added = definition.get("added_tokens") or []
@@ -146,6 +180,7 @@ def _token_bytes(definition: dict, highest: int) -> np.ndarray | None:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(each["lstrip"] or each["rstrip"] or " " in each["content"] for each in added)
+        and not any(each["single_word"] for each in added)
     )
     if not is_plain:
         return None
@@ -164,3 +199,13 @@ def _white_space_endings() -> np.ndarray:
     for blank in (*filter(str.isspace, map(chr, range(0x80, 0x3001))), "\u180e"):
         table[tuple(blank.encode()[-2:])] = True
     return table
+
+
+def _word_endings() -> np.ndarray:
+    """For any two bytes, whether a text that ends in them is sure to end in a letter or digit."""
+    table = np.zeros((256, 256), bool)
+    table[:, list(_ASCII_WORD)] = True
+    # Only letters on which old and new Unicode tables agree.
+    for letter in filter(str.isalpha, map(chr, range(0x80, 0x800))):
+        table[tuple(letter.encode())] = unicodedata.ucd_3_2_0.category(letter).startswith("L")
+    return table

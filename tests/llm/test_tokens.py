@@ -71,6 +71,14 @@ def test_word_by_word_gives_the_ids_of_the_whole_text(encoder, plain, texts):
     assert encoded(encoder, texts) == list(map(plain, texts))
 
 
+def test_a_word_is_encoded_once_whatever_follows_it(vocabulary, plain):
+    encoder, texts = Encoder(vocabulary), ["So café, café. café.\nSo café\n\nSo café"]
+    with mock.patch.object(encoder, "_ids", wraps=encoder._ids) as asked:
+        assert encoded(encoder, texts) == list(map(plain, texts))
+    pieces = [piece for call in asked.call_args_list for piece in call.args[0]]
+    assert sorted(pieces) == ["\n", " café", " café\n", ",", ".", "So"]
+
+
 @pytest.mark.parametrize(
     ("name", "end_id", "specials_are_text", "width"),
     [("word_bpe_49k.json", None, False, 2), ("byte_bpe_50k.json", 70_000, True, 4)],
