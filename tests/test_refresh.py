@@ -70,7 +70,8 @@ def test_only_changed_accounts_are_rewritten_and_the_files_are_a_full_exports(sp
     assert text_rows(later.read_table(UNUSABLE_FILLS), "fill_id") == ["101"]
     for path in written_files(later):
         is_shared = (local_path(later) / path).stat().st_nlink > 1
-        assert is_shared == path.startswith(("account_id=2/", "account_id=3/"))
+        alike = ("account_id=6/Trade_Data/AAA-USDC.csv", "account_id=6/Output/Crypto_Loans.csv")
+        assert is_shared == path.startswith(("account_id=2/", "account_id=3/", *alike))
     shutil.rmtree(local_path(earlier))
     assert damaged_files(Edition.current(spark, tmp_path / "rolling")).isEmpty()
 
