@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marginbook.functions.money import Wide
 from marginbook.operators import ledgers
 from marginbook.operators.carry_over import CONTINUED_COLUMNS, continue_loans, state_after
-from marginbook.operators.fills import FILL_COLUMNS, usable_trades
+from marginbook.operators.fills import FILL_COLUMNS, pair_of, usable_trades
 from marginbook.operators.hot_keys import hot_accounts
 from marginbook.operators.positions import POSITION_KEYS, Positions
 from marginbook.session import side_by_side
@@ -139,8 +139,15 @@ class StoredLoans:
         affected = hot_accounts(nearby).attach(nearby, touched, POSITION_KEYS)
         affected = materialize(affected, "affected")
         stands = F.col("last_fill_id") < F.col("first_new_id")
-        fills = arrived.union(self._fills_from(affected.where(~stands)))
-        restart_points = _restart_points(affected.where(stands), touched)
+        # Both are stored, because the walk reads them several times.
+        earlier_fills, restart_points = side_by_side(
+            self.table.spark,
+            [
+                lambda: materialize(self._fills_from(affected.where(~stands)), "overturned"),
+                lambda: materialize(_restart_points(affected.where(stands), touched), "restarts"),
+            ],
+        )
+        fills = arrived.union(earlier_fills)
         new = continue_loans(restart_points, fills, hot_accounts(fills), new_positions=False)
         changes = _compare(affected.where(~stands | F.col("is_open")), new, _LOAN_VALUES)
         self.table.merge(
@@ -148,9 +155,17 @@ class StoredLoans:
         )
 
     def _fills_from(self, overturned: DataFrame) -> DataFrame:
-        """The stored fills of the given blocks, and some around them that do no harm."""
-        (first_id,) = overturned.agg(F.min("first_fill_id")).first()
-        return self.history.read_near(overturned).where(F.col("fill_id") >= F.lit(first_id))
+        """The stored fills of each position from the first of its given blocks on."""
+        starts = overturned.groupBy(*POSITION_KEYS).agg(F.min("first_fill_id").alias("start_id"))
+        starts = materialize(starts, "starts")
+        (first_id,) = starts.agg(F.min("start_id")).first()
+        nearby = self.history.read_near(starts).where(F.col("fill_id") >= F.lit(first_id))
+        return (
+            hot_accounts(nearby)
+            .attach(nearby.withColumn("pair", pair_of("market")), starts, POSITION_KEYS)
+            .where(F.col("fill_id") >= F.col("start_id"))
+            .select(*FILL_COLUMNS)
+        )
 
     def changes_since(self, load: Load) -> DataFrame:
         """The loans inserted, updated or deleted since a load. Renumbering is no change."""

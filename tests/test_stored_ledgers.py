@@ -112,3 +112,17 @@ def test_saved_state_and_later_fills_give_the_loans_of_the_whole_history(either_
         if loan["is_open"] or is_later(loan["account_id"], loan["pair"], loan["last_fill_id"])
     ]
     assert_same_rows(records(continued), expected)
+
+
+def test_a_late_fill_brings_back_only_the_fills_that_it_overturns(spark, tmp_path):
+    places = [(1, "AAA-USD"), (1, "BBB-USD"), (2, "AAA-USD")]
+    fills = [
+        fill(10 * step + at, (-1) ** step, account_id=account, market=market)
+        for step in range(6)
+        for at, (account, market) in enumerate(places)
+    ]
+    loans = StoredLoans(spark, tmp_path)
+    loans.refresh(Load("first"), table(spark, "fills", fills))
+    overturned = loans.table.read().where(F.col("first_fill_id").isin(20, 40, 42))
+    brought_back = text_rows(loans._fills_from(overturned), "fill_id")
+    assert brought_back == ["20", "30", "40", "42", "50", "52"]
