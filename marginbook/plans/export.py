@@ -148,7 +148,7 @@ class LedgerExport:
             columns = [name for name in groups.whole.columns if name in used]
             rows = materialize_in(groups.rows.select(*columns), result)
             stored = OrderedGroups.of(rows, groups.keys, groups.order, groups.hot)
-            edition.write_csv(layout.name, layout.csv_tables(stored, self.file_format))
+            edition.write_csv(layout.name, layout.csv_tables(_by_account(stored), self.file_format))
             return rows
 
         with scratch_scope():

@@ -31,3 +31,8 @@ def test_one_task_writes_the_short_slices_of_an_account(spark, export, tmp_path)
     history = export.run(tmp_path / "history", [layouts.TRADES, layouts.BUY_SIDE_DATA])
     extract.slice_export(history, Period.year(2023), tmp_path / "extract")
     assert_one_writer_per_account(spark, tmp_path / "extract", extract.SLICES)
+
+
+def test_one_task_writes_the_audit_tables_of_an_account(spark, export, tmp_path):
+    export.deliver(tmp_path, layouts.TRADE_DATA)
+    assert_one_writer_per_account(spark, tmp_path, layouts.TRADE_DATA.name)
